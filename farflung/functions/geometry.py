@@ -11,6 +11,9 @@ import numpy as np
 
 _CHUNK_CELLS = 1 << 18
 _MATRIX_TOLERANCE = 1e-10
+_MANY_CELLS_PER_ROW = 2
+
+_Index = np.ndarray | slice
 
 
 def sq_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -28,28 +31,41 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(sq_distances(a, b))
 
 
+def rounding_error(dim: int) -> float:
+    """A generous bound on the relative error of a sum of ``dim`` squares or products."""
+    return 4 * (dim + 4) * np.finfo(float).eps
+
+
 def row_chunks(n_rows: int, width: int) -> Iterator[slice]:
     """Slices of rows, few enough that a matrix ``width`` wide stays in the processor's cache."""
     step = max(1, _CHUNK_CELLS // max(1, width))
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
-def distances_at(a: np.ndarray, b: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    """Exact distances for the marked cells of the matrix of ``a`` by ``b``, row by row."""
-    rows, columns = np.nonzero(mask)
-    result = np.empty(len(rows))
-    for chunk in row_chunks(len(rows), a.shape[1]):
-        result[chunk] = distances(a[rows[chunk]], b[columns[chunk]])
-    return result
+def distances_at(a: np.ndarray, b: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Exact distances for some cells of the flattened matrix of ``a`` by ``b``."""
+    rows, columns = np.divmod(cells, len(b))
+    if len(cells) > _MANY_CELLS_PER_ROW * (len(a) + len(b)):
+        # So many cells mostly come from copies of a few vectors.
+        (a, a_copy_of), (b, b_copy_of) = _distinct_rows(a, rows), _distinct_rows(b, columns)
+        return distances(a[:, None], b)[a_copy_of[rows], b_copy_of[columns]]
+    return distances(a[rows], b[columns]) if len(cells) else np.empty(0)
+
+
+def distance_chunks(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Slices of ``a`` with their distances to ``b``: right to ten digits, and 0 between copies."""
+    for chunk, squares, error in _rough_squares(a, b):
+        unsure = np.flatnonzero(~(squares > error[:, None] / _MATRIX_TOLERANCE))
+        np.put(squares, unsure, 0.0)
+        np.put(np.sqrt(squares, out=squares), unsure, distances_at(a[chunk], b, unsure))
+        yield chunk, squares
 
 
 def distance_matrix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """All distances from ``a`` to ``b``, right to ten digits, and exactly 0 for equal vectors."""
+    """The whole matrix of :func:`distance_chunks`."""
     result = np.empty((len(a), len(b)))
-    for chunk, squares, error in _rough_squares(a, b):
-        unsure = ~(squares > error[:, None] / _MATRIX_TOLERANCE)
-        np.sqrt(np.abs(squares, out=squares), out=result[chunk])
-        result[chunk][unsure] = distances_at(a[chunk], b, unsure)
+    for chunk, dist in distance_chunks(a, b):
+        result[chunk] = dist
     return result
 
 
@@ -67,38 +83,46 @@ def best_match(
     rows with equal tags never match; a row left without a match gets the distance NaN.
     """
 
-    def as_cost(values: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+    def as_cost(values: np.ndarray, rows: _Index, columns: _Index) -> np.ndarray:
         if farthest:
             np.negative(values, out=values)
         if tags:
-            values[tags[0][rows, None] == tags[1]] = np.inf
+            values[tags[0][rows, None] == tags[1][columns]] = np.inf
         return values
 
     measure = sq_distances if squared else distances
     match = np.empty(len(a), dtype=np.int64)
     for chunk, squares, error in _rough_squares(a, b):
-        cost = as_cost(squares, chunk)
+        cost = as_cost(squares, chunk, slice(None))
         match[chunk] = cost.argmin(axis=1)
-        winners = np.arange(len(cost)), match[chunk]
-        clear_above = cost[winners] + 2 * error
-        cost[winners] = np.inf
-        unsure = chunk.start + np.flatnonzero(~(cost.min(axis=1) > clear_above))
-        if len(unsure):
-            exact = np.minimum(measure(a[unsure, None], b), np.finfo(float).max)
-            match[unsure] = as_cost(exact, unsure).argmin(axis=1)
+        close = ~(cost > (cost[np.arange(len(cost)), match[chunk]] + 2 * error)[:, None])
+        if np.count_nonzero(close) > len(close):
+            unsure = np.flatnonzero(np.count_nonzero(close, axis=1) > 1)
+            rows, columns = chunk.start + unsure, np.flatnonzero(close[unsure].any(axis=0))
+            exact = np.minimum(measure(a[rows, None], b[columns]), np.finfo(float).max)
+            match[rows] = columns[as_cost(exact, rows, columns).argmin(axis=1)]
     found = measure(a, b[match])
     if tags:
         found[tags[0] == tags[1][match]] = np.nan
     return match, found
 
 
+def _distinct_rows(matrix: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct vectors among the wanted rows, and which of them each such row equals."""
+    used = np.flatnonzero(np.bincount(wanted))
+    as_bytes = np.ascontiguousarray(matrix[used]).view(f"V{8 * matrix.shape[1]}").ravel()
+    copy_of = np.zeros(len(matrix), dtype=np.int64)
+    _, firsts, copy_of[used] = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return matrix[used[firsts]], copy_of
+
+
 def _rough_squares(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Chunks of the squared-distance matrix by matrix product, with an error bound for each row."""
     origin = b.mean(axis=0)
     b = b - origin
     b_norms = np.einsum("ij,ij->i", b, b)
     right = np.vstack([-2 * b.T, b_norms, np.ones(len(b))])
-    rounding = 4 * (b.shape[1] + 4) * np.finfo(float).eps
+    rounding = rounding_error(b.shape[1])
     for chunk in row_chunks(len(a), len(b)):
         rows = a[chunk] - origin
         norms = np.einsum("ij,ij->i", rows, rows)

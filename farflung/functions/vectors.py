@@ -1,7 +1,5 @@
 """Column expressions over vectors stored as ``ARRAY<DOUBLE>``."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,17 +7,18 @@ from pyspark.sql import functions as F
 MAX_UNROLLED_DIM = 64
 
 
-def all_finite(vec: Column | str) -> Column:
-    """Whether the vector has coordinates and none is null, NaN or infinite. Never null."""
+def all_finite(vec: str) -> Column:
+    """Whether the named vector has coordinates and none is null, NaN or infinite. Never null."""
     # NaN sorts above infinity, and array_contains yields null for an array that holds a null.
     # Unlike forall, both functions stay inside generated code.
-    finite = (F.array_max(vec) < math.inf) & ~F.array_contains(vec, -math.inf)
-    return F.coalesce(finite, F.lit(False))
+    return F.expr(
+        f"(array_max({vec}) < double('inf') AND NOT array_contains({vec}, double('-inf'))) IS TRUE"
+    )
 
 
-def is_point(vec: Column | str, dim: int) -> Column:
-    """Whether the vector has exactly ``dim`` finite coordinates. Never null."""
-    return all_finite(vec) & (F.size(vec) == dim)
+def is_point(vec: str, dim: int) -> Column:
+    """Whether the named vector has exactly ``dim`` finite coordinates. Never null."""
+    return all_finite(vec) & F.expr(f"array_size({vec}) = {dim:d}")
 
 
 def sq_distance(a: str, b: str, dim: int | None = None) -> Column:

@@ -9,7 +9,7 @@ from farflung.functions.geometry import best_match
 from farflung.functions.ids import DEFAULT_SEED
 from farflung.functions.kernels import Block, tabulate
 from farflung.functions.vectors import distance
-from farflung.operators.matching import greedy_matching, match_groups
+from farflung.operators.matching import farthest_pairs, greedy_matching
 from farflung.operators.sampling import sample_points
 from farflung.operators.traversal import farthest_first
 from farflung.plans.blocks import Groups, pack
@@ -23,7 +23,7 @@ def farthest_pair(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The smallest ids win a tie. With fewer than two points the ids are null and the diameter is 0.
     """
     groups = Groups.measure(points, by)
-    return _span(union_all([groups.sizes.df, match_groups(groups, 2)]), by, "n_points")
+    return _span(union_all([groups.sizes.df, farthest_pairs(groups)]), by, "n_points")
 
 
 def sampled_diameter(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -22,7 +22,7 @@ from farflung.operators.traversal import farthest_first
 from farflung.plans.blocks import Blocks, Groups, unpack
 from farflung.plans.literals import points_frame
 
-_SAMPLE_SIZE = 2048
+_SAMPLE_SIZE = 1024
 _TRIALS_PER_CLUSTER = 64
 
 

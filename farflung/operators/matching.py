@@ -4,12 +4,12 @@ The points taken have at least half the largest possible sum of distances (Hassi
 Tamir, 1997), and the first pair spans the diameter.
 
 The result is exact, yet most pairs are never looked at. Linear passes discard the points that
-cannot be taken, until the rest fits one task. Only data without outer points, such as many points
-on a sphere, is searched tile by tile.
+cannot be taken, until the rest fits one task. Where that stalls, the pairs are sought one at a
+time, which gives tighter bounds. Only data without outer points, such as many points on a sphere,
+is searched tile by tile.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import count
 
@@ -22,13 +22,16 @@ from farflung.functions.geometry import best_match, distances
 from farflung.functions.kernels import Block, choose
 from farflung.operators.pruning import N_PIVOTS, contenders, families, witnesses
 from farflung.operators.traversal import net
-from farflung.plans.blocks import Blocks, Groups, gather, solve_groups, unpack
+from farflung.plans.blocks import Blocks, Groups, are_few, gather, unpack
 from farflung.plans.checkpoints import checkpoint, snapshot
 from farflung.plans.joins import lookup
+from farflung.plans.limits import Limits
 from farflung.plans.tiles import tile_pairs
 
 # Up to this many points, comparing them all is quicker than pruning them.
-_FEW_POINTS = 1024
+_FEW_POINTS = 2048
+# A task that cannot prune its group compares all its pairs, so it gets at most this many tiles.
+_TILES_PER_TASK = 16
 
 
 def greedy_matching(
@@ -56,55 +59,58 @@ def greedy_matching(
         require_positive(k=k)
     rank = F.col(order) if isinstance(order, str) else order
     ranked = points.withColumns({"_id": F.col("id"), "id": rank.cast("long")})
-    small, large = partial(_match_small, k=F.lit(k), keys=by), partial(_match_large, k=F.lit(k))
-    taken = solve_groups(ranked, by, small, large, at_most)
+    if are_few(points, at_most):
+        taken = _match_small(gather(ranked, by), F.lit(k), by)
+    else:
+        taken = _match(Groups.measure(ranked, by), F.lit(k), _pairs_one_by_one)
     return taken.withColumn("id", F.col("_id")).drop("_id")
 
 
-def match_groups(groups: Groups, k: int) -> DataFrame:
-    """:func:`greedy_matching` in id order, of groups that are counted already."""
-    small = partial(_match_small, k=F.lit(k), keys=groups.keys)
-    return groups.solve(small, partial(_match_large, k=F.lit(k)))
+def farthest_pairs(groups: Groups) -> DataFrame:
+    """The farthest pair of each group, or its only point: a matching of two in id order."""
+    return _match(groups, F.lit(2), lambda rest, _: _pair_by_tiles(rest))
+
+
+def _match(groups: Groups, k: Column, search: Callable[[Groups, Column], DataFrame]) -> DataFrame:
+    """Prune large groups for as long as that halves them, and then ``search`` for their pairs."""
+    keys = groups.keys
+    limit = min(groups.capacity, _TILES_PER_TASK * Limits.of(groups.points.sparkSession).tile_points)
+
+    def large(blocks: Blocks) -> DataFrame:
+        rest, earliest = _prune(blocks, k)
+        if rest.largest <= max(limit, blocks.largest // 2):
+            return _match(rest, k, search)
+        finalists = search(rest, k).unionByName(earliest).dropDuplicates([*keys, "id"])
+        return _match_small(gather(finalists, keys), k, keys)
+
+    return groups.solve(partial(_match_small, k=k, keys=keys), large, limit)
 
 
 def _match_small(blocks: DataFrame, k: Column, keys: Sequence[str]) -> DataFrame:
     return unpack(blocks, keys, choose(_match_block, k, adding="pos long"))
 
 
-def _match_large(blocks: Blocks, k: Column) -> DataFrame:
+def _prune(blocks: Blocks, k: Column) -> tuple[Groups, DataFrame]:
+    """Three passes that give the contenders, and the witnesses, which hold the earliest points."""
     keys = blocks.keys
     with blocks.cached():
         pivots = blocks.reduce(choose(partial(net, size=N_PIVOTS)), N_PIVOTS)
         pivots = snapshot(pivots.withColumnRenamed("points", "pivots"))
-        witnessed = blocks.reduce(choose(witnesses, "pivots", k), N_PIVOTS**2, pivots)
+        witnessed = blocks.reduce(choose(witnesses, "pivots", k), 2 * N_PIVOTS**2, pivots)
         with_floor = choose(_with_floor, k, adding="floor double")
         bounds = snapshot(witnessed.select(*keys, "pivots", with_floor.alias("witnesses")))
-        keep = choose(contenders, "pivots", "witnesses", F.col("witnesses")[0]["floor"], k)
+        keep = choose(contenders, "pivots", "witnesses", F.expr("witnesses[0].floor"), k)
         # Copies of a vector come to lie together, where the next pruning can thin them out.
         kept = checkpoint(unpack(lookup(blocks.df, bounds, keys), keys, keep).repartition("vec"))
-    groups = Groups.measure(kept, keys)
-    if groups.largest <= max(groups.capacity, blocks.largest // 2):
-        return match_groups(groups, k)
-    earliest = unpack(bounds.df, keys, "witnesses").drop("floor")
-    finalists = _pairs_by_tiles(groups, k).unionByName(earliest).dropDuplicates([*keys, "id"])
-    return _match_small(gather(finalists, keys), k, keys)
+    return Groups.measure(kept, keys), unpack(bounds.df, keys, "witnesses").drop("floor")
 
 
-def _pairs_by_tiles(groups: Groups, k: Column) -> DataFrame:
-    """The members of the greedy pairs, with one search through all tiles for each pair."""
+def _pairs_one_by_one(groups: Groups, k: Column) -> DataFrame:
+    """The members of the greedy pairs, each pair found as the diameter of the untaken points."""
     keys, untaken, taken = groups.keys, groups.points, None
     family = "family" if "family" in untaken.columns else "id"
-    both_tiles = F.coalesce(F.concat("points", "others"), "points").alias("points")
-    offer = choose(_farthest_across, "n_first", adding="length double").alias("pair")
-    best = F.min_by("pair", F.struct(-F.col("pair")[0]["length"], "pair.id")).alias("pair")
     for n_wanted in count(2, 2):
-        offers = (
-            tile_pairs(replace(groups, points=untaken.where(k >= n_wanted)))
-            .select(*keys, both_tiles, F.size("points").alias("n_first"))
-            .select(*keys, offer)
-            .where(F.size("pair") > 0)
-        )
-        members = unpack(offers.groupBy(*keys).agg(best), keys, "pair").drop("length")
+        members = farthest_pairs(Groups.measure(untaken.where(k >= n_wanted), keys)).drop("pos")
         n_before = taken.metrics["n"] if taken else 0
         taken = snapshot(members.unionByName(taken.df) if taken else members, n=F.count("*"))
         if taken.metrics["n"] == n_before:
@@ -112,22 +118,45 @@ def _pairs_by_tiles(groups: Groups, k: Column) -> DataFrame:
         untaken = lookup(groups.points, taken, [*keys, family], "left_anti")
 
 
+def _pair_by_tiles(groups: Groups) -> DataFrame:
+    """The members of each group's farthest pair, from a search of all pairs of tiles."""
+    keys = groups.keys
+    best = F.expr("min_by(pair, struct(-pair[0].length, pair.id)) AS pair")
+    offers = (
+        tile_pairs(groups)
+        .selectExpr(*keys, "coalesce(points || others, points) AS points", "size(points) AS n")
+        .select(*keys, choose(_farthest_across, "n", adding="length double").alias("pair"))
+        .where(F.size("pair") > 0)
+    )
+    return unpack(offers.groupBy(*keys).agg(best), keys, "pair").drop("length")
+
+
 def _match_block(block: Block, k: int) -> tuple[Block, np.ndarray]:
     if len(block) <= k and not block.has("family"):
         return block, np.arange(len(block))
+    rest, taken = _pruned(block, k), []
+    while n_missing := (k - len(taken)) // 2:
+        pool, n_pairs = (rest, n_missing) if len(rest) <= _FEW_POINTS else (_pruned(rest, 2), 1)
+        if not (members := _greedy_pairs(pool, n_pairs)):
+            break
+        taken.extend(np.searchsorted(block.ids, members.ids))
+        rest = rest[~np.isin(families(rest), families(members))]
+    if k % 2 and not block.has("family"):
+        taken.append(min(set(range(k)).difference(taken)))
+    return block[taken], np.arange(len(taken))
+
+
+def _pruned(block: Block, k: int) -> Block:
     n_before = np.inf
     while _FEW_POINTS < len(block) < n_before / 2:
         n_before, pivots = len(block), net(block, N_PIVOTS)
         outermost = witnesses(block, pivots, k)
         block = contenders(block, pivots, outermost, _floor(outermost, k), k)
-    taken = _greedy_pairs(block, k // 2)
-    if k % 2 and not block.has("family"):
-        taken.append(min(set(range(k)).difference(taken)))
-    return block[taken], np.arange(len(taken))
+    return block
 
 
-def _greedy_pairs(block: Block, n_pairs: int) -> list[int]:
-    """The positions of the pairs' members. A point looks for a new partner only if it lost one."""
+def _greedy_pairs(block: Block, n_pairs: int) -> Block:
+    """The pairs' members in the order taken. A point seeks a new partner only if it lost one."""
     coords, family = block.coords, families(block)
     free = searching = np.arange(len(block))
     partner, length = np.zeros_like(free), np.zeros(len(block))
@@ -143,7 +172,7 @@ def _greedy_pairs(block: Block, n_pairs: int) -> list[int]:
         gone = (family == family[first]) | (family == family[partner[first]])
         free = free[~gone[free]]
         searching = free[gone[partner[free]]]
-    return taken
+    return block[taken]
 
 
 def _floor(sample: Block, k: int) -> float:
@@ -156,7 +185,7 @@ def _floor(sample: Block, k: int) -> float:
     if n_pairs < 1:
         return np.inf
     members = _greedy_pairs(sample, n_pairs)
-    return float(distances(*sample.coords[members[-2:]])) if len(members) == 2 * n_pairs else 0.0
+    return float(distances(*members.coords[-2:])) if len(members) == 2 * n_pairs else 0.0
 
 
 def _with_floor(sample: Block, k: int) -> tuple[Block, np.ndarray]:

@@ -2,21 +2,21 @@
 
 A few well-spread *pivots* divide a group into cells. Two points are at most as far apart as the
 sum of their distances to the midpoint of their cells' pivots, and for distant cells this bound is
-nearly tight. The *witnesses* are the points of each cell that lie farthest from each midpoint.
-They bound the longest pair that any point can be part of.
+nearly tight. The *witnesses* of a group are
+
+* the points of each cell that lie farthest from each midpoint, which bound all pairs, and
+* the best partners of each pivot. Pairs with a pivot therefore need no bound, and a lone stray,
+  which is far from everything, doesn't make every point look promising.
 """
 
 import numpy as np
 import pandas as pd
 
-from farflung.functions.geometry import row_chunks, sq_distances
+from farflung.functions.geometry import rounding_error, sq_distances
 from farflung.functions.kernels import Block, rows_by_value
 
 N_PIVOTS = 32
 
-# Far more than rounding can take from a bound.
-_SAFETY = 1 + 1e-6
-
 
 def families(block: Block) -> np.ndarray:
     """What may be taken only once: the ``family`` of each point, or else the point itself."""
@@ -25,19 +25,26 @@ def families(block: Block) -> np.ndarray:
 
 def witnesses(block: Block, pivots: Block, k: int) -> Block:
     """The block's witnesses, and its first ``k + 1`` points, which a matching may fall back on."""
-    cell, to_midpoints = _midpoint_distances(block, pivots)
-    farthest = [rows[to_midpoints[rows].argmax(axis=0)] for _, rows in rows_by_value(cell)]
-    return block[np.union1d(np.concatenate(farthest), np.arange(min(k + 1, len(block))))]
+    to_pivots, cell, to_midpoints = _locate(block, pivots)
+    chosen = [np.arange(min(k + 1, len(block)))]
+    chosen += [at[to_midpoints[:, at].argmax(axis=1)] for _, at in rows_by_value(cell)]
+    family = families(block)
+    for _ in range(min(k, len(block))):
+        chosen.append(partners := to_pivots.argmax(axis=1))
+        to_pivots[family[partners, None] == family] = -1
+    return block[np.unique(np.concatenate(chosen))]
 
 
 def contenders(block: Block, pivots: Block, group_witnesses: Block, floor: float, k: int) -> Block:
     """The points that a matching of ``k`` could take, if none of its pairs is below ``floor``."""
+    _, cell, to_midpoints = _locate(group_witnesses, pivots)
     reach = np.full((len(pivots), len(pivots)), -np.inf)
-    np.maximum.at(reach, *_midpoint_distances(group_witnesses, pivots))
-    cell, to_midpoints = _midpoint_distances(block, pivots)
-    longest = (to_midpoints + reach.T[cell]).max(axis=1)
-    early = block.ids <= group_witnesses.ids[: k + 1][-1]
-    return _first_copies(block[early | ~(longest * _SAFETY < floor)], k + 1)
+    np.maximum.at(reach, cell, to_midpoints.T)
+    _, cell, to_midpoints = _locate(block, pivots)
+    too_short = (to_midpoints + reach[:, cell]).max(axis=0) < floor
+    at_pivot = np.isneginf(to_midpoints[0])
+    kept = block[~too_short | at_pivot | np.isin(block.ids, group_witnesses.ids)]
+    return _first_copies(kept, k + 1)
 
 
 def _first_copies(block: Block, n: int) -> Block:
@@ -46,13 +53,16 @@ def _first_copies(block: Block, n: int) -> Block:
     return block[rows.groupby(list(rows.columns[:-1]), sort=False).head(n).index.to_numpy()]
 
 
-def _midpoint_distances(block: Block, pivots: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's cell, and its distance to the midpoint of that cell's pivot and every pivot."""
-    squares = np.empty((len(block), len(pivots)))
-    for rows in row_chunks(len(block), len(pivots)):
-        squares[rows] = sq_distances(pivots.coords[:, None], block.coords[rows]).T
-    cell = squares.argmin(axis=1)
+def _locate(block: Block, pivots: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The squared distances from pivots to points, each point's cell, and its midpoint distances.
+
+    The last are rounded up, and are minus infinity for a point that lies on its pivot.
+    """
+    to_pivots = np.array([sq_distances(block.coords, pivot) for pivot in pivots.coords])
+    cell = to_pivots.argmin(axis=0)
     between = sq_distances(pivots.coords[:, None], pivots.coords)
     # The length of a triangle's median, from its three sides.
-    median_squares = (squares + squares.min(axis=1, keepdims=True)) / 2 - between[cell] / 4
-    return cell, np.sqrt(np.abs(median_squares))
+    half = 0.5 + rounding_error(block.coords.shape[1])
+    to_midpoints = np.sqrt((to_pivots + to_pivots.min(axis=0)) * half - (between / 4)[:, cell])
+    to_midpoints[:, (block.coords == pivots.coords[cell]).all(axis=1)] = -np.inf
+    return to_pivots, cell, to_midpoints

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.functions.geometry import distance_matrix, sq_distances
+from farflung.functions.geometry import distance_chunks, distance_matrix
 from farflung.functions.ids import hash_bucket_of, lot_of
 from farflung.functions.kernels import Block, rows_by_value, tabulate
 from farflung.functions.vectors import mean_vector, sq_distance
@@ -88,24 +88,26 @@ def _draw_panels(
 def _mean_distances(block: Block, panels: Block) -> tuple:
     """Each point's ``a`` and ``b`` as far as these panels tell; infinite where they don't.
 
-    A mean distance lies between the distance to the panel's mean and the root mean square
-    distance. So only the few clusters that could be the closest are measured.
+    A mean distance is at least the distance to the panel's mean. So after the cluster with the
+    nearest mean, only the few that could still be closer are measured.
     """
-    own_site, weights = block.field("site_id"), panels.field("weight")
+    site_ids, members = zip(*rows_by_value(panels.field("site_id")))
+    weights = panels.field("weight")
+    means = np.array([np.average(panels.coords[at], 0, weights[at]) for at in members])
+
+    def total_distance(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+        chunks = distance_chunks(block.coords[rows], panels.coords[at])
+        return np.concatenate([[], *(dist @ weights[at] for _, dist in chunks)])
+
+    own = np.array(site_ids)[:, None] == block.field("site_id")
+    at_least = np.where(own, np.inf, distance_matrix(means, block.coords))
+    nearest = at_least == at_least.min(axis=0)
     a, b = np.full((2, len(block)), np.inf)
-    clusters = []
-    for site_id, rows in rows_by_value(panels.field("site_id")):
-        coords, weight = panels.coords[rows], weights[rows]
-        mean = np.average(coords, axis=0, weights=weight)
-        variance = np.average(sq_distances(coords, mean), weights=weight)
-        at_most = np.sqrt(sq_distances(block.coords, mean) + variance)
-        np.minimum(b, at_most, out=b, where=own_site != site_id)
-        clusters.append((site_id, coords, weight, mean))
-    for site_id, coords, weight, mean in clusters:
-        own = own_site == site_id
-        near = ~own & (sq_distances(block.coords, mean) < b * b)
-        mean_distance = distance_matrix(block.coords[near], coords) @ weight / weight.sum()
-        b[near] = np.minimum(b[near], mean_distance)
-        if weight.sum() > 1:
-            a[own] = distance_matrix(block.coords[own], coords) @ weight / (weight.sum() - 1)
+    for turn in nearest, ~nearest:
+        for cluster, at in enumerate(members):
+            rows = np.flatnonzero(turn[cluster] & (at_least[cluster] < b))
+            b[rows] = np.minimum(b[rows], total_distance(rows, at) / weights[at].sum())
+    for rows, at in zip(own, members):
+        if (n_others := weights[at].sum() - 1) > 0:
+            a[rows] = total_distance(rows, at) / n_others
     return block.ids, a, b

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from farflung.arguments import require_positive
 from farflung.functions.geometry import distances
 from farflung.functions.kernels import Block, choose
-from farflung.plans.blocks import Blocks, gather, solve_groups
+from farflung.plans.blocks import Blocks, Groups, are_few, gather
 from farflung.plans.checkpoints import Snapshot, snapshot
 from farflung.plans.joins import union_all
 
@@ -72,7 +72,9 @@ def farthest_first(
         with blocks.cached():
             return _guess_and_check(blocks, k, traverse, resume_from, on_progress)
 
-    return solve_groups(points, by, small, large, at_most)
+    if are_few(points, at_most):
+        return small(gather(points, by))
+    return Groups.measure(points, by).solve(small, large)
 
 
 def walk(block: Block, k: int, until_ratio: float | None = None) -> tuple:
@@ -126,7 +128,7 @@ def _guess_and_check(
 def _next_paths(
     blocks: Blocks, k: Column, traverse: Column, guess: Snapshot | None, how: str = "inner"
 ) -> Snapshot:
-    """One pass. Gives each group's new ``path``, how many picks are ``sure``, and if it's done."""
+    """One pass. Gives each group's new ``path``: ``done``, or with its first ``sure`` picks."""
     n_steps = max(guess.metrics["longest"] if guess else 0, _FIRST_GUESS_STEPS) + 1
     room = min(blocks.capacity // blocks.most_per_group, blocks.capacity // 4) - n_steps
     n_runners_up = max(_FEWEST_RUNNERS_UP, room)
@@ -134,15 +136,17 @@ def _next_paths(
     shrink = choose(challengers, k, "path", "sure") if guess else choose(challengers, k)
     pools = blocks.condense(shrink, n_runners_up + n_steps, guess, how)
 
-    old_ids = F.col("path.id") if guess else F.lit(None).cast("array<long>")
-    paths = pools.select(*blocks.keys, old_ids.alias("old_ids"), traverse.alias("path"))
-    unchanged = F.zip_with("old_ids", "path.id", lambda old, new: old.eqNullSafe(new))
-    first_change = F.coalesce(F.array_position(unchanged, False), F.lit(1)).cast("int")
-    sure = F.when(first_change > 0, first_change).otherwise(F.size("path"))
+    old_ids = F.expr("path.id" if guess else "CAST(NULL AS ARRAY<LONG>)")
+    first_change = "array_position(zip_with(old_ids, path.id, (a, b) -> a <=> b), false)"
+    paths = (
+        pools.select(*blocks.keys, old_ids.alias("old_ids"), traverse.alias("path"))
+        .selectExpr(*blocks.keys, "path", f"int(coalesce({first_change}, 1)) AS sure")
+        .selectExpr("*", "sure = 0 AS done")
+    )
     return snapshot(
-        paths.select(*blocks.keys, "path", sure.alias("sure"), (first_change == 0).alias("done")),
+        paths,
         n_done=F.count_if("done"),
-        n_open=F.count_if(~F.col("done")),
+        n_open=F.expr("count_if(NOT done)"),
         longest=F.max(F.size("path")),
     )
 

@@ -23,8 +23,9 @@ from farflung.plans.checkpoints import Snapshot, cached, snapshot
 from farflung.plans.joins import lookup, union_all
 from farflung.plans.limits import Limits
 
-# Packing sorts out this many blocks at a time, so that interleaved groups still fill their blocks.
-_BUFFERED_BLOCKS = 8
+# Packed blocks are this many times smaller than the limit, to stay in the processor's cache.
+# Packing sorts out this many times the limit at once, so that interleaved groups fill their blocks.
+_PACKING_RATIO = 4
 
 
 def gather(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -41,13 +42,14 @@ def pack(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         buffer, n_buffered = [], 0
         for batch in filter(len, batches):
             capacity = limits.block_points(len(batch["point"].field("vec")[0]))
+            size = _packed_size(capacity)
             buffer.append(batch)
             n_buffered += len(batch)
-            if n_buffered >= _BUFFERED_BLOCKS * capacity:
-                yield _cut_into_blocks(pa.concat_batches(buffer), keys, capacity)
+            if n_buffered >= _PACKING_RATIO * capacity:
+                yield _cut_into_blocks(pa.concat_batches(buffer), keys, size)
                 buffer, n_buffered = [], 0
         if buffer:
-            yield _cut_into_blocks(pa.concat_batches(buffer), keys, capacity)
+            yield _cut_into_blocks(pa.concat_batches(buffer), keys, size)
 
     rows = points.select(*keys, _point(points, keys).alias("point"))
     *key_fields, point = rows.schema.fields
@@ -132,25 +134,19 @@ class Groups:
     @classmethod
     def measure(cls, points: DataFrame, keys: Sequence[str] = ()) -> Groups:
         """Count the groups in one pass, which shuffles only partial counts."""
-        counts = (
-            points.withColumn("_partition", F.spark_partition_id())
-            .groupBy(*keys)
-            .agg(
-                F.count("*").alias("n_points"),
-                F.max(F.size("vec")).alias("_dim"),
-                F.max("_partition").alias("_partition"),
-            )
-        )
+        rows = points.selectExpr("*", "size(vec) AS _dim", "spark_partition_id() AS _partition")
+        per_group = "count(*) AS n_points", "max(_dim) AS _dim", "max(_partition) AS _partition"
         totals = {
-            "n_points": F.sum("n_points"),
-            "smallest": F.min("n_points"),
-            "largest": F.max("n_points"),
-            "dim": F.max("_dim"),
-            "n_partitions": F.max("_partition") + 1,
+            "n_points": "sum(n_points)",
+            "smallest": "min(n_points)",
+            "largest": "max(n_points)",
+            "dim": "max(_dim)",
+            "n_partitions": "max(_partition) + 1",
         }
-        saved = snapshot(counts, **totals)
-        sizes = saved.select(*keys, "n_points")
-        return cls(points, keys, sizes, **{name: saved.metrics[name] or 0 for name in totals})
+        counts = rows.groupBy(*keys).agg(*map(F.expr, per_group))
+        sizes = snapshot(counts, **{name: F.expr(total) for name, total in totals.items()})
+        measured = {name: sizes.metrics[name] or 0 for name in totals}
+        return cls(points, keys, sizes.select(*keys, "n_points"), **measured)
 
     @property
     def capacity(self) -> int:
@@ -162,47 +158,46 @@ class Groups:
         return self._packed(self.points)
 
     def solve(
-        self, small: Callable[[DataFrame], DataFrame], large: Callable[[Blocks], DataFrame]
+        self,
+        small: Callable[[DataFrame], DataFrame],
+        large: Callable[[Blocks], DataFrame],
+        limit: int | None = None,
     ) -> DataFrame:
         """The rows that ``small`` makes of the groups that fit a block and ``large`` of the rest.
 
-        ``small`` gets one block for each of its groups.
+        ``small`` gets one block for each group of up to ``limit`` points, by default a full block.
         """
-        capacity = self.capacity
-        if self.largest <= capacity:
+        limit = limit or self.capacity
+        if self.largest <= limit:
             return small(gather(self.points, self.keys))
-        if self.smallest > capacity:
+        if self.smallest > limit:
             return large(self.blocks())
-        oversized = self.sizes.where(F.col("n_points") > capacity)
+        oversized = self.sizes.where(F.col("n_points") > limit)
         fitting = lookup(self.points, oversized, self.keys, "left_anti")
         spread = lookup(self.points, oversized, self.keys, "left_semi")
         return union_all([small(gather(fitting, self.keys)), large(self._packed(spread))])
 
     def _packed(self, points: DataFrame) -> Blocks:
         capacity = self.capacity
-        n_buffers = self.n_partitions + self.n_points // (_BUFFERED_BLOCKS * capacity)
-        most_per_group = max(1, n_buffers + self.largest // capacity)
+        n_buffers = self.n_partitions + self.n_points // (_PACKING_RATIO * capacity)
+        most_per_group = max(1, n_buffers + self.largest // _packed_size(capacity))
         return Blocks(pack(points, self.keys), self.keys, capacity, self.largest, most_per_group)
 
 
-def solve_groups(
-    points: DataFrame,
-    keys: Sequence[str],
-    small: Callable[[DataFrame], DataFrame],
-    large: Callable[[Blocks], DataFrame],
-    at_most: int | None = None,
-) -> DataFrame:
-    """:meth:`Groups.solve`, which needn't count groups known to have ``at_most`` a few points."""
-    if at_most is not None and at_most <= Limits.of(points.sparkSession).tile_points:
-        return small(gather(points, keys))
-    return Groups.measure(points, keys).solve(small, large)
+def are_few(points: DataFrame, at_most: int | None) -> bool:
+    """Whether groups known to have ``at_most`` so many points can be gathered without a count."""
+    return at_most is not None and at_most <= Limits.of(points.sparkSession).tile_points
 
 
 def _point(points: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*(name for name in points.columns if name not in keys))
 
 
-def _cut_into_blocks(rows: pa.RecordBatch, keys: list[str], capacity: int) -> pa.RecordBatch:
+def _packed_size(capacity: int) -> int:
+    return max(2, capacity // _PACKING_RATIO)
+
+
+def _cut_into_blocks(rows: pa.RecordBatch, keys: list[str], size: int) -> pa.RecordBatch:
     bounds = np.array([0, len(rows)])
     if keys:
         numbered = pa.table([*rows.select(keys).columns, np.arange(len(rows))], [*keys, "_row"])
@@ -210,6 +205,6 @@ def _cut_into_blocks(rows: pa.RecordBatch, keys: list[str], capacity: int) -> pa
         members = groups["_row_list"].combine_chunks()
         rows, bounds = rows.take(members.flatten()), members.offsets.to_numpy()
     place_in_group = np.arange(len(rows)) - np.repeat(bounds[:-1], np.diff(bounds))
-    starts = np.flatnonzero(place_in_group % capacity == 0)
+    starts = np.flatnonzero(place_in_group % size == 0)
     blocks = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), rows["point"])
     return pa.record_batch([*(rows[key].take(starts) for key in keys), blocks], [*keys, "points"])

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from farflung.plans.limits import Limits
 
-_WORD = 8
+_VARIABLE_SIZE = (StringType, BinaryType, StructType, ArrayType)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,8 +75,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
     """Checkpoint ``df``, measuring its size and the given aggregates in the same job."""
     observation = Observation()
-    row_bytes = sum(_bytes_of(df[column.name], column.dataType) for column in df.schema)
-    aggregates = {"n_bytes": F.sum(F.lit(row_bytes)), **metrics}
+    row_bytes = " + ".join(_bytes_sql(f"`{column.name}`", column.dataType) for column in df.schema)
+    aggregates = {"n_bytes": F.expr(f"sum({row_bytes})"), **metrics}
     saved = checkpoint(df.observe(observation, *(v.alias(name) for name, v in aggregates.items())))
     observed = observation.get
     return Snapshot(saved, observed["n_bytes"] or 0, observed)
@@ -92,18 +92,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _bytes_of(value: Column, data_type: DataType) -> Column | int:
-    if isinstance(data_type, (StringType, BinaryType)):
-        content = F.octet_length(value).cast("long")
-    elif isinstance(data_type, StructType):
-        return 2 * _WORD + sum(_bytes_of(value[f.name], f.dataType) for f in data_type)
-    elif isinstance(data_type, ArrayType):
-        element_type = data_type.elementType
-        if isinstance(element_type, (StringType, BinaryType, StructType, ArrayType)):
-            zero = F.lit(0).cast("long")
-            content = F.aggregate(value, zero, lambda n, item: n + _bytes_of(item, element_type))
-        else:
-            content = F.array_size(value).cast("long") * _WORD
+def _bytes_sql(value: str, data_type: DataType) -> str:
+    """SQL for the bytes that a value takes in memory: 8 for a number, 16 more around the rest."""
+    if not isinstance(data_type, _VARIABLE_SIZE):
+        return "8L"
+    if isinstance(data_type, StructType):
+        content = " + ".join(_bytes_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type)
+    elif not isinstance(data_type, ArrayType):
+        content = f"octet_length({value})"
+    elif isinstance(data_type.elementType, _VARIABLE_SIZE):
+        content = f"aggregate({value}, 0L, (n, x) -> n + {_bytes_sql('x', data_type.elementType)})"
     else:
-        return _WORD
-    return 2 * _WORD + F.coalesce(content, F.lit(0))
+        content = f"8L * array_size({value})"
+    return f"16L + coalesce({content}, 0)"

@@ -5,6 +5,7 @@ is counted, and a line's number is its place in the split plus the lines of the
 line is shuffled for this, and no file passes through one task.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -19,23 +20,35 @@ from farflung.plans.ordering import total_before
 QUARANTINE_SCHEMA = "file_name string, line_no long, status string, line string"
 
 _SPLIT = ["file_path", "split_start"]
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_WILDCARD = r"[][{}*?\\]"
 
 
 class BadLineError(ValueError):
     """A strict job met a line that it cannot parse."""
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of a UTF-8 file, folder or file pattern, with the split that holds it."""
-    return _with_split(spark.read.text(path))
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Each ``line`` of UTF-8 files, folders or file patterns, with the split that holds it."""
+    return spark.read.text(list(paths)).select(
+        F.col("value").alias("line"),
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split_start"),
+    )
+
+
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream with the ``path`` of each file that appears in a folder."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    return reader.option("maxFilesPerTrigger", files_per_batch).load(folder).select("path")
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_lines` as a stream of the files that appear in a folder."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_split(reader.text(folder))
+def read_listed_files(batch: DataFrame) -> DataFrame:
+    """:func:`read_lines` for the files in one batch of :func:`stream_files`."""
+    # Spark repeats the files of a batch if one has a wildcard in its name. A stream of paths can
+    # be rid of those repeats, which a stream of lines cannot.
+    paths = {re.sub(_WILDCARD, r"\\\g<0>", row.path) for row in batch.collect()}
+    return read_lines(batch.sparkSession, *sorted(paths))
 
 
 @contextmanager
@@ -78,14 +91,6 @@ def bad_lines(numbered: DataFrame) -> DataFrame:
     return bad.select("file_name", "line_no", "position", "status", "line")
 
 
-def _with_split(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("value").alias("line"),
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
-
-
 def _locate_splits(parsed: DataFrame) -> Snapshot:
     """The numbers of each split's first line. There is one row for each entry of the scan plan."""
     # Spark reports the path as a URI, in which a plus sign stands for itself.

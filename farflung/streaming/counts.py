@@ -6,25 +6,25 @@ from pyspark.sql import functions as F
 from farflung.functions.lines import parse_records
 from farflung.operators.counts import class_counts
 from farflung.plans.checkpoints import snapshot
-from farflung.sources.text import QUARANTINE_SCHEMA, bad_lines, good_lines, parsed_lines
+from farflung.sources import text
 from farflung.streaming.job import StreamJob
 
 
 class ClassCounts(StreamJob):
     """Running ``label, n`` over text files of records; bad lines go to ``quarantine``.
 
-    Takes the stream of :func:`farflung.sources.text.stream_lines`.
+    Takes the stream of :func:`farflung.sources.text.stream_files`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.counts = self._stored("counts", "label string, n long", ["label"])
-        self.quarantine = self._appended("quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = self._appended("quarantine", text.QUARANTINE_SCHEMA)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with parsed_lines(batch, parse_records) as lines:
-            self.quarantine.append(bad_lines(lines), batch_id)
-            partials = snapshot(class_counts(good_lines(lines)))
+        with text.parsed_lines(text.read_listed_files(batch), parse_records) as lines:
+            self.quarantine.append(text.bad_lines(lines), batch_id)
+            partials = snapshot(class_counts(text.good_lines(lines)))
         self.counts.accumulate(partials, batch_id, n=F.sum("n"))
 
     def result(self) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farflung.arguments import require_positive
 from farflung.functions.lines import parse_points
-from farflung.sources.text import QUARANTINE_SCHEMA, bad_lines, good_lines, parsed_lines
+from farflung.sources import text
 from farflung.streaming.job import StreamJob
 
 
 class PointIngest(StreamJob):
     """Append each point of ``dim`` coordinates once, as ``file_name, line_no, vec``.
 
-    Takes the stream of :func:`farflung.sources.text.stream_lines`. Other lines go to
+    Takes the stream of :func:`farflung.sources.text.stream_files`. Other lines go to
     ``quarantine``.
     """
 
@@ -22,12 +22,13 @@ class PointIngest(StreamJob):
         super().__init__(spark, folder)
         self.dim = dim
         self.points = self._appended("points", "file_name string, line_no long, vec array<double>")
-        self.quarantine = self._appended("quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = self._appended("quarantine", text.QUARANTINE_SCHEMA)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with parsed_lines(batch, partial(parse_points, dim=self.dim)) as lines:
-            self.quarantine.append(bad_lines(lines), batch_id)
-            self.points.append(good_lines(lines), batch_id)
+        parse = partial(parse_points, dim=self.dim)
+        with text.parsed_lines(text.read_listed_files(batch), parse) as lines:
+            self.quarantine.append(text.bad_lines(lines), batch_id)
+            self.points.append(text.good_lines(lines), batch_id)
 
     def result(self) -> DataFrame:
         return self.points.read()

@@ -63,7 +63,8 @@ def approx_average_distance(rows, tables):
     groups[True, None] = tables.points()
     assert_same_rows([row[:3] for row in rows], [(*key, len(groups[key])) for key in groups])
     for row in rows:
-        assert row.avg_distance == approx(averages(groups[row[:2]])[0], rel=0.02)
+        exact, _ = averages(groups[row[:2]])
+        assert row.avg_distance == (exact and approx(exact, rel=0.02))
 
 
 def approx_distance_quantiles(rows, tables):
@@ -93,7 +94,7 @@ def approx_silhouette(rows, tables):
         clusters, _ = bf.nearest(tables.points(), sets[row.center_set])
         assert row.n_clusters == len(set(clusters))
         exact = bf.silhouette(tables.points(), clusters) if row.n_clusters > 1 else None
-        assert row.silhouette == approx(exact, abs=0.02)
+        assert row.silhouette == (exact and approx(exact, abs=0.02))
 
 
 def diameter_sampled(rows, tables):
