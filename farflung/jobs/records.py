@@ -1,5 +1,7 @@
 """Jobs that lay records out on storage, or keep their counts there."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ class ClassTotals:
         require_positive(n_loads=n_loads)
         day = F.to_date("arrived_at")
         days = sorted(row[0] for row in records.select(day).distinct().collect())
-        per_load = max(1, -(-len(days) // n_loads))
+        per_load = math.ceil(len(days) / n_loads) or 1
         for start in range(0, len(days), per_load):
             load = days[start : start + per_load]
             self.merge(records.where(day.between(load[0], load[-1])))

@@ -10,7 +10,7 @@ from farflung.operators.assignment import assign, assign_in_each, covering_radiu
 from farflung.operators.coresets import kcenter_coreset, merge_coresets
 from farflung.operators.traversal import farthest_first
 from farflung.plans.blocks import gather, pack
-from farflung.plans.checkpoints import cached, checkpoint, snapshot
+from farflung.plans.checkpoints import snapshot
 from farflung.plans.joins import lookup
 
 
@@ -27,9 +27,8 @@ def extend_centers(points: DataFrame, sites: DataFrame, site_set: str, k: int) -
     Returns ``site_set, pick, id, vec`` and the pick's ``dist`` to the set just before it was added.
     """
     served = assign_in_each(points.select("id", "vec"), sites, site_set)
-    with cached(served.select(site_set, "id", "vec", F.col("dist").alias("gap"))) as gaps:
-        added = farthest_first(gaps, k, [site_set])
-        return checkpoint(added.select(site_set, "pick", "id", "vec", "dist"))
+    gaps = served.select(site_set, "id", "vec", F.col("dist").alias("gap"))
+    return farthest_first(gaps, k, [site_set]).select(site_set, "pick", "id", "vec", "dist")
 
 
 def kcenter_curve(points: DataFrame, max_k: int) -> DataFrame:

@@ -5,6 +5,8 @@ In more dimensions the outermost points are tried first, and the triangle inequa
 points need to look any further, and how far inward.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +16,12 @@ from farflung.functions.kernels import Block, choose
 from farflung.functions.vectors import distance, mean_vector
 from farflung.operators.assignment import assign
 from farflung.plans.blocks import gather, pack, unpack
-from farflung.plans.checkpoints import Snapshot, snapshot
+from farflung.plans.checkpoints import Snapshot, checkpoint, snapshot
 from farflung.plans.limits import Limits
 from farflung.plans.ordering import first_rows
 
 _OUTERMOST = 1024
+_FEW_CORNERS = 256
 _SAFETY = 1 - 1e-9
 
 
@@ -43,9 +46,9 @@ def _hull(points: DataFrame) -> Snapshot:
     capacity = Limits.of(points.sparkSession).block_points(2)
     corners = choose(_corners)
     kept, n_before = snapshot(unpack(pack(points), [], corners), n=F.count("*")), np.inf
-    while _OUTERMOST // 4 < kept.metrics["n"] < n_before / 2:
+    while _FEW_CORNERS < kept.metrics["n"] < n_before / 2:
         n_before = kept.metrics["n"]
-        spread = kept.df.withColumn("piece", hash_bucket_of("id", -(-n_before // capacity)))
+        spread = kept.df.withColumn("piece", hash_bucket_of("id", math.ceil(n_before / capacity)))
         kept = snapshot(unpack(gather(spread, ["piece"]), [], corners), n=F.count("*"))
     return kept
 
@@ -70,22 +73,25 @@ def _corners(block: Block) -> Block:
 
 
 def _outside_in(points: DataFrame, dim: int, ratio: float) -> DataFrame:
-    center = F.lit(points.agg(mean_vector("vec", dim)).first()[0]).cast("array<double>")
-    radius = distance("vec", "center", dim)
-    located = points.withColumn("center", center).select("id", "vec", radius.alias("radius"))
-    outermost = snapshot(
-        located.orderBy(F.desc("radius"), "id").limit(_OUTERMOST), innermost=F.min("radius")
-    )
+    center = points.agg(mean_vector("vec", dim))
+    radius = distance("vec", "center", dim).alias("radius")
+    located = points.withColumn("center", checkpoint(center).scalar()).select("id", "vec", radius)
+
+    def shell(inner_radius: float | None) -> DataFrame:
+        outer = located.where(F.col("radius") >= F.lit(inner_radius))
+        return first_rows(outer, 2, ["id"], by=["vec"])
+
+    outer_radii = located.select("radius").distinct().orderBy(F.desc("radius")).limit(_OUTERMOST)
+    (tried,) = outer_radii.agg(F.min("radius")).first()
     # Only a point at least this far from the center can beat an answer by more than the ratio.
     rival_radius = F.col("dist") / ratio * _SAFETY - F.col("radius")
-    unsure = F.coalesce(rival_radius <= F.lit(outermost.metrics["innermost"]), F.lit(False))
+    unsure = F.coalesce(rival_radius < F.lit(tried), F.lit(False))
     answers = snapshot(
-        _farthest(located, outermost).withColumn("vec", F.when(unsure, F.col("vec"))),
+        _farthest(located, shell(tried)).withColumn("vec", F.when(unsure, F.col("vec"))),
         depth=F.min(F.when(unsure, rival_radius)),
     )
     if answers.metrics["depth"] is None:
         return answers.df
-    shell = located.where(F.col("radius") >= answers.metrics["depth"])
-    rivals = first_rows(shell, 2, ["id"], by=["vec"])
-    retried = _farthest(answers.df.where(unsure).select(*located.columns), rivals)
+    open_points = answers.df.where(unsure).select(*located.columns)
+    retried = _farthest(open_points, shell(answers.metrics["depth"]))
     return answers.df.where(~unsure).unionByName(retried)

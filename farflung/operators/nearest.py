@@ -6,6 +6,7 @@ cell that is still too large is split again. A point *resides* in one cell, and
 that lie within its ``reach``, the distance to the nearest other point known so far.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -73,7 +74,7 @@ def _search_cells(cells: DataFrame) -> DataFrame:
 
 
 def _split_cells(blocks: Blocks) -> DataFrame:
-    n_blocks = -(-blocks.largest // blocks.capacity)
+    n_blocks = math.ceil(blocks.largest / blocks.capacity)
     n_cells = min(_MAX_CELLS_PER_SPLIT, 4 * n_blocks)
     with blocks.cached():
         samples = sample_blocks(blocks, n_cells * _SAMPLE_PER_CELL)
@@ -83,7 +84,7 @@ def _split_cells(blocks: Blocks) -> DataFrame:
             unpack(guided, ["cell"], route)
             .withColumn("cell", F.xxhash64("cell", "part"))
             .drop("part")
-            .repartition("cell", hash_bucket_of("id", -(-n_blocks // n_cells)))
+            .repartition("cell", hash_bucket_of("id", math.ceil(n_blocks / n_cells)))
         )
     return Groups.measure(routed, ["cell"]).solve(_search_cells, _split_cells)
 

@@ -22,6 +22,8 @@ from farflung.plans.checkpoints import snapshot
 from farflung.plans.joins import union_all
 
 _NET_POINTS_PER_PICK = 4
+# More strays than this share net points, whose weights still account for all of them.
+_MOST_SINGLE_STRAYS = 500
 _RADII_TRIED = 24
 
 
@@ -35,7 +37,7 @@ def kcenter_with_outliers(points: DataFrame, k: int, z: int) -> DataFrame:
     if z < 0:
         raise ValueError(f"z must not be negative, got {z}")
     points = points.select("id", "vec")
-    size = _NET_POINTS_PER_PICK * (k + z)
+    size = _NET_POINTS_PER_PICK * (k + min(z, _MOST_SINGLE_STRAYS))
     with Groups.measure(points).blocks().cached() as blocks:
         # A net lies on the fringes of the clouds. Random points add candidates near their middles.
         parts = blocks.reduce(choose(partial(net, size=size)), size), sample_blocks(blocks, size)

@@ -12,33 +12,31 @@ from farflung.arguments import require_positive
 from farflung.functions.ids import DEFAULT_SEED, lot_of
 from farflung.functions.kernels import Block, choose
 from farflung.plans.blocks import Blocks
-from farflung.plans.ordering import first_rows
-
-
-def sample_distinct(points: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``n`` different points, or all if there are fewer, with their ``pos`` in random order."""
-    return first_rows(points, n, [lot_of("id", seed), "id"])
 
 
 def sample_points(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``k`` independent uniform draws, as ``pick`` and the point's columns. Points may repeat.
 
-    Drawing ``k`` numbers below the point count settles which draws coincide. A sample without
-    replacement then supplies a point for each distinct number, so the table is neither numbered
-    nor shuffled.
+    Drawing ``k`` numbers below the point count settles which draws coincide. The points with the
+    lowest lots then stand for the distinct numbers, so the table is neither numbered nor shuffled.
     """
     require_positive(k=k)
-    numbers = random.Random(seed).choices(range(max(1, points.count())), k=k)
-    pos_of = {number: pos for pos, number in enumerate(dict.fromkeys(numbers))}
-    positions = F.from_json(F.lit(str([pos_of[number] for number in numbers])), "array<int>")
-    in_order = F.array_sort(F.collect_list(F.struct("pos", *points.columns)))
+    n_points = max(1, points.count())
+    numbers = random.Random(seed).choices(range(n_points), k=k)
+    slot_of = {number: slot for slot, number in enumerate(dict.fromkeys(numbers))}
+    slots = ", ".join(str(slot_of[number]) for number in numbers)
+    # The chance that fewer than k lots are this low is below 1e-50.
+    low_enough = (2 * k + 200) / n_points
     return (
-        sample_distinct(points, len(pos_of), seed)
-        .agg(in_order.alias("sample"))
+        points.withColumn("_lot", lot_of("id", seed))
+        .where(F.col("_lot") < low_enough)
+        .orderBy("_lot", "id")
+        .limit(len(slot_of))
+        .agg(F.array_sort(F.collect_list(F.struct("_lot", *points.columns))).alias("sample"))
         .where(F.size("sample") > 0)
-        .select(F.posexplode(F.transform(positions, lambda pos: F.col("sample")[pos])))
-        .select(F.col("pos").cast("long").alias("pick"), "col.*")
-        .drop("pos")
+        .selectExpr(f"posexplode(transform(array({slots}), slot -> sample[slot]))")
+        .selectExpr("bigint(pos) AS pick", "col.*")
+        .drop("_lot")
     )
 
 

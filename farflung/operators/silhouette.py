@@ -17,7 +17,7 @@ from farflung.functions.vectors import mean_vector, sq_distance
 from farflung.operators.assignment import assign_in_each
 from farflung.plans.blocks import gather, pack
 from farflung.plans.checkpoints import Snapshot, cached, checkpoint, snapshot
-from farflung.plans.joins import join_on, lookup
+from farflung.plans.joins import join_on, lookup, union_all
 from farflung.plans.limits import Limits
 
 _N_PANELS = 8
@@ -43,7 +43,8 @@ def approx_silhouette(
             ),
             n_clusters=F.count("*"),
         )
-        sets = snapshot(clusters.df.groupBy(site_set).agg(F.count("*").alias("n_clusters")))
+        every_set = union_all([clusters.df, sites.select(site_set)]).groupBy(site_set)
+        sets = snapshot(every_set.agg(F.count("site_id").alias("n_clusters")))
         members = lookup(assigned, sets.where(F.col("n_clusters") > 1), [site_set], "left_semi")
 
         # A block of points meets the panels in shards, each of which fits a block.

@@ -1,6 +1,6 @@
 """Class statistics from fixed-size sketches, for tables with too many classes to count."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
@@ -10,6 +10,7 @@ from farflung.plans.joins import union_all
 
 # 2 ** 15 registers give a standard error of 0.6%.
 _HLL_PRECISION = 15
+_LANES = 256
 
 
 def approx_top_classes(records: DataFrame, n: int, tracked: int = 10_000) -> DataFrame:
@@ -19,14 +20,18 @@ def approx_top_classes(records: DataFrame, n: int, tracked: int = 10_000) -> Dat
     merged. An estimate is off by less than ``3 / tracked`` of all rows.
     """
     require_positive(n=n, tracked=tracked)
-    top = F.call_function("approx_top_k", "label", F.lit(n), F.lit(max(n, tracked)))
+    tracked = max(n, tracked)
+    partials = _in_lanes(records).agg(
+        F.expr(f"approx_top_k_accumulate(label, {tracked:d}) AS sketch"), F.count("*").alias("n")
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked:d}), {n:d}) AS top")
     sketch = snapshot(
-        records.agg(top.alias("top"), F.count("*").alias("n_rows")),
+        partials.groupBy(F.lit(True).alias("has_rows")).agg(top, F.sum("n").alias("n_rows")),
         n_found=F.max(F.size("top")),
         n_rows=F.max("n_rows"),
     )
     estimates = sketch.df.select(F.inline("top")).toDF("label", "n")
-    if sketch.metrics["n_found"] < n:
+    if (sketch.metrics["n_found"] or 0) < n:
         # The sketch withholds labels rarer than its error, so any of those can fill the list.
         rare = records.select("label").distinct().limit(2 * n).withColumn("n", F.lit(1))
         estimates = union_all([estimates, rare]).groupBy("label").agg(F.max("n").alias("n"))
@@ -46,8 +51,11 @@ def approx_distinct_classes(records: DataFrame, day: Column) -> DataFrame:
     """
     # Sketches skip empty strings, but not their hashes.
     label = F.when(F.isnotnull("label"), F.xxhash64("label"))
-    days = records.groupBy(day.alias("day")).agg(
-        F.count("*").alias("n_rows"), F.hll_sketch_agg(label, _HLL_PRECISION).alias("sketch")
+    days = (
+        _in_lanes(records, day.alias("day"))
+        .agg(F.count("*").alias("n"), F.hll_sketch_agg(label, _HLL_PRECISION).alias("sketch"))
+        .groupBy("day")
+        .agg(F.sum("n").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch"))
     )
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("day"))
     return days.select(
@@ -56,3 +64,8 @@ def approx_distinct_classes(records: DataFrame, day: Column) -> DataFrame:
         F.hll_sketch_estimate("sketch").alias("n_classes"),
         F.hll_sketch_estimate(so_far).alias("n_classes_so_far"),
     )
+
+
+def _in_lanes(records: DataFrame, *keys: Column) -> GroupedData:
+    """Group for a first level of merging, so that no task merges the sketches of all others."""
+    return records.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy(*keys, "_lane")

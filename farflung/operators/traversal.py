@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from farflung.arguments import require_positive
 from farflung.functions.geometry import distances
 from farflung.functions.kernels import Block, choose
-from farflung.plans.blocks import Blocks, Groups, are_few, gather
+from farflung.plans.blocks import Blocks, Groups, are_few, gather, unpack
 from farflung.plans.checkpoints import Snapshot, snapshot
 from farflung.plans.joins import union_all
 
@@ -58,7 +58,7 @@ def farthest_first(
         at_most: a known bound on the size of the groups, which can save counting them.
         resume_from: the picks of an interrupted run. They serve as the first guess, so picks that
             are out of date cost time but don't change the result.
-        on_progress: called with the settled picks after each pass that leaves work to do.
+        on_progress: called with the picks so far after each pass that leaves work to do.
     """
     if not isinstance(k, Column):
         require_positive(k=k)
@@ -66,7 +66,7 @@ def farthest_first(
     traverse = choose(partial(walk, until_ratio=until_ratio), k, adding=_STEP_FIELDS)
 
     def small(blocks: DataFrame) -> DataFrame:
-        return blocks.select(*by, F.inline(traverse))
+        return unpack(blocks, by, traverse)
 
     def large(blocks: Blocks) -> DataFrame:
         with blocks.cached():
@@ -112,17 +112,16 @@ def _guess_and_check(
         paths = _next_paths(blocks, k, traverse, None)
     else:
         resumed = gather(resume_from.select(*keys, "id", "vec", "pick"), keys)
-        guess = resumed.select(*keys, F.col("points").alias("path"), F.size("points").alias("sure"))
+        guess = resumed.selectExpr(*keys, "points AS path", "0 AS sure")
         guess = snapshot(guess, longest=F.max(F.size("path")))
         paths = _next_paths(blocks, k, traverse, guess, "left")
     while paths.metrics["n_open"]:
         if on_progress:
-            settled = paths.df.select(*keys, F.inline(F.slice("path", 1, F.col("sure"))))
-            on_progress(union_all([*finished, settled]))
+            on_progress(union_all([*finished, unpack(paths.df, keys, "path")]))
         if paths.metrics["n_done"]:
-            finished.append(paths.df.where("done").select(*keys, F.inline("path")))
+            finished.append(unpack(paths.df.where("done"), keys, "path"))
         paths = _next_paths(blocks, k, traverse, paths.where(~F.col("done")))
-    return union_all([*finished, paths.df.select(*keys, F.inline("path"))])
+    return union_all([*finished, unpack(paths.df, keys, "path")])
 
 
 def _next_paths(

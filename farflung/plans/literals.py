@@ -1,8 +1,15 @@
-"""Small models, such as ``k`` centers, as DataFrames."""
+"""DataFrames that are not read from anywhere: empty tables, and models such as ``k`` centers."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer can see through."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def points_frame(spark: SparkSession, ids: np.ndarray, coords: np.ndarray) -> DataFrame:

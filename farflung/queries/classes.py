@@ -52,10 +52,8 @@ def approx_distinct_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def max_partition_size(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The size of the largest partition once records are placed by their id bucket."""
-    bucketed = placement.with_bucket(_records(spark, sf_dir), BUCKETS, "record_id")
-    placed = bucketed.repartitionById(BUCKETS, F.col("bucket").cast("int"))
-    return placement.max_partition_size(placed)
+    """The size of the largest partition once the records are dealt over 16."""
+    return placement.max_partition_size(placement.rebalance(_records(spark, sf_dir), BUCKETS))
 
 
 def bucket_skew_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file-system calls that jobs need, through Hadoop, so that any shared store works."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +23,24 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(hadoop_path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
+class OwnFolders:
+    """Folders that this object created, and which it alone may therefore remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._created: set[str] = set()
+
+    def create(self, folder: str) -> None:
+        """Make a folder. One that exists already stays somebody else's."""
+        file_system, hadoop_path = resolve(self._spark, folder)
+        if not file_system.exists(hadoop_path) and file_system.mkdirs(hadoop_path):
+            self._created.add(folder)
+
+    def keep_only(self, needed: Iterable[str]) -> None:
+        """Remove the folders created here that are no longer needed."""
+        for folder in self._created.difference(needed):
+            file_system, hadoop_path = resolve(self._spark, folder)
+            file_system.delete(hadoop_path, True)
+            self._created.remove(folder)

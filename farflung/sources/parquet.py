@@ -1,15 +1,25 @@
-"""Parquet outputs of batch jobs."""
+"""Parquet outputs of jobs."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# Jobs rely on these whatever the session prefers: whole tables are replaced, a task writes one
+# file, and a finished table is marked.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "maxRecordsPerFile": "0",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def store(df: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as ``folder/table`` and return the rows as stored.
+    """Write ``df`` as ``folder/table`` and return the rows as stored."""
+    write_table(df, folder, table, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{table}").select(*df.columns)
+
 
-    A rerun replaces that table and leaves everything else in the folder alone.
-    """
-    path = f"{folder}/{table}"
-    df.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+def write_table(df: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as ``folder/table``. A rerun replaces that table and nothing else in the folder."""
+    writer = df.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+    writer.parquet(f"{folder}/{table}", mode="overwrite")

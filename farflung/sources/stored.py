@@ -8,10 +8,9 @@ from pyspark.sql.types import StructType
 
 from farflung.plans.checkpoints import Snapshot, snapshot
 from farflung.plans.joins import lookup
+from farflung.plans.literals import empty_frame
 from farflung.sources import files
-
-# Every so many versions one holds the whole table, so that a reader never needs more.
-_COMPACT_EVERY = 16
+from farflung.sources.parquet import write_table
 
 
 class StoredTable:
@@ -21,14 +20,18 @@ class StoredTable:
     marked it complete. A job derives version ``v`` from the table as it was ``before=v``, so
     repeating a step after a crash writes the same folder again and doubles nothing.
 
-    Without keys, each version replaces the whole table.
+    Every ``compact_every`` versions one holds the whole table, which supersedes all before it.
+    Without keys, every version does. Superseded versions are removed if this object wrote them.
     """
 
+    compact_every = 16
+
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
+        self._own_folders = files.OwnFolders(spark)
 
     def next_version(self) -> int:
         """The number after that of the last complete version."""
@@ -41,8 +44,7 @@ class StoredTable:
         """
         folders = self._live_versions(before).values()
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls)
+            return empty_frame(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         if matching:
             shared_keys = [key for key in self.keys if key in matching.df.columns]
@@ -54,15 +56,17 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Replace all stored rows of the keys that occur in ``rows``."""
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        n_live = len(self._live_versions(version))
-        whole = not self.keys or n_live == 0
-        if self.keys and n_live >= _COMPACT_EVERY:
+        rows = rows.to(self.schema)
+        live = self._live_versions(version)
+        whole = not (self.keys and live)
+        if len(live) >= self.compact_every:
             changed = snapshot(rows)
             unchanged = lookup(self.read(version), changed, self.keys, "left_anti")
             rows, whole = changed.df.unionByName(unchanged), True
-        folder = f"{self.path}/version={version}/scope={'all' if whole else 'changes'}"
-        rows.write.parquet(folder, mode="overwrite")
+        folder = f"{self.path}/version={version}"
+        self._own_folders.create(folder)
+        write_table(rows, folder, "scope=all" if whole else "scope=changes")
+        self._own_folders.keep_only(f"{self.path}/version={v}" for v in (*live, version))
 
     def accumulate(self, partials: Snapshot, version: int, **merged: Column) -> None:
         """Upsert, for each key of ``partials``, aggregates over its stored row and its partials."""
@@ -95,11 +99,10 @@ class AppendedTable:
 
     def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Store the rows of a batch."""
-        writer = rows.select(*self.schema.names).write.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/batch={batch_id}", mode="overwrite")
+        write_table(rows.select(*self.schema.names), self.path, f"batch={batch_id}", partition_by)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
+            return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
