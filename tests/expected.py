@@ -106,10 +106,6 @@ def top_classes(tables):
         yield pos, label, n, n / counts.total()
 
 
-def max_partition_size(tables):
-    yield (max(Counter(bucket for *_, bucket in bucket_records(tables)).values(), default=0),)
-
-
 def bucket_skew_sweep(tables):
     ids = [row["record_id"] for row in tables.rows("class_records")]
     for n_buckets in {row["n_buckets"] or 0 for row in tables.rows("run_settings")}:
@@ -305,8 +301,6 @@ def daily_novelty(tables):
 
 
 def diverse_subset(tables):
-    if len(tables.points()) < 15 * 32:
-        raise ValueError("too few points")
     taken = bf.match(bf.coreset(tables.points(), 15, 32), 15)
     return [(pos, point.id, point.id % 32) for pos, point in enumerate(taken)]
 

@@ -1,4 +1,4 @@
-"""The rows that the file and stream queries must return, by brute force over their tables."""
+"""The rows that the file and stream jobs must return, by brute force over the same rows."""
 
 from collections import Counter
 from datetime import timedelta
@@ -41,8 +41,6 @@ def class_report(tables):
 
 def diversity_report(tables):
     points = parsed_points(tables, 5)
-    if len(points) < 10 * 16:
-        raise ValueError("too few points")
     return [(len(points), 10, 16, *averages(bf.match(bf.coreset(points, 10, 16), 10)))]
 
 

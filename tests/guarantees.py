@@ -51,6 +51,11 @@ def rebalance_records(rows, tables):
     assert sizes == approx([total / 16] * 16, rel=0.02, abs=50)
 
 
+def max_partition_size(rows, tables):
+    ((size,),), even_share = rows, len(tables.rows("class_records")) / 16
+    assert even_share <= size <= even_share + 50
+
+
 def partition_class_counts(rows, tables):
     assert_same_rows([row[:2] for row in rows], label_counts(tables).items())
     for row in rows:

@@ -1,6 +1,6 @@
-"""What the file and stream queries with an open answer promise, checked by brute force."""
+"""What the file and stream jobs with an open answer promise, checked by brute force."""
 
-from _checks.tests.expected import parsed_points
+from tests.expected_of_files import parsed_points
 from tests import brute_force as bf
 from tests.expected import by_label
 from tests.guarantees import chosen

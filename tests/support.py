@@ -1,7 +1,9 @@
 """Helpers that move rows between tests and Spark, and compare them."""
 
 import math
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -56,6 +58,12 @@ def ids_by(df, order):
     return [row.id for row in sorted(df.collect(), key=lambda row: row[order])]
 
 
+def physical_plan(df):
+    with redirect_stdout(StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual, expected):
     """Compare rows in any order, with doubles equal to nine digits."""
 
@@ -70,3 +78,11 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} is not {wanted}"
+
+
+def write_files(folder, files):
+    """Write each list of lines as a text file, and return the folder's path."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(folder)
