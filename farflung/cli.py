@@ -146,7 +146,6 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])
     query = commands.choices["query"]
     query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "\n".join(
-        f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in all_queries().items()
-    )
+    purposes = {name: run.__doc__.splitlines()[0] for name, run in all_queries().items()}
+    query.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
     return parser

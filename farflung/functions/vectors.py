@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Longer sums outgrow the method size that the JVM compiles, and then lose to a loop.
-MAX_UNROLLED_DIM = 64
+MAX_UNROLLED_DIM = 16
 
 
 def all_finite(vec: str) -> Column:
@@ -43,4 +43,5 @@ def distance(a: str, b: str, dim: int | None = None) -> Column:
 
 def mean_vector(vec: str, dim: int) -> Column:
     """Aggregate: the coordinate-wise mean of a named vector column."""
-    return F.expr(f"array({', '.join(f'avg({vec}[{axis}])' for axis in range(dim))})")
+    means = ", ".join(f"avg({vec}[{axis}])" for axis in range(dim))
+    return F.expr(f"CAST(array({means}) AS ARRAY<DOUBLE>)")

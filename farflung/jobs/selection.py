@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.arguments import require_enough_points, require_positive
+from farflung.arguments import require_enough_points
 from farflung.operators.assignment import assign, describe_clusters
 from farflung.operators.coresets import kcenter_coreset, merge_coresets
-from farflung.operators.diversity import diverse_subset, require_selection_size
+from farflung.operators.diversity import match_coreset, require_selection_size
 from farflung.operators.traversal import UNLIMITED, farthest_first
+from farflung.plans.checkpoints import snapshot
 from farflung.plans.joins import union_all
 from farflung.sources.parquet import store
 from farflung.sources.stored import StoredTable
@@ -40,9 +41,11 @@ def select_centers(
 
 def select_diverse(points: DataFrame, output: str, k: int, buckets: int) -> DataFrame:
     """Store exactly ``k`` mutually distant points as ``selection``; refuses too small a table."""
-    require_positive(k=k, buckets=buckets)
-    require_enough_points(points.count(), k, buckets)
-    return store(require_selection_size(diverse_subset(points, k, buckets), k), output, "selection")
+    coreset = snapshot(kcenter_coreset(points, k, buckets), n=F.count("*"))
+    if coreset.metrics["n"] < k * buckets:
+        require_enough_points(points.count(), k, buckets)
+    selection = require_selection_size(match_coreset(coreset.df, k, buckets), k)
+    return store(selection, output, "selection")
 
 
 def build_coreset_tree(
@@ -50,7 +53,7 @@ def build_coreset_tree(
 ) -> DataFrame:
     """Merge the coresets of ``leaves`` buckets, ``fan_in`` at a time, until one is left.
 
-    Stores the tables ``level_0``, ``level_1`` and so on, and returns all picks with their ``level``.
+    Stores the tables ``level_0``, ``level_1`` and so on. Returns all picks with their ``level``.
     """
     if fan_in < 2:
         raise ValueError(f"fan_in must be at least 2, got {fan_in}")
@@ -63,7 +66,7 @@ def build_coreset_tree(
 
 
 def cluster_around_centers(points: DataFrame, output: str, k: int) -> DataFrame:
-    """Store ``k`` farthest-first ``centers`` and every point's ``assignment``; describe each cluster.
+    """Store ``k`` ``centers`` and every point's ``assignment``, and describe each cluster.
 
     A point's ``site_id`` is the ``pick`` of its nearest center, the earliest on a tie.
     """

@@ -1,6 +1,6 @@
 """Match points with *sites*: given centers, probes, or points selected earlier."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -43,12 +43,14 @@ def assign(
     sites = sites if isinstance(sites, Snapshot) else snapshot(sites)
     keys = [on] if on else []
     listed = sites.df.select(*keys, F.col(site_id).alias("id"), "vec")
-    search = _assign_by_broadcast if sites.is_small else _assign_by_blocks
-    return search(points, listed, keys, partial(_match, farthest=farthest, exclude_self=exclude_self))
+    match = partial(_match, farthest=farthest, exclude_self=exclude_self)
+    if sites.is_small:
+        return _assign_by_broadcast(points, listed, keys, match)
+    return _best_offers(_offers_by_blocks(points, listed, keys, match), keys, farthest)
 
 
 def assign_in_each(points: DataFrame, sites: DataFrame, site_set: str) -> DataFrame:
-    """:func:`assign` once for each set of sites: a row for every point and value of ``site_set``."""
+    """:func:`assign` within each set of sites: a row for every point and ``site_set``."""
     sites = snapshot(sites)
     names = snapshot(sites.df.select(site_set).distinct())
     return assign(fan_out(points, names), sites, on=site_set)
@@ -76,37 +78,25 @@ def describe_clusters(
     )
 
 
-def majority_labels(assigned: DataFrame) -> DataFrame:
-    """For each ``site_id``: ``n_points``, ``n_labelled``, their ``top_label`` and its ``top_n``.
+def site_purity(points: DataFrame, sites: DataFrame, site_set: str) -> DataFrame:
+    """Name each site by the labels of the points that it serves within its set.
 
-    Null doesn't count as a label, and the smaller label wins a tie.
+    Returns ``id, n_points, n_labelled, top_label`` and ``purity``, the top label's share. Null
+    doesn't count as a label, and the smaller label wins a tie.
     """
-    n_labelled = F.when(F.isnotnull("label"), F.col("n")).otherwise(0)
-    return (
-        assigned.groupBy("site_id", "label")
-        .agg(F.count("*").alias("n"))
-        .groupBy("site_id")
+    served = (
+        assign_in_each(points, sites, site_set)
+        .groupBy(F.col("site_id").alias("id"), "label")
+        .agg(F.count("*").alias("n"), F.count("label").alias("votes"))
+        .groupBy("id")
         .agg(
             F.sum("n").alias("n_points"),
-            F.sum(n_labelled).alias("n_labelled"),
-            F.min_by("label", F.struct(-n_labelled, "label")).alias("top_label"),
-            F.max(n_labelled).alias("top_n"),
+            F.sum("votes").alias("n_labelled"),
+            F.min_by("label", F.struct(-F.col("votes"), "label")).alias("top_label"),
+            F.try_divide(F.max("votes"), F.sum("votes")).alias("purity"),
         )
     )
-
-
-def site_purity(points: DataFrame, sites: DataFrame, site_set: str) -> DataFrame:
-    """Name each site by the labels of the points that it serves within its set.
-
-    Returns ``id, n_points, n_labelled, top_label`` and ``purity``, the top label's share.
-    """
-    served = majority_labels(assign_in_each(points, sites, site_set))
-    purity = F.try_divide("top_n", "n_labelled").alias("purity")
-    return (
-        sites.join(served, F.col("id") == F.col("site_id"), "left")
-        .select("id", "n_points", "n_labelled", "top_label", purity)
-        .fillna(0, ["n_points", "n_labelled"])
-    )
+    return sites.select("id").join(served, "id", "left").fillna(0, ["n_points", "n_labelled"])
 
 
 def farthest_points(points: DataFrame, sites: DataFrame | Snapshot, n: int = 1) -> DataFrame:
@@ -156,7 +146,7 @@ def _match(points: _Arrays, sites: _Arrays, farthest: bool, exclude_self: bool)
 
 
 def _assign_by_broadcast(
-    points: DataFrame, sites: DataFrame, keys: Sequence[str], match: partial
+    points: DataFrame, sites: DataFrame, keys: Sequence[str], match: Callable
 ) -> DataFrame:
     key = F.col(*keys) if keys else F.lit(0)
     listed = Block.collect(sites.select("id", "vec", key.alias("key")))
@@ -179,8 +169,8 @@ def _assign_by_broadcast(
     return points.withColumn("_found", found).select(*points.columns, "_found.*")
 
 
-def _assign_by_blocks(
-    points: DataFrame, sites: DataFrame, keys: Sequence[str], match: partial
+def _offers_by_blocks(
+    points: DataFrame, sites: DataFrame, keys: Sequence[str], match: Callable
 ) -> DataFrame:
     def kernel(block: Block, some_sites: Block | None) -> tuple:
         if some_sites is None:
@@ -191,10 +181,12 @@ def _assign_by_blocks(
     site_blocks = snapshot(pack(sites, keys).withColumnRenamed("points", "sites"))
     met = lookup(blocks, site_blocks, keys, "left") if keys else fan_out(blocks, site_blocks)
     offers = unpack(met, keys, choose(kernel, "sites", adding=_MATCH_FIELDS))
+    return offers.select(*points.columns, "site_id", "dist")
+
+
+def _best_offers(offers: DataFrame, keys: Sequence[str], farthest: bool) -> DataFrame:
     # NaN, which stands for no match, sorts after every distance.
-    rank = F.struct(-F.col("dist") if match.keywords["farthest"] else "dist", "site_id")
+    rank = F.struct(-F.col("dist") if farthest else "dist", "site_id")
     best = offers.groupBy(*keys, "id").agg(F.min_by(F.struct("*"), rank).alias("best"))
-    matched = ~F.isnan("dist")
-    return best.select("best.*").select(
-        *points.columns, *(F.when(matched, F.col(name)).alias(name) for name in ("site_id", "dist"))
-    )
+    if_matched = {name: F.when(~F.isnan("dist"), F.col(name)) for name in ("site_id", "dist")}
+    return best.select("best.*").withColumns(if_matched)

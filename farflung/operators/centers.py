@@ -15,7 +15,7 @@ from farflung.plans.joins import lookup
 
 
 def two_round_centers(points: DataFrame, k: int, buckets: int) -> DataFrame:
-    """``k`` centers picked from the buckets' coresets, with the ``radius`` that covers all points."""
+    """``k`` centers out of the buckets' coresets, with the ``radius`` that covers all points."""
     centers = snapshot(merge_coresets(kcenter_coreset(points, k, buckets), k, buckets))
     radius = covering_radius(points, centers).scalar()
     return centers.df.select("pick", "id", "vec", radius.alias("radius"))
@@ -32,7 +32,7 @@ def extend_centers(points: DataFrame, sites: DataFrame, site_set: str, k: int) -
 
 
 def kcenter_curve(points: DataFrame, max_k: int) -> DataFrame:
-    """For each ``k`` up to ``max_k``, how well the first ``k`` centers cover and how far they spread.
+    """For each ``k`` up to ``max_k``, the coverage and the spread of the first ``k`` centers.
 
     ``radius`` and ``avg_dist`` are the largest and the mean distance from a point to its nearest
     center. ``diameter`` and ``diversity`` are the largest and the mean distance between centers.
@@ -50,12 +50,13 @@ def kcenter_curve(points: DataFrame, max_k: int) -> DataFrame:
         .groupBy("k")
         .agg(F.max("far").alias("radius"), (F.sum("total") / F.sum("n")).alias("avg_dist"))
     )
-    steps = tabulate(path.df.toDF("points"), _spread_by_step, schema="k long, sum double, far double")
+    centers = path.df.toDF("points")
+    steps = tabulate(centers, _spread_by_step, schema="k long, total double, far double")
     so_far, k = Window.orderBy("k"), F.col("k")
     spread = steps.select(
         "k",
         F.max("far").over(so_far).alias("diameter"),
-        F.try_divide(F.sum("sum").over(so_far), k * (k - 1) / 2).alias("diversity"),
+        F.try_divide(F.sum("total").over(so_far), k * (k - 1) / 2).alias("diversity"),
     )
     return coverage.join(spread, "k")
 

@@ -26,7 +26,7 @@ from farflung.plans.joins import fan_out, lookup, union_all
 
 
 def diverse_subset(points: DataFrame, k: int, buckets: int, by: Sequence[str] = ()) -> DataFrame:
-    """Up to ``k`` mutually distant points of the table or of each group, with ``pos`` and ``bucket``."""
+    """Up to ``k`` mutually distant points of each group, with their ``pos`` and ``bucket``."""
     return match_coreset(kcenter_coreset(points, k, buckets, by), k, buckets, by)
 
 
@@ -56,7 +56,7 @@ def diverse_batches(points: DataFrame, k: int, buckets: int, n_batches: int) ->
 
 
 def diverse_subset_with_delegates(points: DataFrame, k: int, buckets: int) -> DataFrame:
-    """All picks and delegates as ``id, center_id``, with the ``pos`` of the ``k`` that are taken."""
+    """All picks and delegates as ``id, center_id``, with the ``pos`` of the ``k`` taken."""
     candidates = checkpoint(coreset_with_delegates(points, k, buckets))
     taken = greedy_matching(candidates, k, at_most=k * k * buckets)
     return candidates.select("id", "center_id").join(taken.select("id", "pos"), "id", "left")
@@ -113,8 +113,8 @@ def compare_selections(points: DataFrame, k: int, buckets: int) -> DataFrame:
         "two_round": merge_coresets(coreset, k, buckets),
         "diverse": match_coreset(coreset, k, buckets),
     }
-    named = (rows.select(F.lit(name).alias("method"), "id", "vec") for name, rows in methods.items())
-    selections = checkpoint(union_all(named))
+    named = union_all(rows.withColumn("method", F.lit(name)) for name, rows in methods.items())
+    selections = checkpoint(named.select("method", "id", "vec"))
     coverage = assign_in_each(points, selections, "method").groupBy("method")
     return (
         pair_statistics(selections, ["method"], at_most=k)

@@ -20,6 +20,8 @@ from farflung.plans.tiles import random_tiles
 
 # Each tile reports this many evenly spaced distances, which shifts a rank by at most 0.1%.
 _MARKS_PER_TILE = 1000
+# Means this short add up without rounding, so the order in which tiles finish doesn't show.
+_MEAN_BITS = 16
 
 
 def approx_average_distance(
@@ -30,7 +32,7 @@ def approx_average_distance(
     The relative error is of the order of ``1 / tile_size``, and falls as the group grows.
     """
     tiles = random_tiles(Groups.measure(points.select(*by, "id", "vec"), by), tile_size)
-    means = tabulate(tiles, _mean_distance, schema="n long, mean double", keys=by)
+    means = tabulate(tiles, _mean_distance, "tiles", schema="n long, mean double", keys=by)
     weight = F.when(F.col("n") > 1, F.col("n"))
     return means.groupBy(*by).agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_points"),
@@ -41,7 +43,7 @@ def approx_average_distance(
 def approx_distance_quantiles(
     points: DataFrame, percents: Sequence[int], tile_size: int = 1024
 ) -> DataFrame:
-    """For each ``pct`` from 1 to 100, a ``dist`` that about that share of all pairs don't exceed."""
+    """For each ``pct`` from 1 to 100, a ``dist`` that about this share of pairs don't exceed."""
     tiles = random_tiles(Groups.measure(points.select("id", "vec")), tile_size)
     marks = snapshot(
         tabulate(tiles, _distance_marks, schema="dist double, n_pairs long")
@@ -59,9 +61,13 @@ def approx_distance_quantiles(
     )
 
 
-def _mean_distance(tile: Block) -> tuple:
+def _mean_distance(tile: Block, n_tiles: int) -> tuple:
     n = len(tile)
-    return [n], [distance_matrix(tile.coords, tile.coords).sum() / max(1, n * (n - 1))]
+    mean = distance_matrix(tile.coords, tile.coords).sum() / max(1, n * (n - 1))
+    if n_tiles > 1:
+        fraction, exponent = np.frexp(mean)
+        mean = np.ldexp(np.rint(np.ldexp(fraction, _MEAN_BITS)), exponent - _MEAN_BITS)
+    return [n], [mean]
 
 
 def _distance_marks(tile: Block) -> tuple:

@@ -8,19 +8,21 @@ points need to look any further, and how far inward.
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.ids import hash_bucket_of
 from farflung.functions.kernels import Block, choose
-from farflung.functions.vectors import distance, mean_vector
+from farflung.functions.vectors import mean_vector
 from farflung.operators.assignment import assign
 from farflung.plans.blocks import gather, pack, unpack
-from farflung.plans.checkpoints import Snapshot, checkpoint, snapshot
+from farflung.plans.checkpoints import Snapshot, cached, snapshot
+from farflung.plans.joins import lookup, union_all
 from farflung.plans.limits import Limits
 from farflung.plans.ordering import first_rows
 
 _OUTERMOST = 1024
+_SHELLS = 8
 _FEW_CORNERS = 256
 _SAFETY = 1 - 1e-9
 
@@ -73,25 +75,43 @@ def _corners(block: Block) -> Block:
 
 
 def _outside_in(points: DataFrame, dim: int, ratio: float) -> DataFrame:
-    center = points.agg(mean_vector("vec", dim))
-    radius = distance("vec", "center", dim).alias("radius")
-    located = points.withColumn("center", checkpoint(center).scalar()).select("id", "vec", radius)
-
-    def shell(inner_radius: float | None) -> DataFrame:
-        outer = located.where(F.col("radius") >= F.lit(inner_radius))
-        return first_rows(outer, 2, ["id"], by=["vec"])
-
-    outer_radii = located.select("radius").distinct().orderBy(F.desc("radius")).limit(_OUTERMOST)
-    (tried,) = outer_radii.agg(F.min("radius")).first()
-    # Only a point at least this far from the center can beat an answer by more than the ratio.
-    rival_radius = F.col("dist") / ratio * _SAFETY - F.col("radius")
-    unsure = F.coalesce(rival_radius < F.lit(tried), F.lit(False))
-    answers = snapshot(
-        _farthest(located, shell(tried)).withColumn("vec", F.when(unsure, F.col("vec"))),
-        depth=F.min(F.when(unsure, rival_radius)),
+    # Any center is valid. One from a hash of the vectors isn't dragged off by a group of copies.
+    typical = points.orderBy(F.xxhash64("vec"), "id").limit(_OUTERMOST)
+    center = typical.agg(F.min("id").alias("id"), mean_vector("vec", dim).alias("vec")).dropna()
+    with cached(assign(points, center).selectExpr("id", "vec", "dist AS radius")) as located:
+        radii = located.select("radius").distinct().orderBy(F.desc("radius")).limit(_OUTERMOST)
+        (tried,) = radii.agg(F.zeroifnull(F.min("radius"))).first()
+        # Only a point at least this far from the center can beat an answer by more than the ratio.
+        depth = F.col("dist") / ratio * _SAFETY - F.col("radius")
+        answers = snapshot(
+            _farthest(located, _shell(located, tried))
+            .withColumn("depth", F.when(depth < tried, depth))
+            .withColumn("vec", F.when(F.isnotnull("depth"), F.col("vec"))),
+            deepest=F.min("depth"),
+        )
+        if answers.metrics["deepest"] is None:
+            return answers.df
+        unsure = answers.df.where(F.isnotnull("depth"))
+        better = snapshot(_search_deeper(unsure, located, answers.metrics["deepest"], tried))
+    improved = lookup(unsure, better, ["vec"], "left").selectExpr(
+        "id", "coalesce(better_id, site_id) AS site_id", "coalesce(better_dist, dist) AS dist"
     )
-    if answers.metrics["depth"] is None:
-        return answers.df
-    open_points = answers.df.where(unsure).select(*located.columns)
-    retried = _farthest(open_points, shell(answers.metrics["depth"]))
-    return answers.df.where(~unsure).unionByName(retried)
+    return union_all([answers.df.where(F.isnull("depth")), improved])
+
+
+def _shell(located: DataFrame, inner_radius: float) -> DataFrame:
+    """The points from a radius outward. Of copies, only the first two can be an answer."""
+    return first_rows(located.where(F.col("radius") >= inner_radius), 2, ["id"], by=["vec"])
+
+
+def _search_deeper(unsure: DataFrame, located: DataFrame, low: float, high: float) -> DataFrame:
+    """``vec, better_id, better_dist``: each unsure vector against the shell that it calls for."""
+
+    def level(radius: str) -> Column:
+        return F.width_bucket(radius, F.lit(low), F.lit(high), _SHELLS)
+
+    asked = unsure.dropDuplicates(["vec"]).select("id", "vec", level("depth").alias("level"))
+    levels = F.explode(F.sequence(F.lit(1), level("radius"))).alias("level")
+    shells = _shell(located, low).select("id", "vec", levels)
+    found = assign(asked, shells, on="level", farthest=True).where(F.col("dist") > 0)
+    return found.selectExpr("vec", "site_id AS better_id", "dist AS better_dist")

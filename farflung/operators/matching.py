@@ -73,8 +73,8 @@ def farthest_pairs(groups: Groups) -> DataFrame:
 
 def _match(groups: Groups, k: Column, search: Callable[[Groups, Column], DataFrame]) -> DataFrame:
     """Prune large groups for as long as that halves them, and then ``search`` for their pairs."""
-    keys = groups.keys
-    limit = min(groups.capacity, _TILES_PER_TASK * Limits.of(groups.points.sparkSession).tile_points)
+    keys, limits = groups.keys, Limits.of(groups.points.sparkSession)
+    limit = min(groups.capacity, _TILES_PER_TASK * limits.tile_points)
 
     def large(blocks: Blocks) -> DataFrame:
         rest, earliest = _prune(blocks, k)

@@ -103,7 +103,7 @@ def _route(block: Block, sample: Block) -> tuple:
 
 
 def _nearest_among(points: Block, sites: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest other site, or NaN: first in its own leaf, then in those within reach."""
+    """Each point's nearest other site, or NaN: first in its own leaf, then in all in reach."""
     site_id, dist = np.zeros_like(points.ids), np.full(len(points), np.nan)
     reach = np.zeros(len(points))
     for _ in range(2 if sites else 0):

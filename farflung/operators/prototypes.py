@@ -1,8 +1,9 @@
 """A nearest-prototype classifier: each label is condensed to a few vectors.
 
-Each label proposes the means of a small k-means of its own points. Mislabelled points drag some
-proposals into the clouds of other labels, so all training points then vote: a proposal takes the
-most frequent label among the points nearest to it, and each label keeps its best supported ones.
+Each label seeds its proposals by a small k-means of its own points. Mislabelled points drag some
+proposals into the clouds of other labels, so all training points then vote. A proposal takes the
+most frequent label among the points nearest to it and moves to their mean, and each label keeps its
+best supported ones.
 """
 
 from functools import partial
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from farflung.arguments import require_positive
 from farflung.functions.geometry import best_match
 from farflung.functions.kernels import Block, rows_by_value, tabulate
-from farflung.operators.assignment import assign, majority_labels
+from farflung.functions.vectors import mean_vector
+from farflung.operators.assignment import assign
 from farflung.operators.sampling import sample_block, sample_blocks
 from farflung.operators.traversal import net
 from farflung.plans.blocks import Groups
@@ -27,22 +29,23 @@ _ITERATIONS = 10
 
 
 def learn_prototypes(training: DataFrame, per_label: int) -> DataFrame:
-    """Up to ``per_label`` prototypes for each label, as ``id, vec, label`` and their ``support``."""
+    """Up to ``per_label`` prototypes for each label, as ``id, label, vec, support``."""
     require_positive(per_label=per_label)
     training = training.select("label", "id", "vec").where(F.isnotnull("label"))
 
     def propose(blocks: DataFrame) -> DataFrame:
         return tabulate(blocks, partial(_means, k=per_label), schema="id long, vec array<double>")
 
-    proposals = snapshot(
-        Groups.measure(training, ["label"]).solve(
-            propose, lambda blocks: propose(sample_blocks(blocks, per_label * _POINTS_PER_PROPOSAL))
-        )
+    groups = Groups.measure(training, ["label"])
+    proposals = groups.solve(
+        propose, lambda blocks: propose(sample_blocks(blocks, per_label * _POINTS_PER_PROPOSAL))
     )
-    votes = majority_labels(assign(training, proposals))
-    elected = proposals.df.join(votes, F.col("id") == F.col("site_id")).select(
-        "id", "vec", F.col("top_label").alias("label"), F.col("top_n").alias("support")
+    votes = (
+        assign(training, proposals)
+        .groupBy(F.col("site_id").alias("id"), "label")
+        .agg(mean_vector("vec", groups.dim).alias("vec"), F.count("*").alias("support"))
     )
+    elected = first_rows(votes, 1, [F.desc("support"), "label"], ["id"])
     return first_rows(elected, per_label, [F.desc("support"), "id"], ["label"]).drop("pos")
 
 

@@ -1,4 +1,4 @@
-"""Many candidate lists at once. A list is the rows ``list_id, slot, point_id`` of one ``list_id``."""
+"""Score and shorten many candidate lists at once, given as rows ``list_id, slot, point_id``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

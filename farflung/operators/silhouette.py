@@ -6,6 +6,8 @@ coreset (Bachem, Lucic and Krause, 2018), and a small cluster is its own panel.
 consult different panels, so that the panels' errors largely cancel.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from farflung.operators.assignment import assign_in_each
 from farflung.plans.blocks import gather, pack
 from farflung.plans.checkpoints import Snapshot, cached, checkpoint, snapshot
 from farflung.plans.joins import join_on, lookup, union_all
-from farflung.plans.limits import Limits
+from farflung.plans.limits import Limits, parallelism
 
 _N_PANELS = 8
 
@@ -32,44 +34,50 @@ def approx_silhouette(
     of its cluster and ``b`` the least mean distance to another cluster. It is 0 for a point alone
     in its cluster. With fewer than two clusters the mean is null.
     """
-    assigned = assign_in_each(points.select("id", "vec"), sites, site_set).drop("dist")
+    # Scoring costs far more than a shuffle, which gives every task the points of a single panel.
+    tasks = _N_PANELS * math.ceil(parallelism(points.sparkSession) / _N_PANELS)
+    spread = points.repartitionById(tasks, hash_bucket_of("id", tasks).cast("int"))
+    assigned = assign_in_each(spread, sites, site_set).select(site_set, "site_id", "id", "vec")
     with cached(assigned):
-        variance = F.expr(" + ".join(f"var_pop(vec[{axis}])" for axis in range(dim)))
-        clusters = snapshot(
-            assigned.groupBy(site_set, "site_id").agg(
-                F.count("*").alias("n"),
-                mean_vector("vec", dim).alias("mean"),
-                variance.alias("variance"),
-            ),
-            n_clusters=F.count("*"),
-        )
+        clusters = _cluster_moments(assigned, site_set, dim)
         every_set = union_all([clusters.df, sites.select(site_set)]).groupBy(site_set)
         sets = snapshot(every_set.agg(F.count("site_id").alias("n_clusters")))
         members = lookup(assigned, sets.where(F.col("n_clusters") > 1), [site_set], "left_semi")
-
-        # A block of points meets the panels in shards, each of which fits a block.
+        panels = _draw_panels(members, clusters, site_set, dim, panel_size)
         capacity = Limits.of(points.sparkSession).block_points(dim)
         n_shards = 1 + clusters.metrics["n_clusters"] * panel_size // capacity
-        panels = _draw_panels(members, clusters, site_set, dim, panel_size)
-        sharded = panels.withColumn("shard", hash_bucket_of("site_id", n_shards))
-        keys = [site_set, "panel"]
-        shards = snapshot(gather(sharded, [*keys, "shard"]).withColumnRenamed("points", "panels"))
-        blocks = pack(members.withColumn("panel", hash_bucket_of("id", _N_PANELS)), keys)
-        means = tabulate(
-            lookup(blocks, shards, keys),
-            _mean_distances,
-            "panels",
-            schema="id long, a double, b double",
-            keys=[site_set],
-        )
-        if n_shards > 1:
-            means = means.groupBy(site_set, "id").agg(F.min("a").alias("a"), F.min("b").alias("b"))
-        score = F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b"))
-        score = F.coalesce(F.when(F.col("a") < np.inf, score), F.lit(0.0))
-        scores = checkpoint(means.groupBy(site_set).agg(F.avg(score).alias("silhouette")))
+        scores = checkpoint(_mean_scores(members, panels, site_set, n_shards))
     return join_on(sets.df, scores, [site_set], "left")
 
 
+def _cluster_moments(assigned: DataFrame, site_set: str, dim: int) -> Snapshot:
+    variance = F.expr(" + ".join(f"var_pop(vec[{axis}])" for axis in range(dim)))
+    moments = assigned.groupBy(site_set, "site_id").agg(
+        F.count("*").alias("n"), mean_vector("vec", dim).alias("mean"), variance.alias("variance")
+    )
+    return snapshot(moments, n_clusters=F.count("*"))
+
+
+def _mean_scores(members: DataFrame, panels: DataFrame, site_set: str, n_shards: int) -> DataFrame:
+    """Each block of points meets the panels of all clusters, in shards that each fit a block."""
+    keys = [site_set, "panel"]
+    sharded = panels.withColumn("shard", hash_bucket_of("site_id", n_shards))
+    shards = snapshot(gather(sharded, [*keys, "shard"]).withColumnRenamed("points", "panels"))
+    blocks = pack(members.withColumn("panel", hash_bucket_of("id", _N_PANELS)), keys)
+    means = tabulate(
+        lookup(blocks, shards, keys),
+        _mean_distances,
+        "panels",
+        schema="id long, a double, b double",
+        keys=[site_set],
+    )
+    if n_shards > 1:
+        means = means.groupBy(site_set, "id").agg(F.min("a").alias("a"), F.min("b").alias("b"))
+    score = F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b"))
+    score = F.coalesce(F.when(F.col("a") < np.inf, score), F.lit(0.0))
+    return means.groupBy(site_set).agg(F.avg(score).alias("silhouette"))
+
+
 def _draw_panels(
     members: DataFrame, clusters: Snapshot, site_set: str, dim: int, panel_size: int
 ) -> DataFrame:

@@ -8,8 +8,8 @@ from farflung.operators.counts import leading_classes
 from farflung.plans.checkpoints import snapshot
 from farflung.plans.joins import union_all
 
-# 2 ** 15 registers give a standard error of 0.6%.
-_HLL_PRECISION = 15
+# Keeping the 2 ** 14 lowest hashes gives a standard error of 0.8%.
+_LOG_SKETCH_SIZE = 14
 _LANES = 256
 
 
@@ -46,23 +46,23 @@ def approx_top_classes(records: DataFrame, n: int, tracked: int = 10_000) -> Dat
 def approx_distinct_classes(records: DataFrame, day: Column) -> DataFrame:
     """For each day its rows, and the estimated number of labels on that day and up to it.
 
-    Null isn't counted as a label. The running estimate merges the daily HyperLogLog sketches, so
-    the records are read once.
+    Null isn't counted as a label. The running estimate merges the daily theta sketches, so the
+    records are read once. An estimate depends only on the set of labels, not on their order.
     """
     # Sketches skip empty strings, but not their hashes.
     label = F.when(F.isnotnull("label"), F.xxhash64("label"))
     days = (
         _in_lanes(records, day.alias("day"))
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg(label, _HLL_PRECISION).alias("sketch"))
+        .agg(F.count("*").alias("n"), F.theta_sketch_agg(label, _LOG_SKETCH_SIZE).alias("sketch"))
         .groupBy("day")
-        .agg(F.sum("n").alias("n_rows"), F.hll_union_agg("sketch").alias("sketch"))
+        .agg(F.sum("n").alias("n_rows"), F.theta_union_agg("sketch").alias("sketch"))
     )
-    so_far = F.hll_union_agg("sketch").over(Window.orderBy("day"))
+    so_far = F.theta_union_agg("sketch").over(Window.orderBy("day"))
     return days.select(
         "day",
         "n_rows",
-        F.hll_sketch_estimate("sketch").alias("n_classes"),
-        F.hll_sketch_estimate(so_far).alias("n_classes_so_far"),
+        F.theta_sketch_estimate("sketch").alias("n_classes"),
+        F.theta_sketch_estimate(so_far).alias("n_classes_so_far"),
     )
 
 

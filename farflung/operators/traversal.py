@@ -33,7 +33,7 @@ UNLIMITED = (1 << 63) - 1
 
 _STEP_FIELDS = "pick long, dist double, radius double"
 _FIRST_GUESS_STEPS = 128
-_FEWEST_RUNNERS_UP = 64
+_BLOCK_POINTS_PER_RUNNER_UP = 512
 
 
 def farthest_first(
@@ -129,11 +129,10 @@ def _next_paths(
 ) -> Snapshot:
     """One pass. Gives each group's new ``path``: ``done``, or with its first ``sure`` picks."""
     n_steps = max(guess.metrics["longest"] if guess else 0, _FIRST_GUESS_STEPS) + 1
-    room = min(blocks.capacity // blocks.most_per_group, blocks.capacity // 4) - n_steps
-    n_runners_up = max(_FEWEST_RUNNERS_UP, room)
-    challengers = partial(_challengers, n_runners_up=n_runners_up)
-    shrink = choose(challengers, k, "path", "sure") if guess else choose(challengers, k)
-    pools = blocks.condense(shrink, n_runners_up + n_steps, guess, how)
+    keep = n_steps + blocks.capacity // _BLOCK_POINTS_PER_RUNNER_UP
+    n_runners_up = F.expr(f"greatest(room, {keep}) - {n_steps}")
+    shrink = choose(_challengers, k, n_runners_up, *(("path", "sure") if guess else ()))
+    pools = blocks.condense(shrink, keep, guess, how)
 
     old_ids = F.expr("path.id" if guess else "CAST(NULL AS ARRAY<LONG>)")
     first_change = "array_position(zip_with(old_ids, path.id, (a, b) -> a <=> b), false)"
@@ -151,7 +150,7 @@ def _next_paths(
 
 
 def _challengers(
-    block: Block, k: int, path: Block | None = None, sure: int | None = None, *, n_runners_up: int
+    block: Block, k: int, n_runners_up: int, path: Block | None = None, sure: int | None = None
 ) -> Block:
     """The block's farthest point after every step of the path, and the closest runners-up.
 
@@ -170,7 +169,8 @@ def _challengers(
         winners.append(gap.argmax())
         if n_picks >= sure and gap[winners[-1]] > 0:
             np.fmax(promise, gap / gap[winners[-1]], out=promise)
-    runners_up = np.argpartition(-promise, min(n_runners_up, len(block) - 1))[:n_runners_up]
+    # Copies are equally promising, and only the first of them can be picked.
+    runners_up = np.unique(-promise, return_index=True)[1][:n_runners_up]
     return block[np.union1d(winners, runners_up)]
 
 

@@ -26,6 +26,7 @@ from farflung.plans.limits import Limits
 # Packed blocks are this many times smaller than the limit, to stay in the processor's cache.
 # Packing sorts out this many times the limit at once, so that interleaved groups fill their blocks.
 _PACKING_RATIO = 4
+_LEAST_FAN_IN = 4
 
 
 def gather(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -87,22 +88,25 @@ class Blocks:
     ) -> DataFrame:
         """One block for each group, merged from what ``shrink`` keeps of the group's blocks.
 
-        ``shrink`` chooses at most ``keep`` points of a block, and may use the group's row of
-        ``context``, which the result carries too. While a group's kept points could overflow a
-        block, they are spread over several, and those are shrunk in turn.
+        ``shrink`` chooses up to ``keep`` points of a block, or as many as the column ``room`` says
+        if that is more. It may use the group's row of ``context``, which the result carries too.
+        While a group's kept points could overflow a block, they are spread over several, and those
+        are shrunk in turn.
         """
 
         def in_context(blocks: DataFrame) -> DataFrame:
             return lookup(blocks, context, self.keys, how) if context else blocks
 
-        fan_in = max(4, self.capacity // keep)
-        kept = unpack(in_context(self.df), self.keys, shrink)
-        pieces = math.ceil(self.most_per_group / fan_in)
-        while pieces > 1:
-            spread = kept.withColumn("_piece", hash_bucket_of("id", pieces))
-            kept = unpack(in_context(gather(spread, [*self.keys, "_piece"])), self.keys, shrink)
+        fan_in = max(_LEAST_FAN_IN, self.capacity // keep)
+        blocks, pieces = self.df, self.most_per_group
+        while True:
+            room = F.lit(self.capacity // max(_LEAST_FAN_IN, pieces))
+            kept = unpack(in_context(blocks).withColumn("room", room), self.keys, shrink)
             pieces = math.ceil(pieces / fan_in)
-        return in_context(gather(kept, self.keys))
+            if pieces == 1:
+                return in_context(gather(kept, self.keys))
+            spread = kept.withColumn("_piece", hash_bucket_of("id", pieces))
+            blocks = gather(spread, [*self.keys, "_piece"])
 
     def reduce(self, shrink: Column, keep: int, context: Snapshot | None = None) -> DataFrame:
         """Like :meth:`condense`, with the merged block shrunk as well."""

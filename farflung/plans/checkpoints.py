@@ -85,7 +85,8 @@ def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a large input at hand for several passes; lost partitions are recomputed."""
-    df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    # The file cache serves it almost as fast as the heap, which rows of megabytes would fragment.
+    df.persist(StorageLevel.DISK_ONLY)
     try:
         yield df
     finally:

@@ -27,10 +27,11 @@ def random_tiles(groups: Groups, size: int) -> DataFrame:
         tiles = F.coalesce(F.ceil(F.col("n_points") / size), F.lit(1))
     else:
         points, tiles = groups.points, F.lit(max(1, math.ceil(groups.largest / size)))
+    tasks = min(parallelism(points.sparkSession), 1 + groups.n_points // _SMALLEST_SPLIT)
     dealt = (
         points.withColumns({"tiles": tiles, "tile": hash_bucket_of("id", tiles)})
         .drop("n_points")
-        .repartition(parallelism(points.sparkSession), *keys, "tile")
+        .repartition(tasks, *keys, "tile")
     )
     return gather(dealt, [*keys, "tiles", "tile"])
 
@@ -54,13 +55,13 @@ def tile_pairs(groups: Groups) -> DataFrame:
     tile, last = F.col("tile"), F.col("tiles") - 1
     later_tiles = F.explode(F.when(tile < last, F.sequence(tile + 1, last)))
     earlier_tiles = F.explode(F.when(tile > 0, F.sequence(F.lit(0), tile - 1)))
-    first = tiles.select(*keys, tile.alias("a"), later_tiles.alias("b"), "points")
-    second = tiles.select(*keys, earlier_tiles.alias("a"), tile.alias("b"), "points")
+    # As a struct, the group compares equal to itself even where a key is null.
+    group, pair = F.struct(*keys, "tiles").alias("group"), ["group", "a", "b"]
+    first = tiles.select(group, tile.alias("a"), later_tiles.alias("b"), "points")
+    second = tiles.select(group, earlier_tiles.alias("a"), tile.alias("b"), "points")
 
     n_pairs = math.ceil(groups.n_points / size) * math.ceil(groups.largest / size) // 2
-    tasks = max(tasks, n_pairs // _PAIRS_PER_TASK)
-    pair = F.struct(*keys, "a", "b").alias("pair")
-    first = first.select(pair, "points").repartition(tasks, "pair")
-    second = second.select(pair, F.col("points").alias("others")).repartition(tasks, "pair")
-    joined = first.join(second.hint("merge"), "pair")
-    return alone.unionByName(joined.select("pair.*", "points", "others").drop("a", "b"))
+    tasks = max(min(tasks, n_pairs), n_pairs // _PAIRS_PER_TASK)
+    first, second = (side.repartition(tasks, *pair) for side in (first, second))
+    joined = first.join(second.withColumnRenamed("points", "others").hint("merge"), pair)
+    return alone.unionByName(joined.select("group.*", "points", "others").drop("tiles"))

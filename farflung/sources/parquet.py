@@ -20,6 +20,6 @@ def store(df: DataFrame, folder: str, table: str, partition_by: Sequence[str] =
 
 
 def write_table(df: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as ``folder/table``. A rerun replaces that table and nothing else in the folder."""
+    """Write ``df`` as ``folder/table``. A rerun replaces that table, and nothing beside it."""
     writer = df.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
     writer.parquet(f"{folder}/{table}", mode="overwrite")

@@ -35,7 +35,7 @@ class CoveringCenters(StreamJob):
         self.k = k
         self.n_cells = k * math.ceil(4 * math.sqrt(dim) / slack + 2) ** dim
         if self.n_cells > _MAX_CELLS:
-            raise ValueError(f"the summary would need {self.n_cells} points; raise slack or lower k")
+            raise ValueError(f"a summary of {self.n_cells} points is too large; raise the slack")
         self.summary = self._stored("summary", "id long, vec array<double>")
         self.centers = self._stored("centers", "pos long, id long, vec array<double>")
 

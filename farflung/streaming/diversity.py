@@ -105,7 +105,8 @@ class WindowDiversity(StreamJob):
         exists = F.max(F.col("day") == F.col("last_day")).over(window)
         due = members.withColumn("due", exists & F.max(touched).over(window)).where("due")
         order = F.unix_date("day").cast("long") * self.k + F.col("pick")
-        taken = greedy_matching(due, self.k, ["last_day"], order=order, at_most=self.k * self.n_days)
+        n_picks = self.k * self.n_days
+        taken = greedy_matching(due, self.k, ["last_day"], order=order, at_most=n_picks)
         self.selections.upsert(taken, batch_id)
 
     def result(self) -> DataFrame:

@@ -85,7 +85,7 @@ def coreset(points, k, buckets):
 
 
 def farthest_pair(points, family=lambda point: point.id):
-    """The first farthest pair from different families, in the order given; empty if there is none."""
+    """The first farthest pair of different families, in the order given, if there is one."""
     codes = {value: code for code, value in enumerate(map(family, points))}
     matrix, families = coords(points), np.array([codes[family(point)] for point in points])
     best, longest = [], -1

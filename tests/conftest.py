@@ -51,7 +51,8 @@ def tiny_blocks(configure):
 def either_join(request, configure):
     """Run a test as usual, and again with every table too large to broadcast."""
     if request.param == "shuffled":
-        configure({BROADCAST_BYTES: 0, BLOCK_BYTES: 2000, "spark.sql.autoBroadcastJoinThreshold": -1})
+        configure({BROADCAST_BYTES: 0, BLOCK_BYTES: 2000})
+        configure({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture(scope="session")

@@ -187,7 +187,8 @@ def nearest_center(tables):
     points, centers = tables.points(), tables.points("centers")
     if not centers:
         return [(point.id, None, None) for point in points]
-    return [(p.id, centers[at].id, dist) for p, at, dist in zip(points, *bf.nearest(points, centers))]
+    found = zip(points, *bf.nearest(points, centers))
+    return [(point.id, centers[at].id, dist) for point, at, dist in found]
 
 
 def farthest_point(tables):
@@ -255,7 +256,8 @@ def kcenter_clusters(tables):
     points = tables.points("wide_points")
     centers = bf.traverse(points, 16)
     for pick, (center, dist) in enumerate(zip(centers, served(points, centers))):
-        yield pick, center.id, len(dist), *((dist.max(), dist.mean()) if len(dist) else (None, None))
+        radius, avg_dist = (dist.max(), dist.mean()) if len(dist) else (None, None)
+        yield pick, center.id, len(dist), radius, avg_dist
 
 
 def kcenter_curve(tables):

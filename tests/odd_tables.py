@@ -83,8 +83,8 @@ def write_odd_tables(folder, n_rows, span=2):
         "run_settings": [(run_id, *setting) for run_id, setting in enumerate(settings)],
     }
     for name, rows in tables.items():
-        table_folder = folder / f"{name}.parquet"
-        table_folder.mkdir(parents=True)
+        path = folder / f"{name}.parquet"
+        path.mkdir(parents=True)
         for part in range(3):
-            pq.write_table(arrow_table(rows[part::3], SCHEMAS[name]), table_folder / f"{part}.parquet")
+            pq.write_table(arrow_table(rows[part::3], SCHEMAS[name]), path / f"{part}.parquet")
     return Tables(folder)

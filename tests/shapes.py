@@ -8,7 +8,8 @@ from tests.support import numbered
 def clouds(n, dim, seed=0):
     """A few well-separated clouds."""
     rng = np.random.default_rng(seed)
-    return numbered(rng.normal(0, 10, (5, dim))[rng.integers(5, size=n)] + rng.normal(size=(n, dim)))
+    middles = rng.normal(0, 10, (5, dim))
+    return numbered(middles[rng.integers(5, size=n)] + rng.normal(size=(n, dim)))
 
 
 def grid(n, dim):

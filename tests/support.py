@@ -31,7 +31,7 @@ class Tables:
         found = []
         for row in self.rows(name):
             vec = row["embedding" if name == "embeddings" else "vec"] or []
-            if len(vec) == DIMENSIONS[name] and all(x is not None and math.isfinite(x) for x in vec):
+            if len(vec) == DIMENSIONS[name] and None not in vec and all(map(math.isfinite, vec)):
                 found.append(Point(next(iter(row.values())), tuple(vec), row))
         return sorted(found)
 

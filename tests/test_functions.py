@@ -46,9 +46,9 @@ def test_rows_with_equal_tags_never_match():
     assert np.isnan(geometry.best_match(points[:1], points[:2], tags=(tags[:1], tags[:2]))[1])
 
 
-@pytest.mark.parametrize("dim", [None, 50])
-def test_column_distances_agree_with_numpy_bit_for_bit(spark, dim):
-    a, b = bf.coords(shapes.clouds(40, 50, seed=1)), bf.coords(shapes.clouds(40, 50, seed=2))
+@pytest.mark.parametrize("length, dim", [(12, 12), (50, 50), (50, None)])
+def test_column_distances_agree_with_numpy_bit_for_bit(spark, length, dim):
+    a, b = (bf.coords(shapes.clouds(40, length, seed)) for seed in (1, 2))
     pairs = frame(spark, zip(a.tolist(), b.tolist()), "a array<double>, b array<double>")
     found = pairs.select(sq_distance("a", "b", dim), distance("a", "b", dim)).collect()
     assert sorted(found) == sorted(zip(geometry.sq_distances(a, b), geometry.distances(a, b)))

@@ -10,7 +10,7 @@ from farflung.jobs import records
 from farflung.queries.catalog import all_queries
 from tests.support import assert_same_rows, frame, write_files
 
-FRUIT = [f"{i} {label}" for i, label in enumerate("pear apple pear fig pear apple Fig fig apple".split())]
+FRUIT = ["0 pear", "1 apple", "2 pear", "3 fig", "4 pear", "5 apple", "6 Fig", "7 fig", "8 apple"]
 LINE = ["5", "0", "9", "2", "20", "11", "1", "7"]
 
 
@@ -97,7 +97,8 @@ def test_skewed_records_become_even_files(spark, tmp_path):
     skewed = spark.range(1000, numPartitions=2).selectExpr("16L AS record_id", "'hot' AS label")
     sizes = records.write_balanced(skewed, str(tmp_path), 5).orderBy("partition_id").collect()
     files = sorted((tmp_path / "records").glob("part-*"))
-    assert [row.n_rows for row in sizes] == [len(pq.read_table(file)) for file in files] == [200] * 5
+    assert [len(pq.read_table(file)) for file in files] == [200] * 5
+    assert [row.n_rows for row in sizes] == [200] * 5
 
 
 def test_rewriting_with_fewer_buckets_leaves_no_stale_one(spark, configure, tmp_path):
