@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 _OUTPUT_BATCH_ROWS = 1 << 16
 
@@ -78,34 +78,39 @@ def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct, np.split(order, starts[1:]))
 
 
-def called_once(function: Callable, returns: DataType | str) -> Callable[..., Column]:
-    """An Arrow UDF that Catalyst won't copy into the filters on its result, and so run twice."""
-    return F.arrow_udf(function, returns).asNondeterministic()
+class Choice:
+    """A kernel that chooses some points of each block in the column ``points``.
 
-
-def choose(kernel: Callable, *args: Column | str, adding: str = "") -> Column:
-    """The block that ``kernel`` chooses out of the block in the column ``points``.
-
-    The kernel gets that block and the row's values of ``args``, and returns some of the block's
+    The kernel gets the block and the row's values of ``args``, and returns some of the block's
     points, in any order. If ``adding`` declares new fields, it returns a tuple of the points and
     one array for each field.
     """
-    answer = StructType.fromDDL(f"at int, {adding}" if adding else "at int")
-    layout = to_arrow_schema(answer)
 
-    def run(*columns: pa.Array) -> pa.Array:
-        results = [result if adding else (result,) for result in _call_per_row(kernel, columns)]
-        offsets = np.cumsum([0, *(len(result[0]) for result in results)], dtype=np.int32)
-        fields = _to_arrow([(chosen.at, *added) for chosen, *added in results], layout)
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, layout.names))
+    def __init__(self, kernel: Callable, *args: Column | str, adding: str = ""):
+        self.kernel = kernel
+        self.args = args
+        self.added = StructType.fromDDL(adding) if adding else StructType()
+
+    def blocks(self, blocks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The ``keys`` of each row, and its chosen ``points`` as a block."""
+        kernel, layout, n_keys = self.kernel, to_arrow_schema(self.added), len(keys)
+        names = [*keys, "points"]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                results = _call_per_row(kernel, batch.columns[n_keys:])
+                chosen = _take_points(batch[n_keys], results, layout)
+                yield pa.record_batch([*batch.columns[:n_keys], chosen], names)
 
-    def as_point(choice: Column) -> Column:
-        point = F.col("points")[choice["at"]]
-        for name in layout.names[1:]:
-            point = point.withField(name, choice[name])
-        return point
+        schema = blocks.schema
+        fields = {f.name: f for f in (*schema["points"].dataType.elementType, *self.added)}
+        points = StructField("points", ArrayType(StructType(list(fields.values()))))
+        output = StructType([*(schema[key] for key in keys), points])
+        return _inputs(blocks, keys, self.args).mapInArrow(run, output)
 
-    return F.transform(called_once(run, ArrayType(answer))("points", *args), as_point)
+    def rows(self, blocks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """One row for each chosen point, after the ``keys`` of its block."""
+        return self.blocks(blocks, keys).select(*keys, F.inline("points"))
 
 
 def tabulate(
@@ -133,10 +138,27 @@ def tabulate(
                     yield pa.record_batch(key_columns + _to_arrow(results, layout), names)
                     results, n_pending = [], 0
 
-    inputs = blocks.select(*keys, "points", *args)
-    output = StructType([*inputs.schema.fields[:n_keys], *computed.fields])
-    numbered = inputs.toDF(*(f"_{position}" for position in range(len(inputs.columns))))
-    return numbered.mapInArrow(run, output)
+    output = StructType([*(blocks.schema[key] for key in keys), *computed])
+    return _inputs(blocks, keys, args).mapInArrow(run, output)
+
+
+def _inputs(blocks: DataFrame, keys: Sequence[str], args: Sequence[Column | str]) -> DataFrame:
+    """Keys, block and arguments, renamed because a column may be both a key and an argument."""
+    columns = [*keys, "points", *args]
+    return blocks.select(*columns).toDF(*(f"_{position}" for position in range(len(columns))))
+
+
+def _take_points(blocks: pa.ListArray, results: Iterator, added: pa.Schema) -> pa.ListArray:
+    positions, additions = [], []
+    for start, result in zip(blocks.offsets.to_numpy(), results):
+        chosen, *values = result if added else (result,)
+        positions.append(start + chosen.at)
+        additions.append(values)
+    points = blocks.values.take(np.concatenate(positions))
+    fields = {field.name: values for field, values in zip(points.type, points.flatten())}
+    fields.update(zip(added.names, _to_arrow(additions, added)))
+    offsets = np.cumsum([0, *map(len, positions)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
 
 
 def _call_per_row(kernel: Callable, columns: Sequence[pa.Array]) -> Iterator:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.geometry import best_match
-from farflung.functions.kernels import Block, as_matrix, called_once, choose, rows_by_value
+from farflung.functions.kernels import Block, Choice, as_matrix, rows_by_value
 from farflung.functions.vectors import sq_distance
-from farflung.plans.blocks import pack, unpack
+from farflung.plans.blocks import pack
 from farflung.plans.checkpoints import Snapshot, snapshot
 from farflung.plans.joins import fan_out, lookup
 from farflung.plans.ordering import first_rows
@@ -165,7 +165,8 @@ def _assign_by_broadcast(
         fields = [pa.array(values, mask=np.isnan(dist)) for values in (site_id, dist)]
         return pa.StructArray.from_arrays(fields, ["site_id", "dist"])
 
-    found = called_once(run, f"struct<{_MATCH_FIELDS}>")(key, "id", "vec")
+    # Catalyst would otherwise copy the call into each filter on its result, and so run it twice.
+    found = F.arrow_udf(run, _MATCH_FIELDS).asNondeterministic()(key, "id", "vec")
     return points.withColumn("_found", found).select(*points.columns, "_found.*")
 
 
@@ -180,7 +181,7 @@ def _offers_by_blocks(
     blocks = pack(points, keys)
     site_blocks = snapshot(pack(sites, keys).withColumnRenamed("points", "sites"))
     met = lookup(blocks, site_blocks, keys, "left") if keys else fan_out(blocks, site_blocks)
-    offers = unpack(met, keys, choose(kernel, "sites", adding=_MATCH_FIELDS))
+    offers = Choice(kernel, "sites", adding=_MATCH_FIELDS).rows(met, keys)
     return offers.select(*points.columns, "site_id", "dist")
 
 

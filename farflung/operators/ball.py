@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.geometry import distances, sq_distances
-from farflung.functions.kernels import Block, choose
+from farflung.functions.kernels import Block, Choice
 from farflung.operators.traversal import net
-from farflung.plans.blocks import Groups, unpack
+from farflung.plans.blocks import Groups
 
 _ADDED_PER_PASS = 64
 
@@ -31,8 +31,8 @@ def enclosing_ball(points: DataFrame, tolerance: float = 0.01) -> DataFrame:
     radius, least_radius = 0.0, -1.0
     with groups.blocks().cached() as blocks:
         while groups.n_points:
-            missed = choose(partial(_missed, center=center, radius=least_radius))
-            found = Block.collect(unpack(blocks.reduce(missed, _ADDED_PER_PASS + 1))).coords
+            missed = Choice(partial(_missed, center=center, radius=least_radius))
+            found = blocks.collect(missed, _ADDED_PER_PASS + 1).coords
             radius = distances(found, center).max()
             n_known, pool = len(pool), np.unique(np.vstack([pool, found]), axis=0)
             if radius <= least_radius * (1 + tolerance) or len(pool) == n_known:

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.ids import hash_bucket_of
-from farflung.functions.kernels import Block, choose
+from farflung.functions.kernels import Block, Choice
 from farflung.functions.vectors import mean_vector
 from farflung.operators.assignment import assign
-from farflung.plans.blocks import gather, pack, unpack
+from farflung.plans.blocks import gather, pack
 from farflung.plans.checkpoints import Snapshot, cached, snapshot
 from farflung.plans.joins import lookup, union_all
 from farflung.plans.limits import Limits
@@ -46,12 +46,12 @@ def _farthest(points: DataFrame, candidates: DataFrame | Snapshot) -> DataFrame:
 def _hull(points: DataFrame) -> Snapshot:
     """Points that include the hull's corners: hulls of blocks, merged for as long as that pays."""
     capacity = Limits.of(points.sparkSession).block_points(2)
-    corners = choose(_corners)
-    kept, n_before = snapshot(unpack(pack(points), [], corners), n=F.count("*")), np.inf
+    corners = Choice(_corners)
+    kept, n_before = snapshot(corners.rows(pack(points)), n=F.count("*")), np.inf
     while _FEW_CORNERS < kept.metrics["n"] < n_before / 2:
         n_before = kept.metrics["n"]
         spread = kept.df.withColumn("piece", hash_bucket_of("id", math.ceil(n_before / capacity)))
-        kept = snapshot(unpack(gather(spread, ["piece"]), [], corners), n=F.count("*"))
+        kept = snapshot(corners.rows(gather(spread, ["piece"])), n=F.count("*"))
     return kept
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
 from farflung.functions.geometry import best_match, distance_matrix
-from farflung.functions.kernels import Block, choose, rows_by_value, tabulate
+from farflung.functions.kernels import Block, Choice, rows_by_value, tabulate
 from farflung.operators.sampling import sample_block, sample_blocks
 from farflung.operators.traversal import farthest_first
 from farflung.plans.blocks import Blocks, Groups, unpack
@@ -94,8 +94,7 @@ def _better_medoids(
                 best_ids[cluster], best_coords[cluster] = trials.ids[at], trials.coords[at]
                 best_cost[cluster] = trials.cost[at]
         hopeful = partial(_not_ruled_out, medoids=coords, history=history, target=best_cost / slack)
-        keep = len(ids) * _TRIALS_PER_CLUSTER
-        untried = Block.collect(unpack(blocks.reduce(choose(hopeful), keep)))
+        untried = blocks.collect(Choice(hopeful), len(ids) * _TRIALS_PER_CLUSTER)
     if not best_cost.sum() * slack < history[0].cost[: len(ids)].sum():
         return None
     order = best_ids.argsort()

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.geometry import distances
-from farflung.functions.kernels import Block, choose
-from farflung.plans.blocks import Groups, unpack
+from farflung.functions.kernels import Block, Choice
+from farflung.plans.blocks import Groups
 from farflung.plans.literals import points_frame
 
 _CANDIDATES_PER_POINT = 64
@@ -34,8 +34,8 @@ def improve_selection(
     with Groups.measure(points.select("id", "vec")).blocks().cached() as blocks:
         improving = len(ids) > 1
         while improving:
-            best = choose(partial(_replacements, ids=ids.copy(), coords=coords.copy()))
-            pool = Block.collect(unpack(blocks.reduce(best, len(ids) * _CANDIDATES_PER_POINT)))
+            best = Choice(partial(_replacements, ids=ids.copy(), coords=coords.copy()))
+            pool = blocks.collect(best, len(ids) * _CANDIDATES_PER_POINT)
             improving = False
             while (gains := _gains(pool, ids, coords)).max() > min_gain * _score(coords):
                 leaving, entering = np.unravel_index(gains.argmax(), gains.shape)

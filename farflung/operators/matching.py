@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
 from farflung.functions.geometry import best_match, distances
-from farflung.functions.kernels import Block, choose
+from farflung.functions.kernels import Block, Choice
 from farflung.operators.pruning import N_PIVOTS, contenders, families, witnesses
 from farflung.operators.traversal import net
 from farflung.plans.blocks import Blocks, Groups, are_few, gather, unpack
@@ -87,21 +87,21 @@ def _match(groups: Groups, k: Column, search: Callable[[Groups, Column], DataFra
 
 
 def _match_small(blocks: DataFrame, k: Column, keys: Sequence[str]) -> DataFrame:
-    return unpack(blocks, keys, choose(_match_block, k, adding="pos long"))
+    return Choice(_match_block, k, adding="pos long").rows(blocks, keys)
 
 
 def _prune(blocks: Blocks, k: Column) -> tuple[Groups, DataFrame]:
     """Three passes that give the contenders, and the witnesses, which hold the earliest points."""
     keys = blocks.keys
     with blocks.cached():
-        pivots = blocks.reduce(choose(partial(net, size=N_PIVOTS)), N_PIVOTS)
+        pivots = blocks.reduce(Choice(partial(net, size=N_PIVOTS)), N_PIVOTS)
         pivots = snapshot(pivots.withColumnRenamed("points", "pivots"))
-        witnessed = blocks.reduce(choose(witnesses, "pivots", k), 2 * N_PIVOTS**2, pivots)
-        with_floor = choose(_with_floor, k, adding="floor double")
-        bounds = snapshot(witnessed.select(*keys, "pivots", with_floor.alias("witnesses")))
-        keep = choose(contenders, "pivots", "witnesses", F.expr("witnesses[0].floor"), k)
+        witnessed = blocks.reduce(Choice(witnesses, "pivots", k), 2 * N_PIVOTS**2, pivots)
+        floored = Choice(_with_floor, k, adding="floor double").blocks(witnessed, [*keys, "pivots"])
+        bounds = snapshot(floored.withColumnRenamed("points", "witnesses"))
+        keep = Choice(contenders, "pivots", "witnesses", F.expr("witnesses[0].floor"), k)
         # Copies of a vector come to lie together, where the next pruning can thin them out.
-        kept = checkpoint(unpack(lookup(blocks.df, bounds, keys), keys, keep).repartition("vec"))
+        kept = checkpoint(keep.rows(lookup(blocks.df, bounds, keys), keys).repartition("vec"))
     return Groups.measure(kept, keys), unpack(bounds.df, keys, "witnesses").drop("floor")
 
 
@@ -121,14 +121,12 @@ def _pairs_one_by_one(groups: Groups, k: Column) -> DataFrame:
 def _pair_by_tiles(groups: Groups) -> DataFrame:
     """The members of each group's farthest pair, from a search of all pairs of tiles."""
     keys = groups.keys
-    best = F.expr("min_by(pair, struct(-pair[0].length, pair.id)) AS pair")
-    offers = (
-        tile_pairs(groups)
-        .selectExpr(*keys, "coalesce(points || others, points) AS points", "size(points) AS n")
-        .select(*keys, choose(_farthest_across, "n", adding="length double").alias("pair"))
-        .where(F.size("pair") > 0)
+    joined = tile_pairs(groups).selectExpr(
+        *keys, "coalesce(points || others, points) AS points", "size(points) AS n_first"
     )
-    return unpack(offers.groupBy(*keys).agg(best), keys, "pair").drop("length")
+    offers = Choice(_farthest_across, "n_first", adding="length double").blocks(joined, keys)
+    best = F.expr("min_by(points, struct(-points[0].length, points.id)) AS points")
+    return unpack(offers.where(F.size("points") > 0).groupBy(*keys).agg(best), keys).drop("length")
 
 
 def _match_block(block: Block, k: int) -> tuple[Block, np.ndarray]:

@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from farflung.functions.geometry import best_match
 from farflung.functions.ids import hash_bucket_of
-from farflung.functions.kernels import Block, choose, tabulate
+from farflung.functions.kernels import Block, Choice, tabulate
 from farflung.operators.assignment import assign
 from farflung.operators.sampling import sample_blocks
-from farflung.plans.blocks import Blocks, Groups, unpack
+from farflung.plans.blocks import Blocks, Groups
 from farflung.plans.checkpoints import checkpoint, snapshot
 from farflung.plans.joins import lookup
 from farflung.plans.limits import parallelism
-from farflung.plans.ordering import first_rows
 
 # In more dimensions a point's reach crosses most cuts, and splitting space saves nothing.
 _MAX_SPLIT_DIM = 3
@@ -37,14 +36,13 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
     """``id, nearest_id, dist``; the smallest id wins a tie, and a lone point gets nulls."""
     points = points.select("id", "vec")
     locations = snapshot(
-        first_rows(points, 2, ["id"], by=["vec"])
-        .groupBy("vec")
-        .agg(F.min("id").alias("first"), F.max("id").alias("second"))
+        points.groupBy("vec").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     )
-    shared = locations.where(F.col("first") != F.col("second"))
-    twin = F.when(F.col("id") == F.col("first"), F.col("second")).otherwise(F.col("first"))
-    among_copies = lookup(points, shared, ["vec"]).select(
-        "id", twin.alias("site_id"), F.lit(0.0).alias("dist")
+    # Every later copy offers itself to the first point of its location, and vice versa.
+    among_copies = (
+        lookup(points, locations.where(F.col("n") > 1), ["vec"])
+        .where(F.col("id") != F.col("first"))
+        .selectExpr("stack(2, id, first, first, id) AS (id, site_id)", "0D AS dist")
     )
     elsewhere = _nearest_locations(locations.df.select(F.col("first").alias("id"), "vec"))
     found = F.when(F.isnotnull("site_id") & ~F.isnan("dist"), F.struct("dist", "site_id"))
@@ -79,9 +77,9 @@ def _split_cells(blocks: Blocks) -> DataFrame:
     with blocks.cached():
         samples = sample_blocks(blocks, n_cells * _SAMPLE_PER_CELL)
         guided = lookup(blocks.df, snapshot(samples.toDF("cell", "sample")), ["cell"])
-        route = choose(_route, "sample", adding="part long, resides boolean, reach double")
+        route = Choice(_route, "sample", adding="part long, resides boolean, reach double")
         routed = checkpoint(
-            unpack(guided, ["cell"], route)
+            route.rows(guided, ["cell"])
             .withColumn("cell", F.xxhash64("cell", "part"))
             .drop("part")
             .repartition("cell", hash_bucket_of("id", math.ceil(n_blocks / n_cells)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
 from farflung.functions.geometry import distance_matrix
-from farflung.functions.kernels import Block, choose
+from farflung.functions.kernels import Block, Choice
 from farflung.operators.assignment import assign, describe_clusters, farthest_points
 from farflung.operators.sampling import sample_blocks
 from farflung.operators.traversal import net
@@ -40,11 +40,11 @@ def kcenter_with_outliers(points: DataFrame, k: int, z: int) -> DataFrame:
     size = _NET_POINTS_PER_PICK * (k + min(z, _MOST_SINGLE_STRAYS))
     with Groups.measure(points).blocks().cached() as blocks:
         # A net lies on the fringes of the clouds. Random points add candidates near their middles.
-        parts = blocks.reduce(choose(partial(net, size=size)), size), sample_blocks(blocks, size)
+        parts = blocks.reduce(Choice(partial(net, size=size)), size), sample_blocks(blocks, size)
         summary = snapshot(unpack(union_all(parts)).dropDuplicates(["id"]))
     weighted = describe_clusters(assign(points, summary), summary.df)
-    cover = choose(partial(_cover, k=k, z=z), adding="pos long")
-    centers = snapshot(unpack(gather(weighted.select("id", "vec", "n_points")), [], cover))
+    cover = Choice(partial(_cover, k=k, z=z), adding="pos long")
+    centers = snapshot(cover.rows(gather(weighted.select("id", "vec", "n_points"))))
 
     # The first point that is not given up sets the radius.
     radius = F.max(F.when(F.col("pos") == z, F.col("dist")).otherwise(0.0))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
 from farflung.functions.ids import DEFAULT_SEED, lot_of
-from farflung.functions.kernels import Block, choose
+from farflung.functions.kernels import Block, Choice
 from farflung.plans.blocks import Blocks
 
 
@@ -42,7 +42,7 @@ def sample_points(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFr
 
 def sample_blocks(blocks: Blocks, n: int) -> DataFrame:
     """One block of up to ``n`` different random points for each group."""
-    return blocks.reduce(choose(partial(sample_block, n=n)), n)
+    return blocks.reduce(Choice(partial(sample_block, n=n)), n)
 
 
 def sample_block(block: Block, n: int) -> Block:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
 from farflung.functions.geometry import distances
-from farflung.functions.kernels import Block, choose
+from farflung.functions.kernels import Block, Choice
 from farflung.plans.blocks import Blocks, Groups, are_few, gather, unpack
 from farflung.plans.checkpoints import Snapshot, snapshot
 from farflung.plans.joins import union_all
@@ -63,10 +63,10 @@ def farthest_first(
     if not isinstance(k, Column):
         require_positive(k=k)
     k = F.lit(k)
-    traverse = choose(partial(walk, until_ratio=until_ratio), k, adding=_STEP_FIELDS)
+    traverse = Choice(partial(walk, until_ratio=until_ratio), k, adding=_STEP_FIELDS)
 
     def small(blocks: DataFrame) -> DataFrame:
-        return unpack(blocks, by, traverse)
+        return traverse.rows(blocks, by)
 
     def large(blocks: Blocks) -> DataFrame:
         with blocks.cached():
@@ -103,7 +103,7 @@ def net(block: Block, size: int) -> Block:
 def _guess_and_check(
     blocks: Blocks,
     k: Column,
-    traverse: Column,
+    traverse: Choice,
     resume_from: DataFrame | None,
     on_progress: Callable[[DataFrame], None] | None,
 ) -> DataFrame:
@@ -125,20 +125,20 @@ def _guess_and_check(
 
 
 def _next_paths(
-    blocks: Blocks, k: Column, traverse: Column, guess: Snapshot | None, how: str = "inner"
+    blocks: Blocks, k: Column, traverse: Choice, guess: Snapshot | None, how: str = "inner"
 ) -> Snapshot:
     """One pass. Gives each group's new ``path``: ``done``, or with its first ``sure`` picks."""
     n_steps = max(guess.metrics["longest"] if guess else 0, _FIRST_GUESS_STEPS) + 1
     keep = n_steps + blocks.capacity // _BLOCK_POINTS_PER_RUNNER_UP
     n_runners_up = F.expr(f"greatest(room, {keep}) - {n_steps}")
-    shrink = choose(_challengers, k, n_runners_up, *(("path", "sure") if guess else ()))
+    shrink = Choice(_challengers, k, n_runners_up, *(("path", "sure") if guess else ()))
     pools = blocks.condense(shrink, keep, guess, how)
 
     old_ids = F.expr("path.id" if guess else "CAST(NULL AS ARRAY<LONG>)")
-    first_change = "array_position(zip_with(old_ids, path.id, (a, b) -> a <=> b), false)"
+    first_change = "array_position(zip_with(old_ids, points.id, (a, b) -> a <=> b), false)"
     paths = (
-        pools.select(*blocks.keys, old_ids.alias("old_ids"), traverse.alias("path"))
-        .selectExpr(*blocks.keys, "path", f"int(coalesce({first_change}, 1)) AS sure")
+        traverse.blocks(pools.withColumn("old_ids", old_ids), [*blocks.keys, "old_ids"])
+        .selectExpr(*blocks.keys, "points AS path", f"int(coalesce({first_change}, 1)) AS sure")
         .selectExpr("*", "sure = 0 AS done")
     )
     return snapshot(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from farflung.functions.ids import hash_bucket_of
+from farflung.functions.kernels import Block, Choice
 from farflung.plans.checkpoints import Snapshot, cached, snapshot
 from farflung.plans.joins import lookup, union_all
 from farflung.plans.limits import Limits
@@ -58,9 +59,7 @@ def pack(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return rows.mapInArrow(run, StructType([*key_fields, block_field]))
 
 
-def unpack(
-    blocks: DataFrame, keys: Sequence[str] = (), block: Column | str = "points"
-) -> DataFrame:
+def unpack(blocks: DataFrame, keys: Sequence[str] = (), block: str = "points") -> DataFrame:
     """One row for each point of ``block``, after its keys."""
     return blocks.select(*keys, F.inline(block))
 
@@ -84,7 +83,7 @@ class Blocks:
     most_per_group: int
 
     def condense(
-        self, shrink: Column, keep: int, context: Snapshot | None = None, how: str = "inner"
+        self, shrink: Choice, keep: int, context: Snapshot | None = None, how: str = "inner"
     ) -> DataFrame:
         """One block for each group, merged from what ``shrink`` keeps of the group's blocks.
 
@@ -101,16 +100,21 @@ class Blocks:
         blocks, pieces = self.df, self.most_per_group
         while True:
             room = F.lit(self.capacity // max(_LEAST_FAN_IN, pieces))
-            kept = unpack(in_context(blocks).withColumn("room", room), self.keys, shrink)
+            kept = shrink.rows(in_context(blocks).withColumn("room", room), self.keys)
             pieces = math.ceil(pieces / fan_in)
             if pieces == 1:
                 return in_context(gather(kept, self.keys))
             spread = kept.withColumn("_piece", hash_bucket_of("id", pieces))
             blocks = gather(spread, [*self.keys, "_piece"])
 
-    def reduce(self, shrink: Column, keep: int, context: Snapshot | None = None) -> DataFrame:
+    def reduce(self, shrink: Choice, keep: int, context: Snapshot | None = None) -> DataFrame:
         """Like :meth:`condense`, with the merged block shrunk as well."""
-        return self.condense(shrink, keep, context).withColumn("points", shrink)
+        merged = self.condense(shrink, keep, context)
+        return shrink.blocks(merged, [name for name in merged.columns if name != "points"])
+
+    def collect(self, shrink: Choice, keep: int) -> Block:
+        """Fetch the up to ``keep`` points that :meth:`reduce` leaves of an ungrouped table."""
+        return Block.collect(unpack(self.reduce(shrink, keep)))
 
     @contextmanager
     def cached(self) -> Iterator[Blocks]:

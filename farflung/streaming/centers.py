@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from farflung.arguments import require_positive
-from farflung.functions.kernels import Block, choose
+from farflung.functions.kernels import Block, Choice
 from farflung.operators.traversal import farthest_first
 from farflung.plans.blocks import Groups, unpack
 from farflung.plans.ordering import first_rows
@@ -41,10 +41,9 @@ class CoveringCenters(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.summary.read(batch_id).unionByName(batch.select("id", "vec"))
-        thin = choose(partial(_one_per_cell, n_cells=self.n_cells, k=self.k))
+        thin = Choice(partial(_one_per_cell, n_cells=self.n_cells, k=self.k))
         thinned = Groups.measure(seen).solve(
-            lambda block: unpack(block, [], thin),
-            lambda blocks: unpack(blocks.reduce(thin, self.n_cells + self.k)),
+            thin.rows, lambda blocks: unpack(blocks.reduce(thin, self.n_cells + self.k))
         )
         self.summary.upsert(thinned, batch_id)
         picks = farthest_first(self.summary.read(batch_id + 1), self.k)

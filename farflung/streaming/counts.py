@@ -1,5 +1,8 @@
 """Class counts over streams of records."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +48,8 @@ class UniqueClassCounts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         deliveries = stream.select("record_id", "label", "made_at")
-        firsts = deliveries.dropDuplicates().select("label", F.lit(True).alias("is_new"))
+        thinned = deliveries.mapInArrow(_distinct_per_chunk, deliveries.schema)
+        firsts = thinned.dropDuplicates().select("label", F.lit(True).alias("is_new"))
         rows = deliveries.select("label", F.lit(False).alias("is_new"))
         n_records, n_rows = F.count_if("is_new"), F.count_if(~F.col("is_new"))
         return (
@@ -114,3 +118,9 @@ class HourlyTopClass(StreamJob):
 
     def result(self) -> DataFrame:
         return self.hours.read()
+
+
+def _distinct_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Streaming deduplication has no partial step, and would send all copies to one task."""
+    for chunk in chunks:
+        yield from pa.table(chunk).group_by(chunk.schema.names).aggregate([]).to_batches()

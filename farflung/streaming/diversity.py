@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
-from farflung.functions.kernels import Block, choose, rows_by_value
+from farflung.functions.kernels import Block, Choice, rows_by_value
 from farflung.operators.matching import greedy_matching
 from farflung.operators.traversal import farthest_first, net
-from farflung.plans.blocks import Groups, gather, unpack
+from farflung.plans.blocks import Groups, gather
 from farflung.plans.checkpoints import checkpoint
 from farflung.streaming.job import StreamJob
 
@@ -66,7 +66,7 @@ class DiverseSubset(StreamJob):
         if fits_a_task:
             turns = days.select("id", "vec", F.unix_date("day").alias("turn"))
             block = gather(turns.unionByName(summary, allowMissingColumns=True))
-            picks = unpack(block, [], choose(partial(_absorb_in_turn, size=self.summary_size)))
+            picks = Choice(partial(_absorb_in_turn, size=self.summary_size)).rows(block)
         else:
             picks = farthest_first(summary.unionByName(days.drop("day")), self.summary_size)
         return checkpoint(picks.select("id", "vec"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from farflung.functions.kernels import choose
+from farflung.functions.kernels import Choice
 from farflung.operators.counts import class_counts
 from farflung.plans.blocks import Groups, gather, pack, unpack
 from farflung.plans.checkpoints import checkpoint, shared_folder, snapshot
@@ -47,8 +47,8 @@ def test_no_kernel_sees_much_more_than_a_block_of_a_dominant_group(spark, tiny_b
         return block[-10:]
 
     found = groups.solve(
-        lambda small: unpack(small, ["key"], choose(last_ten)),
-        lambda large: unpack(large.reduce(choose(last_ten), 10), ["key"]),
+        lambda small: Choice(last_ten).rows(small, ["key"]),
+        lambda large: unpack(large.reduce(Choice(last_ten), 10), ["key"]),
     )
     wanted = first_rows(groups.points, 10, [F.desc("id")], ["key"]).drop("pos")
     assert_same_rows(found.collect(), wanted.collect())
@@ -67,7 +67,7 @@ def test_kernels_refuse_points_of_mixed_dimension(spark):
     points = frame(spark, [(0, [1.0]), (1, [1.0, 2.0, 3.0])], "id long, vec array<double>", 1)
     for blocks in gather(points), pack(points):
         with pytest.raises(PySparkException, match="same number"):
-            blocks.select(choose(lambda block: block)).collect()
+            Choice(lambda block: block).rows(blocks).collect()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
