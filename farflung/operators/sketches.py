@@ -25,6 +25,7 @@ def approx_top_classes(records: DataFrame, n: int, tracked: int = 10_000) -> Dat
         F.expr(f"approx_top_k_accumulate(label, {tracked:d}) AS sketch"), F.count("*").alias("n")
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked:d}), {n:d}) AS top")
+    # With a grouping key, an empty table gives no row instead of a merge of no sketches.
     sketch = snapshot(
         partials.groupBy(F.lit(True).alias("has_rows")).agg(top, F.sum("n").alias("n_rows")),
         n_found=F.max(F.size("top")),

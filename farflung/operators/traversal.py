@@ -33,7 +33,7 @@ UNLIMITED = (1 << 63) - 1
 
 _STEP_FIELDS = "pick long, dist double, radius double"
 _FIRST_GUESS_STEPS = 128
-_BLOCK_POINTS_PER_RUNNER_UP = 512
+_POINTS_PER_RUNNER_UP = 128
 
 
 def farthest_first(
@@ -129,9 +129,8 @@ def _next_paths(
 ) -> Snapshot:
     """One pass. Gives each group's new ``path``: ``done``, or with its first ``sure`` picks."""
     n_steps = max(guess.metrics["longest"] if guess else 0, _FIRST_GUESS_STEPS) + 1
-    keep = n_steps + blocks.capacity // _BLOCK_POINTS_PER_RUNNER_UP
-    n_runners_up = F.expr(f"greatest(room, {keep}) - {n_steps}")
-    shrink = Choice(_challengers, k, n_runners_up, *(("path", "sure") if guess else ()))
+    keep = n_steps + blocks.capacity // _POINTS_PER_RUNNER_UP
+    shrink = Choice(_challengers, k, "room", *(("path", "sure") if guess else ()))
     pools = blocks.condense(shrink, keep, guess, how)
 
     old_ids = F.expr("path.id" if guess else "CAST(NULL AS ARRAY<LONG>)")
@@ -150,7 +149,7 @@ def _next_paths(
 
 
 def _challengers(
-    block: Block, k: int, n_runners_up: int, path: Block | None = None, sure: int | None = None
+    block: Block, k: int, room: int, path: Block | None = None, sure: int | None = None
 ) -> Block:
     """The block's farthest point after every step of the path, and the closest runners-up.
 
@@ -169,6 +168,7 @@ def _challengers(
         winners.append(gap.argmax())
         if n_picks >= sure and gap[winners[-1]] > 0:
             np.fmax(promise, gap / gap[winners[-1]], out=promise)
+    n_runners_up = max(room - len(winners), len(block) // _POINTS_PER_RUNNER_UP)
     # Copies are equally promising, and only the first of them can be picked.
     runners_up = np.unique(-promise, return_index=True)[1][:n_runners_up]
     return block[np.union1d(winners, runners_up)]

@@ -127,7 +127,8 @@ class Blocks:
 class Groups:
     """Points grouped by ``keys``, with the ``n_points`` of each group in ``sizes``.
 
-    Without keys the whole table is one group.
+    Without keys the whole table is one group. ``smallest`` and ``largest`` are the extreme group
+    sizes, and ``n_partitions`` is the number of partitions that the points lie in.
     """
 
     points: DataFrame

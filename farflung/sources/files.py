@@ -25,6 +25,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, making the folder that is to hold it."""
+    file_system, target_path = resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if not file_system.rename(resolve(spark, source)[1], target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 class OwnFolders:
     """Folders that this object created, and which it alone may therefore remove."""
 

@@ -1,25 +1,32 @@
 """Parquet outputs of jobs."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# Jobs rely on these whatever the session prefers: whole tables are replaced, a task writes one
-# file, and a finished table is marked.
+from farflung.sources import files
+
+# Whatever the session prefers, jobs rely on one file for each task and on a completion marker.
 _WRITE_OPTIONS = {
-    "partitionOverwriteMode": "static",
     "maxRecordsPerFile": "0",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
 
 def store(df: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as ``folder/table`` and return the rows as stored."""
+    """:func:`write_table`, which then returns the rows as stored."""
     write_table(df, folder, table, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{table}").select(*df.columns)
 
 
 def write_table(df: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as ``folder/table``. A rerun replaces that table, and nothing beside it."""
-    writer = df.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
-    writer.parquet(f"{folder}/{table}", mode="overwrite")
+    """Write ``df`` as ``folder/table``, in place of an earlier run's table.
+
+    Whatever was there is kept under ``folder/_previous``, which readers skip. So a mistyped output
+    folder destroys nothing.
+    """
+    spark, path = df.sparkSession, f"{folder}/{table}"
+    if files.exists(spark, path):
+        files.move(spark, path, f"{folder}/_previous/{table}-{uuid.uuid4().hex}")
+    df.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)

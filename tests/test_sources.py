@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farflung.jobs.loading import audit_point_files, load_points, load_records
 from farflung.plans.checkpoints import snapshot
+from farflung.sources.parquet import store
 from farflung.sources.stored import StoredTable
 from farflung.sources.text import BadLineError
 from tests.support import assert_same_rows, frame, write_files
@@ -36,6 +37,12 @@ def test_records_and_bad_lines_are_stored_once_however_often_the_job_runs(spark,
     assert (tmp_path / "out" / "notes").exists()
 
 
+def test_a_table_destroys_nothing_that_was_in_its_place(spark, tmp_path):
+    write_files(tmp_path / "numbers", {"precious": ["kept"]})
+    assert store(spark.range(3), str(tmp_path), "numbers").count() == 3
+    assert [path.read_text() for path in tmp_path.glob("_previous/*/precious")] == ["kept\n"]
+
+
 @pytest.mark.parametrize("name, n_points", [("a.csv", 2), ("*.csv", 3), ("c.gz", 4), ("", 7)])
 def test_a_file_a_pattern_or_a_folder_can_be_read(spark, tmp_path, name, n_points):
     folder = write_files(tmp_path / "in", {"a.csv": ["1,2,,\r", "1, 2"], "b.csv": ["3"]})
