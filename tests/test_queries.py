@@ -1,5 +1,6 @@
 """Every ready-made query against brute force, on ordinary, odd, single-row and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -22,23 +23,34 @@ def run_sql(statement, tables):
         return database.sql(statement).fetchall()
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tables):
+    """The rows and plans of the selected queries, run a few at a time to keep the cores busy."""
+
+    def run(name):
+        result = QUERIES[name](spark, tables.folder)
+        return result.collect(), physical_plan(result)
+
+    selected = (item for item in request.session.items if item.function is test_query)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(spark, tables, name):
+def test_query(tables, outcomes, name):
     if name == "diverse_subset" and len(tables.points()) < 15 * 32:
         with pytest.raises(ValueError, match="needs 480 points"):
-            QUERIES[name](spark, tables.folder)
+            outcomes[name].result()
         return
 
-    result = QUERIES[name](spark, tables.folder)
-    rows = result.collect()
+    rows, plan = outcomes[name].result()
     if hasattr(expected, name):
         assert_same_rows(rows, getattr(expected, name)(tables))
     else:
         getattr(guarantees, name)(rows, tables)
     if name in SQL:
         assert_same_rows(rows, run_sql(SQL[name], tables))
-
-    plan = physical_plan(result)
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
 
 
