@@ -84,9 +84,9 @@ def diversity_sweep(points: DataFrame, settings: DataFrame) -> DataFrame:
     setting = ["k", "n_buckets"]
     k, n_buckets = (F.col(name).cast("long") for name in setting)
     fits = (k > 0) & (n_buckets > 0) & (F.try_multiply(k, n_buckets) <= points.count())
-    judged = settings.withColumn("accepted", F.coalesce(fits, F.lit(False)))
+    checked = settings.withColumn("accepted", F.coalesce(fits, F.lit(False)))
     runs = snapshot(
-        judged.where("accepted").select(*setting).distinct(),
+        checked.where("accepted").select(*setting).distinct(),
         k=F.max(k),
         coreset=F.max(k * n_buckets),
     )
@@ -98,7 +98,7 @@ def diversity_sweep(points: DataFrame, settings: DataFrame) -> DataFrame:
         coresets, k, setting, order=coreset_order(k), at_most=runs.metrics["coreset"]
     )
     scores = pair_statistics(taken, setting, at_most=runs.metrics["k"])
-    return judged.join(scores, setting, "left").select(*judged.columns, "avg_distance")
+    return checked.join(scores, setting, "left").select(*checked.columns, "avg_distance")
 
 
 def compare_selections(points: DataFrame, k: int, buckets: int) -> DataFrame:

@@ -9,6 +9,7 @@ time, which gives tighter bounds. Only data without outer points, such as many p
 is searched tile by tile.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import count
@@ -33,6 +34,8 @@ _FEW_POINTS = 2048
 # A task that cannot prune its group compares all its pairs, so it gets at most this many tiles.
 _TILES_PER_TASK = 16
 
+_log = logging.getLogger(__name__)
+
 
 def greedy_matching(
     points: DataFrame,
@@ -78,6 +81,7 @@ def _match(groups: Groups, k: Column, search: Callable[[Groups, Column], DataFra
 
     def large(blocks: Blocks) -> DataFrame:
         rest, earliest = _prune(blocks, k)
+        _log.info("pruned the largest group from %d to %d points", blocks.largest, rest.largest)
         if rest.largest <= max(limit, blocks.largest // 2):
             return _match(rest, k, search)
         finalists = search(rest, k).unionByName(earliest).dropDuplicates([*keys, "id"])

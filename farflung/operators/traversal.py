@@ -15,6 +15,7 @@ up to and including its first change, and a path that doesn't change is the exac
 settles at least one pick and usually many, and it shuffles only challengers.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -35,6 +36,8 @@ _STEP_FIELDS = "pick long, dist double, radius double"
 _FIRST_GUESS_STEPS = 128
 _POINTS_PER_RUNNER_UP = 128
 
+_log = logging.getLogger(__name__)
+
 
 def farthest_first(
     points: DataFrame,
@@ -116,6 +119,7 @@ def _guess_and_check(
         guess = snapshot(guess, longest=F.max(F.size("path")))
         paths = _next_paths(blocks, k, traverse, guess, "left")
     while paths.metrics["n_open"]:
+        _log.info("checking the picks of %d large group(s)", paths.metrics["n_open"])
         if on_progress:
             on_progress(union_all([*finished, unpack(paths.df, keys, "path")]))
         if paths.metrics["n_done"]:

@@ -1,4 +1,4 @@
-WITH judged AS MATERIALIZED (
+WITH checked AS MATERIALIZED (
     SELECT vec, len(vec) = 8 AND len(list_filter(vec, lambda x: isfinite(x))) = 8 AS valid
     FROM points
 )
@@ -12,4 +12,4 @@ SELECT count(*) AS n_rows,
        max(len(vec)) AS max_dim,
        n_points // 16 AS max_k,
        max_k >= 10 AS size_ok
-FROM judged
+FROM checked

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from farflung.plans.checkpoints import Snapshot, snapshot
 from farflung.plans.joins import lookup
@@ -45,7 +45,8 @@ class StoredTable:
         folders = self._live_versions(before).values()
         if not folders:
             return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        versioned = StructType([*self.schema, StructField("version", LongType())])
+        rows = self.spark.read.schema(versioned).option("basePath", self.path).parquet(*folders)
         if matching:
             shared_keys = [key for key in self.keys if key in matching.df.columns]
             rows = lookup(rows, matching, shared_keys, "left_semi")

@@ -13,7 +13,7 @@ from tests.support import Tables, arrow_table
 LABELS = [*["hot"] * 5, None, "", "null", "Hot", "hot\t", "é", "é", "ｚ", "\U0001f539"]
 FILE_NAMES = ["b.txt", "B 1+1%20.txt", "a[0]*{x,y}\\.txt", "a#b=c", "ü.txt"]
 
-# Deliberately corrupted or unusual lines.
+# Deliberately corrupted or unusual lines, made up for the tests.
 RECORD_LINES = [
     *("", "   ", "7", "7 ", "7  a", " 7 a", "+07 a b", "-7 a  ", "7\ta", "7.0 a", "id class"),
     *("9223372036854775807 a", "9223372036854775808 a", "-9223372036854775808 a", "٧ a"),

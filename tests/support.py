@@ -86,3 +86,12 @@ def write_files(folder, files):
     for name, lines in files.items():
         (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
     return str(folder)
+
+
+def lose_cached_partitions(spark):
+    """Drop what executors hold, as their loss would. Returns whether there was anything."""
+    context = spark.sparkContext._jsc
+    cached_ids = list(context.getPersistentRDDs().keys())
+    for cached_id in cached_ids:
+        context.sc().env().blockManager().master().removeRdd(cached_id, True)
+    return bool(cached_ids)

@@ -6,8 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from farflung import cli
-from farflung.jobs import records
+from farflung.jobs import loading, records, reports
 from farflung.queries.catalog import all_queries
+from tests import expected_of_files as expected
+from tests import guarantees_of_files as guarantees
+from tests.expected import lines_by_file
 from tests.support import assert_same_rows, frame, write_files
 
 FRUIT = ["0 pear", "1 apple", "2 pear", "3 fig", "4 pear", "5 apple", "6 Fig", "7 fig", "8 apple"]
@@ -50,6 +53,21 @@ def test_diversity_report_times_its_phases(run, capsys):
     assert all(f"{phase}: " in printed for phase in ("loading", "coreset", "matching"))
 
 
+def test_class_report_of_odd_files(spark, odd, tmp_path):
+    folder = write_files(tmp_path / "in", lines_by_file(odd, "record_lines"))
+    report = reports.class_report(spark, folder, str(tmp_path / "out"), buckets=16)
+    assert report.rows.collect() == list(expected.class_report(odd))
+
+
+def test_point_jobs_on_odd_files(spark, odd, tmp_path):
+    folders = write_files(tmp_path / "in", lines_by_file(odd, "point_lines")), str(tmp_path / "out")
+    points = loading.load_points(spark, *folders).table.selectExpr("id", "posexplode(vec)")
+    assert_same_rows(points.collect(), expected.read_points(odd))
+    guarantees.diameter_report(reports.diameter_report(spark, *folders, k=10).rows.collect(), odd)
+    report = reports.diversity_report(spark, *folders, k=10, buckets=16)
+    assert_same_rows(report.rows.collect(), expected.diversity_report(odd))
+
+
 def test_watching_stops_once_it_has_caught_up(run):
     assert len(run("watch-points --dim 1", LINE, table="points")) == len(LINE)
 

@@ -5,12 +5,13 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from farflung.functions.lines import parse_records
 from farflung.jobs.loading import audit_point_files, load_points, load_records
 from farflung.plans.checkpoints import snapshot
 from farflung.sources.parquet import store
 from farflung.sources.stored import StoredTable
-from farflung.sources.text import BadLineError
-from tests.support import assert_same_rows, frame, write_files
+from farflung.sources.text import BadLineError, parsed_lines, read_lines
+from tests.support import assert_same_rows, frame, lose_cached_partitions, write_files
 
 COUNTS = "label string, n long"
 
@@ -23,6 +24,16 @@ def test_lines_are_numbered_across_splits_and_files(spark, configure, tmp_path):
     assert_same_rows(points.collect(), [(i, [float(i)]) for i in range(1000)])
 
 
+def test_lines_that_are_lost_and_read_again_keep_their_numbers(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 300})
+    folder = write_files(tmp_path, {"a": [f"{i} x" for i in range(300)]})
+    with parsed_lines(read_lines(spark, folder), parse_records) as lines:
+        assert lose_cached_partitions(spark)
+        configure({"spark.sql.files.maxPartitionBytes": 700})
+        found = lines.select("line_no", "record_id").collect()
+    assert_same_rows(found, [(i, i) for i in range(300)])
+
+
 def test_records_and_bad_lines_are_stored_once_however_often_the_job_runs(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"a+1 .txt": ["1 x", "", "2"], "b": ["x 1", "+3  y"]})
     bystander = write_files(tmp_path / "out", {"notes": ["kept"]})

@@ -16,15 +16,9 @@ from tests import expected_of_files as expected
 from tests import guarantees_of_files as guarantees
 from tests import shapes
 from tests.expected import lines_by_file
-from tests.odd_tables import write_odd_tables
 from tests.support import arrow_table, assert_same_rows, points_frame, write_files
 
 
-@pytest.fixture(scope="module")
-def odd(spark, tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), 300)
-
-
 @pytest.fixture
 def run(spark, odd, tmp_path):
     """Feed a table to a job in two deliveries; it crashes once after writing the second."""
@@ -35,11 +29,11 @@ def run(spark, odd, tmp_path):
         if table.endswith("_lines"):
             write_files(inbox, dict(list(lines_by_file(odd, table).items())[half::2]))
             return stream_files(spark, str(inbox))
-        rows = sorted(odd.rows(table), key=lambda row: row["arrived_at"])
+        rows = sorted(odd.rows(table), key=lambda row: row.get("arrived_at", 0))
         rows = rows[len(rows) // 2 :] if half else rows[: len(rows) // 2]
         pq.write_table(arrow_table(map(dict.values, rows), SCHEMAS[table]), inbox / f"{half}")
         stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox))
-        return points_of(stream, table, *stream.columns[2:]) if table == "points" else stream
+        return points_of(stream, table, *stream.columns[2:]) if "points" in table else stream
 
     def run_job(job_class, table, *settings):
         class Crashing(job_class):
@@ -95,6 +89,11 @@ def test_class_diameters(run, odd):
     guarantees.stream_diameter(run(ClassDiameters, "points").result().collect(), odd)
 
 
+def test_covering_centers(run, odd):
+    centers = run(CoveringCenters, "plane_points", 64, 2).result()
+    guarantees.stream_kcenter(centers.withColumnRenamed("id", "point_id").collect(), odd)
+
+
 def test_diverse_subset(run, odd):
     selection = run(DiverseSubset, "points", 10, 40).result()
     assert_same_rows(selection.drop("vec").collect(), expected.stream_diverse_subset(odd))

@@ -10,7 +10,14 @@ from farflung.operators.coresets import kcenter_coreset
 from farflung.operators.traversal import UNLIMITED, farthest_first
 from tests import brute_force as bf
 from tests import shapes
-from tests.support import assert_same_rows, frame, ids_by, numbered, points_frame
+from tests.support import (
+    assert_same_rows,
+    frame,
+    ids_by,
+    lose_cached_partitions,
+    numbered,
+    points_frame,
+)
 
 LINE = numbered([[5], [0], [9], [2], [20], [11], [1], [7]])
 
@@ -73,6 +80,17 @@ def test_picks_that_are_out_of_date_do_not_change_the_result(spark, tiny_blocks)
     assert ids_by(picks, "pick") == [point.id for point in bf.traverse(points, 6)]
 
 
+def test_blocks_that_are_lost_between_passes_are_rebuilt(spark, tiny_blocks):
+    points, losses = shapes.clouds(600, 3), []
+
+    def lose(_):
+        losses.append(lose_cached_partitions(spark))
+
+    picks = farthest_first(points_frame(spark, points), 8, on_progress=lose)
+    assert losses and all(losses)
+    assert ids_by(picks, "pick") == [point.id for point in bf.traverse(points, 8)]
+
+
 def test_a_stopped_job_resumes_from_its_saved_picks(spark, tiny_blocks, tmp_path, monkeypatch):
     points = shapes.sphere(1000, 3)
     table, one_pass, guesses = points_frame(spark, points), traversal._next_paths, []
