@@ -21,9 +21,12 @@ from farflung.plans.joins import lookup, union_all
 from farflung.plans.limits import Limits
 from farflung.plans.ordering import first_rows
 
+# Every point first tries the points at this many of the largest distances from the center.
 _OUTERMOST = 1024
+# Those that must look further inward choose among this many nested shells.
 _SHELLS = 8
 _FEW_CORNERS = 256
+# Keeps a bound true in spite of rounding.
 _SAFETY = 1 - 1e-9
 
 

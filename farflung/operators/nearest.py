@@ -28,7 +28,9 @@ from farflung.plans.limits import parallelism
 _MAX_SPLIT_DIM = 3
 _MAX_CELLS_PER_SPLIT = 256
 _SAMPLE_PER_CELL = 32
+# Within a task, space is split further until this few points can be compared directly.
 _LEAF_POINTS = 256
+# Keeps a bound true in spite of rounding.
 _SAFETY = 1 + 1e-9
 
 

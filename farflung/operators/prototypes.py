@@ -9,7 +9,7 @@ best supported ones.
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
@@ -28,17 +28,23 @@ _POINTS_PER_PROPOSAL = 128
 _ITERATIONS = 10
 
 
-def learn_prototypes(training: DataFrame, per_label: int) -> DataFrame:
-    """Up to ``per_label`` prototypes for each label, as ``id, label, vec, support``."""
+def learn_prototypes(training: DataFrame, per_label: int, rare_share: float = 0.005) -> DataFrame:
+    """Up to ``per_label`` prototypes for each label, as ``id, label, vec, support``.
+
+    The rarest labels, which together have at most ``rare_share`` of the points, vote but don't
+    propose. So a long tail of labels doesn't make the model, and each prediction, grow with it.
+    """
     require_positive(per_label=per_label)
     training = training.select("label", "id", "vec").where(F.isnotnull("label"))
+    groups = Groups.measure(training, ["label"])
+    largest_rare = _largest_rare_size(groups, rare_share)
 
     def propose(blocks: DataFrame) -> DataFrame:
         return tabulate(blocks, partial(_means, k=per_label), schema="id long, vec array<double>")
 
-    groups = Groups.measure(training, ["label"])
     proposals = groups.solve(
-        propose, lambda blocks: propose(sample_blocks(blocks, per_label * _POINTS_PER_PROPOSAL))
+        lambda small: propose(small.where(F.size("points") > largest_rare)),
+        lambda large: propose(sample_blocks(large, per_label * _POINTS_PER_PROPOSAL)),
     )
     votes = (
         assign(training, proposals)
@@ -67,6 +73,14 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _largest_rare_size(labels: Groups, share: float) -> int:
+    # Different sizes are few: n points have room for about the square root of 2n of them.
+    by_size = labels.sizes.df.groupBy("n_points").agg(F.sum("n_points").alias("total"))
+    up_to = by_size.withColumn("total", F.sum("total").over(Window.orderBy("n_points")))
+    rare = up_to.where(F.col("total") <= share * labels.n_points)
+    return rare.agg(F.zeroifnull(F.max("n_points"))).first()[0]
+
+
 def _means(points: Block, k: int) -> tuple:
     """k-means of a sample, from seeds that are half typical and half far apart."""
     sample = sample_block(points, k * _POINTS_PER_PROPOSAL)

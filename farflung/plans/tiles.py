@@ -48,7 +48,8 @@ def tile_pairs(groups: Groups) -> DataFrame:
     size_to_fill_tasks = math.ceil(groups.largest / math.sqrt(4 * tasks))
     size = min(Limits.of(spark).tile_points, max(_SMALLEST_SPLIT, size_to_fill_tasks))
     tiles = random_tiles(groups, size)
-    alone = tiles.select(*keys, "points", F.when(F.lit(False), F.col("points")).alias("others"))
+    no_others = F.lit(None).cast(tiles.schema["points"].dataType).alias("others")
+    alone = tiles.select(*keys, "points", no_others)
     if groups.largest <= size:
         return alone
 

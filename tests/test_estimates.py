@@ -97,3 +97,10 @@ def test_prototypes_outvote_wrong_labels(spark, tiny_blocks):
     assert max(Counter(row.label for row in model.collect()).values()) <= 4
     held_out = points.where("id >= 600").withColumn("label", true_label)
     assert accuracy(classify(held_out, model)).first().accuracy >= 0.98
+
+
+def test_a_tail_of_rare_labels_does_not_grow_the_model(spark):
+    points = points_frame(spark, shapes.strays(2000, 2))
+    training = points.withColumn("label", F.expr("if(id < 10, string(id), 'common')"))
+    assert learn_prototypes(training, per_label=2).count() <= 2
+    assert learn_prototypes(training, per_label=2, rare_share=0).count() > 2
