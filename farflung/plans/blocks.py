@@ -144,13 +144,18 @@ class Groups:
     def measure(cls, points: DataFrame, keys: Sequence[str] = ()) -> Groups:
         """Count the groups in one pass, which shuffles only partial counts."""
         rows = points.selectExpr("*", "size(vec) AS _dim", "spark_partition_id() AS _partition")
-        per_group = "count(*) AS n_points", "max(_dim) AS _dim", "max(_partition) AS _partition"
+        per_group = [
+            "count(*) AS n_points",
+            "max(_dim) AS _dim",
+            "min(_partition) AS _first",
+            "max(_partition) AS _last",
+        ]
         totals = {
             "n_points": "sum(n_points)",
             "smallest": "min(n_points)",
             "largest": "max(n_points)",
             "dim": "max(_dim)",
-            "n_partitions": "max(_partition) + 1",
+            "n_partitions": "max(_last) - min(_first) + 1",
         }
         counts = rows.groupBy(*keys).agg(*map(F.expr, per_group))
         sizes = snapshot(counts, **{name: F.expr(total) for name, total in totals.items()})
@@ -163,7 +168,7 @@ class Groups:
         return Limits.of(self.points.sparkSession).block_points(self.dim)
 
     def blocks(self) -> Blocks:
-        """All groups, cut into blocks where their rows lie."""
+        """All groups, cut into blocks where their rows lie, unless that is in too few places."""
         return self._packed(self.points)
 
     def solve(
@@ -187,8 +192,13 @@ class Groups:
         return union_all([small(gather(fitting, self.keys)), large(self._packed(spread))])
 
     def _packed(self, points: DataFrame) -> Blocks:
-        capacity = self.capacity
-        n_buffers = self.n_partitions + self.n_points // (_PACKING_RATIO * capacity)
+        capacity, n_partitions = self.capacity, self.n_partitions
+        n_cores = points.sparkSession.sparkContext.defaultParallelism
+        n_tasks = min(n_cores, math.ceil(self.n_points / _packed_size(capacity)))
+        if n_tasks > 2 * n_partitions:
+            # An input that hardly splits would leave most cores idle in every pass.
+            points, n_partitions = points.repartition(n_tasks, "id"), n_tasks
+        n_buffers = n_partitions + self.n_points // (_PACKING_RATIO * capacity)
         most_per_group = max(1, n_buffers + self.largest // _packed_size(capacity))
         return Blocks(pack(points, self.keys), self.keys, capacity, self.largest, most_per_group)
 

@@ -27,11 +27,14 @@ def skewed(n):
     return [(None if i % 2 else f"g{i.bit_length()}", i, [float(i)]) for i in range(n)]
 
 
-def test_packing_bounds_blocks_without_a_shuffle(spark, tiny_blocks):
-    groups = Groups.measure(checkpoint(frame(spark, skewed(3000), KEYED)), ["key"])
+@pytest.mark.parametrize("splits_well", [True, False])
+def test_packing_bounds_blocks_and_shuffles_only_to_use_idle_cores(spark, tiny_blocks, splits_well):
+    n_cores = spark.sparkContext.defaultParallelism
+    points = frame(spark, skewed(3000), KEYED, n_cores if splits_well else 1)
+    groups = Groups.measure(checkpoint(points), ["key"])
     blocks = groups.blocks()
     rows = blocks.df.collect()
-    assert "Exchange" not in physical_plan(blocks.df)
+    assert ("Exchange" in physical_plan(blocks.df)) == (not splits_well and n_cores > 2)
     assert max(len(row.points) for row in rows) <= groups.capacity
     assert max(Counter(row.key for row in rows).values()) <= blocks.most_per_group
     assert_same_rows(unpack(blocks.df, ["key"]).collect(), skewed(3000))

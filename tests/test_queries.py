@@ -25,11 +25,11 @@ def run_sql(statement, tables):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tables):
-    """The rows and plans of the selected queries, run a few at a time to keep the cores busy."""
+    """The selected queries with their rows, run a few at a time to keep the cores busy."""
 
     def run(name):
         result = QUERIES[name](spark, tables.folder)
-        return result.collect(), physical_plan(result)
+        return result, result.collect()
 
     selected = (item for item in request.session.items if item.function is test_query)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
@@ -44,13 +44,16 @@ def test_query(tables, outcomes, name):
             outcomes[name].result()
         return
 
-    rows, plan = outcomes[name].result()
+    result, rows = outcomes[name].result()
     if hasattr(expected, name):
         assert_same_rows(rows, getattr(expected, name)(tables))
     else:
         getattr(guarantees, name)(rows, tables)
     if name in SQL:
         assert_same_rows(rows, run_sql(SQL[name], tables))
+
+    plan = physical_plan(result)
+    assert "Physical Plan" in plan
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "BatchEvalPython"))
 
 
