@@ -54,6 +54,11 @@ class Snapshot:
         """Whether it may be broadcast."""
         return self.n_bytes <= Limits.of(self.df.sparkSession).broadcast_bytes
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether it has no rows."""
+        return self.n_bytes == 0
+
     def where(self, condition: Column) -> Snapshot:
         """Some of the rows, with the metrics of all. Measured anew if that could make it small."""
         rows = self.df.where(condition)

@@ -1,10 +1,11 @@
 """Joins that broadcast a side only after measuring it, and otherwise split their hot keys."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.ids import hash_bucket_of
@@ -36,7 +37,7 @@ def lookup(rows: DataFrame, table: Snapshot, keys: Sequence[str], how: str = "in
         return rows.withColumn("_row", only_row).select(*rows.columns, "_row.*")
     if table.is_small:
         return join_on(rows, F.broadcast(table.df), keys, how)
-    return _salted_join(rows, table.df, keys, how)
+    return salted_join(rows, table.df, keys, how)
 
 
 def fan_out(rows: DataFrame, cases: Snapshot) -> DataFrame:
@@ -52,7 +53,7 @@ def fan_out(rows: DataFrame, cases: Snapshot) -> DataFrame:
     lanes = parallelism(spark)
     limits = Limits.of(spark)
     shards = math.ceil(cases.n_bytes / max(limits.broadcast_bytes, limits.block_bytes))
-    rows = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    rows = rows.withColumn("_lane", _lane_of(rows, lanes))
     sharded = cases.df.withColumn("_shard", hash_bucket_of(F.struct("*"), shards))
     return (
         rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
@@ -64,17 +65,27 @@ def fan_out(rows: DataFrame, cases: Snapshot) -> DataFrame:
     )
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Give each key as many lanes as its share of the rows would fill tasks."""
-    counts = snapshot(rows.groupBy(*keys).count(), total=F.sum("count"))
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffled join that gives each key as many lanes as its share of ``rows`` fills tasks."""
+    counts = snapshot(rows.groupBy(*keys).count(), total=F.sum("count"), most=F.max("count"))
     rows_per_task = max(1, (counts.metrics["total"] or 0) / parallelism(rows.sparkSession))
+    if (counts.metrics["most"] or 0) <= rows_per_task:
+        return join_on(rows, table.hint("merge"), keys, how)
     lanes = counts.df.select(*keys, F.ceil(F.col("count") / rows_per_task).alias("_lanes"))
     # Fewer keys than there are tasks can each fill more than one task.
     hot_keys = F.broadcast(lanes.where(F.col("_lanes") > 1))
     n_lanes = F.coalesce("_lanes", F.lit(1))
-    one_lane = F.spark_partition_id() % n_lanes
+    one_lane = _lane_of(rows, n_lanes)
     every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
     rows = join_on(rows, hot_keys, keys, "left").withColumn("_lane", one_lane)
     table = join_on(table, hot_keys, keys, "left").withColumn("_lane", every_lane)
     table = table.drop("_lanes").hint("merge")
     return join_on(rows.drop("_lanes"), table, [*keys, "_lane"], how).drop("_lane")
+
+
+def _lane_of(rows: DataFrame, lanes: Column | int) -> Column:
+    """A row's content spreads a key that lies in one partition; its partition spreads copies."""
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    return F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.lit(lanes))

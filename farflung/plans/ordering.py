@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from farflung.arguments import require_positive
-from farflung.plans.checkpoints import checkpoint
+from farflung.plans.checkpoints import checkpoint, snapshot
+from farflung.plans.joins import lookup
 
 Order = Sequence[Column | str]
 
@@ -38,6 +39,27 @@ def with_total_before(df: DataFrame, name: str, weight: Column | str, order: Ord
     )
 
 
+def with_rank(df: DataFrame, name: str, order: Order, by: Sequence[str]) -> DataFrame:
+    """Number the rows of each group from 0, without gaps; a group may span many tasks.
+
+    Spark samples ``df`` for the bounds of its ranges, so it should be cheap to read twice.
+    """
+    ranged = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranged = checkpoint(ranged.withColumns(places))
+    start = total_before("_rows", Window.partitionBy(*by).orderBy("_range"))
+    shifts = (
+        ranged.groupBy(*by, "_range")
+        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
+        .select(*by, "_range", (start - F.col("_first")).alias("_shift"))
+    )
+    return (
+        lookup(ranged, snapshot(shifts), [*by, "_range"])
+        .withColumn(name, F.col("_serial") + F.col("_shift"))
+        .drop("_shift", *places)
+    )
+
+
 def first_rows(df: DataFrame, n: int, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows of the table or of each group, with their ``pos`` from 0.
 
