@@ -1,0 +1,52 @@
+"""Connected components by randomised contraction (Bögeholz et al., 2020), in plain joins."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farflung.plans.checkpoints import Snapshot, snapshot
+from farflung.plans.joins import lookup
+
+# A star collapses in two steps under one order of the nodes, but a path needs fresh orders.
+_STEPS_PER_ORDER = 3
+
+
+def distinct_pairs(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Each unordered pair of different values in two columns once, as ``a < b``."""
+    pairs = df.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    return pairs.where(F.col("a") != F.col("b")).distinct()
+
+
+def connected_components(links: Snapshot) -> Snapshot:
+    """``node, component`` for each end ``a`` or ``b`` of a link; a component is its least node.
+
+    In each step every node merges into the first of its neighbours and itself, in a random order.
+    The graph shrinks by a constant factor, so the steps are logarithmic in its size.
+    """
+    if links.is_empty:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+    steps = []
+    while not links.is_empty:
+        steps.append(_leaders(links.df, seed=len(steps) // _STEPS_PER_ORDER))
+        contracted = _follow(_follow(links.df, "a", steps[-1]), "b", steps[-1])
+        links = snapshot(distinct_pairs(contracted, "a", "b"))
+
+    leaders = steps.pop()
+    while steps:
+        leaders = snapshot(_follow(steps.pop().df, "leader", leaders))
+    least = snapshot(leaders.df.groupBy("leader").agg(F.min("node").alias("component")))
+    return snapshot(lookup(leaders.df, least, ["leader"]).select("node", "component"))
+
+
+def _leaders(links: DataFrame, seed: int) -> Snapshot:
+    ends = F.explode(F.array("a", "b"))
+    neighbours = links.withColumn("node", ends).withColumn("near", ends)
+    first = F.min_by("near", F.xxhash64(F.lit(seed), "near"))
+    return snapshot(neighbours.groupBy("node").agg(first.alias("leader")))
+
+
+def _follow(df: DataFrame, column: str, leaders: Snapshot) -> DataFrame:
+    """Replace the nodes in a column by their leaders, where they have one."""
+    table = leaders.select(F.col("node").alias(column), F.col("leader").alias("next"))
+    joined = lookup(df, table, [column], "left")
+    return joined.withColumn(column, F.coalesce("next", column)).drop("next")
