@@ -74,7 +74,7 @@ class Snapshot:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared folder, and cut its lineage."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return _with_bounded_estimate(df.checkpoint())
 
 
 def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
@@ -98,6 +98,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _with_bounded_estimate(saved: DataFrame) -> DataFrame:
+    """Drop a size estimate that has lost all meaning.
+
+    A checkpoint inherits the estimate of its plan, and a join multiplies those of its sides. In a
+    loop the number of digits doubles with every step, until planning takes longer than the work.
+    """
+    spark, plan = saved.sparkSession, saved._jdf.queryExecution().analyzed()
+    if plan.stats().sizeInBytes() < 1 << 63:
+        return saved
+    rows = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    return DataFrame(rows, spark)
+
+
 def _bytes_sql(value: str, data_type: DataType) -> str:
     """SQL for the bytes that a value takes in memory: 8 for a number, 16 more around the rest."""
     if not isinstance(data_type, _VARIABLE_SIZE):
