@@ -58,7 +58,10 @@ def remove_repeated_lines(
             lambda nodes: _spelled_lines(keyed, lookup(lines, nodes, ["node"], "left_semi")),
             lambda a, b: _are_similar(a, b, min_similarity),
         )
-        groups = similar_groups(_pigeonholes(lines, min_similarity, blocks, radius), similarity)
+        # A line too short to allow one edit is similar to its copies alone.
+        editable = lines.where(_allowed_edits(F.col("n_words") + 1, min_similarity) > 0)
+        sketched = editable.withColumn("sketch", F.struct("fingerprint", "n_words"))
+        groups = similar_groups(sketched, _pigeonholes(blocks, radius), similarity)
         removed = _later_occurrences(occurrences, lines, groups)
     return _rewritten(lookup(keyed.select("row", "doc"), removed, ["doc"], "left"))
 
@@ -131,18 +134,14 @@ def _distinct_lines(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _pigeonholes(lines: DataFrame, min_similarity: float, blocks: int, radius: int) -> DataFrame:
-    """A bucket for each choice of agreeing blocks, for lines long enough to allow an edit."""
+def _pigeonholes(blocks: int, radius: int) -> Column:
+    """A fingerprint's bucket for each choice of the blocks that must agree."""
     keys = []
     for number, chosen in enumerate(combinations(range(blocks), blocks - radius)):
         mask = sum(1 << bit for bit in range(64) if bit % blocks in chosen)
         signed = mask - (mask >> 63 << 64)
         keys.append(F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(signed)))
-    return lines.where(_allowed_edits(F.col("n_words") + 1, min_similarity) > 0).select(
-        F.explode(F.array(*keys)).alias("bucket"),
-        "node",
-        F.struct("fingerprint", "n_words").alias("sketch"),
-    )
+    return F.array(*keys)
 
 
 def _could_be_similar(a: Column, b: Column, min_similarity: float, max_bits: int) -> Column:

@@ -34,16 +34,21 @@ class Similarity:
     verify: Callable[[Column, Column], Column]
 
 
-def similar_groups(members: DataFrame, similarity: Similarity) -> Snapshot:
+def similar_groups(nodes: DataFrame, buckets: Column, similarity: Similarity) -> Snapshot:
     """``node, component`` for each node with a link; a component is named by its least node.
 
-    ``members`` has one row ``bucket, node, sketch`` for each bucket of each node, and is read more
-    than once. Nodes are candidates if they share a bucket.
+    ``nodes`` has a unique ``node`` and its ``sketch``, and is read more than once. Nodes are
+    candidates if their arrays of ``buckets`` share one.
     """
-    crowds = snapshot(members.groupBy("bucket").count().where(F.col("count") > 1))
+    bucket = F.explode_outer(buckets).alias("bucket")
+    # A partition sized for nodes would spill once it is exploded into their buckets.
+    spread = nodes.repartition(parallelism(nodes.sparkSession), "node")
+    crowds = snapshot(spread.select(bucket).groupBy("bucket").count().where(F.col("count") > 1))
+    members = lookup(nodes.select("node", bucket), crowds, ["bucket"])
+    members = members.join(nodes.select("node", "sketch").hint("merge"), "node")
     # The original of a family of near copies has the most bucket mates, and is near to most.
     mates = F.sum("count").over(Window.partitionBy("node"))
-    members = checkpoint(lookup(members, crowds, ["bucket"]).withColumn("mates", mates))
+    members = checkpoint(members.withColumn("mates", mates))
     pivot = F.max(F.struct("mates", "node", "sketch")).alias("pivot")
     members = lookup(members, snapshot(members.groupBy("bucket").agg(pivot)), ["bucket"])
     others = members.where(F.col("node") != F.col("pivot.node"))

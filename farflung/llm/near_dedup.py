@@ -78,8 +78,7 @@ def duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicates())
         lambda a, b: _exact_similarity(a, b, rule.shingle_words) >= rule.threshold - 1e-9,
     )
     with scratch_table(distinct, "distinct-texts") as originals:
-        members = originals.where("has_words").withColumn("bucket", F.explode("buckets"))
-        groups = similar_groups(members.select("bucket", "node", "sketch"), similarity)
+        groups = similar_groups(originals.where("has_words"), F.col("buckets"), similarity)
         classes = snapshot(
             lookup(originals.select("digest", "node", "n_copies"), groups, ["node"], "left")
             .where((F.col("n_copies") > 1) | F.col("component").isNotNull())
