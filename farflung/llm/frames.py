@@ -12,6 +12,8 @@ from farflung.plans.checkpoints import run_folder, snapshot
 from farflung.plans.joins import lookup
 from farflung.sources.files import OwnFolders
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def text_of(column: str = "text") -> Column:
     """The column as well-formed text: null is empty, and a malformed byte is U+FFFD."""
@@ -54,9 +56,18 @@ def scratch_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as a new Parquet table, and return the rows as stored."""
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Store ``df`` as a new Parquet table, and return the rows as stored.
+
+    Its shuffle files go at once, and not whenever garbage is next collected.
+    """
+    spark = df.sparkSession
+    setting = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, setting)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bounded_sample(df: DataFrame, n: int, key: str) -> DataFrame:
