@@ -89,7 +89,9 @@ def with_simhash(lines: DataFrame) -> DataFrame:
     keys = [name for name in lines.columns if name != "words"]
     # An inner explode would make Spark find the words once more, to filter out empty arrays.
     words = lines.select(*keys, F.explode_outer("words").alias("word")).selectExpr(
-        *keys, "xxhash64(word) AS hash", f"least(octet_length(word), {_MAX_WEIGHT}) AS weight"
+        *keys,
+        "xxhash64(word) AS hash",
+        f"least(coalesce(octet_length(word), 0), {_MAX_WEIGHT}) AS weight",
     )
     votes = (f"sum(((hash >> {bit}) & {_HALVES}L) * weight) AS votes_{bit}" for bit in range(32))
     # Adding this to a sum of votes carries into the majority bit just if it is over half.
@@ -98,8 +100,12 @@ def with_simhash(lines: DataFrame) -> DataFrame:
         f"((((votes_{bit} + head_start) >> {_MAJORITY_BIT}) & {_HALVES}L) << {bit})"
         for bit in range(32)
     )
-    counted = words.groupBy(*keys).agg(F.expr(head_start), *map(F.expr, votes))
-    return counted.where("head_start IS NOT NULL").selectExpr(*keys, f"{fingerprint} AS fingerprint")
+    return (
+        words.groupBy(*keys)
+        .agg(F.sum("weight").alias("total"), F.expr(head_start), *map(F.expr, votes))
+        .where(F.col("total") > 0)
+        .selectExpr(*keys, f"{fingerprint} AS fingerprint")
+    )
 
 
 def _words_of(line: Column | str) -> Column:
