@@ -31,7 +31,7 @@ class Part(NamedTuple):
         key: parts align if their keys are equal.
         pages: the pages on which it was seen.
         chars, linked: the characters that a text held on those pages, and those within links.
-        checksum: of a text that never changed; None makes it a slot.
+        checksum: of a text that was the same on every page; None makes it a slot.
         blocks: the numbers of a text's blocks on the page at hand; None if that lacks the part.
     """
 
@@ -67,6 +67,10 @@ def read_page(page: str) -> tuple[Part, list[str]]:
 
 def generalise(a: Part, b: Part, same_page: bool = False) -> Part:
     """A part that matches whatever either of two parts with equal keys matches."""
+    if same_page:
+        checksum = a.checksum + b.checksum
+    else:
+        checksum = a.checksum if a.checksum == b.checksum else None
     return Part(
         a.label,
         a.key,
@@ -76,7 +80,7 @@ def generalise(a: Part, b: Part, same_page: bool = False) -> Part:
         max(a.pages, b.pages) if same_page else a.pages + b.pages,
         a.chars + b.chars,
         a.linked + b.linked,
-        a.checksum if a.checksum == b.checksum else None,
+        checksum,
         b.blocks if a.blocks is None else a.blocks + (b.blocks or ()),
     )
 
