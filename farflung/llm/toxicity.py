@@ -72,19 +72,19 @@ def fit_severity(
     """Fit the model to ``grades``: rows ``doc_id, label``, from 0 for harmless upwards.
 
     It learns from at most ``max_examples`` documents, drawn by id, and each distinct text once.
-    Spark picks the ``n_features`` features that rise most surely with the grade, and an L1 penalty
-    of ``sparsity`` zeroes those that others explain. Null grades are ignored, and the highest of a
+    Spark picks the ``n_features`` features most typical of toxic texts, and an L1 penalty of
+    ``sparsity`` zeroes those that others explain. Null grades are ignored, and the highest of a
     text's grades counts. Without any grade above 0, the model finds every text harmless.
     """
     require_positive(n_features=n_features)
     with scratch_table(labelled_examples(docs, grades, max_examples), "examples") as examples:
-        statistics = F.count("*"), F.avg("label"), F.min("label"), F.max("label")
-        n_examples, mean, lowest, highest = examples.agg(*statistics).first()
+        statistics = "count(*)", "count_if(label > 0)", "min(label)", "max(label)"
+        n_examples, n_toxic, lowest, highest = examples.selectExpr(*statistics).first()
         if n_examples and not 0 <= lowest <= highest < _MAX_GRADES:
             raise ValueError(f"grades must lie from 0 to {_MAX_GRADES - 1}")
         if not highest:
             return SeverityModel(Vocabulary(np.empty(0, np.uint64)), np.empty(0), np.empty(0))
-        vocabulary = _telling_features(examples, n_examples, mean, n_features)
+        vocabulary = _telling_features(examples, n_examples, n_toxic, n_features)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
@@ -136,8 +136,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.tile(words.owners, len(hashes)), np.concatenate(hashes)
 
 
-def _telling_features(examples: DataFrame, n_examples: int, mean: float, n: int) -> Vocabulary:
-    """The ``n`` features that do best in the Cochran-Armitage test for a trend over the grades."""
+def _telling_features(examples: DataFrame, n_examples: int, n_toxic: int, n: int) -> Vocabulary:
+    """The ``n`` features whose excess among texts above grade 0 is the most significant."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 << 20):
@@ -145,18 +145,20 @@ def _telling_features(examples: DataFrame, n_examples: int, mean: float, n: int)
             coded = pa.array(hashes.view(np.int64)).dictionary_encode()
             pairs = np.sort(rows << 32 | coded.indices.to_numpy())
             pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-            codes, grades = pairs & 0xFFFFFFFF, batch["label"].to_numpy()[pairs >> 32]
-            n_texts, totals = np.bincount(codes), np.bincount(codes, grades).astype(np.int64)
-            yield pa.record_batch({"feature": coded.dictionary, "n": n_texts, "grades": totals})
-
-    n_texts, grades = F.sum("n"), F.sum("grades")
-    trend = (grades - n_texts * mean) / F.sqrt(n_texts * (1 - n_texts / (n_examples + 1)))
+            codes, is_toxic = pairs & 0xFFFFFFFF, batch["label"].to_numpy()[pairs >> 32] > 0
+            in_all = np.bincount(codes)
+            in_toxic = np.bincount(codes[is_toxic], minlength=len(in_all))
+            yield pa.record_batch({"feature": coded.dictionary, "n": in_all, "toxic": in_toxic})
+
+    n_texts = F.sum("n")
+    excess = F.sum("toxic") - n_texts * (n_toxic / n_examples)
+    z_score = excess / F.sqrt(n_texts * (1 - n_texts / (n_examples + 1)))
     best = (
-        examples.mapInArrow(count, "feature long, n long, grades long")
+        examples.mapInArrow(count, "feature long, n long, toxic long")
         .groupBy("feature")
-        .agg(trend.alias("trend"), n_texts.alias("n"))
-        .where((F.col("trend") > 0) & (F.col("n") >= _MIN_EXAMPLES_PER_FEATURE))
-        .orderBy(F.desc("trend"), "feature")
+        .agg(z_score.alias("z_score"), n_texts.alias("n"))
+        .where((F.col("z_score") > 0) & (F.col("n") >= _MIN_EXAMPLES_PER_FEATURE))
+        .orderBy(F.desc("z_score"), "feature")
         .limit(n)
     )
     return Vocabulary(np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64)))
