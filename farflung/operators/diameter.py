@@ -12,34 +12,35 @@ from farflung.functions.vectors import distance
 from farflung.operators.matching import farthest_pairs, greedy_matching
 from farflung.operators.sampling import sample_points
 from farflung.operators.traversal import farthest_first
-from farflung.plans.blocks import Groups, pack
+from farflung.plans.blocks import Groups
 from farflung.plans.checkpoints import snapshot
 from farflung.plans.joins import union_all
 
 
-def farthest_pair(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def farthest_pair(points: DataFrame | Groups, by: Sequence[str] = ()) -> DataFrame:
     """The exact ``diameter`` of each group, with ``n_points`` and the pair ``id_a < id_b``.
 
     The smallest ids win a tie. With fewer than two points the ids are null and the diameter is 0.
     """
-    groups = Groups.measure(points, by)
+    groups = Groups.of(points, by)
     return _span(union_all([groups.sizes.df, farthest_pairs(groups)]), by, "n_points")
 
 
-def sampled_diameter(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def sampled_diameter(points: DataFrame | Groups, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """For each of ``k`` random draws, the point farthest from it.
 
     Returns ``pick, id, farthest_id, dist`` and the largest ``dist`` as ``diameter``. By the
     triangle inequality, that is at least half the true diameter.
     """
-    draws = Block.collect(sample_points(points.select("id", "vec"), k, seed))
+    groups = Groups.of(points)
+    draws = Block.collect(sample_points(groups.points.select("id", "vec"), k, seed, groups.n_points))
 
     def farthest_from_draws(block: Block) -> tuple:
         at, dist = best_match(draws.coords, block.coords, farthest=True)
         return draws.field("pick"), draws.ids, block.ids[at], dist
 
     offers = tabulate(
-        pack(points.select("id", "vec")),
+        groups.blocks().df,
         farthest_from_draws,
         schema="pick long, id long, farthest_id long, dist double",
     )
@@ -53,7 +54,7 @@ def sampled_diameter(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Dat
     )
 
 
-def kcenter_diameter(points: DataFrame, k: int) -> DataFrame:
+def kcenter_diameter(points: DataFrame | Groups, k: int) -> DataFrame:
     """``n_centers, diameter, radius`` of ``k`` farthest-first centers; no row without points.
 
     The true diameter is at least ``diameter``, at most twice that, and at most ``diameter`` plus

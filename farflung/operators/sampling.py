@@ -14,14 +14,17 @@ from farflung.functions.kernels import Block, Choice
 from farflung.plans.blocks import Blocks
 
 
-def sample_points(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def sample_points(
+    points: DataFrame, k: int, seed: int = DEFAULT_SEED, n_points: int | None = None
+) -> DataFrame:
     """``k`` independent uniform draws, as ``pick`` and the point's columns. Points may repeat.
 
     Drawing ``k`` numbers below the point count settles which draws coincide. The points with the
     lowest lots then stand for the distinct numbers, so the table is neither numbered nor shuffled.
+    It is counted, unless ``n_points`` is given.
     """
     require_positive(k=k)
-    n_points = max(1, points.count())
+    n_points = max(1, points.count() if n_points is None else n_points)
     numbers = random.Random(seed).choices(range(n_points), k=k)
     slot_of = {number: slot for slot, number in enumerate(dict.fromkeys(numbers))}
     slots = ", ".join(str(slot_of[number]) for number in numbers)

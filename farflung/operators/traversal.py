@@ -40,7 +40,7 @@ _log = logging.getLogger(__name__)
 
 
 def farthest_first(
-    points: DataFrame,
+    points: DataFrame | Groups,
     k: Column | int,
     by: Sequence[str] = (),
     *,
@@ -61,7 +61,8 @@ def farthest_first(
         at_most: a known bound on the size of the groups, which can save counting them.
         resume_from: the picks of an interrupted run. They serve as the first guess, so picks that
             are out of date cost time but don't change the result.
-        on_progress: called with the picks so far after each pass that leaves work to do.
+        on_progress: called with the picks so far after each pass that leaves work to do. With this
+            or ``resume_from``, groups of every size are traversed in passes.
     """
     if not isinstance(k, Column):
         require_positive(k=k)
@@ -75,9 +76,11 @@ def farthest_first(
         with blocks.cached():
             return _guess_and_check(blocks, k, traverse, resume_from, on_progress)
 
-    if are_few(points, at_most):
+    if resume_from is not None or on_progress:
+        return large(Groups.of(points, by).blocks())
+    if isinstance(points, DataFrame) and are_few(points, at_most):
         return small(gather(points, by))
-    return Groups.measure(points, by).solve(small, large)
+    return Groups.of(points, by).solve(small, large)
 
 
 def walk(block: Block, k: int, until_ratio: float | None = None) -> tuple:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from farflung.functions.ids import hash_bucket_of
 from farflung.functions.kernels import Block, Choice
-from farflung.plans.checkpoints import Snapshot, cached, snapshot
+from farflung.plans.checkpoints import Snapshot, cached, checkpoint, snapshot
 from farflung.plans.joins import lookup, union_all
 from farflung.plans.limits import Limits
 
@@ -74,6 +74,7 @@ class Blocks:
         capacity: the number of points in a full block.
         largest: the number of points in the largest group.
         most_per_group: a bound on the number of blocks in a group.
+        at_hand: whether the blocks are read from a cache already.
     """
 
     df: DataFrame
@@ -81,6 +82,7 @@ class Blocks:
     capacity: int
     largest: int
     most_per_group: int
+    at_hand: bool = False
 
     def condense(
         self, shrink: Choice, keep: int, context: Snapshot | None = None, how: str = "inner"
@@ -119,8 +121,11 @@ class Blocks:
     @contextmanager
     def cached(self) -> Iterator[Blocks]:
         """Keep the blocks at hand for several passes."""
-        with cached(self.df):
+        if self.at_hand:
             yield self
+        else:
+            with cached(self.df):
+                yield replace(self, at_hand=True)
 
 
 @dataclass(frozen=True)
@@ -139,6 +144,12 @@ class Groups:
     largest: int
     dim: int
     n_partitions: int
+    packed: Blocks | None = None
+
+    @classmethod
+    def of(cls, points: DataFrame | Groups, keys: Sequence[str] = ()) -> Groups:
+        """Measure the points, unless the caller already has."""
+        return points if isinstance(points, Groups) else cls.measure(points, keys)
 
     @classmethod
     def measure(cls, points: DataFrame, keys: Sequence[str] = ()) -> Groups:
@@ -169,7 +180,13 @@ class Groups:
 
     def blocks(self) -> Blocks:
         """All groups, cut into blocks where their rows lie, unless that is in too few places."""
-        return self._packed(self.points)
+        return self.packed or self._packed()
+
+    @contextmanager
+    def packed_once(self) -> Iterator[Groups]:
+        """Keep the blocks at hand for several operators, which then don't read the points again."""
+        with self.blocks().cached() as blocks:
+            yield replace(self, packed=blocks)
 
     def solve(
         self,
@@ -187,12 +204,13 @@ class Groups:
         if self.smallest > limit:
             return large(self.blocks())
         oversized = self.sizes.where(F.col("n_points") > limit)
-        fitting = lookup(self.points, oversized, self.keys, "left_anti")
-        spread = lookup(self.points, oversized, self.keys, "left_semi")
-        return union_all([small(gather(fitting, self.keys)), large(self._packed(spread))])
+        with self.blocks().cached() as blocks:
+            fitting = unpack(lookup(blocks.df, oversized, self.keys, "left_anti"), self.keys)
+            spread = replace(blocks, df=lookup(blocks.df, oversized, self.keys, "left_semi"))
+            return checkpoint(union_all([small(gather(fitting, self.keys)), large(spread)]))
 
-    def _packed(self, points: DataFrame) -> Blocks:
-        capacity, n_partitions = self.capacity, self.n_partitions
+    def _packed(self) -> Blocks:
+        points, capacity, n_partitions = self.points, self.capacity, self.n_partitions
         n_cores = points.sparkSession.sparkContext.defaultParallelism
         n_tasks = min(n_cores, math.ceil(self.n_points / _packed_size(capacity)))
         if n_tasks > 2 * n_partitions:

@@ -1,7 +1,8 @@
 """Helpers that move rows between tests and Spark, and compare them."""
 
 import math
-from contextlib import redirect_stdout
+import uuid
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from io import StringIO
 from pathlib import Path
@@ -84,7 +85,9 @@ def write_files(folder, files):
     """Write each list of lines as a text file, and return the folder's path."""
     folder.mkdir(exist_ok=True)
     for name, lines in files.items():
-        (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+        text = "".join(f"{line}\n" for line in lines)
+        # Only after a byte order mark is a leading U+FEFF a character of the first line.
+        (folder / name).write_bytes(text.encode("utf-8-sig" if text[:1] == "\ufeff" else "utf-8"))
     return str(folder)
 
 
@@ -95,3 +98,28 @@ def lose_cached_partitions(spark):
     for cached_id in cached_ids:
         context.sc().env().blockManager().master().removeRdd(cached_id, True)
     return bool(cached_ids)
+
+
+@contextmanager
+def spark_jobs(spark):
+    """A list that gets the ids of the jobs that were started within the block."""
+    context, group, ids = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids += context.statusTracker().getJobIdsForGroup(group)
+
+
+def record_calls(monkeypatch, owner, name):
+    """A list that gets the arguments of every call of a function or method."""
+    original, calls = getattr(owner, name), []
+
+    def recording(*args, **kwargs):
+        calls.append(args)
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls

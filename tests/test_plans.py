@@ -14,7 +14,7 @@ from farflung.plans.blocks import Groups, gather, pack, unpack
 from farflung.plans.checkpoints import checkpoint, shared_folder, snapshot
 from farflung.plans.joins import fan_out, lookup
 from farflung.plans.limits import BROADCAST_BYTES
-from farflung.plans.ordering import first_rows, with_total_before
+from farflung.plans.ordering import first_rows, with_rank, with_total_before
 from farflung.plans.tiles import tile_pairs
 from farflung.sources.dataset import read_table
 from tests.support import assert_same_rows, frame, physical_plan
@@ -87,9 +87,10 @@ def test_lookup_treats_null_as_a_key(spark, either_join, how):
     assert_same_rows(joined.collect(), wanted[how])
 
 
-def test_a_large_lookup_spreads_its_hot_key(spark, configure):
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_a_large_lookup_spreads_its_hot_key(spark, configure, partitions):
     configure({BROADCAST_BYTES: 0, "spark.sql.adaptive.coalescePartitions.enabled": False})
-    rows = spark.range(800, numPartitions=8).withColumn("key", F.col("id") - F.col("id"))
+    rows = spark.range(800, numPartitions=partitions).withColumn("key", F.col("id") - F.col("id"))
     joined = lookup(rows, snapshot(spark.range(3).toDF("key")), ["key"])
     sizes = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert sizes.total() == 800 and max(sizes.values()) <= 400
@@ -128,3 +129,35 @@ def test_counting_reads_one_column_and_shuffles_partial_counts(spark, given_tabl
     plan = physical_plan(class_counts(read_table(spark, given_tables.folder, "class_records")))
     assert "ReadSchema: struct<label:string>" in plan
     assert plan.count("Exchange") == 1 and "partial_count" in plan
+
+
+def test_ranks_continue_across_the_ranges_of_a_dominant_group(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows, seen = skewed(200), Counter()
+    ranked = with_rank(frame(spark, rows, KEYED), "rank", ["id"], ["key"]).collect()
+    for row in sorted(ranked, key=lambda row: row.id):
+        assert row.rank == seen[row.key]
+        seen[row.key] += 1
+    assert seen.total() == 200
+
+
+def test_groups_of_mixed_size_are_read_once_after_counting(spark, tiny_blocks):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    groups = Groups.measure(frame(spark, skewed(600), KEYED).mapInArrow(counting, KEYED), ["key"])
+    found = groups.solve(lambda small: unpack(small, ["key"]), lambda large: unpack(large.df, ["key"]))
+    assert_same_rows(found.collect(), skewed(600))
+    assert n_read.value == 2 * 600
+
+
+def test_size_estimates_stay_bounded_in_a_loop_of_joins(spark):
+    rows = spark.range(1000, numPartitions=1)
+    for _ in range(4):
+        rows = checkpoint(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 1 << 63
+    assert rows.count() == 1000

@@ -91,7 +91,12 @@ def test_blocks_that_are_lost_between_passes_are_rebuilt(spark, tiny_blocks):
     assert ids_by(picks, "pick") == [point.id for point in bf.traverse(points, 8)]
 
 
-def test_a_stopped_job_resumes_from_its_saved_picks(spark, tiny_blocks, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    "goal, spread", [({"k": 10}, True), ({"k": 10}, False), ({"until_ratio": 0.4}, False)]
+)
+def test_a_stopped_job_resumes_from_saved_picks(spark, request, tmp_path, monkeypatch, goal, spread):
+    if spread:
+        request.getfixturevalue("tiny_blocks")
     points = shapes.sphere(1000, 3)
     table, one_pass, guesses = points_frame(spark, points), traversal._next_paths, []
 
@@ -103,9 +108,10 @@ def test_a_stopped_job_resumes_from_its_saved_picks(spark, tiny_blocks, tmp_path
 
     monkeypatch.setattr(traversal, "_next_paths", stop_at_second_pass)
     with pytest.raises(InterruptedError):
-        select_centers(table, str(tmp_path), 10)
-    centers = select_centers(table, str(tmp_path), 10)
+        select_centers(table, str(tmp_path), **goal)
+    centers = select_centers(table, str(tmp_path), **goal)
+    k = goal.get("k") or centers.count()
     stopped_at, resumed_at = ({(p.pick, p.id) for p in path} for path in guesses[1:3])
     assert resumed_at == stopped_at
-    assert ids_by(centers, "pick") == [point.id for point in bf.traverse(points, 10)]
-    assert spark.read.parquet(str(tmp_path / "centers")).where("size(vec) = 3").count() == 10
+    assert ids_by(centers, "pick") == [point.id for point in bf.traverse(points, k)]
+    assert spark.read.parquet(str(tmp_path / "centers")).where("size(vec) = 3").count() == k
