@@ -22,18 +22,27 @@ _Arrays = tuple[np.ndarray, np.ndarray]
 
 
 def assign(
-    points: DataFrame,
+    points: DataFrame, sites: DataFrame | Snapshot, on: str | None = None, **options: str | bool
+) -> DataFrame:
+    """Add to each point the ``site_id`` and exact ``dist`` of its nearest, or farthest, site.
+
+    Both new columns are null for a point without a site. The options are those of :func:`assigner`.
+    """
+    return assigner(sites, on, **options)(points)
+
+
+def assigner(
     sites: DataFrame | Snapshot,
     on: str | None = None,
     *,
     site_id: str = "id",
     farthest: bool = False,
     exclude_self: bool = False,
-) -> DataFrame:
-    """Add to each point the ``site_id`` and exact ``dist`` of its nearest, or farthest, site.
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`assign` for any number of tables of points.
 
-    Both new columns are null for a point without a site. Few sites are broadcast and the points
-    stay where they are. Many are cut into blocks, each of which meets every block of points.
+    Few sites are broadcast, once, and the points stay where they are. Many are cut into blocks,
+    each of which meets every block of points.
 
     Args:
         on: a column of both tables; a point considers only the sites that share its value.
@@ -45,8 +54,8 @@ def assign(
     listed = sites.df.select(*keys, F.col(site_id).alias("id"), "vec")
     match = partial(_match, farthest=farthest, exclude_self=exclude_self)
     if sites.is_small:
-        return _assign_by_broadcast(points, listed, keys, match)
-    return _best_offers(_offers_by_blocks(points, listed, keys, match), keys, farthest)
+        return _broadcast_assigner(listed, keys, match)
+    return lambda points: _best_offers(_offers_by_blocks(points, listed, keys, match), keys, farthest)
 
 
 def assign_in_each(points: DataFrame, sites: DataFrame, site_set: str) -> DataFrame:
@@ -78,6 +87,13 @@ def describe_clusters(
     )
 
 
+def weigh_sites(points: DataFrame, sites: DataFrame) -> Block:
+    """Fetch a summary: a bounded number of sites, each with the ``n_points`` nearest to it."""
+    saved = snapshot(sites.select("id", "vec"))
+    weighted = describe_clusters(assign(points, saved), saved.df)
+    return Block.collect(weighted.select("id", "vec", "n_points"))
+
+
 def site_purity(points: DataFrame, sites: DataFrame, site_set: str) -> DataFrame:
     """Name each site by the labels of the points that it serves within its set.
 
@@ -145,15 +161,15 @@ def _match(points: _Arrays, sites: _Arrays, farthest: bool, exclude_self: bool)
     return site_ids[at], dist
 
 
-def _assign_by_broadcast(
-    points: DataFrame, sites: DataFrame, keys: Sequence[str], match: Callable
-) -> DataFrame:
+def _broadcast_assigner(
+    sites: DataFrame, keys: Sequence[str], match: Callable
+) -> Callable[[DataFrame], DataFrame]:
     key = F.col(*keys) if keys else F.lit(0)
     listed = Block.collect(sites.select("id", "vec", key.alias("key")))
     coded = listed.source.field("key").dictionary_encode(null_encoding="encode")
     codes = coded.indices.to_numpy()[listed.at]
     by_code = {code: (listed.ids[at], listed.coords[at]) for code, at in rows_by_value(codes)}
-    shared = points.sparkSession.sparkContext.broadcast((coded.dictionary, by_code))
+    shared = sites.sparkSession.sparkContext.broadcast((coded.dictionary, by_code))
 
     def run(keys: pa.Array, ids: pa.Array, vectors: pa.Array) -> pa.Array:
         known_keys, sites_of = shared.value
@@ -167,7 +183,7 @@ def _assign_by_broadcast(
 
     # Catalyst would otherwise copy the call into each filter on its result, and so run it twice.
     found = F.arrow_udf(run, _MATCH_FIELDS).asNondeterministic()(key, "id", "vec")
-    return points.withColumn("_found", found).select(*points.columns, "_found.*")
+    return lambda points: points.withColumn("_found", found).select(*points.columns, "_found.*")
 
 
 def _offers_by_blocks(

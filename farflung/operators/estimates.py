@@ -5,23 +5,26 @@ of points, this counts every point equally, so a rare far stray is neither misse
 A group that fits in one tile is measured exactly.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.geometry import distance_matrix, distances
 from farflung.functions.kernels import Block, tabulate
 from farflung.plans.blocks import Groups
-from farflung.plans.checkpoints import snapshot
-from farflung.plans.ordering import with_total_before
 from farflung.plans.tiles import random_tiles
 
-# Each tile reports this many evenly spaced distances, which shifts a rank by at most 0.1%.
+# A tile reports this many evenly spaced distances, which shifts a rank by at most 0.1%. Merging
+# the marks of many tiles shifts it by another 0.01% each time.
 _MARKS_PER_TILE = 1000
-# Means this short add up without rounding, so the order in which tiles finish doesn't show.
-_MEAN_BITS = 16
+_MARKS_PER_MERGE = 10_000
+_FAN_IN = 128
+_MARKS = "dist double, n_pairs long"
+_MANTISSA_BITS = 53
 
 
 def approx_average_distance(
@@ -32,11 +35,18 @@ def approx_average_distance(
     The relative error is of the order of ``1 / tile_size``, and falls as the group grows.
     """
     tiles = random_tiles(Groups.measure(points.select(*by, "id", "vec"), by), tile_size)
-    means = tabulate(tiles, _mean_distance, "tiles", schema="n long, mean double", keys=by)
-    weight = F.when(F.col("n") > 1, F.col("n"))
-    return means.groupBy(*by).agg(
+    means = tabulate(tiles, _mean_distance, schema="n long, mantissa long, exponent long", keys=by)
+    # Mantissas of one exponent add up exactly, so the order in which tiles finish doesn't show.
+    by_exponent = means.groupBy(*by, "exponent").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("weight"),
+        F.sum(F.col("mantissa").cast("decimal(17)") * F.col("n")).alias("total"),
+    )
+    terms = F.array_sort(F.collect_list(F.col("total").cast("double") * F.pow(2, "exponent")))
+    total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+    return by_exponent.groupBy(*by).agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_points"),
-        (F.sum(weight * F.col("mean")) / F.sum(weight)).alias("avg_distance"),
+        (total / F.sum("weight")).alias("avg_distance"),
     )
 
 
@@ -44,30 +54,41 @@ def approx_distance_quantiles(
     points: DataFrame, percents: Sequence[int], tile_size: int = 1024
 ) -> DataFrame:
     """For each ``pct`` from 1 to 100, a ``dist`` that about this share of pairs don't exceed."""
-    tiles = random_tiles(Groups.measure(points.select("id", "vec")), tile_size)
-    marks = snapshot(
-        tabulate(tiles, _distance_marks, schema="dist double, n_pairs long")
-        .groupBy("dist")
-        .agg(F.sum("n_pairs").alias("n_pairs")),
-        n_pairs=F.sum("n_pairs"),
-    )
-    rank = F.col("pct") * (marks.metrics["n_pairs"] or 0)
-    before, through = 100 * F.col("before"), 100 * (F.col("before") + F.col("n_pairs"))
-    return (
-        with_total_before(marks.df, "before", "n_pairs", ["dist"])
-        .withColumn("pct", F.explode(F.lit(list(percents)).cast("array<long>")))
-        .where((before < rank) & (rank <= through))
-        .select("pct", "dist")
-    )
+    groups = Groups.measure(points.select("id", "vec"))
+    marks = tabulate(random_tiles(groups, tile_size), _distance_marks, schema=_MARKS, keys=["tile"])
+    n_tiles = math.ceil(groups.n_points / tile_size)
+    while n_tiles > _FAN_IN:
+        n_tiles = math.ceil(n_tiles / _FAN_IN)
+        neighbours = marks.withColumn("tile", F.col("tile") % n_tiles).groupBy("tile")
+        marks = neighbours.applyInArrow(_merged_marks, f"tile long, {_MARKS}")
+
+    def percentiles(marks: pa.Table) -> pa.Table:
+        n_pairs = int(marks["n_pairs"].to_numpy().sum())
+        ranks = [-(-pct * n_pairs // 100) for pct in percents]
+        return pa.table({"pct": pa.array(percents, pa.int64()), "dist": _at_ranks(marks, ranks)})
+
+    last_level = marks.withColumn("tile", F.lit(0)).groupBy("tile")
+    return last_level.applyInArrow(percentiles, "pct long, dist double")
 
 
-def _mean_distance(tile: Block, n_tiles: int) -> tuple:
+def _mean_distance(tile: Block) -> tuple:
     n = len(tile)
     mean = distance_matrix(tile.coords, tile.coords).sum() / max(1, n * (n - 1))
-    if n_tiles > 1:
-        fraction, exponent = np.frexp(mean)
-        mean = np.ldexp(np.rint(np.ldexp(fraction, _MEAN_BITS)), exponent - _MEAN_BITS)
-    return [n], [mean]
+    fraction, exponent = math.frexp(mean) if math.isfinite(mean) else (0.5, 2048)
+    return [n], [int(math.ldexp(fraction, _MANTISSA_BITS))], [exponent - _MANTISSA_BITS]
+
+
+def _merged_marks(marks: pa.Table) -> pa.Table:
+    n_pairs = int(marks["n_pairs"].to_numpy().sum())
+    ranks = np.unique([step * n_pairs // _MARKS_PER_MERGE for step in range(_MARKS_PER_MERGE + 1)])
+    tile = pa.repeat(marks["tile"][0], len(ranks) - 1)
+    return pa.table({"tile": tile, "dist": _at_ranks(marks, ranks[1:]), "n_pairs": np.diff(ranks)})
+
+
+def _at_ranks(marks: pa.Table, ranks: Sequence[int]) -> pa.ChunkedArray:
+    """The marks that stand for the pairs of these ranks, counted from 1."""
+    marks = marks.sort_by("dist")
+    return marks["dist"].take(marks["n_pairs"].to_numpy().cumsum().searchsorted(ranks))
 
 
 def _distance_marks(tile: Block) -> tuple:

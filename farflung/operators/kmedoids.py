@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from farflung.arguments import require_positive
 from farflung.functions.geometry import best_match, distance_matrix
 from farflung.functions.kernels import Block, Choice, rows_by_value, tabulate
+from farflung.operators.assignment import weigh_sites
 from farflung.operators.sampling import sample_block, sample_blocks
-from farflung.operators.traversal import farthest_first
+from farflung.operators.traversal import farthest_first, net
 from farflung.plans.blocks import Blocks, Groups, unpack
 from farflung.plans.literals import points_frame
 
-_SAMPLE_SIZE = 1024
 _TRIALS_PER_CLUSTER = 64
 
 
@@ -37,37 +37,44 @@ class _Trials:
     slope: np.ndarray
 
 
-def kmedoids(points: DataFrame, k: int, tolerance: float = 0.025) -> DataFrame:
+def kmedoids(
+    points: DataFrame, k: int, tolerance: float = 0.025, summary_size: int = 1024
+) -> DataFrame:
     """Up to ``k`` representatives as ``id, vec``, with their ``pos`` in id order.
 
     Their total cost is at most that of the farthest-first centers. Giving each cluster its best
     member instead would lower it by no more than a factor of ``1 + tolerance``.
+
+    The search starts from a summary of all points: about ``summary_size`` sites, half of them
+    spread over the whole table and half typical, each weighted by the points nearest to it.
     """
-    require_positive(k=k)
-    points = points.select("id", "vec")
-    centers = Block.collect(farthest_first(points, k))
-    ids, coords = centers.ids, centers.coords
-    if len(centers) == k:
-        with Groups.measure(points).blocks().cached() as blocks:
-            sample = Block.collect(unpack(sample_blocks(blocks, max(_SAMPLE_SIZE, k))))
-            start = _cheapest(blocks, [centers, _typical(sample, k)])
+    require_positive(k=k, summary_size=summary_size)
+    points, half = points.select("id", "vec"), max(k, summary_size // 2)
+    with Groups.measure(points).packed_once() as groups:
+        blocks, centers = groups.blocks(), Block.collect(farthest_first(groups, k))
+        ids, coords = centers.ids, centers.coords
+        if len(centers) == k:
+            spread = blocks.reduce(Choice(partial(net, size=half)), half)
+            sites = unpack(spread.union(sample_blocks(blocks, half))).dropDuplicates(["id"])
+            summary = weigh_sites(points, sites)
+            start = _cheapest(blocks, [centers, _typical(summary, k)])
             moved = start.ids, start.coords
             while moved:
                 ids, coords = moved
-                moved = _better_medoids(blocks, ids, coords, sample, np.sqrt(1 + tolerance))
+                moved = _better_medoids(blocks, ids, coords, summary, np.sqrt(1 + tolerance))
     return points_frame(points.sparkSession, ids, coords)
 
 
-def _typical(sample: Block, k: int) -> Block:
-    """Medoids of a sample: add the most useful ``k`` times, then reconsider each in turn."""
-    dist = distance_matrix(sample.coords, sample.coords)
+def _typical(summary: Block, k: int) -> Block:
+    """Medoids of a summary: add the most useful ``k`` times, then reconsider each in turn."""
+    weighted = distance_matrix(summary.coords, summary.coords) * summary.field("n_points")
     chosen = []
     for _ in range(3 * k):
         chosen = chosen[1:] if len(chosen) == k else chosen
-        cost = np.minimum(dist, dist[chosen].min(axis=0, initial=np.inf)).sum(axis=1)
-        free = np.setdiff1d(np.arange(len(sample)), chosen)
+        cost = np.minimum(weighted, weighted[chosen].min(axis=0, initial=np.inf)).sum(axis=1)
+        free = np.setdiff1d(np.arange(len(summary)), chosen)
         chosen.append(free[cost[free].argmin()])
-    return sample[np.sort(chosen)]
+    return summary[np.sort(chosen)]
 
 
 def _cheapest(blocks: Blocks, options: list[Block]) -> Block:
@@ -80,12 +87,12 @@ def _cheapest(blocks: Blocks, options: list[Block]) -> Block:
 
 
 def _better_medoids(
-    blocks: Blocks, ids: np.ndarray, coords: np.ndarray, sample: Block, slack: float
+    blocks: Blocks, ids: np.ndarray, coords: np.ndarray, summary: Block, slack: float
 ) -> tuple[np.ndarray, np.ndarray] | None:
     """Medoids that are cheaper by the factor ``slack``, or None if none are by its square."""
     history: list[_Trials] = []
     best_ids, best_coords, best_cost = ids.copy(), coords.copy(), np.full(len(ids), np.inf)
-    untried = _not_ruled_out(sample[~np.isin(sample.ids, ids)], coords, history, best_cost)
+    untried = _not_ruled_out(summary[~np.isin(summary.ids, ids)], coords, history, best_cost)
     while untried or not history:
         tried = np.concatenate([ids, untried.ids]), np.vstack([coords, untried.coords])
         history.append(trials := _measure(blocks, coords, *tried))

@@ -1,30 +1,34 @@
 """k-center with outliers: cover all but ``z`` points as tightly as possible.
 
 Plain farthest-first traversal spends its centers on strays. Here the table is condensed to a net
-with room for the strays, each net point is weighted by the points nearest to it, and the centers
+with room for every stray, each net point is weighted by the points nearest to it, and the centers
 are chosen on the weighted net (Ceccarello, Pietracaprina and Pucci, 2019).
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
-from farflung.functions.geometry import distance_matrix
+from farflung.functions.geometry import best_match, distance_chunks, distances
+from farflung.functions.ids import lot_of
 from farflung.functions.kernels import Block, Choice
-from farflung.operators.assignment import assign, describe_clusters, farthest_points
-from farflung.operators.sampling import sample_blocks
+from farflung.operators.assignment import farthest_points, weigh_sites
 from farflung.operators.traversal import net
-from farflung.plans.blocks import Groups, gather, unpack
-from farflung.plans.checkpoints import snapshot
+from farflung.plans.blocks import Groups
+from farflung.plans.checkpoints import checkpoint, snapshot
 from farflung.plans.joins import union_all
+from farflung.plans.literals import points_frame
+from farflung.plans.tiles import random_tiles
 
-_NET_POINTS_PER_PICK = 4
-# More strays than this share net points, whose weights still account for all of them.
-_MOST_SINGLE_STRAYS = 500
+_CANDIDATES_PER_CENTER = 32
 _RADII_TRIED = 24
+_GAINS_PER_REFRESH = 128
+_COVER = "radius double, centers array<long>"
 
 
 def kcenter_with_outliers(points: DataFrame, k: int, z: int) -> DataFrame:
@@ -36,15 +40,10 @@ def kcenter_with_outliers(points: DataFrame, k: int, z: int) -> DataFrame:
     require_positive(k=k)
     if z < 0:
         raise ValueError(f"z must not be negative, got {z}")
-    points = points.select("id", "vec")
-    size = _NET_POINTS_PER_PICK * (k + min(z, _MOST_SINGLE_STRAYS))
-    with Groups.measure(points).blocks().cached() as blocks:
-        # A net lies on the fringes of the clouds. Random points add candidates near their middles.
-        parts = blocks.reduce(Choice(partial(net, size=size)), size), sample_blocks(blocks, size)
-        summary = snapshot(unpack(union_all(parts)).dropDuplicates(["id"]))
-    weighted = describe_clusters(assign(points, summary), summary.df)
-    cover = Choice(partial(_cover, k=k, z=z), adding="pos long")
-    centers = snapshot(cover.rows(gather(weighted.select("id", "vec", "n_points"))))
+    spark, points = points.sparkSession, points.select("id", "vec")
+    summary = weigh_sites(points, _candidates(points, k, z))
+    chosen = summary[_cover(spark, summary, k, z)] if len(summary) else summary
+    centers = snapshot(points_frame(spark, chosen.ids, chosen.coords))
 
     # The first point that is not given up sets the radius.
     radius = F.max(F.when(F.col("pos") == z, F.col("dist")).otherwise(0.0))
@@ -57,35 +56,62 @@ def kcenter_with_outliers(points: DataFrame, k: int, z: int) -> DataFrame:
     return union_all(roles).select("role", "pos", "id", "vec", "dist", radius.alias("radius"))
 
 
-def _cover(summary: Block, k: int, z: int) -> tuple[Block, np.ndarray]:
-    """The best greedy cover over a range of radii."""
-    dist, weight = distance_matrix(summary.coords, summary.coords), summary.field("n_points")
+def _candidates(points: DataFrame, k: int, z: int) -> DataFrame:
+    """A net that is merged from tiles dealt by id, so that the table's layout has no say in it."""
+    groups, size = Groups.measure(points), z + _CANDIDATES_PER_CENTER * k
+    # A net lies on the fringes of the clouds. Random points add candidates near their middles.
+    typical = points.where(lot_of("id") * groups.n_points < _CANDIDATES_PER_CENTER * k)
+    while groups.n_points > size:
+        tiles = random_tiles(groups, max(groups.capacity // 4, 4 * size))
+        groups = Groups.measure(checkpoint(Choice(partial(net, size=size)).rows(tiles)))
+    return groups.points.union(typical).dropDuplicates(["id"])
+
+
+def _cover(spark: SparkSession, summary: Block, k: int, z: int) -> list[int]:
+    """The best greedy cover over a range of radii, which are tried in parallel."""
+    coords, weight = summary.coords, summary.field("n_points")
 
     def radius_of(centers: list[int]) -> float:
-        gap = dist[centers].min(axis=0)
+        gap = best_match(coords, coords[centers])[1]
         order = np.argsort(-gap)
         return gap[order][weight[order].cumsum() > z].max(initial=0.0)
 
+    def try_radii(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for trial in (trial for batch in batches for trial in batch.to_pylist()):
+            centers = _greedy_disks(coords, weight, k, **trial)
+            yield pa.record_batch({"radius": [radius_of(centers)], "centers": [centers]})
+
     spread = np.searchsorted(summary.ids, net(summary, k).ids).tolist()
-    radii = radius_of(spread) * np.geomspace(1, 2.0**-_RADII_TRIED, _RADII_TRIED + 1)
-    best = spread
-    for _ in range(2):
-        covers = [_greedy_disks(dist, weight, k, r, reach * r) for r in radii for reach in (1, 3)]
-        best = min([best, *covers], key=radius_of)
-        radii = radius_of(best) * np.linspace(0.5, 1, _RADII_TRIED)
-    return summary[best], np.arange(len(best))
+    best = radius_of(spread), spread
+    for shares in 0.5 ** np.arange(_RADII_TRIED), np.linspace(0.5, 1, _RADII_TRIED):
+        radii = best[0] * shares
+        trials = pa.table({"radius": np.tile(radii, 2), "reach": np.append(radii, 3 * radii)})
+        covers = spark.createDataFrame(trials).mapInArrow(try_radii, _COVER)
+        best = min(best, *map(tuple, covers.collect()))
+    return best[1]
 
 
 def _greedy_disks(
-    dist: np.ndarray, weight: np.ndarray, k: int, radius: float, reach: float
+    coords: np.ndarray, weight: np.ndarray, k: int, radius: float, reach: float
 ) -> list[int]:
-    """Take the disk with the most uncovered weight ``k`` times (Charikar et al., 2001)."""
-    within, uncovered = dist <= radius, weight.copy()
-    gain, centers = uncovered @ within, []
-    for _ in range(min(k, len(dist))):
-        gain[centers] = -1
-        centers.append(gain.argmax())
-        covered = np.flatnonzero((dist[centers[-1]] <= reach) & (uncovered > 0))
-        gain -= uncovered[covered] @ within[covered]
-        uncovered[covered] = 0
+    """Take the disk with the most uncovered weight ``k`` times (Charikar et al., 2001).
+
+    A disk's gain can only fall. So just the disks whose old gain could still win are measured
+    again, a few at a time, and no matrix of all distances is ever held.
+    """
+    uncovered, centers = np.arange(len(coords)), []
+    gain = np.full(len(coords), np.inf)
+    for _ in range(min(k, len(coords))):
+        rest, rest_weight = coords[uncovered], weight[uncovered].astype(float)
+        gain = np.minimum(gain, rest_weight.sum())
+        is_stale = gain > 0
+        while is_stale[gain.argmax()]:
+            stale = np.flatnonzero(is_stale)
+            rows = stale[np.argsort(-gain[stale], kind="stable")[:_GAINS_PER_REFRESH]]
+            for chunk, dist in distance_chunks(coords[rows], rest):
+                gain[rows[chunk]] = (dist <= radius) @ rest_weight
+            is_stale[rows] = False
+        centers.append(int(gain.argmax()))
+        gain[centers[-1]] = -1
+        uncovered = uncovered[distances(rest, coords[centers[-1]]) > reach]
     return centers

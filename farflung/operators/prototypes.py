@@ -24,27 +24,32 @@ from farflung.plans.checkpoints import snapshot
 from farflung.plans.joins import lookup
 from farflung.plans.ordering import first_rows
 
-_POINTS_PER_PROPOSAL = 128
 _ITERATIONS = 10
 
 
-def learn_prototypes(training: DataFrame, per_label: int, rare_share: float = 0.005) -> DataFrame:
+def learn_prototypes(
+    training: DataFrame, per_label: int, rare_share: float = 0.005, fit_points: int = 2048
+) -> DataFrame:
     """Up to ``per_label`` prototypes for each label, as ``id, label, vec, support``.
 
+    A label fits its proposals to at most ``fit_points`` of its points, drawn by id. The prototypes
+    themselves are means over all points.
+
     The rarest labels, which together have at most ``rare_share`` of the points, vote but don't
     propose. So a long tail of labels doesn't make the model, and each prediction, grow with it.
     """
-    require_positive(per_label=per_label)
+    require_positive(per_label=per_label, fit_points=fit_points)
     training = training.select("label", "id", "vec").where(F.isnotnull("label"))
     groups = Groups.measure(training, ["label"])
     largest_rare = _largest_rare_size(groups, rare_share)
 
     def propose(blocks: DataFrame) -> DataFrame:
-        return tabulate(blocks, partial(_means, k=per_label), schema="id long, vec array<double>")
+        means = partial(_means, k=per_label, fit_points=fit_points)
+        return tabulate(blocks, means, schema="id long, vec array<double>")
 
     proposals = groups.solve(
         lambda small: propose(small.where(F.size("points") > largest_rare)),
-        lambda large: propose(sample_blocks(large, per_label * _POINTS_PER_PROPOSAL)),
+        lambda large: propose(sample_blocks(large, fit_points)),
     )
     votes = (
         assign(training, proposals)
@@ -81,9 +86,9 @@ def _largest_rare_size(labels: Groups, share: float) -> int:
     return rare.agg(F.zeroifnull(F.max("n_points"))).first()[0]
 
 
-def _means(points: Block, k: int) -> tuple:
+def _means(points: Block, k: int, fit_points: int) -> tuple:
     """k-means of a sample, from seeds that are half typical and half far apart."""
-    sample = sample_block(points, k * _POINTS_PER_PROPOSAL)
+    sample = sample_block(points, fit_points)
     seeds = np.union1d(sample_block(sample, k // 2).ids, net(sample, k - k // 2).ids)
     means = sample.coords[np.searchsorted(sample.ids, seeds)]
     for _ in range(_ITERATIONS if len(seeds) < len(sample) else 0):

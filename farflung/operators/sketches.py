@@ -1,47 +1,40 @@
 """Class statistics from fixed-size sketches, for tables with too many classes to count."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
-from farflung.operators.counts import leading_classes
+from farflung.operators.counts import class_counts, leading_classes, merge_class_counts
 from farflung.plans.checkpoints import snapshot
-from farflung.plans.joins import union_all
+from farflung.plans.joins import lookup
 
 # Keeping the 2 ** 14 lowest hashes gives a standard error of 0.8%.
 _LOG_SKETCH_SIZE = 14
 _LANES = 256
+# A summary of frequent labels is trimmed once it has grown to this many times its size.
+_SLACK = 16
 
 
 def approx_top_classes(records: DataFrame, n: int, tracked: int = 10_000) -> DataFrame:
     """The ``n`` most frequent labels as ``pos, label, n_estimate, total_rows``.
 
-    Each task keeps a frequent-items sketch of ``tracked`` labels, and only the sketches are
-    merged. An estimate is off by less than ``3 / tracked`` of all rows.
+    Each task keeps a summary of ``tracked`` labels (Misra and Gries, 1982). The summaries add up to
+    as many candidates, which a second pass counts exactly. A label that is left out outnumbers a
+    reported one by less than ``1 / tracked`` of all rows.
     """
     require_positive(n=n, tracked=tracked)
-    tracked = max(n, tracked)
-    partials = _in_lanes(records).agg(
-        F.expr(f"approx_top_k_accumulate(label, {tracked:d}) AS sketch"), F.count("*").alias("n")
-    )
-    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked:d}), {n:d}) AS top")
-    # With a grouping key, an empty table gives no row instead of a merge of no sketches.
-    sketch = snapshot(
-        partials.groupBy(F.lit(True).alias("has_rows")).agg(top, F.sum("n").alias("n_rows")),
-        n_found=F.max(F.size("top")),
-        n_rows=F.max("n_rows"),
-    )
-    estimates = sketch.df.select(F.inline("top")).toDF("label", "n")
-    if (sketch.metrics["n_found"] or 0) < n:
-        # The sketch withholds labels rarer than its error, so any of those can fill the list.
-        rare = records.select("label").distinct().limit(2 * n).withColumn("n", F.lit(1))
-        estimates = union_all([estimates, rare]).groupBy("label").agg(F.max("n").alias("n"))
-    return leading_classes(estimates, n).select(
-        "pos",
-        "label",
-        F.col("n").alias("n_estimate"),
-        F.lit(sketch.metrics["n_rows"]).cast("long").alias("total_rows"),
-    )
+    labels, tracked = records.select("label"), max(n, tracked)
+    summaries = labels.mapInArrow(partial(_frequent_labels, tracked=tracked), "label string, n long")
+    likeliest = merge_class_counts(summaries).orderBy(F.desc("n"), "label").limit(tracked)
+    candidates = lookup(labels, snapshot(likeliest), ["label"], "left_semi")
+    total_rows = labels.agg(F.count("*")).scalar().alias("total_rows")
+    leading = leading_classes(class_counts(candidates), n)
+    return leading.select("pos", "label", F.col("n").alias("n_estimate"), total_rows)
 
 
 def approx_distinct_classes(records: DataFrame, day: Column) -> DataFrame:
@@ -70,3 +63,21 @@ def approx_distinct_classes(records: DataFrame, day: Column) -> DataFrame:
 def _in_lanes(records: DataFrame, *keys: Column) -> GroupedData:
     """Group for a first level of merging, so that no task merges the sketches of all others."""
     return records.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy(*keys, "_lane")
+
+
+def _frequent_labels(batches: Iterator[pa.RecordBatch], tracked: int) -> Iterator[pa.RecordBatch]:
+    def trimmed(parts: list[pa.Table]) -> pa.Table:
+        counts = pa.concat_tables(parts).group_by("label").aggregate([("n", "sum")])
+        counts = counts.sort_by([("n_sum", "descending"), ("label", "ascending")])
+        # Every counter gives up as much as the largest that is dropped.
+        toll = counts["n_sum"][tracked] if len(counts) > tracked else 0
+        return pa.table({"label": counts["label"], "n": pc.subtract(counts["n_sum"], toll)})[:tracked]
+
+    parts, n_held = [], 0
+    for batch in batches:
+        parts.append(pa.table(pc.value_counts(batch["label"]).flatten(), ["label", "n"]))
+        n_held += len(parts[-1])
+        if n_held > _SLACK * tracked:
+            parts, n_held = [trimmed(parts)], tracked
+    if parts:
+        yield from trimmed(parts).to_batches()

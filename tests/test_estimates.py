@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farflung.operators import estimates, kmedoids
 from farflung.operators.estimates import approx_average_distance, approx_distance_quantiles
 from farflung.operators.outliers import kcenter_with_outliers
 from farflung.operators.prototypes import accuracy, classify, learn_prototypes
@@ -15,7 +17,7 @@ from farflung.queries.catalog import all_queries
 from tests import brute_force as bf
 from tests import expected, guarantees, shapes
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, numbered, points_frame
+from tests.support import assert_same_rows, numbered, physical_plan, points_frame, record_calls
 
 
 @pytest.fixture(scope="module")
@@ -57,12 +59,25 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, shape):
         assert 100 * (dist < value).mean() < pct + 0.5 and 100 * (dist <= value).mean() > pct - 0.5
 
 
-def test_top_classes_are_filled_up_when_nearly_all_labels_are_rare(spark):
-    label = "CASE WHEN id % 10 = 0 THEN NULL WHEN id % 3 = 0 THEN '' ELSE string(id) END AS label"
-    rows = sorted(approx_top_classes(spark.range(300_000).selectExpr(label), 20).collect())
-    assert len({row.label for row in rows}) == 20
-    assert [row.label for row in rows[:2]] == ["", None]
-    assert [row.n_estimate for row in rows] == pytest.approx([90_000, 30_000] + [1] * 18, abs=300)
+def test_marks_merge_in_a_tree_and_estimates_ignore_the_layout(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "_FAN_IN", 2)
+    points = shapes.clouds(3000, 3)
+    layouts = points_frame(spark, points, 1), points_frame(spark, points[::-1], 7)
+    first, second = (approx_distance_quantiles(layout, [50]) for layout in layouts)
+    assert physical_plan(first).count("FlatMapGroupsInArrow") == 2
+    assert "rangepartitioning" not in physical_plan(first)
+    ((_, median),) = first.collect()
+    assert second.first().dist == median
+    assert (bf.pair_distances(points) <= median).mean() == pytest.approx(0.5, abs=0.005)
+    assert len({approx_average_distance(layout).first() for layout in layouts}) == 1
+
+
+def test_runners_up_among_rare_labels_are_found_and_counted(spark):
+    label = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 9000 < 30 THEN id % 9000 ELSE id END"
+    records = spark.range(900_000, numPartitions=3).selectExpr(f"string({label}) AS label")
+    runners_up = sorted(str(label) for label in range(30) if label % 3)[:19]
+    wanted = [(None, 300_000), *((label, 100) for label in runners_up)]
+    assert [row[1:3] for row in sorted(approx_top_classes(records, 20).collect())] == wanted
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
@@ -88,12 +103,36 @@ def test_strays_are_given_up_and_the_clouds_covered(spark):
     assert rows[0].radius <= bf.radius(inliers, bf.traverse(inliers, 5))
 
 
+def test_thousands_of_strays_crowd_out_no_small_cloud(spark):
+    rng = np.random.default_rng(5)
+    middles = rng.uniform(-300, 300, (8, 4))
+    offsets = rng.normal(size=(20_210, 4))
+    clouds = np.repeat(middles, [20_000] + [30] * 7, axis=0) + offsets
+    points = numbered([*clouds, *rng.uniform(-5000, 5000, (3000, 4))])
+    cover = kcenter_with_outliers(points_frame(spark, points), k=8, z=3000)
+    assert cover.first().radius <= 2 * np.linalg.norm(offsets, axis=1).max()
+
+
+def test_centers_and_strays_ignore_the_layout(spark, tiny_blocks):
+    points = shapes.clouds(900, 3)
+    layouts = points_frame(spark, points, 2), points_frame(spark, points[::-1], 7)
+    assert_same_rows(*(kcenter_with_outliers(layout, 3, 10).collect() for layout in layouts))
+
+
+def test_medoids_start_from_a_summary_of_every_point(spark, monkeypatch):
+    calls = record_calls(monkeypatch, kmedoids, "_typical")
+    kmedoids.kmedoids(points_frame(spark, shapes.strays(500, 2)), 3, summary_size=16)
+    ((summary, _),) = calls
+    assert len(summary) <= 16 and summary.field("n_points").sum() == 500
+    assert {5, 6, 7} & set(summary.ids)
+
+
 def test_prototypes_outvote_wrong_labels(spark, tiny_blocks):
     true_label = F.expr("string(floor(vec[0] / 100))")
     vectors = [[50 + 100 * (p.id % 3) + p.vec[0], p.vec[1]] for p in shapes.sphere(900, 2)]
     points = points_frame(spark, numbered(vectors))
     noisy = points.withColumn("label", F.when(F.col("id") % 10 == 0, "0").otherwise(true_label))
-    model = learn_prototypes(noisy.where("id < 600"), per_label=4)
+    model = learn_prototypes(noisy.where("id < 600"), per_label=4, fit_points=100)
     assert max(Counter(row.label for row in model.collect()).values()) <= 4
     held_out = points.where("id >= 600").withColumn("label", true_label)
     assert accuracy(classify(held_out, model)).first().accuracy >= 0.98
