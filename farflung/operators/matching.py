@@ -4,35 +4,37 @@ The points taken have at least half the largest possible sum of distances (Hassi
 Tamir, 1997), and the first pair spans the diameter.
 
 The result is exact, yet most pairs are never looked at. Linear passes discard the points that
-cannot be taken, until the rest fits one task. Where that stalls, the pairs are sought one at a
-time, which gives tighter bounds. Only data without outer points, such as many points on a sphere,
-is searched tile by tile.
+cannot be taken, until the rest fits one task. That stalls where no point lies much farther out than
+the others, as is usual in many dimensions. What is left is then searched tile by tile, in a single
+quadratic pass that serves all pairs.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from functools import partial
-from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
-from farflung.functions.geometry import best_match, distances
-from farflung.functions.kernels import Block, Choice
+from farflung.functions.geometry import best_match, distance_chunks, distances, sq_distances
+from farflung.functions.kernels import Block, Choice, tabulate
 from farflung.operators.pruning import N_PIVOTS, contenders, families, witnesses
 from farflung.operators.traversal import net
 from farflung.plans.blocks import Blocks, Groups, are_few, gather, unpack
-from farflung.plans.checkpoints import checkpoint, snapshot
+from farflung.plans.checkpoints import Snapshot, checkpoint, snapshot
 from farflung.plans.joins import lookup
 from farflung.plans.limits import Limits
+from farflung.plans.ordering import first_rows
 from farflung.plans.tiles import tile_pairs
 
 # Up to this many points, comparing them all is quicker than pruning them.
 _FEW_POINTS = 2048
 # A task that cannot prune its group compares all its pairs, so it gets at most this many tiles.
 _TILES_PER_TASK = 16
+_PAIRS = "id_a long, id_b long, family_a long, family_b long, length double"
 
 _log = logging.getLogger(__name__)
 
@@ -65,26 +67,27 @@ def greedy_matching(
     if are_few(points, at_most):
         taken = _match_small(gather(ranked, by), F.lit(k), by)
     else:
-        taken = _match(Groups.measure(ranked, by), F.lit(k), _pairs_one_by_one)
+        taken = _match(Groups.measure(ranked, by), F.lit(k))
     return taken.withColumn("id", F.col("_id")).drop("_id")
 
 
 def farthest_pairs(groups: Groups) -> DataFrame:
     """The farthest pair of each group, or its only point: a matching of two in id order."""
-    return _match(groups, F.lit(2), lambda rest, _: _pair_by_tiles(rest))
+    return _match(groups, F.lit(2))
 
 
-def _match(groups: Groups, k: Column, search: Callable[[Groups, Column], DataFrame]) -> DataFrame:
-    """Prune large groups for as long as that halves them, and then ``search`` for their pairs."""
+def _match(groups: Groups, k: Column) -> DataFrame:
+    """Prune large groups for as long as that halves them, and then search for their pairs."""
     keys, limits = groups.keys, Limits.of(groups.points.sparkSession)
     limit = min(groups.capacity, _TILES_PER_TASK * limits.tile_points)
 
     def large(blocks: Blocks) -> DataFrame:
-        rest, earliest = _prune(blocks, k)
+        rest, bounds = _prune(blocks, k)
         _log.info("pruned the largest group from %d to %d points", blocks.largest, rest.largest)
         if rest.largest <= max(limit, blocks.largest // 2):
-            return _match(rest, k, search)
-        finalists = search(rest, k).unionByName(earliest).dropDuplicates([*keys, "id"])
+            return _match(rest, k)
+        earliest = unpack(bounds.df, keys, "witnesses").drop("floor")
+        finalists = _search(rest, bounds, k).unionByName(earliest).dropDuplicates([*keys, "id"])
         return _match_small(gather(finalists, keys), k, keys)
 
     return groups.solve(partial(_match_small, k=k, keys=keys), large, limit)
@@ -94,7 +97,7 @@ def _match_small(blocks: DataFrame, k: Column, keys: Sequence[str]) -> DataFrame
     return Choice(_match_block, k, adding="pos long").rows(blocks, keys)
 
 
-def _prune(blocks: Blocks, k: Column) -> tuple[Groups, DataFrame]:
+def _prune(blocks: Blocks, k: Column) -> tuple[Groups, Snapshot]:
     """Three passes that give the contenders, and the witnesses, which hold the earliest points."""
     keys = blocks.keys
     with blocks.cached():
@@ -106,31 +109,25 @@ def _prune(blocks: Blocks, k: Column) -> tuple[Groups, DataFrame]:
         keep = Choice(contenders, "pivots", "witnesses", F.expr("witnesses[0].floor"), k)
         # Copies of a vector come to lie together, where the next pruning can thin them out.
         kept = checkpoint(keep.rows(lookup(blocks.df, bounds, keys), keys).repartition("vec"))
-    return Groups.measure(kept, keys), unpack(bounds.df, keys, "witnesses").drop("floor")
+    return Groups.measure(kept, keys), bounds
 
 
-def _pairs_one_by_one(groups: Groups, k: Column) -> DataFrame:
-    """The members of the greedy pairs, each pair found as the diameter of the untaken points."""
-    keys, untaken, taken = groups.keys, groups.points, None
-    family = "family" if "family" in untaken.columns else "id"
-    for n_wanted in count(2, 2):
-        members = farthest_pairs(Groups.measure(untaken.where(k >= n_wanted), keys)).drop("pos")
-        n_before = taken.metrics["n"] if taken else 0
-        taken = snapshot(members.unionByName(taken.df) if taken else members, n=F.count("*"))
-        if taken.metrics["n"] == n_before:
-            return taken.df
-        untaken = lookup(groups.points, taken, [*keys, family], "left_anti")
+def _search(groups: Groups, bounds: Snapshot, k: Column) -> DataFrame:
+    """A few points among which all pairs of the matching lie, from one pass over pairs of tiles.
 
-
-def _pair_by_tiles(groups: Groups) -> DataFrame:
-    """The members of each group's farthest pair, from a search of all pairs of tiles."""
-    keys = groups.keys
-    joined = tile_pairs(groups).selectExpr(
-        *keys, "coalesce(points || others, points) AS points", "size(points) AS n_first"
-    )
-    offers = Choice(_farthest_across, "n_first", adding="length double").blocks(joined, keys)
-    best = F.expr("min_by(points, struct(-points[0].length, points.id)) AS points")
-    return unpack(offers.where(F.size("points") > 0).groupBy(*keys).agg(best), keys).drop("length")
+    Fewer than ``k`` families are taken before any pair. So that pair is among the ``k`` longest of
+    both its families, and among the ``2k²`` longest of all pairs that are.
+    """
+    keys, order = groups.keys, [F.desc("length"), "id_a", "id_b"]
+    floors = bounds.select(*keys, F.expr("witnesses[0].floor AS floor"))
+    tiles = lookup(tile_pairs(groups), floors, keys)
+    pairs = tabulate(tiles, _long_pairs, "others", "floor", k, schema=_PAIRS, keys=keys)
+    most = min(groups.largest, bounds.df.agg(F.max(k)).first()[0])
+    for n, by in (1, ["family_a", "family_b"]), (most, ["family_a"]), (most, ["family_b"]):
+        pairs = first_rows(pairs, n, order, [*keys, *by])
+    pairs = first_rows(pairs, min(2 * most**2, (1 << 31) - 1), order, keys)
+    members = snapshot(pairs.select(*keys, F.explode(F.array("id_a", "id_b")).alias("id")))
+    return lookup(groups.points, members, [*keys, "id"], "left_semi")
 
 
 def _match_block(block: Block, k: int) -> tuple[Block, np.ndarray]:
@@ -194,15 +191,32 @@ def _with_floor(sample: Block, k: int) -> tuple[Block, np.ndarray]:
     return sample, np.full(len(sample), _floor(sample, k))
 
 
-def _farthest_across(both: Block, n_first: int) -> tuple[Block, np.ndarray]:
-    """The farthest pair with a member in each of two joined tiles, or within a single tile."""
-    first = np.flatnonzero(both.at < n_first)
-    second = np.flatnonzero(both.at >= n_first) if n_first < len(both) else first
-    tags = families(both)[first], families(both)[second]
-    at, length = best_match(
-        both.coords[first], both.coords[second], farthest=True, squared=True, tags=tags
-    )
-    longest = np.fmax.reduce(length)
-    tied = np.sort(np.column_stack([first, second[at]])[length == longest], axis=1)
-    pair = min(tied.tolist(), default=[])
-    return both[pair], np.full(len(pair), longest)
+def _long_pairs(tile: Block, others: Block | None, floor: float, k: int) -> tuple:
+    """The pairs across two tiles, or within one, that a matching of ``k`` could take."""
+    others = tile if others is None else others
+    ends, lengths = np.empty((0, 2, 2), np.int64), np.empty(0)
+    for chunk, dist in distance_chunks(tile.coords, others.coords):
+        some = tile[chunk]
+        unrelated = families(some)[:, None] != families(others)
+        rows, columns = np.nonzero(unrelated & (dist >= floor * (1 - 1e-9)))
+        a, b = some[rows], others[columns]
+        found = np.sort([(a.ids, b.ids), (families(a), families(b))], axis=1).transpose(2, 0, 1)
+        ends = np.concatenate([ends, found])
+        lengths = np.append(lengths, sq_distances(a.coords, b.coords))
+        order = np.lexsort((ends[:, 0, 1], ends[:, 0, 0], -lengths))
+        kept = order[_unblocked(ends[order, 1], k)]
+        ends, lengths = ends[kept], lengths[kept]
+    return *ends.reshape(-1, 4).T, lengths
+
+
+def _unblocked(pairs: np.ndarray, k: int) -> list[int]:
+    """Of pairs of families, longest first: the first ``k²`` in which no family is met too often."""
+    kept, n_partners, left = [], Counter(), np.arange(len(pairs))
+    while len(left) and len(kept) < k * k:
+        kept.append(left[0])
+        pair = pairs[left[0]]
+        n_partners.update(pair)
+        full = [family for family in pair if n_partners[family] >= k - 1]
+        blocked = np.isin(pairs[left], np.array(full, np.int64)).any(axis=1)
+        left = left[~blocked & (pairs[left] != pair).any(axis=1)]
+    return kept

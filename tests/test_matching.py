@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -17,7 +18,7 @@ from farflung.operators.pairwise import average_distance
 from farflung.operators.traversal import net
 from tests import brute_force as bf
 from tests import shapes
-from tests.support import assert_same_rows, frame, ids_by, numbered, points_frame
+from tests.support import assert_same_rows, frame, ids_by, numbered, points_frame, record_calls
 
 RECTANGLE = numbered([[0, 0], [6, 0], [6, 8], [0, 8], [3, 4]])
 LINE = numbered([[5], [0], [9], [2], [20], [11], [1], [7]])
@@ -120,3 +121,19 @@ def test_no_family_of_a_large_table_is_taken_twice(spark, tiny_blocks):
     rest = [point for point in points if point.id % 5 not in {member.id % 5 for member in first}]
     wanted = first + bf.farthest_pair(rest, lambda point: point.id % 5)
     assert ids_by(greedy_matching(table, 7), "pos") == [point.id for point in wanted]
+
+
+@pytest.mark.parametrize("n_families", [None, 9])
+def test_many_dimensions_take_one_pass_over_the_tiles(spark, tiny_blocks, monkeypatch, n_families):
+    points = numbered(np.random.default_rng(3).normal(size=(200, 50)).round())
+    table, passes = points_frame(spark, points), record_calls(monkeypatch, matching, "tile_pairs")
+    if n_families:
+        table, wanted = table.withColumn("family", F.col("id") % n_families), []
+        for _ in range(4):
+            taken = {member.id % n_families for member in wanted}
+            rest = [point for point in points if point.id % n_families not in taken]
+            wanted += bf.farthest_pair(rest, lambda point: point.id % n_families)
+    else:
+        wanted = bf.match(points, 9)
+    assert ids_by(greedy_matching(table, 9), "pos") == [point.id for point in wanted]
+    assert len(passes) == 1
