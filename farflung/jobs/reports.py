@@ -14,17 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.arguments import require_enough_points, require_positive
-from farflung.functions.ids import DEFAULT_SEED
+from farflung.functions.ids import DEFAULT_SEED, bucket_of
 from farflung.functions.lines import parse_records
-from farflung.jobs.loading import load_points, usual_dimension
-from farflung.operators.coresets import kcenter_coreset
+from farflung.jobs.loading import Loaded, load_points, usual_dimension
 from farflung.operators.counts import class_summary
 from farflung.operators.diameter import farthest_pair, kcenter_diameter, sampled_diameter
 from farflung.operators.diversity import match_coreset, require_selection_size
 from farflung.operators.pairwise import average_distance
+from farflung.operators.placement import with_bucket
+from farflung.operators.traversal import farthest_first
+from farflung.plans.blocks import Groups
 from farflung.plans.checkpoints import checkpoint
-from farflung.sources.parquet import store
-from farflung.sources.text import bad_lines, good_lines, parsed_lines, read_lines
+from farflung.sources.parquet import store, write_table
+from farflung.sources.text import read_lines, tallied_lines
 
 _log = logging.getLogger(__name__)
 
@@ -45,12 +47,11 @@ def class_report(
     """
     require_positive(buckets=buckets)
     seconds = {}
-    with (
-        _timed(seconds, "counting"),
-        parsed_lines(read_lines(spark, path), parse_records, strict) as lines,
-    ):
-        store(bad_lines(lines), output, "quarantine")
-        summary = class_summary(good_lines(lines), buckets)
+    with _timed(seconds, "counting"):
+        keys = {"bucket": bucket_of("record_id", buckets), "label": F.col("label")}
+        tally = tallied_lines(read_lines(spark, path), parse_records, keys, strict)
+        write_table(tally.bad_lines, output, "quarantine")
+        summary = class_summary(tally.counts)
     return Report(summary.orderBy("pos"), seconds)
 
 
@@ -70,14 +71,16 @@ def diameter_report(
     require_positive(k=k)
     seconds, diameters = {}, {}
     with _timed(seconds, "loading"):
-        points, n_points = _load(spark, path, output, dim, strict)
+        measured = Groups.measure(_load(spark, path, output, dim, strict).table)
+    n_points = measured.n_points
     require_enough_points(n_points, k)
-    with _timed(seconds, "exact"):
-        diameters["exact_diameter"] = farthest_pair(points).first().diameter
-    with _timed(seconds, "sampled"):
-        diameters["sampled_diameter"] = sampled_diameter(points, k, seed).first().diameter
-    with _timed(seconds, "kcenter"):
-        diameters["kcenter_diameter"] = kcenter_diameter(points, k).first().diameter
+    with measured.packed_once() as points:
+        with _timed(seconds, "exact"):
+            diameters["exact_diameter"] = farthest_pair(points).first().diameter
+        with _timed(seconds, "sampled"):
+            diameters["sampled_diameter"] = sampled_diameter(points, k, seed).first().diameter
+        with _timed(seconds, "kcenter"):
+            diameters["kcenter_diameter"] = kcenter_diameter(points, k).first().diameter
     row = spark.range(1, numPartitions=1).select(*_constants(n_points=n_points, k=k, **diameters))
     return Report(row, seconds)
 
@@ -99,10 +102,12 @@ def diversity_report(
     require_positive(k=k, buckets=buckets)
     seconds = {}
     with _timed(seconds, "loading"):
-        points, n_points = _load(spark, path, output, dim, strict)
+        points = _load(spark, path, output, dim, strict).table
+        measured = Groups.measure(with_bucket(points, buckets), ["bucket"])
+    n_points = measured.n_points
     require_enough_points(n_points, k, buckets)
     with _timed(seconds, "coreset"):
-        coreset = checkpoint(kcenter_coreset(points, k, buckets))
+        coreset = checkpoint(farthest_first(measured, k, ["bucket"]))
     with _timed(seconds, "matching"):
         selection = require_selection_size(match_coreset(coreset, k, buckets), k)
     score = average_distance(store(selection, output, "selection"), at_most=k)
@@ -110,11 +115,8 @@ def diversity_report(
     return Report(score.select(*settings, "avg_distance", "avg_distance_compat"), seconds)
 
 
-def _load(
-    spark: SparkSession, path: str, output: str, dim: int | None, strict: bool
-) -> tuple[DataFrame, int]:
-    points = load_points(spark, path, output, dim or usual_dimension(spark, path), strict).table
-    return points, points.count()
+def _load(spark: SparkSession, path: str, output: str, dim: int | None, strict: bool) -> Loaded:
+    return load_points(spark, path, output, dim or usual_dimension(spark, path), strict)
 
 
 def _constants(**values: int | float) -> list[Column]:

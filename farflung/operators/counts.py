@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.ids import bucket_of
-from farflung.plans.checkpoints import checkpoint
+from farflung.plans.checkpoints import snapshot
 from farflung.plans.ordering import first_rows, with_total_before
 
 
@@ -66,16 +66,15 @@ def top_classes(counts: DataFrame, n: int) -> DataFrame:
     return leading_classes(counts, n).select("pos", "label", "n", share)
 
 
-def class_summary(records: DataFrame, buckets: int) -> DataFrame:
-    """The sorted counts, the most frequent class and the largest bucket, from one scan."""
-    partials = checkpoint(bucket_class_counts(records, buckets))
-    counts = merge_class_counts(partials)
-    top_label = most_frequent_class(counts).select("label").scalar()
+def class_summary(partials: DataFrame) -> DataFrame:
+    """The sorted counts, the most frequent class and the largest bucket, from partial counts."""
+    rank = F.struct(-F.col("n"), F.isnull("label"), "label")
+    counts = snapshot(merge_class_counts(partials), top_label=F.min_by("label", rank))
     largest = partials.groupBy("bucket").agg(F.sum("n").alias("n")).agg(F.max("n")).scalar()
-    return sorted_class_counts(counts).select(
+    return sorted_class_counts(counts.df).select(
         "label",
         "n",
         "pos",
-        F.col("label").eqNullSafe(top_label).alias("is_most_frequent"),
+        F.col("label").eqNullSafe(counts.metrics["top_label"]).alias("is_most_frequent"),
         largest.alias("max_partition_size"),
     )

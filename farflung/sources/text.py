@@ -6,14 +6,15 @@ line is shuffled for this, and no file passes through one task.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farflung.functions.lines import OK
-from farflung.plans.checkpoints import Snapshot, cached, snapshot
+from farflung.plans.checkpoints import Snapshot, cached, checkpoint, snapshot
 from farflung.plans.joins import lookup
 from farflung.plans.ordering import total_before
 
@@ -28,6 +29,13 @@ class BadLineError(ValueError):
     """A strict job met a line that it cannot parse."""
 
 
+class Tally(NamedTuple):
+    """Partial counts ``n`` of the good lines, and the bad lines as a quarantine stores them."""
+
+    counts: DataFrame
+    bad_lines: DataFrame
+
+
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Each ``line`` of UTF-8 files, folders or file patterns, with the split that holds it."""
     return spark.read.text(list(paths)).select(
@@ -61,23 +69,26 @@ def parsed_lines(
     file and its ``position`` from 0 over all files in path order. Only bad lines keep their text.
     With ``strict``, the first bad line raises :class:`BadLineError`.
     """
-    parsed = parse(lines.withColumn("_row", F.monotonically_increasing_id()))
-    parsed = parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
-    with cached(parsed):
-        splits = _locate_splits(parsed)
-        in_split = F.col("_row") - F.col("_first_row")
-        numbered = (
-            lookup(parsed, splits, _SPLIT)
-            .withColumns({name: F.col(name) + in_split for name in ("line_no", "position")})
-            .drop(*_SPLIT, "_row", "_first_row", "_n_bad")
-        )
-        if strict and splits.metrics["n_bad"]:
-            first = bad_lines(numbered).orderBy("position").first()
-            raise BadLineError(
-                f"{splits.metrics['n_bad']} bad line(s); the first is line {first.line_no} "
-                f"of {first.file_name} ({first.status}): {first.line!r}"
-            )
-        yield numbered
+    with cached(_parsed(lines, parse)) as parsed:
+        yield _numbered(parsed, F.lit(1), strict)
+
+
+def tallied_lines(
+    lines: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    keys: Mapping[str, Column],
+    strict: bool = False,
+) -> Tally:
+    """Reduce good lines to counts by ``keys`` within the scan, and keep only bad lines as rows."""
+    bad_row = F.when(F.col("status") != OK, F.col("_row")).alias("_bad_row")
+    reduced = checkpoint(
+        _parsed(lines, parse)
+        .withColumns(keys)
+        .groupBy(*_SPLIT, *keys, "status", "line", bad_row)
+        .agg(F.count("*").alias("n"), F.min("_row").alias("_row"))
+    )
+    numbered = _numbered(reduced, F.col("n"), strict)
+    return Tally(good_lines(reduced).select(*keys, "n"), bad_lines(numbered))
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -91,7 +102,30 @@ def bad_lines(numbered: DataFrame) -> DataFrame:
     return bad.select("file_name", "line_no", "position", "status", "line")
 
 
-def _locate_splits(parsed: DataFrame) -> Snapshot:
+def _parsed(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    parsed = parse(lines.withColumn("_row", F.monotonically_increasing_id()))
+    return parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
+
+
+def _numbered(parsed: DataFrame, n_lines: Column, strict: bool) -> DataFrame:
+    """Number rows that each stand for ``n_lines`` lines, by the first of those."""
+    splits = _locate_splits(parsed, n_lines)
+    in_split = F.col("_row") - F.col("_first_row")
+    numbered = (
+        lookup(parsed, splits, _SPLIT)
+        .withColumns({name: F.col(name) + in_split for name in ("line_no", "position")})
+        .drop(*_SPLIT, "_row", "_first_row", "_n_bad")
+    )
+    if strict and splits.metrics["n_bad"]:
+        first = bad_lines(numbered).orderBy("position").first()
+        raise BadLineError(
+            f"{splits.metrics['n_bad']} bad line(s); the first is line {first.line_no} "
+            f"of {first.file_name} ({first.status}): {first.line!r}"
+        )
+    return numbered
+
+
+def _locate_splits(parsed: DataFrame, n_lines: Column) -> Snapshot:
     """The numbers of each split's first line. There is one row for each entry of the scan plan."""
     # Spark reports the path as a URI, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
@@ -99,7 +133,7 @@ def _locate_splits(parsed: DataFrame) -> Snapshot:
     splits = (
         parsed.groupBy(*_SPLIT)
         .agg(
-            F.count("*").alias("_n_lines"),
+            F.sum(n_lines).alias("_n_lines"),
             F.min("_row").alias("_first_row"),
             F.count_if(F.col("status") != OK).alias("_n_bad"),
         )

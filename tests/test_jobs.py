@@ -7,11 +7,12 @@ import pytest
 
 from farflung import cli
 from farflung.jobs import loading, records, reports
+from farflung.plans import blocks
 from farflung.queries.catalog import all_queries
 from tests import expected_of_files as expected
 from tests import guarantees_of_files as guarantees
 from tests.expected import lines_by_file
-from tests.support import assert_same_rows, frame, write_files
+from tests.support import assert_same_rows, frame, record_calls, spark_jobs, write_files
 
 FRUIT = ["0 pear", "1 apple", "2 pear", "3 fig", "4 pear", "5 apple", "6 Fig", "7 fig", "8 apple"]
 LINE = ["5", "0", "9", "2", "20", "11", "1", "7"]
@@ -68,6 +69,23 @@ def test_point_jobs_on_odd_files(spark, odd, tmp_path):
     assert_same_rows(report.rows.collect(), expected.diversity_report(odd))
 
 
+def test_reports_count_and_pack_once_and_run_few_jobs(spark, tmp_path, monkeypatch):
+    fruit, line = (write_files(tmp_path / f"{len(x)}", {"a": x}) for x in (FRUIT, LINE))
+    caches = record_calls(monkeypatch, type(spark.range(0)), "persist")
+    with spark_jobs(spark) as jobs:
+        reports.class_report(spark, fruit, str(tmp_path / "classes"), 4).rows.collect()
+    assert len(jobs) <= 24 and not caches
+
+    counts = record_calls(monkeypatch, type(spark.range(0)), "count")
+    packs = record_calls(monkeypatch, blocks, "pack")
+    with spark_jobs(spark) as jobs:
+        reports.diameter_report(spark, line, str(tmp_path / "diameter"), 3, 1).rows.collect()
+    assert len(jobs) <= 32 and len(packs) == 1 and not counts
+    with spark_jobs(spark) as jobs:
+        reports.diversity_report(spark, line, str(tmp_path / "diversity"), 3, 2, 1).rows.collect()
+    assert len(jobs) <= 18 and not counts
+
+
 def test_watching_stops_once_it_has_caught_up(run):
     assert len(run("watch-points --dim 1", LINE, table="points")) == len(LINE)
 
