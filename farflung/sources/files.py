@@ -1,6 +1,8 @@
 """The few file-system calls that jobs need, through Hadoop, so that any shared store works."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,14 @@ class OwnFolders:
             file_system, hadoop_path = resolve(self._spark, folder)
             file_system.delete(hadoop_path, True)
             self._created.remove(folder)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent``, which readers skip, and which is removed on leaving the block."""
+    own, folder = OwnFolders(spark), f"{parent}/_staging-{uuid.uuid4().hex}"
+    own.create(folder)
+    try:
+        yield folder
+    finally:
+        own.keep_only([])

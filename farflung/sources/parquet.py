@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from farflung.sources import files
 
@@ -23,10 +23,22 @@ def store(df: DataFrame, folder: str, table: str, partition_by: Sequence[str] =
 def write_table(df: DataFrame, folder: str, table: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as ``folder/table``, in place of an earlier run's table.
 
-    Whatever was there is kept under ``folder/_previous``, which readers skip. So a mistyped output
-    folder destroys nothing.
+    An old table stays readable until the new one is complete. It is then kept under
+    ``folder/_previous``, which readers skip, so a mistyped output folder destroys nothing.
     """
     spark, path = df.sparkSession, f"{folder}/{table}"
+    writer = df.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by)
+    if not files.exists(spark, path):
+        writer.parquet(path)
+        return
+    with files.staging_folder(spark, folder) as staging:
+        writer.parquet(f"{staging}/table")
+        put_in_place(spark, f"{staging}/table", folder, table)
+
+
+def put_in_place(spark: SparkSession, written: str, folder: str, table: str) -> None:
+    """Move a complete table to ``folder/table``, and its predecessor to ``folder/_previous``."""
+    path = f"{folder}/{table}"
     if files.exists(spark, path):
         files.move(spark, path, f"{folder}/_previous/{table}-{uuid.uuid4().hex}")
-    df.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    files.move(spark, written, path)

@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from farflung.functions.lines import parse_records
@@ -54,6 +55,15 @@ def test_a_table_destroys_nothing_that_was_in_its_place(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("_previous/*/precious")] == ["kept\n"]
 
 
+def test_a_failed_rerun_leaves_the_old_table_in_place(spark, tmp_path):
+    store(spark.range(3), str(tmp_path), "numbers")
+    failing = spark.range(99, numPartitions=1).selectExpr("if(id < 50, id, raise_error('no')) AS id")
+    with pytest.raises(PySparkException):
+        store(failing, str(tmp_path), "numbers")
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
+
+
 @pytest.mark.parametrize("name, n_points", [("a.csv", 2), ("*.csv", 3), ("c.gz", 4), ("", 7)])
 def test_a_file_a_pattern_or_a_folder_can_be_read(spark, tmp_path, name, n_points):
     folder = write_files(tmp_path / "in", {"a.csv": ["1,2,,\r", "1, 2"], "b.csv": ["3"]})
