@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from farflung.plans.limits import Limits
+from farflung.sources import files
 
 _VARIABLE_SIZE = (StringType, BinaryType, StructType, ArrayType)
+# The folders of the checkpoints made so far within `short_lived_checkpoints`.
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,7 +78,24 @@ class Snapshot:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into the shared folder, and cut its lineage."""
     shared_folder(df.sparkSession)
-    return _with_bounded_estimate(df.checkpoint())
+    saved = df.checkpoint()
+    if (folders := _short_lived.get()) is not None:
+        written = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+        folders += [written.get()] if written.isDefined() else []
+    return _with_bounded_estimate(saved)
+
+
+@contextmanager
+def short_lived_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that this thread makes within the block, on leaving it."""
+    token = _short_lived.set(folders := [])
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            file_system, path = files.resolve(spark, folder)
+            file_system.delete(path, True)
 
 
 def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:

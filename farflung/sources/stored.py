@@ -1,6 +1,7 @@
 """Parquet tables that incremental jobs keep current, exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from farflung.plans.checkpoints import Snapshot, snapshot
 from farflung.plans.joins import lookup
 from farflung.plans.literals import empty_frame
 from farflung.sources import files
-from farflung.sources.parquet import write_table
+from farflung.sources.parquet import put_in_place, write_table
 
 
 class StoredTable:
@@ -98,12 +99,51 @@ class AppendedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
 
-    def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
-        write_table(rows.select(*self.schema.names), self.path, f"batch={batch_id}", partition_by)
+        write_table(rows.select(*self.schema.names), self.path, f"batch={batch_id}")
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         if not files.exists(self.spark, self.path):
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
+
+class DailyTable:
+    """Like :class:`AppendedTable`, but filed by the column ``day`` first.
+
+    Reading some days lists no folder of any other day, however long the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+        self._own_folders = files.OwnFolders(spark)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch under their days."""
+        with files.staging_folder(self.spark, self.path) as staging:
+            write_table(rows.select(*self.schema.names), staging, "rows", ["day"])
+            for name in files.names_in(self.spark, f"{staging}/rows"):
+                if name.startswith("day="):
+                    written, folder = f"{staging}/rows/{name}", f"{self.path}/{name}"
+                    self._own_folders.create(folder)
+                    put_in_place(self.spark, written, folder, f"batch={batch_id}")
+
+    def read(self, days: Iterable[date], before: int) -> DataFrame:
+        """The rows of some days that came in the batches ``before`` a given one."""
+        folders = [folder for folder in self._folders(days) if files.exists(self.spark, folder)]
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        numbered = StructType([*self.schema, StructField("batch", LongType())])
+        rows = self.spark.read.schema(numbered).option("basePath", self.path).parquet(*folders)
+        return rows.where(F.col("batch") < before).select(*self.schema.names)
+
+    def keep_only(self, days: Iterable[date]) -> None:
+        """Remove all other days that this object began."""
+        self._own_folders.keep_only(self._folders(days))
+
+    def _folders(self, days: Iterable[date]) -> list[str]:
+        return [f"{self.path}/day={day}" for day in days]

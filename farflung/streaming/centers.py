@@ -1,66 +1,116 @@
-"""Covering centers over a stream of low-dimensional points that is seen only once."""
+"""Covering centers over a stream of points that is seen only once."""
 
-import math
 from bisect import bisect_left
 from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
+from farflung.functions.geometry import best_match, distances
 from farflung.functions.kernels import Block, Choice
+from farflung.operators.sampling import sample_block
 from farflung.operators.traversal import farthest_first
-from farflung.plans.blocks import Groups, unpack
+from farflung.plans.blocks import Groups
+from farflung.plans.joins import union_all
+from farflung.plans.literals import points_frame
 from farflung.plans.ordering import first_rows
 from farflung.streaming.job import StreamJob
 
-_MAX_CELLS = 1 << 20
-# The exponents of all powers of two that a double can hold.
-_LEVELS = range(-1074, 1025)
+# Zero, all powers of two that a double can hold, and infinity.
+_SPACINGS = np.concatenate([[0], np.ldexp(1.0, np.arange(-1074, 1024)), [np.inf]])
+_POINTS_AT_ONCE = 256
 
 
 class CoveringCenters(StreamJob):
-    """``k`` centers that cover the stream within ``2 + slack`` times the best possible radius.
+    """``k`` centers that cover the stream, from a summary of ``k * points_per_center`` points.
 
-    The ``summary`` keeps one point for each occupied cell of a grid, whose side doubles whenever
-    too many cells are occupied. The grids nest, so however many batches pass, every point seen has
-    a stand-in in its own cell. The cell budget is such that ``k`` balls can touch that many cells
-    only if a cell's diagonal is below ``slack`` times their radius.
+    The points of the ``summary`` lie more than a ``spacing`` apart. When they become too many, the
+    spacing doubles and they are thinned (Charikar et al., 2004). So every point seen stays within
+    twice the spacing of the summary, and in any dimension the centers' radius is at most 10 times
+    the best possible. In the plane, no disk holds 17² points that lie an eighth of its radius
+    apart, so with the default size the factor is 2.5.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, k: int, dim: int, slack: float = 0.5):
-        require_positive(k=k, dim=dim)
+    def __init__(self, spark: SparkSession, folder: str, k: int, points_per_center: int = 17**2):
+        require_positive(k=k, points_per_center=points_per_center)
         super().__init__(spark, folder)
         self.k = k
-        self.n_cells = k * math.ceil(4 * math.sqrt(dim) / slack + 2) ** dim
-        if self.n_cells > _MAX_CELLS:
-            raise ValueError(f"a summary of {self.n_cells} points is too large; raise the slack")
-        self.summary = self._stored("summary", "id long, vec array<double>")
+        self.size = k * points_per_center
+        self.summary = self._stored("summary", "id long, vec array<double>, spacing double")
         self.centers = self._stored("centers", "pos long, id long, vec array<double>")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        seen = self.summary.read(batch_id).unionByName(batch.select("id", "vec"))
-        thin = Choice(partial(_one_per_cell, n_cells=self.n_cells, k=self.k))
-        thinned = Groups.measure(seen).solve(
-            thin.rows, lambda blocks: unpack(blocks.reduce(thin, self.n_cells + self.k))
-        )
-        self.summary.upsert(thinned, batch_id)
-        picks = farthest_first(self.summary.read(batch_id + 1), self.k)
+        groups = Groups.measure(batch.select("id", "vec"))
+        known = Block.collect(self.summary.read(batch_id))
+        ids, spacing = known.ids, known.field("spacing").max(initial=0.0)
+        coords = known.coords if len(known) else np.empty((0, groups.dim))
+
+        # Each pass draws from the points that the summary doesn't cover yet, until it gets them all.
+        n_drawn = n_wanted = 2 * self.size
+        with groups.blocks().cached() as blocks:
+            while n_drawn == n_wanted:
+                uncovered = partial(_some_uncovered, sites=coords, spacing=spacing, n=n_wanted)
+                drawn = blocks.collect(Choice(uncovered), n_wanted)
+                if n_drawn := len(drawn):
+                    ids, coords = np.append(ids, drawn.ids), np.vstack([coords, drawn.coords])
+                    kept, spacing = _thinned(coords, spacing, self.size)
+                    ids, coords = ids[kept], coords[kept]
+        summary = points_frame(self.spark, ids, coords).withColumn("spacing", F.lit(float(spacing)))
+        self.summary.upsert(summary, batch_id)
+
+        # Where the stream has fewer than k different vectors, copies make up the number.
+        spares = self.centers.read(batch_id), groups.points.orderBy("id").limit(self.k)
+        pool = union_all([self.summary.read(batch_id + 1), *spares]).select("id", "vec")
+        picks = farthest_first(pool.dropDuplicates(["id"]), self.k)
         self.centers.upsert(first_rows(picks, self.k, ["id"]), batch_id)
 
     def result(self) -> DataFrame:
         return self.centers.read()
 
 
-def _one_per_cell(block: Block, n_cells: int, k: int) -> Block:
-    """The first point of each cell of the finest grid within budget, and the first ``k`` points."""
+def _some_uncovered(block: Block, sites: np.ndarray, spacing: float, n: int) -> Block:
+    return sample_block(block[_apart(block.coords, sites, spacing)], n)
+
+
+def _thinned(coords: np.ndarray, spacing: float, size: int) -> tuple[np.ndarray, float]:
+    """At most ``size`` spaced points, and their spacing: the old, or twice one that overflowed."""
+    kept = _spaced(coords, spacing)
+    if len(kept) > size and not spacing:
+        level = bisect_left(_SPACINGS, True, key=lambda trial: len(_spaced(coords, trial)) <= size)
+        return _spaced(coords, _SPACINGS[level]), _SPACINGS[level]
+    while len(kept) > size:
+        spacing *= 2
+        kept = _spaced(coords, spacing)
+    return kept, spacing
+
+
+def _spaced(coords: np.ndarray, spacing: float) -> np.ndarray:
+    """The positions of the points that lie more than ``spacing`` from all earlier such points."""
+    if len(coords) > _POINTS_AT_ONCE:
+        half = len(coords) // 2
+        early = _spaced(coords[:half], spacing)
+        late = half + _apart(coords[half:], coords[early], spacing)
+        return np.append(early, late[_spaced(coords[late], spacing)])
+    is_far, is_kept = distances(coords[:, None], coords) > spacing, np.ones(len(coords), bool)
+    for at in range(len(coords)):
+        if is_kept[at]:
+            is_kept[at + 1 :] &= is_far[at, at + 1 :]
+    return np.flatnonzero(is_kept)
 
-    def is_first_in_cell(level: int) -> np.ndarray:
-        corner = np.ldexp(np.floor(np.ldexp(block.coords, -level)), level)
-        # Where the quotient overflows, the grid is finer than the coordinate's precision.
-        corner = np.where(np.isfinite(corner) | (level > 0), corner, block.coords)
-        return ~pd.DataFrame(corner + 0.0).duplicated().to_numpy()
 
-    finest = bisect_left(_LEVELS, True, key=lambda level: is_first_in_cell(level).sum() <= n_cells)
-    return block[is_first_in_cell(_LEVELS[finest]) | (np.arange(len(block)) < k)]
+def _apart(coords: np.ndarray, sites: np.ndarray, spacing: float) -> np.ndarray:
+    """The positions of the points more than ``spacing`` from all sites, by a sweep along an axis."""
+    is_apart = np.ones(len(coords), bool)
+    if len(coords) and len(sites):
+        axis = sites.var(axis=0).argmax()
+        sites, order = sites[sites[:, axis].argsort()], coords[:, axis].argsort()
+        along = np.ascontiguousarray(sites[:, axis])
+        for start in range(0, len(order), _POINTS_AT_ONCE):
+            rows = order[start : start + _POINTS_AT_ONCE]
+            first = along.searchsorted(coords[rows[0], axis] - spacing)
+            end = along.searchsorted(coords[rows[-1], axis] + spacing, "right")
+            if first < end:
+                is_apart[rows] = best_match(coords[rows], sites[first:end])[1] > spacing
+    return np.flatnonzero(is_apart)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.functions.vectors import distance
-from farflung.operators.assignment import assign
+from farflung.operators.assignment import assigner
 from farflung.plans.checkpoints import snapshot
 from farflung.plans.joins import lookup, union_all
 from farflung.streaming.job import StreamJob
@@ -18,7 +18,7 @@ class CenterCoverage(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, centers: DataFrame):
         super().__init__(spark, folder)
-        self.centers = snapshot(centers.select("id", "vec"))
+        self._assign = assigner(centers.select("id", "vec"))
         self.coverage = self._stored(
             "coverage",
             "day date, center_id long, n_points long, radius double, total_dist double",
@@ -27,7 +27,7 @@ class CenterCoverage(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         partials = (
-            assign(batch, self.centers)
+            self._assign(batch)
             .where(F.isnotnull("site_id"))
             .groupBy(F.to_date("made_at").alias("day"), F.col("site_id").alias("center_id"))
             .agg(

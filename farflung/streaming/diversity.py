@@ -26,8 +26,8 @@ class DiverseSubset(StreamJob):
 
     For each date of ``arrived_at`` in turn, the ``summary`` becomes the ``summary_size``
     farthest-first picks of itself and that day's points. More of the latest day may still come, so
-    its points wait in ``open_day`` and enter the ``selection`` provisionally. Earlier days are
-    never read again; a point that turns up after its day was closed joins the open day.
+    its points are appended to ``waiting`` and enter the ``selection`` provisionally. Earlier days
+    are never read again; a point that turns up after its day was closed joins the open day.
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int, summary_size: int):
@@ -36,13 +36,16 @@ class DiverseSubset(StreamJob):
         self.k = k
         self.summary_size = summary_size
         self.summary = self._stored("summary", "id long, vec array<double>")
-        self.open_day = self._stored("open_day", _DATED_POINTS)
+        self.open_day = self._stored("open_day", "day date")
+        self.waiting = self._daily("waiting", _DATED_POINTS)
         self.selection = self._stored("selection", _SELECTION)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        waiting = self.open_day.read(batch_id)
-        day = F.greatest(F.to_date("arrived_at"), F.lit(waiting.agg(F.max("day")).first()[0]))
-        points = waiting.unionByName(batch.select("id", "vec", day.alias("day")))
+        open_days = [row.day for row in self.open_day.read(batch_id).dropna().collect()]
+        self.waiting.keep_only(open_days)
+        day = F.greatest(F.to_date("arrived_at"), F.lit(max(open_days, default=None)))
+        arrivals = batch.select("id", "vec", day.alias("day"))
+        points = self.waiting.read(open_days, batch_id).unionByName(arrivals)
         days = Groups.measure(points, ["day"])
         sizes = sorted(days.sizes.df.collect())
 
@@ -52,8 +55,10 @@ class DiverseSubset(StreamJob):
             summary = self._close_days(summary, run, fits_a_task=n_points <= days.capacity)
         self.summary.upsert(summary, batch_id)
 
-        latest = points.where(F.col("day") == F.lit(sizes[-1].day if sizes else None))
-        self.open_day.upsert(latest, batch_id)
+        last_day = F.lit(sizes[-1].day if sizes else None).cast("date")
+        self.waiting.append(arrivals.where(F.col("day") == last_day), batch_id)
+        self.open_day.upsert(self.spark.range(0, 1, 1, 1).select(last_day.alias("day")), batch_id)
+        latest = points.where(F.col("day") == last_day)
         picks = farthest_first(summary.unionByName(latest.drop("day")), self.summary_size)
         taken = greedy_matching(picks, self.k, order="pick", at_most=self.summary_size)
         self.selection.upsert(taken, batch_id)
@@ -85,7 +90,7 @@ class WindowDiversity(StreamJob):
         super().__init__(spark, folder)
         self.k = k
         self.n_days = n_days
-        self.points = self._appended("points", _DATED_POINTS)
+        self.points = self._daily("points", _DATED_POINTS)
         self.picks = self._stored("picks", f"day date, {_PICKS}", ["day"])
         self.selections = self._stored("selections", f"last_day date, {_SELECTION}", ["last_day"])
 
@@ -95,8 +100,8 @@ class WindowDiversity(StreamJob):
         if not days:
             return
         touched = F.col("day").isin(days)
-        self.points.append(dated, batch_id, partition_by=["day"])
-        revised = farthest_first(self.points.read().where(touched), self.k, ["day"])
+        self.points.append(dated, batch_id)
+        revised = farthest_first(self.points.read(days, batch_id + 1), self.k, ["day"])
         self.picks.upsert(revised, batch_id)
 
         windows = F.explode(F.sequence("day", F.date_add("day", self.n_days - 1)))

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from farflung.sources.stored import AppendedTable, StoredTable
+from farflung.plans.checkpoints import short_lived_checkpoints
+from farflung.sources.stored import AppendedTable, DailyTable, StoredTable
 
 
 class StreamJob(ABC):
@@ -38,7 +39,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.absorb)
+            .foreachBatch(self._run_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -47,8 +48,15 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_checkpoints(self.spark):
+            self.absorb(batch, batch_id)
+
     def _stored(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
     def _appended(self, name: str, schema: str) -> AppendedTable:
         return AppendedTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def _daily(self, name: str, schema: str) -> DailyTable:
+        return DailyTable(self.spark, f"{self.folder}/{name}", schema)

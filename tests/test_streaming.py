@@ -1,9 +1,12 @@
 """Streaming jobs give the same result as brute force, across a crash and a later delivery."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farflung.sources import files
 from farflung.sources.dataset import SCHEMAS, points_of, read_point_table
 from farflung.sources.text import stream_files
 from farflung.streaming.centers import CoveringCenters
@@ -16,7 +19,7 @@ from tests import expected_of_files as expected
 from tests import guarantees_of_files as guarantees
 from tests import shapes
 from tests.expected import lines_by_file
-from tests.support import arrow_table, assert_same_rows, points_frame, write_files
+from tests.support import arrow_table, assert_same_rows, points_frame, record_calls, write_files
 
 
 @pytest.fixture
@@ -90,7 +93,7 @@ def test_class_diameters(run, odd):
 
 
 def test_covering_centers(run, odd):
-    centers = run(CoveringCenters, "plane_points", 64, 2).result()
+    centers = run(CoveringCenters, "plane_points", 64).result()
     guarantees.stream_kcenter(centers.withColumnRenamed("id", "point_id").collect(), odd)
 
 
@@ -116,12 +119,47 @@ def test_a_day_too_large_for_a_task_is_absorbed_on_the_cluster(spark, tiny_block
     assert_same_rows(job.result().drop("vec").collect(), wanted)
 
 
-def test_covering_centers_keep_a_bounded_summary(spark, tmp_path):
-    points = shapes.copies(6000, 2)
-    job = CoveringCenters(spark, str(tmp_path), k=3, dim=2)
-    for batch_id in range(4):
-        job.absorb(points_frame(spark, points[batch_id::4]), batch_id)
-        assert job.summary.read().count() <= job.n_cells + 3 < 1000
+@pytest.mark.parametrize("dim", [2, 8])
+def test_covering_centers_keep_a_bounded_summary(spark, tmp_path, dim):
+    points = shapes.copies(6000, dim)
+    job = CoveringCenters(spark, str(tmp_path), k=3)
+    for batch_id in range(3):
+        job.absorb(points_frame(spark, points[2000 * batch_id :][:2000]), batch_id)
+    summary = job.summary.read().collect()
+    assert len(summary) <= job.size < 1000
+    assert bf.radius(points, [points[row.id] for row in summary]) <= 2 * summary[0].spacing
     centers = [points[row.id] for row in job.result().collect()]
     assert bf.radius(points, centers) <= 2.5 * bf.radius(points, bf.traverse(points, 3))
     assert len(centers) == 3 and len(list((tmp_path / "summary").iterdir())) == 2
+
+
+def test_twenty_batches_leave_no_checkpoint_or_broadcast_behind(spark, tmp_path, monkeypatch):
+    schema, inbox = "id long, vec array<double>, made_at timestamp_ntz", tmp_path / "inbox"
+    inbox.mkdir()
+    for i in range(20):
+        pq.write_table(arrow_table([(i, [float(i)], datetime(2025, 3, 3))], schema), inbox / f"{i}")
+    job = CenterCoverage(spark, str(tmp_path / "job"), points_frame(spark, shapes.spot(1, 1)))
+    before = files.names_in(spark, spark.sparkContext.getCheckpointDir())
+    broadcasts = record_calls(monkeypatch, spark.sparkContext, "broadcast")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(inbox))
+    assert job.catch_up(stream).first().n_points == 20
+    assert files.names_in(spark, spark.sparkContext.getCheckpointDir()) == before
+    assert not broadcasts
+
+
+def test_points_of_the_open_day_are_written_once_and_dropped_when_it_is_closed(spark, tmp_path):
+    job, points = DiverseSubset(spark, str(tmp_path), k=2, summary_size=4), shapes.clouds(40, 2)
+    n_stored = []
+    for batch_id, day in enumerate([1, 1, 2, 2]):
+        batch = points_frame(spark, points[batch_id::4], 1)
+        job.absorb(batch.selectExpr("*", f"make_date(2025, 3, {day}) AS arrived_at"), batch_id)
+        n_stored.append(len(pq.read_table(tmp_path / "waiting")))
+    assert n_stored == [10, 20, 30, 20]
+
+
+def test_only_the_days_asked_for_are_listed(spark, tmp_path):
+    table = WindowDiversity(spark, str(tmp_path), k=2, n_days=2).points
+    dated = points_frame(spark, shapes.clouds(9, 2)).selectExpr("*", "make_date(2025, 3, 1 + id % 3)")
+    table.append(dated.toDF("id", "vec", "day"), 0)
+    rows = table.read([datetime(2025, 3, 2).date()], before=1)
+    assert rows.count() == 3 and all("day=2025-03-02" in path for path in rows.inputFiles())
