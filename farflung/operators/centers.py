@@ -4,14 +4,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farflung.functions.geometry import distances
-from farflung.functions.kernels import Block, tabulate
+from farflung.functions.geometry import best_match, distances
+from farflung.functions.kernels import Block, Choice, tabulate
 from farflung.operators.assignment import assign, assign_in_each, covering_radius
 from farflung.operators.coresets import kcenter_coreset, merge_coresets
 from farflung.operators.traversal import farthest_first
 from farflung.plans.blocks import gather, pack
 from farflung.plans.checkpoints import snapshot
-from farflung.plans.joins import lookup
+from farflung.plans.joins import fan_out, lookup
 
 
 def two_round_centers(points: DataFrame, k: int, buckets: int) -> DataFrame:
@@ -68,15 +68,16 @@ def novelty(points: DataFrame, day: Column, k: int) -> DataFrame:
     ``avg_novelty``. The last three are null on the first day.
     """
     dated = points.select(day.alias("day"), "id", "vec")
-    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    known = (
-        gather(farthest_first(dated, k, ["day"]).select(*dated.columns), ["day"])
-        .withColumn("known", F.flatten(F.collect_list("points").over(earlier_days)))
-        .select("day", F.inline("known"))
-    )
+    turn = F.coalesce(F.unix_date("day"), F.lit(-(1 << 31))).alias("turn")
+    picks = snapshot(farthest_first(dated, k, ["day"]).select("id", "vec", turn))
+    known = snapshot((gather(picks.df) if picks.is_small else pack(picks.df)).toDF("known"))
+    nearest = Choice(_distance_to_earlier, "known", turn, adding="dist double")
+    measured = nearest.rows(fan_out(pack(dated, ["day"]), known), ["day"])
+    if not picks.is_small:
+        measured = measured.groupBy("day", "id").agg(F.min("dist").alias("dist"))
     most_novel = F.min_by("id", F.struct(-F.col("dist"), "id"))
     return (
-        assign(dated, known, on="day")
+        measured.withColumn("dist", F.nanvl("dist", F.lit(None)))
         .groupBy("day")
         .agg(
             F.count("*").alias("n_points"),
@@ -87,6 +88,13 @@ def novelty(points: DataFrame, day: Column, k: int) -> DataFrame:
     )
 
 
+def _distance_to_earlier(block: Block, known: Block, turn: int) -> tuple:
+    earlier = known.coords[known.field("turn") < turn]
+    if not len(earlier):
+        return block, np.full(len(block), np.nan)
+    return block, best_match(block.coords, earlier)[1]
+
+
 def _coverage_by_step(block: Block, path: Block) -> tuple:
     gap = np.full(len(block), np.inf)
     steps = []
