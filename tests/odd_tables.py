@@ -12,25 +12,28 @@ from tests.support import Tables, arrow_table
 # The last two sort one way in UTF-8 and the other way in UTF-16.
 LABELS = [*["hot"] * 5, None, "", "null", "Hot", "hot\t", "é", "é", "ｚ", "\U0001f539"]
 FILE_NAMES = ["b.txt", "B 1+1%20.txt", "a[0]*{x,y}\\.txt", "a#b=c", "ü.txt"]
+# Names that tell Spark to skip a file or to unzip it, whatever it holds.
+MISLEADING_FILE_NAMES = ["a._COPYING_", "a.gz"]
 
 # Deliberately corrupted or unusual lines, made up for the tests.
 RECORD_LINES = [
     *("", "   ", "7", "7 ", "7  a", " 7 a", "+07 a b", "-7 a  ", "7\ta", "7.0 a", "id class"),
     *("9223372036854775807 a", "9223372036854775808 a", "-9223372036854775808 a", "٧ a"),
-    *("7  a", "\t7 a", "- a", f"{'0' * 30}7 a"),
+    *("7  a", "\t7 a", "- a", f"{'0' * 30}7 a", "\ufeff7 a"),
 ]
 POINT_LINES = [
     *("", ",", "1", "1,2,,", "1, 2", ",1,2,3,4,5", "1,,3,4,5", "x0,x1,x2,x3,x4", "1;2;3;4;5"),
     *(" -1 ,+.5,2.,3E-2,-0,,", "1,2,3,4,5, ", "1,2,3,4,5,6", ",".join(["1"] * 1000)),
     *(f"1,2,3,4,{last}" for last in ("NaN", "-Infinity", "inf", "1e999", "1e-999", "5d", "0x5")),
     *(f"1,2,3,4,{last}" for last in ("\t5", "5 5", ".", "e5", "5e", "--5", "5_0")),
+    "\ufeff1,2,3,4,5",
 ]
 
 # The days span a change to summer time in the tests' time zone.
 FIRST_DELIVERY = datetime(2025, 3, 6)
 
 
-def write_odd_tables(folder, n_rows, span=2):
+def write_odd_tables(folder, n_rows, span=2, file_names=FILE_NAMES):
     """Write all tables with about ``n_rows`` rows, on a grid from ``-span`` to ``span``.
 
     A third of the vectors are copies of one corner, and a third of the ids share every bucket.
@@ -57,7 +60,7 @@ def write_odd_tables(folder, n_rows, span=2):
         return None if rng.random() < 0.05 else arrived - delay, arrived
 
     def lines(texts):
-        return [(i, rng.choice(FILE_NAMES), text) for i, text in zip(ids(len(texts)), texts)]
+        return [(i, rng.choice(file_names), text) for i, text in zip(ids(len(texts)), texts)]
 
     few = min(n_rows, 90)
     points = [(i, vec(8), rng.choice(LABELS), *times()) for i in ids(n_rows)]
