@@ -86,7 +86,7 @@ def _split_cells(blocks: Blocks) -> DataFrame:
             .drop("part")
             .repartition("cell", hash_bucket_of("id", math.ceil(n_blocks / n_cells)))
         )
-    return Groups.measure(routed, ["cell"]).solve(_search_cells, _split_cells)
+    return Groups.measure(routed, ["cell"]).solve(_search_cells, _split_cells, stored=True)
 
 
 def _route(block: Block, sample: Block) -> tuple:

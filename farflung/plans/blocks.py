@@ -193,10 +193,12 @@ class Groups:
         small: Callable[[DataFrame], DataFrame],
         large: Callable[[Blocks], DataFrame],
         limit: int | None = None,
+        stored: bool = False,
     ) -> DataFrame:
         """The rows that ``small`` makes of the groups that fit a block and ``large`` of the rest.
 
         ``small`` gets one block for each group of up to ``limit`` points, by default a full block.
+        Groups of both kinds share one evaluation of the points, unless those are ``stored`` already.
         """
         limit = limit or self.capacity
         if self.largest <= limit:
@@ -204,6 +206,10 @@ class Groups:
         if self.smallest > limit:
             return large(self.blocks())
         oversized = self.sizes.where(F.col("n_points") > limit)
+        if stored:
+            fitting = lookup(self.points, oversized, self.keys, "left_anti")
+            spread = replace(self, points=lookup(self.points, oversized, self.keys, "left_semi"))
+            return union_all([small(gather(fitting, self.keys)), large(spread.blocks())])
         with self.blocks().cached() as blocks:
             fitting = unpack(lookup(blocks.df, oversized, self.keys, "left_anti"), self.keys)
             spread = replace(blocks, df=lookup(blocks.df, oversized, self.keys, "left_semi"))
