@@ -43,7 +43,7 @@ class Part(NamedTuple):
     pages: int = 1
     chars: int = 0
     linked: int = 0
-    checksum: int | None = None
+    checksum: int | None = 0
     blocks: tuple[int, ...] | None = ()
 
 
