@@ -18,6 +18,8 @@ from farflung.plans.checkpoints import Snapshot, checkpoint, snapshot
 from farflung.plans.joins import lookup, salted_join
 from farflung.plans.limits import Limits, parallelism
 
+TILE_KEYS = ["bucket", "member_tile", "stray_tile"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -27,11 +29,14 @@ class Similarity:
         screen: a cheap test of their two sketches.
         contents: ``node, content`` for a table of nodes; only screened candidates are fetched.
         verify: the exact test of their two contents.
+        search: finds the links ``a, b`` among *suspects* without making rows of their pairs; see
+            :func:`stray_tiles` for their columns. Without it, each screened pair is verified.
     """
 
     screen: Callable[[Column, Column], Column]
     contents: Callable[[Snapshot], DataFrame]
     verify: Callable[[Column, Column], Column]
+    search: Callable[[Snapshot], DataFrame] | None = None
 
 
 def similar_groups(nodes: DataFrame, buckets: Column, similarity: Similarity) -> Snapshot:
@@ -57,13 +62,49 @@ def similar_groups(nodes: DataFrame, buckets: Column, similarity: Similarity) ->
     links = _verified(distinct_pairs(screened, "node", "pivot.node"), similarity)
     groups = connected_components(links)
 
-    links = _verified(_pairs_still_apart(others, groups, similarity), similarity)
+    links = _links_across(others, groups, similarity)
     if links.is_empty:
         return groups
     known = groups.df.where(F.col("node") != F.col("component")).toDF("a", "b")
     return connected_components(Snapshot(links.df.union(known), links.n_bytes + groups.n_bytes))
 
 
+def stray_tiles(members: DataFrame, cost: Column) -> tuple[DataFrame, DataFrame]:
+    """Tiles in which any two bucket mates of different groups meet, and a crowd never meets itself.
+
+    ``members`` has a ``bucket``, a ``node`` and its ``component``. One of any such two is a *stray*,
+    outside its bucket's ``largest`` group. Returns the members, and the strays, as structs
+    ``member`` and ``stray`` beside the ``TILE_KEYS``. The ``cost`` of a tile's rows is about 1.
+    """
+    mixed = (
+        members.groupBy("bucket", "component")
+        .agg(F.count("*").alias("n"), F.sum(cost).alias("cost"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("n", "component", "cost")).alias("top"), F.sum("cost").alias("cost"))
+        .select(
+            "bucket",
+            F.col("top.component").alias("largest"),
+            F.ceil("cost").alias("member_tiles"),
+            F.ceil(F.col("cost") - F.col("top.cost")).alias("stray_tiles"),
+        )
+        .where(F.col("stray_tiles") > 0)
+    )
+    marked = lookup(members, snapshot(mixed), ["bucket"])
+
+    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own_tile = hash_bucket_of("node", F.col(f"{side}_tiles"))
+        every_tile = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1))
+        return rows.select(
+            "bucket",
+            own_tile.alias(f"{side}_tile"),
+            every_tile.alias(f"{other}_tile"),
+            F.struct("largest", *members.drop("bucket").columns).alias(side),
+        ).repartition(parallelism(members.sparkSession), *TILE_KEYS)
+
+    strays = marked.where(F.col("component") != F.col("largest"))
+    return tiled(marked, "member", "stray"), tiled(strays, "stray", "member")
+
+
 def _verified(candidates: DataFrame, similarity: Similarity) -> Snapshot:
     pairs = snapshot(candidates)
     if pairs.is_empty:
@@ -80,46 +121,29 @@ def _verified(candidates: DataFrame, similarity: Similarity) -> Snapshot:
     )
 
 
-def _pairs_still_apart(members: DataFrame, groups: Snapshot, similarity: Similarity) -> DataFrame:
-    """Screened pairs of bucket mates in different groups.
-
-    One of any such two is a *stray*, outside its bucket's largest group. So strays are joined with
-    members, in tiles of bounded size, and the largest group never meets itself.
-    """
+def _links_across(members: DataFrame, groups: Snapshot, similarity: Similarity) -> Snapshot:
+    """The links between bucket mates that are still in different groups."""
     members = lookup(members.select("bucket", "node", "sketch"), groups, ["node"], "left")
     members = checkpoint(members.withColumn("component", F.coalesce("component", "node")))
-    spark = members.sparkSession
-    tile = Limits.of(spark).tile_points
-    mixed = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("component", "count").alias("largest"),
-            F.ceil(F.sum("count") / tile).alias("member_tiles"),
-            F.ceil((F.sum("count") - F.max("count")) / tile).alias("stray_tiles"),
-        )
-        .where(F.col("stray_tiles") > 0)
-    )
-    members = lookup(members, snapshot(mixed), ["bucket"])
-    members = members.withColumn("is_stray", F.col("component") != F.col("largest"))
-    keys = ["bucket", "member_tile", "stray_tile"]
-
-    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
-        own_tile = hash_bucket_of("node", F.col(f"{side}_tiles"))
-        every_tile = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1))
-        return rows.select(
-            "bucket",
-            own_tile.alias(f"{side}_tile"),
-            every_tile.alias(f"{other}_tile"),
-            F.struct("node", "sketch", "component", "is_stray").alias(side),
-        ).repartition(parallelism(spark), *keys)
+    cost = F.lit(1 / Limits.of(members.sparkSession).tile_points)
+    members, strays = stray_tiles(members, cost)
+    members, strays = members.hint("merge").alias("members"), strays.hint("merge").alias("strays")
 
     member, stray = F.col("member"), F.col("stray")
-    pairs = (
-        tiled(members, "member", "stray")
-        .join(tiled(members.where("is_stray"), "stray", "member").hint("merge"), keys)
-        .where(~member["is_stray"] | (member["component"] < stray["component"]))
-        .where(similarity.screen(member["sketch"], stray["sketch"]))
-    )
-    return distinct_pairs(pairs, "member.node", "stray.node")
+    in_largest = member["component"] == member["largest"]
+    could_link = [
+        *(F.col(f"members.{key}") == F.col(f"strays.{key}") for key in TILE_KEYS),
+        in_largest | (member["component"] < stray["component"]),
+        similarity.screen(member["sketch"], stray["sketch"]),
+    ]
+    if not similarity.search:
+        pairs = distinct_pairs(members.join(strays, could_link), "member.node", "stray.node")
+        return _verified(pairs, similarity)
+
+    # A crowd fills many buckets. They are searched as one, so that its members are fetched once.
+    suspects = members.join(strays, could_link, "left_semi").select("member.*")
+    suspects = suspects.union(strays.join(members, could_link, "left_semi").select("stray.*"))
+    suspects = snapshot(suspects.withColumnRenamed("largest", "bucket").distinct())
+    if suspects.is_empty:
+        return suspects.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return snapshot(distinct_pairs(similarity.search(suspects), "a", "b"))

@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 from farflung.arguments import require_positive
 from farflung.llm.arrays import matrix_rows, mix, stretches, text_slices
 from farflung.llm.frames import scratch_table, staged, texts_of, wrapped
-from farflung.llm.linking import Similarity, similar_groups
-from farflung.llm.probminhash import Shingles, probability_jaccard, signatures
-from farflung.plans.checkpoints import snapshot
+from farflung.llm.linking import TILE_KEYS, Similarity, similar_groups, stray_tiles
+from farflung.llm.probminhash import Overlaps, Shingles, probability_jaccard, signatures
+from farflung.plans.checkpoints import Snapshot, checkpoint, snapshot
 from farflung.plans.joins import lookup
 
 _SIGNED = "doc_id long, digest binary, has_words boolean, buckets array<long>, sketch array<long>"
 _SLICE_BYTES = 1 << 18
 # A pair at the threshold is screened out less than once in a million times.
 _SCREEN_DEVIATIONS = 5.5
+_ROUNDING = 1e-9
+# A tile holds this much text, and at most a thousand texts.
+_TILE_BYTES = 2 << 20
+_LEAST_TILE_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -53,6 +57,13 @@ class NearDuplicates:
         """The length of a signature."""
         return self.bands * self.band_registers
 
+    @property
+    def max_differing_bits(self) -> int:
+        """The most bits in which the sketches of a pair at the threshold can be expected to differ."""
+        chance = (1 - self.threshold) / 2
+        mean = self.registers * chance
+        return math.ceil(mean + _SCREEN_DEVIATIONS * math.sqrt(mean * (1 - chance)))
+
 
 def duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:
     """``doc_id, class_id`` for each row: the least id that a chain of near duplicates reaches.
@@ -74,8 +85,9 @@ def duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicates())
     )
     similarity = Similarity(
         lambda a, b: _sketches_agree(a, b, rule),
-        lambda nodes: lookup(texts.toDF("node", "content"), nodes, ["node"], "left_semi"),
-        lambda a, b: _exact_similarity(a, b, rule.shingle_words) >= rule.threshold - 1e-9,
+        lambda nodes: _contents(texts, nodes),
+        lambda a, b: _exact_similarity(a, b, rule.shingle_words) >= rule.threshold - _ROUNDING,
+        lambda suspects: _links_by_tiles(suspects, texts, rule),
     )
     with scratch_table(distinct, "distinct-texts") as originals:
         groups = similar_groups(originals.where("has_words"), F.col("buckets"), similarity)
@@ -131,13 +143,14 @@ def _signed(texts: DataFrame, rule: NearDuplicates) -> DataFrame:
     return texts.withColumn("digest", F.unhex(F.sha2("text", 256))).mapInArrow(run, _SIGNED)
 
 
+def _contents(texts: DataFrame, nodes: Snapshot) -> DataFrame:
+    return lookup(texts.toDF("node", "content"), nodes.select("node"), ["node"], "left_semi")
+
+
 def _sketches_agree(a: Column, b: Column, rule: NearDuplicates) -> Column:
-    """Whether as few bits differ as those of a pair at the threshold could."""
-    chance = (1 - rule.threshold) / 2
-    expected = rule.registers * chance
-    allowed = math.ceil(expected + _SCREEN_DEVIATIONS * math.sqrt(expected * (1 - chance)))
     words = range(math.ceil(rule.registers / 64))
-    return sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in words) <= allowed
+    differing = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in words)
+    return differing <= rule.max_differing_bits
 
 
 def _exact_similarity(a: Column, b: Column, shingle_words: int) -> Column:
@@ -150,3 +163,41 @@ def _exact_similarity(a: Column, b: Column, shingle_words: int) -> Column:
         return pa.array(values, pa.float64())
 
     return F.arrow_udf(similarity, "double")(a, b)
+
+
+def _links_by_tiles(suspects: Snapshot, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Links between the suspects' groups. A text travels once for each tile, not for each pair."""
+
+    def search(members: pa.Table, strays: pa.Table) -> pa.Table:
+        links = []
+        if len(members) and len(strays):
+            tiles = members["member"].combine_chunks(), strays["stray"].combine_chunks()
+            links += _spanning_links(*tiles, rule)
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+    fetched = checkpoint(suspects.df.join(_contents(texts, suspects).hint("merge"), "node"))
+    cost = F.greatest(F.octet_length("content") / _TILE_BYTES, F.lit(_LEAST_TILE_SHARE))
+    # Both sides stem from one table, and Spark tells their keys apart only once they are renamed.
+    sides = (side.toDF(*side.columns) for side in stray_tiles(fetched, cost))
+    members, strays = (side.groupBy(*TILE_KEYS) for side in sides)
+    return members.cogroup(strays).applyInArrow(search, "a long, b long")
+
+
+def _spanning_links(
+    members: pa.StructArray, strays: pa.StructArray, rule: NearDuplicates
+) -> Iterator[tuple[int, int]]:
+    """Pairs of components, just enough to join all that a stray and a member of two tiles link."""
+    both = pa.concat_arrays([members, strays])
+    shingles = Shingles.of(both.field("content"), rule.shingle_words)
+    overlaps, least = Overlaps(shingles), rule.threshold - _ROUNDING
+    sketches = both.field("sketch").flatten().to_numpy().view(np.uint64).reshape(len(both), -1)
+    groups, n_members = both.field("component").to_numpy().copy(), len(members)
+    for stray in range(n_members, len(both)):
+        differing = np.bitwise_count(sketches[:n_members] ^ sketches[stray]).sum(axis=1)
+        is_apart = groups[:n_members] != groups[stray]
+        screened = np.flatnonzero(is_apart & (differing <= rule.max_differing_bits))
+        for member in screened[overlaps.ceilings(stray, screened) >= least]:
+            own, other = groups[stray], groups[member]
+            if own != other and probability_jaccard(shingles[stray], shingles[member]) >= least:
+                groups[groups == own] = other
+                yield own, other

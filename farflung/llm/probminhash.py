@@ -56,6 +56,33 @@ class Shingles:
         return self.hashes[own], self.weights[own]
 
 
+class Overlaps:
+    """Bounds on the similarity of one text with many others of the same :class:`Shingles`."""
+
+    def __init__(self, shingles: Shingles):
+        distinct, self._codes = np.unique(shingles.hashes, return_inverse=True)
+        self._weights, self._offsets = shingles.weights, shingles.offsets
+        self._totals = np.diff(offsets_of(shingles.weights)[shingles.offsets])
+        self._marked = np.zeros(len(distinct))
+
+    def ceilings(self, text: int, others: np.ndarray) -> np.ndarray:
+        """At least the probability Jaccard with each other text, and just that without repeats.
+
+        It is ``1 / (1 / p + 1 / q - 1)``, where ``p`` and ``q`` are the shares of the two texts'
+        weights that lie on common shingles. No text may be without shingles.
+        """
+        own = slice(self._offsets[text], self._offsets[text + 1])
+        counts = self._offsets[others + 1] - self._offsets[others]
+        starts = offsets_of(counts)[:-1]
+        at = np.repeat(self._offsets[others] - starts, counts) + np.arange(counts.sum())
+        self._marked[self._codes[own]] = self._weights[own]
+        met = self._marked[self._codes[at]]
+        self._marked[self._codes[own]] = 0
+        p = np.add.reduceat(met, starts) / self._totals[text]
+        q = np.add.reduceat(self._weights[at] * (met > 0), starts) / self._totals[others]
+        return np.divide(p * q, p + q - p * q, out=np.zeros(len(others)), where=p > 0)
+
+
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """The sum over shared elements ``i`` of ``1 / sum_j max(a_j / a_i, b_j / b_i)``.
 

@@ -2,15 +2,17 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from farflung.llm import near_dedup
 from farflung.llm.near_dedup import drop_near_duplicates, duplicate_classes
-from farflung.llm.probminhash import Shingles, probability_jaccard, signatures
+from farflung.llm.probminhash import Overlaps, Shingles, probability_jaccard, signatures
 from tests.llm.support import ascii_words, changed, documents, least_of_component, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, record_calls
 
 
 def shingles_of(text, width=5):
@@ -28,6 +30,8 @@ def test_the_similarity_follows_its_definition(a, b):
     shingles = Shingles.of(pa.array([a, b]), 2)
     wanted = similarity(shingles_of(a, 2), shingles_of(b, 2))
     assert probability_jaccard(shingles[0], shingles[1]) == pytest.approx(wanted)
+    if a.strip() and b.strip():
+        assert Overlaps(shingles).ceilings(0, np.array([1]))[0] >= wanted - 1e-12
 
 
 def test_registers_agree_with_the_weighted_similarity_and_ignore_the_batch():
@@ -38,7 +42,8 @@ def test_registers_agree_with_the_weighted_similarity_and_ignore_the_batch():
     assert (signatures(Shingles.of(pa.array(texts[1:2]), 1), 4000) == registers[1]).all()
 
 
-def test_classes_equal_those_of_all_pairs(spark):
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_TILE_BYTES", 5000)
     base, short = prose(200, "base"), prose(49, "short")
     texts = [changed(base, *range(10, 10 + 12 * n, 12)) for n in range(9)]
     texts += [changed(base, place) for place in range(100, 130)] + [base.upper()] * 20
@@ -54,7 +59,9 @@ def test_classes_equal_those_of_all_pairs(spark):
     least = least_of_component(named, are_linked)
     assert least[60] == 59
     wanted = [(doc_id, least.get(doc_id)) for doc_id, _ in rows]
+    searches = record_calls(monkeypatch, near_dedup, "_links_by_tiles")
     assert_same_rows(duplicate_classes(documents(spark, rows)).collect(), wanted)
+    assert searches
 
 
 def test_one_row_of_each_class_stays(spark):
