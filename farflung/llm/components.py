@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.plans.checkpoints import Snapshot, snapshot
+from farflung.llm.frames import compact
+from farflung.plans.checkpoints import Snapshot
 from farflung.plans.joins import lookup
 
 # A star collapses in two steps under one order of the nodes, but a path needs fresh orders.
@@ -29,20 +30,20 @@ def connected_components(links: Snapshot) -> Snapshot:
     while not links.is_empty:
         steps.append(_leaders(links.df, seed=len(steps) // _STEPS_PER_ORDER))
         contracted = _follow(_follow(links.df, "a", steps[-1]), "b", steps[-1])
-        links = snapshot(distinct_pairs(contracted, "a", "b"))
+        links = compact(distinct_pairs(contracted, "a", "b"))
 
     leaders = steps.pop()
     while steps:
-        leaders = snapshot(_follow(steps.pop().df, "leader", leaders))
-    least = snapshot(leaders.df.groupBy("leader").agg(F.min("node").alias("component")))
-    return snapshot(lookup(leaders.df, least, ["leader"]).select("node", "component"))
+        leaders = compact(_follow(steps.pop().df, "leader", leaders))
+    least = compact(leaders.df.groupBy("leader").agg(F.min("node").alias("component")))
+    return compact(lookup(leaders.df, least, ["leader"]).select("node", "component"))
 
 
 def _leaders(links: DataFrame, seed: int) -> Snapshot:
     ends = F.explode(F.array("a", "b"))
     neighbours = links.withColumn("node", ends).withColumn("near", ends)
     first = F.min_by("near", F.xxhash64(F.lit(seed), "near"))
-    return snapshot(neighbours.groupBy("node").agg(first.alias("leader")))
+    return compact(neighbours.groupBy("node").agg(first.alias("leader")))
 
 
 def _follow(df: DataFrame, column: str, leaders: Snapshot) -> DataFrame:

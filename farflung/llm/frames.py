@@ -2,16 +2,18 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
 from farflung.functions.ids import lot_of
-from farflung.plans.checkpoints import run_folder, snapshot
+from farflung.plans.checkpoints import Snapshot, run_folder, snapshot
 from farflung.plans.joins import lookup
 from farflung.sources.files import OwnFolders
 
+_PARTITION_BYTES = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -36,6 +38,12 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return lookup(wrapped(docs, "doc_id"), ids, ["doc_id"], "left_anti").select("row.*")
 
 
+def compact(df: DataFrame) -> Snapshot:
+    """A snapshot of narrow rows, read back in only as many partitions as its measured size needs."""
+    saved = snapshot(df)
+    return replace(saved, df=saved.df.coalesce(1 + saved.n_bytes // _PARTITION_BYTES))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once, into a Parquet table in the shared folder.
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from farflung.functions.ids import hash_bucket_of
 from farflung.llm.components import connected_components, distinct_pairs
-from farflung.plans.checkpoints import Snapshot, checkpoint, snapshot
+from farflung.llm.frames import compact
+from farflung.plans.checkpoints import Snapshot, checkpoint
 from farflung.plans.joins import lookup, salted_join
 from farflung.plans.limits import Limits, parallelism
 
@@ -48,14 +49,14 @@ def similar_groups(nodes: DataFrame, buckets: Column, similarity: Similarity) ->
     bucket = F.explode_outer(buckets).alias("bucket")
     # A partition sized for nodes would spill once it is exploded into their buckets.
     spread = nodes.repartition(parallelism(nodes.sparkSession), "node")
-    crowds = snapshot(spread.select(bucket).groupBy("bucket").count().where(F.col("count") > 1))
+    crowds = compact(spread.select(bucket).groupBy("bucket").count().where(F.col("count") > 1))
     members = lookup(nodes.select("node", bucket), crowds, ["bucket"])
     members = members.join(nodes.select("node", "sketch").hint("merge"), "node")
     # The original of a family of near copies has the most bucket mates, and is near to most.
     mates = F.sum("count").over(Window.partitionBy("node"))
     members = checkpoint(members.withColumn("mates", mates))
     pivot = F.max(F.struct("mates", "node", "sketch")).alias("pivot")
-    members = lookup(members, snapshot(members.groupBy("bucket").agg(pivot)), ["bucket"])
+    members = lookup(members, compact(members.groupBy("bucket").agg(pivot)), ["bucket"])
     others = members.where(F.col("node") != F.col("pivot.node"))
 
     screened = others.where(similarity.screen(F.col("sketch"), F.col("pivot.sketch")))
@@ -89,7 +90,7 @@ def stray_tiles(members: DataFrame, cost: Column) -> tuple[DataFrame, DataFrame]
         )
         .where(F.col("stray_tiles") > 0)
     )
-    marked = lookup(members, snapshot(mixed), ["bucket"])
+    marked = lookup(members, compact(mixed), ["bucket"])
 
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
         own_tile = hash_bucket_of("node", F.col(f"{side}_tiles"))
@@ -106,13 +107,13 @@ def stray_tiles(members: DataFrame, cost: Column) -> tuple[DataFrame, DataFrame]
 
 
 def _verified(candidates: DataFrame, similarity: Similarity) -> Snapshot:
-    pairs = snapshot(candidates)
+    pairs = compact(candidates)
     if pairs.is_empty:
         return pairs
     ends = pairs.df.withColumn("node", F.explode(F.array("a", "b")))
-    contents = similarity.contents(snapshot(ends.select("node").distinct()))
+    contents = similarity.contents(compact(ends.select("node").distinct()))
     first, second = (F.max(F.when(F.col("node") == F.col(end), F.col("content"))) for end in "ab")
-    return snapshot(
+    return compact(
         salted_join(ends, contents, ["node"])
         .groupBy("a", "b")
         .agg(first.alias("first"), second.alias("second"))
@@ -143,7 +144,7 @@ def _links_across(members: DataFrame, groups: Snapshot, similarity: Similarity)
     # A crowd fills many buckets. They are searched as one, so that its members are fetched once.
     suspects = members.join(strays, could_link, "left_semi").select("member.*")
     suspects = suspects.union(strays.join(members, could_link, "left_semi").select("stray.*"))
-    suspects = snapshot(suspects.withColumnRenamed("largest", "bucket").distinct())
+    suspects = compact(suspects.withColumnRenamed("largest", "bucket").distinct())
     if suspects.is_empty:
         return suspects.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return snapshot(distinct_pairs(similarity.search(suspects), "a", "b"))
+    return compact(distinct_pairs(similarity.search(suspects), "a", "b"))
