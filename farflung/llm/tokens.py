@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from farflung.arguments import require_positive
-from farflung.llm.arrays import offsets_of, stretches, text_slices, unroll
+from farflung.llm.arrays import list_array, offsets_of, stretches, text_slices, unroll
 from farflung.llm.frames import texts_of
 from farflung.llm.words import NON_SPACE, Words
 
@@ -20,8 +21,9 @@ ID_BYTES = 4
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLICE_BYTES = 4 << 20
-_CALL_BYTES = 1 << 16
+_CALL_BYTES = 1 << 11
 _REMEMBERED_WORDS = 1 << 20
+_SEPARATOR = "~"
 _SPACING_PROBE = " It's  2 words,\tor\r\n\nmore: über 100 .\x0b\x0c. "
 
 
@@ -35,13 +37,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     ``tokenizer_path`` is a ``tokenizers`` JSON file on the machine that starts the job.
     """
     require_positive(max_length=max_length)
+    # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
     definition = Path(tokenizer_path).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_slices(batches, _SLICE_BYTES):
-            encoder = encoder or _Encoder(definition)
-            ids, offsets = encoder.encode(batch["text"])
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(shared.value["definition"])
+            ids, offsets = shared.value["encoder"].encode(batch["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             yield _cut(batch["doc_id"], ids, np.diff(offsets) + 1, max_length)
 
@@ -69,6 +73,8 @@ class _Encoder:
     """Tokenizes texts. If the tokenizer drops white space, each distinct word is encoded once."""
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -94,7 +100,7 @@ class _Encoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         words = pa.concat_arrays([self._words, distinct.take(new)])
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(distinct.take(new))])
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(distinct.take(new))])
         # Frequent words turn up early, so the earliest are the ones worth remembering.
         kept = np.arange(min(len(words), _REMEMBERED_WORDS))
         is_full = len(kept) < len(words)
@@ -102,6 +108,22 @@ class _Encoder:
         self._word_ids = word_ids.take(kept) if is_full else word_ids
         return word_ids.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words as one text, not one by one, and cut its ids at a separator."""
+        parts = [self._encode_each(words[:0])]
+        separator = self._encode_each(pa.array([_SEPARATOR])).values.to_numpy()
+        for rows in stretches(pc.binary_length(words).to_numpy(), _CALL_BYTES):
+            joined = f" {_SEPARATOR} ".join([*words[rows].to_pylist(), ""])
+            (encoding,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.uint32)
+            ends = np.flatnonzero(np.isin(ids, separator))
+            if len(separator) == 1 and len(ends) == len(words[rows]):
+                offsets = np.append(0, ends - np.arange(len(ends)))
+                parts.append(list_array(offsets, np.delete(ids, ends)))
+            else:
+                parts.append(self._encode_each(words[rows]))
+        return pa.concat_arrays(parts)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.uint32()))]
         for rows in stretches(pc.binary_length(texts).to_numpy(), _CALL_BYTES):

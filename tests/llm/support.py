@@ -44,7 +44,7 @@ def odd_rows():
         (-3, " \n\t\n"),
         (-4, "?!"),
         (-5, prose(60_000, "long")),
-        (-6, "İ ẞ \U0001f539 é \x00 it's 10,5"),
+        (-6, "İ ẞ \U0001f539 é \x00 it's 10,5 a~b ~"),
         (None, prose(20, "nameless")),
         (2**63 - 1, twin),
         (-7, twin),
