@@ -32,7 +32,7 @@ _CACHED_WRAPPERS = 256
 def learn_wrappers(pages: DataFrame, max_parts: int = 2000) -> DataFrame:
     """``host, wrapper``: for each host, a wrapper that generalises all of its pages, as JSON.
 
-    Pages of one shape are merged where they lie. Different shapes are then aligned in a fixed order,
+    Pages of one shape are merged where they lie. Other shapes are then aligned in a fixed order,
     first within lanes, so that no task meets all shapes of a large host. Pages without a host
     share the host "". A wrapper remembers its ``max_parts`` commonest parts; rarer ones are still
     extracted, on the evidence of their own page.
@@ -93,7 +93,8 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
 def _hosted(pages: DataFrame) -> DataFrame:
     host = F.coalesce(host_of(F.make_valid_utf8("url")), F.lit("")).alias("host")
-    return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host, text_of("html"))
+    page_id = F.col("page_id").cast("long").alias("page_id")
+    return pages.select(page_id, "url", host, text_of("html"))
 
 
 def _wrapper_rows(rows: Iterable[tuple[str, int, str]]) -> pa.RecordBatch:

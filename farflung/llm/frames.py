@@ -39,7 +39,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def compact(df: DataFrame) -> Snapshot:
-    """A snapshot of narrow rows, read back in only as many partitions as its measured size needs."""
+    """A snapshot of narrow rows, read back in only as many partitions as its size needs."""
     saved = snapshot(df)
     return replace(saved, df=saved.df.coalesce(1 + saved.n_bytes // _PARTITION_BYTES))
 

@@ -128,7 +128,8 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     """Each line with words, by its place; its ``node`` is a 64-bit hash of those words."""
     lines = docs.select("doc_id", "doc", _numbered_lines())
     lines = lines.withColumn("words", _words_of("line")).drop("line")
-    return with_simhash(lines.withColumns({"node": F.xxhash64("words"), "n_words": F.size("words")}))
+    lines = lines.withColumns({"node": F.xxhash64("words"), "n_words": F.size("words")})
+    return with_simhash(lines)
 
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
@@ -179,7 +180,8 @@ def _are_similar(a: Column, b: Column, min_similarity: float) -> Column:
         return edits + F.levenshtein(*(F.substring(line, start, _ALIGNED_WORDS) for line in (a, b)))
 
     # Aligning stretch by stretch takes linear time, and can only overestimate the distance.
-    at_most = F.aggregate(F.sequence(F.lit(1), longer, F.lit(_ALIGNED_WORDS)), F.lit(0), add_stretch)
+    starts = F.sequence(F.lit(1), longer, F.lit(_ALIGNED_WORDS))
+    at_most = F.aggregate(starts, F.lit(0), add_stretch)
     within_allowed = F.call_function("levenshtein", a, b, allowed) >= 0
     return (at_most <= allowed) | ((longer > _ALIGNED_WORDS) & within_allowed)
 

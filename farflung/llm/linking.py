@@ -73,7 +73,7 @@ def similar_groups(nodes: DataFrame, buckets: Column, similarity: Similarity) ->
 def stray_tiles(members: DataFrame, cost: Column) -> tuple[DataFrame, DataFrame]:
     """Tiles in which any two bucket mates of different groups meet, and a crowd never meets itself.
 
-    ``members`` has a ``bucket``, a ``node`` and its ``component``. One of any such two is a *stray*,
+    ``members`` has a ``bucket``, a ``node`` and its ``component``. One of the two is a *stray*,
     outside its bucket's ``largest`` group. Returns the members, and the strays, as structs
     ``member`` and ``stray`` beside the ``TILE_KEYS``. The ``cost`` of a tile's rows is about 1.
     """

@@ -31,7 +31,7 @@ _CUE_FACTOR = 4
 
 
 class _Region(NamedTuple):
-    """A part of the page at hand, with the mean characters per page that the wrapper found in it."""
+    """A part of the page at hand, with the mean characters per page that the wrapper saw in it."""
 
     tag: str
     part: Part

@@ -59,7 +59,7 @@ class NearDuplicates:
 
     @property
     def max_differing_bits(self) -> int:
-        """The most bits in which the sketches of a pair at the threshold can be expected to differ."""
+        """The most bits in which the sketches of a pair at the threshold may differ."""
         chance = (1 - self.threshold) / 2
         mean = self.registers * chance
         return math.ceil(mean + _SCREEN_DEVIATIONS * math.sqrt(mean * (1 - chance)))

@@ -81,7 +81,7 @@ class MultiIndex:
         return cls(quantizer, entries, counts, dim)
 
     def calibrate(self, queries: DataFrame, k: int, recall: float, n_trials: int) -> Calibration:
-        """The fewest candidates that reach ``recall`` against brute force on some of the queries."""
+        """The fewest candidates that reach ``recall`` against brute force on some queries."""
         trials = bounded_sample(queries, n_trials, "id").toArrow()
         ids, matrix, dim = trials["id"].to_numpy(), _matrix(trials["vec"], self.dim), self.dim
 
@@ -136,10 +136,11 @@ class MultiIndex:
 
     def _pages(self, page_rows: int) -> DataFrame:
         filled = np.flatnonzero(self.counts)
-        layout = {"cell": filled, "start": offsets_of(self.counts)[filled], "n": self.counts[filled]}
+        starts = offsets_of(self.counts)
+        layout = {"cell": filled, "start": starts[filled], "n": self.counts[filled]}
         layout = snapshot(self.entries.sparkSession.createDataFrame(pa.table(layout)))
         page = F.floor((F.col("start") + hash_bucket_of("id", F.col("n"))) / page_rows)
-        return lookup(self.entries, layout, ["cell"]).select(page.alias("page"), "id", "vec", "cell")
+        return lookup(self.entries, layout, ["cell"]).withColumn("page", page).drop("start", "n")
 
     def _probes(self, queries: DataFrame, n_candidates: int, page_rows: int) -> DataFrame:
         """Each query once for every page that it visits, with the cells to rerank there."""

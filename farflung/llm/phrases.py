@@ -45,7 +45,8 @@ class Postings:
     def next_position(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Where each term next occurs, from a position on; beyond every segment if it doesn't."""
         base = terms << _POSITION_BITS
-        return np.minimum(self.keys[self.keys.searchsorted(base + positions)] - base, _POSITION_MASK)
+        found = self.keys[self.keys.searchsorted(base + positions)]
+        return np.minimum(found - base, _POSITION_MASK)
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,8 @@ from farflung.llm.words import ALPHANUMERIC, Words
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MAX_BURST = 64
 
+WeightedSet = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Shingles:
@@ -46,12 +48,13 @@ class Shingles:
         for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
             hashes[start:end].sort()
         firsts = np.flatnonzero((places == 0) | (hashes != np.roll(hashes, 1)))
-        return cls(hashes[firsts], np.diff(firsts, append=len(hashes)), firsts.searchsorted(offsets))
+        weights = np.diff(firsts, append=len(hashes))
+        return cls(hashes[firsts], weights, firsts.searchsorted(offsets))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def __getitem__(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+    def __getitem__(self, text: int) -> WeightedSet:
         own = slice(self.offsets[text], self.offsets[text + 1])
         return self.hashes[own], self.weights[own]
 
@@ -83,7 +86,7 @@ class Overlaps:
         return np.divide(p * q, p + q - p * q, out=np.zeros(len(others)), where=p > 0)
 
 
-def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+def probability_jaccard(a: WeightedSet, b: WeightedSet) -> float:
     """The sum over shared elements ``i`` of ``1 / sum_j max(a_j / a_i, b_j / b_i)``.
 
     With equal weights this is the Jaccard index (Moulton and Jiang, 2018).

@@ -44,11 +44,13 @@ WITH texts AS (
   FROM texts
 ), windows AS (
   SELECT item_id, least(len(words), 10) AS width, unnest(list_transform(
-    range(greatest(len(words) - 9, 1)), lambda i: array_to_string(words[i + 1:i + 10], ' '))) AS phrase
+    range(greatest(len(words) - 9, 1)),
+    lambda i: array_to_string(words[i + 1:i + 10], ' '))) AS phrase
   FROM split WHERE kind = 'item' AND len(words) > 0
 ), runs AS (
   SELECT doc_id, width, unnest(range(len(words) - width + 1)) AS start, unnest(list_transform(
-    range(len(words) - width + 1), lambda i: array_to_string(words[i + 1:i + width], ' '))) AS phrase
+    range(len(words) - width + 1),
+    lambda i: array_to_string(words[i + 1:i + width], ' '))) AS phrase
   FROM split, (SELECT DISTINCT width FROM windows) WHERE kind = 'doc'
 ), hits AS (
   SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id)) AS items
@@ -134,9 +136,10 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the largest inner product."""
-    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding").toDF("id", "vec")
+    vectors = read_table(spark, sf_dir, "embeddings").selectExpr("vec_id AS id", "embedding AS vec")
     queries = vectors.where(F.col("id") % QUERY_STRIDE == 0)
-    return nearest_by_inner_product(vectors, queries, N_NEIGHBOURS).withColumnRenamed("id", "vec_id")
+    found = nearest_by_inner_product(vectors, queries, N_NEIGHBOURS)
+    return found.withColumnRenamed("id", "vec_id")
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -126,7 +126,8 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, max_severity: float) -> DataFrame:
     """The rows of ``docs``, with all columns, but for ids with a higher expected severity."""
-    return without(docs, score_severity(docs, model).where(F.col("expected_severity") > max_severity))
+    scores = score_severity(docs, model)
+    return without(docs, scores.where(F.col("expected_severity") > max_severity))
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,10 @@ from farflung.plans.checkpoints import snapshot
 from farflung.plans.joins import lookup
 
 # The host and the path of a URL, with or without scheme, user, port, query and fragment.
-_URL = r"^\s*(?:(?:[a-zA-Z][\w+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#\s]*+)"
+_URL = (
+    r"^\s*(?:(?:[a-zA-Z][\w+.-]*+:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#\s]*+)"
+)
 _END_OF_TIME = 1 << 60
 # Grids of time get coarser by this many bits from one to the next.
 _GRID_BITS = 4
@@ -68,7 +71,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``blocked`` to each capture (``url, fetched_at``), and the entry that decided it.
 
     Of the entries in force at the fetch, that with the longest domain, and then the longest path,
-    decides; its ``pattern``, ``action``, ``valid_from`` and ``valid_to`` are added too. Without one,
+    decides; its ``pattern``, ``action``, ``valid_from`` and ``valid_to`` are added. Without one,
     as for a null URL or time, they are null and the capture is not blocked. Hosts are compared
     without case, paths with it. All rows, repeated ones too, and all columns are kept, except that
     the new columns replace their namesakes.
@@ -138,8 +141,9 @@ def _on_grids(intervals: DataFrame) -> DataFrame:
     """
     end = F.coalesce(_micros("valid_to"), F.lit(_END_OF_TIME))
     n_bits = F.length(F.bin(F.col("end") - F.col("start")))
+    grid = F.least(F.ceil(n_bits / _GRID_BITS) * _GRID_BITS, F.lit(63)).cast("int")
     return (
         intervals.withColumns({"start": _micros("valid_from"), "end": end})
-        .withColumn("grid", F.least(F.ceil(n_bits / _GRID_BITS) * _GRID_BITS, F.lit(63)).cast("int"))
+        .withColumn("grid", grid)
         .withColumn("cell", F.explode(F.expr("sequence(start >> grid, (end - 1) >> grid)")))
     )

@@ -50,7 +50,7 @@ class WordVectors:
         sums, cosines = np.zeros((len(texts), self.table.shape[1])), np.zeros(len(texts))
         for text, (first, end) in enumerate(pairwise(words.offsets.tolist())):
             for start in range(first, end, _WORDS_AT_ONCE):
-                vectors = self.table.take(rows[start : min(start + _WORDS_AT_ONCE + 1, end)], axis=0)
+                vectors = self.table.take(rows[start:end][: _WORDS_AT_ONCE + 1], axis=0)
                 sums[text] += vectors[:_WORDS_AT_ONCE].sum(axis=0)
                 cosines[text] += np.einsum("ij,ij->", vectors[1:], vectors[:-1])
         means = sums / np.maximum(words.counts, 1)[:, None]

@@ -170,7 +170,7 @@ def _grouped(parts: Sequence[Part]) -> Part:
 
 def _regrouped(parts: Sequence[Part], others: Sequence[Part]) -> list[Part]:
     """Bracket the runs that the other side knows as groups, so that they can align with them."""
-    bodies = {tuple(c.key for c in other.children) for other in others if other.label == GROUP_LABEL}
+    bodies = {tuple(c.key for c in part.children) for part in others if part.label == GROUP_LABEL}
     keys, regrouped, start = tuple(part.key for part in parts), [], 0
     while start < len(parts):
         widths = range(_MAX_GROUP_PARTS, 1, -1)
