@@ -55,7 +55,7 @@ def assigner(
     match = partial(_match, farthest=farthest, exclude_self=exclude_self)
     if sites.is_small:
         return _broadcast_assigner(listed, keys, match)
-    return lambda points: _best_offers(_offers_by_blocks(points, listed, keys, match), keys, farthest)
+    return lambda rows: _best_offers(_offers_by_blocks(rows, listed, keys, match), keys, farthest)
 
 
 def assign_in_each(points: DataFrame, sites: DataFrame, site_set: str) -> DataFrame:

@@ -33,7 +33,8 @@ def sampled_diameter(points: DataFrame | Groups, k: int, seed: int = DEFAULT_SEE
     triangle inequality, that is at least half the true diameter.
     """
     groups = Groups.of(points)
-    draws = Block.collect(sample_points(groups.points.select("id", "vec"), k, seed, groups.n_points))
+    sample = sample_points(groups.points.select("id", "vec"), k, seed, groups.n_points)
+    draws = Block.collect(sample)
 
     def farthest_from_draws(block: Block) -> tuple:
         at, dist = best_match(draws.coords, block.coords, farthest=True)

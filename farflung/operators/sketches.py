@@ -29,7 +29,8 @@ def approx_top_classes(records: DataFrame, n: int, tracked: int = 10_000) -> Dat
     """
     require_positive(n=n, tracked=tracked)
     labels, tracked = records.select("label"), max(n, tracked)
-    summaries = labels.mapInArrow(partial(_frequent_labels, tracked=tracked), "label string, n long")
+    summarize = partial(_frequent_labels, tracked=tracked)
+    summaries = labels.mapInArrow(summarize, "label string, n long")
     likeliest = merge_class_counts(summaries).orderBy(F.desc("n"), "label").limit(tracked)
     candidates = lookup(labels, snapshot(likeliest), ["label"], "left_semi")
     total_rows = labels.agg(F.count("*")).scalar().alias("total_rows")
@@ -71,7 +72,8 @@ def _frequent_labels(batches: Iterator[pa.RecordBatch], tracked: int) -> Iterato
         counts = counts.sort_by([("n_sum", "descending"), ("label", "ascending")])
         # Every counter gives up as much as the largest that is dropped.
         toll = counts["n_sum"][tracked] if len(counts) > tracked else 0
-        return pa.table({"label": counts["label"], "n": pc.subtract(counts["n_sum"], toll)})[:tracked]
+        kept = counts[:tracked]
+        return pa.table({"label": kept["label"], "n": pc.subtract(kept["n_sum"], toll)})
 
     parts, n_held = [], 0
     for batch in batches:

@@ -198,7 +198,7 @@ class Groups:
         """The rows that ``small`` makes of the groups that fit a block and ``large`` of the rest.
 
         ``small`` gets one block for each group of up to ``limit`` points, by default a full block.
-        Groups of both kinds share one evaluation of the points, unless those are ``stored`` already.
+        Groups of both kinds share one evaluation of the points, unless those are ``stored``.
         """
         limit = limit or self.capacity
         if self.largest <= limit:

@@ -47,7 +47,7 @@ class CoveringCenters(StreamJob):
         ids, spacing = known.ids, known.field("spacing").max(initial=0.0)
         coords = known.coords if len(known) else np.empty((0, groups.dim))
 
-        # Each pass draws from the points that the summary doesn't cover yet, until it gets them all.
+        # Each pass draws from the points that the summary doesn't cover yet, until one gets all.
         n_drawn = n_wanted = 2 * self.size
         with groups.blocks().cached() as blocks:
             while n_drawn == n_wanted:
@@ -101,7 +101,7 @@ def _spaced(coords: np.ndarray, spacing: float) -> np.ndarray:
 
 
 def _apart(coords: np.ndarray, sites: np.ndarray, spacing: float) -> np.ndarray:
-    """The positions of the points more than ``spacing`` from all sites, by a sweep along an axis."""
+    """The positions of the points more than ``spacing`` from all sites, by sweeping an axis."""
     is_apart = np.ones(len(coords), bool)
     if len(coords) and len(sites):
         axis = sites.var(axis=0).argmax()
