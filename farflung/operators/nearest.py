@@ -8,10 +8,11 @@ that lie within its ``reach``, the distance to the nearest other point known so
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.geometry import best_match
@@ -21,7 +22,7 @@ from farflung.operators.assignment import assign
 from farflung.operators.sampling import sample_blocks
 from farflung.plans.blocks import Blocks, Groups
 from farflung.plans.checkpoints import checkpoint, snapshot
-from farflung.plans.joins import lookup
+from farflung.plans.joins import lookup, union_all
 from farflung.plans.limits import parallelism
 
 # In more dimensions a point's reach crosses most cuts, and splitting space saves nothing.
@@ -67,26 +68,52 @@ def _nearest_locations(locations: DataFrame) -> DataFrame:
 
 
 def _search_cells(cells: DataFrame) -> DataFrame:
-    def search(cell: Block) -> tuple:
-        return cell.ids, *_nearest_among(cell, cell[cell.field("resides")])
+    return _search(cells.withColumn("sites", _residents()), "sites")
 
-    return tabulate(cells, search, schema="id long, site_id long, dist double")
+
+def _search(blocks: DataFrame, sites: str) -> DataFrame:
+    def search(block: Block, sites: Block) -> tuple:
+        return block.ids, *_nearest_among(block, sites)
+
+    return tabulate(blocks, search, sites, schema="id long, site_id long, dist double")
+
+
+def _residents() -> Column:
+    return F.filter("points", lambda point: point["resides"])
 
 
 def _split_cells(blocks: Blocks) -> DataFrame:
+    """Split cells among their residents, so that each level leaves fewer of them in a cell.
+
+    Visitors may reach every part and never become fewer. Once a cell's sample holds all its
+    residents, they are brought to the blocks instead.
+    """
     n_blocks = math.ceil(blocks.largest / blocks.capacity)
     n_cells = min(_MAX_CELLS_PER_SPLIT, 4 * n_blocks)
+    n_sampled = n_cells * _SAMPLE_PER_CELL
+    is_whole = F.size("sample") < n_sampled
     with blocks.cached():
-        samples = sample_blocks(blocks, n_cells * _SAMPLE_PER_CELL)
-        guided = lookup(blocks.df, snapshot(samples.toDF("cell", "sample")), ["cell"])
+        residents = blocks.df.withColumn("points", _residents()).where(F.size("points") > 0)
+        samples = snapshot(
+            sample_blocks(replace(blocks, df=residents), n_sampled).toDF("cell", "sample"),
+            n_whole=F.count_if(is_whole),
+            n_crowded=F.count_if(~is_whole),
+        )
+        offers = []
+        if samples.metrics["n_whole"] or not samples.metrics["n_crowded"]:
+            served = lookup(blocks.df, samples.where(is_whole), ["cell"])
+            offers.append(checkpoint(_search(served, "sample")))
+        if not samples.metrics["n_crowded"]:
+            return offers[0]
         route = Choice(_route, "sample", adding="part long, resides boolean, reach double")
         routed = checkpoint(
-            route.rows(guided, ["cell"])
+            route.rows(lookup(blocks.df, samples.where(~is_whole), ["cell"]), ["cell"])
             .withColumn("cell", F.xxhash64("cell", "part"))
             .drop("part")
             .repartition("cell", hash_bucket_of("id", math.ceil(n_blocks / n_cells)))
         )
-    return Groups.measure(routed, ["cell"]).solve(_search_cells, _split_cells, stored=True)
+    parts = Groups.measure(routed, ["cell"])
+    return union_all([*offers, parts.solve(_search_cells, _split_cells, stored=True)])
 
 
 def _route(block: Block, sample: Block) -> tuple:
