@@ -1,38 +1,23 @@
 """The exact nearest other point of every point.
 
 Copies of a vector are each other's neighbours and are settled by grouping. The distinct locations
-are split into cells at the medians of a sample, so cells follow the density of the data, and a
-cell that is still too large is split again. A point *resides* in one cell, and also visits those
-that lie within its ``reach``, the distance to the nearest other point known so far.
+meet in cells, where a point's reach is the distance to the nearest other point known so far.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import replace
-from functools import partial
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.geometry import best_match
-from farflung.functions.ids import hash_bucket_of
-from farflung.functions.kernels import Block, Choice, tabulate
+from farflung.functions.kernels import Block
 from farflung.operators.assignment import assign
-from farflung.operators.sampling import sample_blocks
-from farflung.plans.blocks import Blocks, Groups
-from farflung.plans.checkpoints import checkpoint, snapshot
-from farflung.plans.joins import lookup, union_all
+from farflung.operators.cells import CellSearch, leaves_in_reach, one_cell
+from farflung.plans.checkpoints import snapshot
+from farflung.plans.joins import lookup
 from farflung.plans.limits import parallelism
 
 # In more dimensions a point's reach crosses most cuts, and splitting space saves nothing.
 _MAX_SPLIT_DIM = 3
-_MAX_CELLS_PER_SPLIT = 256
-_SAMPLE_PER_CELL = 32
-# Within a task, space is split further until this few points can be compared directly.
-_LEAF_POINTS = 256
-# Keeps a bound true in spite of rounding.
-_SAFETY = 1 + 1e-9
 
 
 def nearest_neighbours(points: DataFrame) -> DataFrame:
@@ -59,82 +44,27 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
 
 def _nearest_locations(locations: DataFrame) -> DataFrame:
     """Offers ``id, site_id, dist``, among which is the nearest other location of each."""
-    start = {"cell": F.lit(0).cast("long"), "resides": F.lit(True), "reach": F.lit(np.inf)}
-    groups = Groups.measure(locations.withColumns(start), ["cell"])
+    groups = one_cell(locations, np.inf)
     if groups.dim > _MAX_SPLIT_DIM:
         spread = locations.repartition(parallelism(locations.sparkSession), "id")
         return assign(spread, locations, exclude_self=True).drop("vec")
-    return groups.solve(_search_cells, _split_cells)
-
-
-def _search_cells(cells: DataFrame) -> DataFrame:
-    return _search(cells.withColumn("sites", _residents()), "sites")
-
-
-def _search(blocks: DataFrame, sites: str) -> DataFrame:
-    def search(block: Block, sites: Block) -> tuple:
-        return block.ids, *_nearest_among(block, sites)
-
-    return tabulate(blocks, search, sites, schema="id long, site_id long, dist double")
 
+    def offers(points: Block, sites: Block) -> tuple:
+        return points.ids, *_nearest_among(points, sites)
 
-def _residents() -> Column:
-    return F.filter("points", lambda point: point["resides"])
+    return CellSearch(offers, "id long, site_id long, dist double", _nearest_in_block).run(groups)
 
 
-def _split_cells(blocks: Blocks) -> DataFrame:
-    """Split cells among their residents, so that each level leaves fewer of them in a cell.
-
-    Visitors may reach every part and never become fewer. Once a cell's sample holds all its
-    residents, they are brought to the blocks instead.
-    """
-    n_blocks = math.ceil(blocks.largest / blocks.capacity)
-    n_cells = min(_MAX_CELLS_PER_SPLIT, 4 * n_blocks)
-    n_sampled = n_cells * _SAMPLE_PER_CELL
-    is_whole = F.size("sample") < n_sampled
-    with blocks.cached():
-        residents = blocks.df.withColumn("points", _residents()).where(F.size("points") > 0)
-        samples = snapshot(
-            sample_blocks(replace(blocks, df=residents), n_sampled).toDF("cell", "sample"),
-            n_whole=F.count_if(is_whole),
-            n_crowded=F.count_if(~is_whole),
-        )
-        offers = []
-        if samples.metrics["n_whole"] or not samples.metrics["n_crowded"]:
-            served = lookup(blocks.df, samples.where(is_whole), ["cell"])
-            offers.append(checkpoint(_search(served, "sample")))
-        if not samples.metrics["n_crowded"]:
-            return offers[0]
-        route = Choice(_route, "sample", adding="part long, resides boolean, reach double")
-        routed = checkpoint(
-            route.rows(lookup(blocks.df, samples.where(~is_whole), ["cell"]), ["cell"])
-            .withColumn("cell", F.xxhash64("cell", "part"))
-            .drop("part")
-            .repartition("cell", hash_bucket_of("id", math.ceil(n_blocks / n_cells)))
-        )
-    parts = Groups.measure(routed, ["cell"])
-    return union_all([*offers, parts.solve(_search_cells, _split_cells, stored=True)])
-
-
-def _route(block: Block, sample: Block) -> tuple:
-    """Each point once for every part of its cell that it resides in or must visit."""
-    reach = np.fmin(block.field("reach"), _nearest_among(block, block)[1])
-    split = partial(_split_space, sample.coords, _SAMPLE_PER_CELL, block.coords)
-    home = np.empty(len(block), dtype=np.int64)
-    for part, (_, rows) in enumerate(split(np.zeros(len(block)))):
-        home[rows] = part
-    visitors = [rows for _, rows in split(reach)]
-    rows = np.concatenate(visitors)
-    part = np.repeat(np.arange(len(visitors)), [len(some) for some in visitors])
-    return block[rows], part, block.field("resides")[rows] & (home[rows] == part), reach[rows]
+def _nearest_in_block(block: Block) -> np.ndarray:
+    return _nearest_among(block, block)[1]
 
 
 def _nearest_among(points: Block, sites: Block) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest other site, or NaN: first in its own leaf, then in all in reach."""
     site_id, dist = np.zeros_like(points.ids), np.full(len(points), np.nan)
     reach = np.zeros(len(points))
-    for _ in range(2 if sites else 0):
-        for leaf, rows in _split_space(sites.coords, _LEAF_POINTS, points.coords, reach):
+    for _ in range(2):
+        for leaf, rows in leaves_in_reach(points, sites, reach):
             tags = points.ids[rows], sites.ids[leaf]
             at, found = best_match(points.coords[rows], sites.coords[leaf], tags=tags)
             ids, known = sites.ids[leaf[at]], dist[rows]
@@ -142,21 +72,3 @@ def _nearest_among(points: Block, sites: Block) -> tuple[np.ndarray, np.ndarray]
             site_id[rows[better]], dist[rows[better]] = ids[better], found[better]
         reach = np.where(np.isnan(dist), np.inf, dist)
     return site_id, dist
-
-
-def _split_space(
-    guides: np.ndarray, leaf_size: int, coords: np.ndarray, reach: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Halve the distinct ``guides`` down to leaves; yields each with the points that reach it."""
-    pending = [(np.arange(len(guides)), np.arange(len(coords)))]
-    while pending:
-        leaf, rows = pending.pop()
-        if len(leaf) <= leaf_size:
-            yield leaf, rows
-            continue
-        axis = np.ptp(guides[leaf], axis=0).argmax()
-        values = guides[leaf, axis]
-        cut = max(np.sort(values)[len(values) // 2], values[values > values.min()].min())
-        offset, margin = coords[rows, axis] - cut, reach[rows] * _SAFETY
-        pending.append((leaf[values < cut], rows[(offset < margin) | np.isinf(margin)]))
-        pending.append((leaf[values >= cut], rows[offset >= -margin]))
