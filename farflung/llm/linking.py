@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farflung.functions.ids import hash_bucket_of
-from farflung.llm.components import connected_components, distinct_pairs
-from farflung.llm.frames import compact
-from farflung.plans.checkpoints import Snapshot, checkpoint
+from farflung.plans.checkpoints import Snapshot, checkpoint, compact
+from farflung.plans.components import connected_components, distinct_pairs
 from farflung.plans.joins import lookup, salted_join
 from farflung.plans.limits import Limits, parallelism
 

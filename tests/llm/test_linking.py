@@ -5,9 +5,9 @@ import random
 from pyspark.sql import functions as F
 
 from farflung.llm import linking
-from farflung.llm.components import connected_components
 from farflung.llm.linking import Similarity, similar_groups
 from farflung.plans.checkpoints import snapshot
+from farflung.plans.components import connected_components
 from farflung.plans.limits import TILE_POINTS
 from tests.llm.support import least_of_component
 from tests.support import frame, record_calls
