@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farflung.operators import kmeans, kmedoids, outliers, prototypes
+from farflung.operators import density, kmeans, kmedoids, outliers, prototypes
 from farflung.operators.assignment import assign, describe_clusters
 from farflung.plans.checkpoints import run_folder
 from farflung.sources.dataset import read_point_table
@@ -55,3 +55,11 @@ def prototype_classifier(spark: SparkSession, sf_dir: str, output: str | None =
     predictions = store(labelled.drop("vec"), output, "predictions")
     store(prototypes.accuracy(predictions), output, "accuracy")
     return predictions.selectExpr(_POINT_ID, "label", "predicted_label")
+
+
+def density_clusters(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Store for every point of the plane whether it is core, border or noise, and its dense cloud."""
+    points = read_point_table(spark, sf_dir, "plane_points")
+    clusters = density.density_clusters(points, radius=25, min_neighbours=10)
+    output = output or run_folder(spark, "density_clusters")
+    return store(clusters.selectExpr(_POINT_ID, "role", "cluster_id"), output, "clusters")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farflung.functions.lines import parse_points
+from farflung.jobs.screening import screen_points
 from farflung.operators import validation
+from farflung.plans.checkpoints import run_folder
 from farflung.sources.dataset import DIMENSIONS, read_table
 
 
@@ -17,3 +19,11 @@ def point_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which point files would stop a strict job, at which line, and for what faults."""
     parsed = parse_points(read_table(spark, sf_dir, "point_lines"), DIMENSIONS["point_lines"])
     return validation.audit_point_lines(parsed, order="line_id")
+
+
+def isolated_points(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """List the points with fewer than 10 others within a distance of 30, and store the rest."""
+    rows = read_table(spark, sf_dir, "points")
+    output = output or run_folder(spark, "isolated_points")
+    quarantine = screen_points(rows, output, 8, radius=30, min_neighbours=10, id_column="point_id")
+    return quarantine.where("reason = 'isolated'").select("point_id", "label", "n_neighbours")

@@ -154,3 +154,25 @@ def parse_point(line):
     if all(DECIMAL.fullmatch(token) and math.isfinite(float(token)) for token in tokens):
         return tuple(map(float, tokens))
     return None
+
+
+def neighbour_counts(points, radius):
+    return ((squares(points, points) <= radius * radius).sum(axis=1) - 1).tolist()
+
+
+def density_clusters(points, radius, min_neighbours):
+    """The id, role and cluster of each of the points, which are in id order."""
+    core = np.array(neighbour_counts(points, radius)) >= min_neighbours
+    to_core = np.where(core, squares(points, points), np.inf)
+    near, cluster = to_core <= radius * radius, {}
+    for first in np.flatnonzero(core):
+        pending = [first]
+        while pending:
+            if (at := pending.pop()) not in cluster:
+                cluster[at] = points[first].id
+                pending.extend(np.flatnonzero(near[at]))
+    for at, point in enumerate(points):
+        if near[at].any():
+            yield point.id, "core" if core[at] else "border", cluster[to_core[at].argmin()]
+        else:
+            yield point.id, "noise", None

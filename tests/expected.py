@@ -397,3 +397,12 @@ def kmeans_from_kcenter(tables):
             means[cluster] = Point(cluster, tuple(matrix[at == cluster].mean(axis=0)))
     for cluster, (mean, dist) in enumerate(zip(means, served(points, means))):
         yield from ((cluster, pos, x, len(dist), dist @ dist) for pos, x in enumerate(mean.vec))
+
+
+def density_clusters(tables):
+    return bf.density_clusters(tables.points("plane_points"), 25, 10)
+
+
+def isolated_points(tables):
+    counted = zip(tables.points(), bf.neighbour_counts(tables.points(), 30))
+    return [(point.id, point.row["label"], n) for point, n in counted if n < 10]
