@@ -58,3 +58,5 @@ def text_slices(
         sizes = pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES
         for rows in stretches(sizes, n_bytes):
             yield batch[rows]
+    # The worker outlives its task, and the next one may need that memory outside Arrow.
+    pa.default_memory_pool().release_unused()

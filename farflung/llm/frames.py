@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
@@ -12,7 +12,10 @@ from farflung.plans.checkpoints import run_folder, snapshot
 from farflung.plans.joins import lookup
 from farflung.sources.files import OwnFolders
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+# A batch on its way to Python is held several times outside the heap, and allocators keep that
+# memory for later stages. By default a batch of texts grows to tens of megabytes.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 3 << 20}
 
 
 def text_of(column: str = "text") -> Column:
@@ -32,7 +35,8 @@ def wrapped(df: DataFrame, *working: Column | str) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``rejected``."""
-    ids = snapshot(rejected.select("doc_id"))
+    with _settings(docs.sparkSession, _SMALL_BATCHES):
+        ids = snapshot(rejected.select("doc_id"))
     return lookup(wrapped(docs, "doc_id"), ids, ["doc_id"], "left_anti").select("row.*")
 
 
@@ -61,12 +65,8 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     Its shuffle files go at once, and not whenever garbage is next collected.
     """
     spark = df.sparkSession
-    setting = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
+    with _settings(spark, _SHUFFLE_CLEANUP | _SMALL_BATCHES):
         df.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, setting)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -97,3 +97,16 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
         .groupBy(F.xxhash64("text").alias("key"))
         .agg(F.max("label").alias("label"), F.min("text").alias("text"))
     )
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, int | bool]) -> Iterator[None]:
+    """Change session settings for the jobs that run within the block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
