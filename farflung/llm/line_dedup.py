@@ -24,6 +24,8 @@ _MAX_WEIGHT = 8
 _HALVES = 1 << 32 | 1
 _MAJORITY_BIT = 30
 _ALIGNED_WORDS = 1024
+# Aligning the lines of two tiles takes as many steps as the product of their words.
+_TILE_WORDS = 1 << 13
 
 
 def remove_repeated_lines(
@@ -54,9 +56,11 @@ def remove_repeated_lines(
         scratch_table(_distinct_lines(occurrences), "lines") as lines,
     ):
         similarity = Similarity(
-            lambda a, b: _could_be_similar(a, b, min_similarity, max_bits),
+            lambda a, b: _could_be_similar(a, b, min_similarity, max_bits)
+            & (_differing_blocks(a, b, blocks) <= radius),
             lambda nodes: _spelled_lines(keyed, lookup(lines, nodes, ["node"], "left_semi")),
             lambda a, b: _are_similar(a, b, min_similarity),
+            lambda line: F.length(line) / _TILE_WORDS,
         )
         # A line too short to allow one edit is similar to its copies alone.
         editable = lines.where(_allowed_edits(F.col("n_words") + 1, min_similarity) > 0)
@@ -143,14 +147,25 @@ def _distinct_lines(occurrences: DataFrame) -> DataFrame:
 
 def _pigeonholes(blocks: int, radius: int) -> Column:
     """A fingerprint's bucket for each choice of the blocks that must agree."""
-    keys = []
-    for number, chosen in enumerate(combinations(range(blocks), blocks - radius)):
-        mask = sum(1 << bit for bit in range(64) if bit % blocks in chosen)
-        signed = mask - (mask >> 63 << 64)
-        keys.append(F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(signed)))
+    keys = (
+        F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(_mask(chosen, blocks)))
+        for number, chosen in enumerate(combinations(range(blocks), blocks - radius))
+    )
     return F.array(*keys)
 
 
+def _mask(chosen: tuple[int, ...], blocks: int) -> int:
+    """The bits of the chosen blocks, as a signed long."""
+    mask = sum(1 << bit for bit in range(64) if bit % blocks in chosen)
+    return mask - (mask >> 63 << 64)
+
+
+def _differing_blocks(a: Column, b: Column, blocks: int) -> Column:
+    differing = a["fingerprint"].bitwiseXOR(b["fingerprint"])
+    masks = (_mask((block,), blocks) for block in range(blocks))
+    return sum((differing.bitwiseAND(mask) != 0).cast("int") for mask in masks)
+
+
 def _could_be_similar(a: Column, b: Column, min_similarity: float, max_bits: int) -> Column:
     differing_bits = F.bit_count(a["fingerprint"].bitwiseXOR(b["fingerprint"]))
     allowed = _allowed_edits(F.greatest(a["n_words"], b["n_words"]), min_similarity)
@@ -169,7 +184,7 @@ def _spelled_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 20)) + (1 << 16)), 8, "0"),
     )
     content = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    return found.select("node", content.alias("content"))
+    return found.select("node", content.alias("content")).dropDuplicates(["node"])
 
 
 def _are_similar(a: Column, b: Column, min_similarity: float) -> Column:

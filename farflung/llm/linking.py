@@ -2,8 +2,8 @@
 
 A bucket of near copies may hold a third of all rows. So its members are first compared with one
 pivot only, which connects them in linear work. Two members can then change the groups only if they
-are still apart, and just such pairs are compared next. The groups are exactly those that comparing
-all pairs of every bucket would give.
+are still apart, and just such pairs are compared next, in tiles of bounded size. No link is lost
+that comparing all pairs of every bucket would give.
 """
 
 from collections.abc import Callable
@@ -26,17 +26,20 @@ class Similarity:
     """When two candidates are linked. Both tests must be symmetric.
 
     Attributes:
-        screen: a cheap test of their two sketches.
+        screen: a cheap test of their two sketches. The buckets of one crowd are searched together,
+            so it also decides whether two of their members that share no bucket are compared.
         contents: ``node, content`` for a table of nodes; only screened candidates are fetched.
         verify: the exact test of their two contents.
-        search: finds the links ``a, b`` among *suspects* without making rows of their pairs; see
-            :func:`stray_tiles` for their columns. Without it, each screened pair is verified.
+        tile_share: the share of a tile that a content fills.
+        search: finds the linked components ``a, b`` in the tiles of members and of strays; see
+            :func:`stray_tiles` for their columns. Without it, a join applies the two tests.
     """
 
     screen: Callable[[Column, Column], Column]
     contents: Callable[[Snapshot], DataFrame]
     verify: Callable[[Column, Column], Column]
-    search: Callable[[Snapshot], DataFrame] | None = None
+    tile_share: Callable[[Column], Column]
+    search: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
 
 def similar_groups(nodes: DataFrame, buckets: Column, similarity: Similarity) -> Snapshot:
@@ -122,28 +125,50 @@ def _verified(candidates: DataFrame, similarity: Similarity) -> Snapshot:
 
 
 def _links_across(members: DataFrame, groups: Snapshot, similarity: Similarity) -> Snapshot:
-    """The links between bucket mates that are still in different groups."""
+    """The links between bucket mates that are still in different groups.
+
+    A content travels once for each tile that it meets, and only links become rows.
+    """
+    suspects = _suspects(members, groups, similarity)
+    if suspects.is_empty:
+        return suspects.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    contents = similarity.contents(suspects.select("node"))
+    fetched = checkpoint(suspects.df.join(contents.hint("merge"), "node"))
+    tiles = stray_tiles(fetched, F.least(similarity.tile_share(F.col("content")), F.lit(1.0)))
+    links = similarity.search(*tiles) if similarity.search else _joined_links(*tiles, similarity)
+    return compact(distinct_pairs(links, "a", "b"))
+
+
+def _suspects(members: DataFrame, groups: Snapshot, similarity: Similarity) -> Snapshot:
+    """The members that pass the screen with a bucket mate of another group."""
     members = lookup(members.select("bucket", "node", "sketch"), groups, ["node"], "left")
     members = checkpoint(members.withColumn("component", F.coalesce("component", "node")))
     cost = F.lit(1 / Limits.of(members.sparkSession).tile_points)
-    members, strays = stray_tiles(members, cost)
-    members, strays = members.hint("merge").alias("members"), strays.hint("merge").alias("strays")
+    members, strays = _join_sides(*stray_tiles(members, cost))
+    could_link = _could_link(similarity)
+    suspects = members.join(strays, could_link, "left_semi").select("member.*")
+    suspects = suspects.union(strays.join(members, could_link, "left_semi").select("stray.*"))
+    # A crowd fills many buckets. They are searched as one, so that its members are fetched once.
+    return compact(suspects.withColumnRenamed("largest", "bucket").distinct())
+
 
+def _joined_links(members: DataFrame, strays: DataFrame, similarity: Similarity) -> DataFrame:
+    members, strays = _join_sides(members, strays)
+    is_linked = similarity.verify(F.col("member.content"), F.col("stray.content"))
+    links = members.join(strays, [*_could_link(similarity), is_linked])
+    return links.select(F.col("member.component").alias("a"), F.col("stray.component").alias("b"))
+
+
+def _join_sides(members: DataFrame, strays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return members.hint("merge").alias("members"), strays.hint("merge").alias("strays")
+
+
+def _could_link(similarity: Similarity) -> list[Column]:
+    """A member and a stray share a tile, are of different groups, and pass the screen."""
     member, stray = F.col("member"), F.col("stray")
     in_largest = member["component"] == member["largest"]
-    could_link = [
+    return [
         *(F.col(f"members.{key}") == F.col(f"strays.{key}") for key in TILE_KEYS),
         in_largest | (member["component"] < stray["component"]),
         similarity.screen(member["sketch"], stray["sketch"]),
     ]
-    if not similarity.search:
-        pairs = distinct_pairs(members.join(strays, could_link), "member.node", "stray.node")
-        return _verified(pairs, similarity)
-
-    # A crowd fills many buckets. They are searched as one, so that its members are fetched once.
-    suspects = members.join(strays, could_link, "left_semi").select("member.*")
-    suspects = suspects.union(strays.join(members, could_link, "left_semi").select("stray.*"))
-    suspects = compact(suspects.withColumnRenamed("largest", "bucket").distinct())
-    if suspects.is_empty:
-        return suspects.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return compact(distinct_pairs(similarity.search(suspects), "a", "b"))

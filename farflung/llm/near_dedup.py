@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from farflung.arguments import require_positive
 from farflung.llm.arrays import matrix_rows, mix, stretches, text_slices
 from farflung.llm.frames import scratch_table, staged, texts_of, wrapped
-from farflung.llm.linking import TILE_KEYS, Similarity, similar_groups, stray_tiles
+from farflung.llm.linking import TILE_KEYS, Similarity, similar_groups
 from farflung.llm.probminhash import Overlaps, Shingles, probability_jaccard, signatures
-from farflung.plans.checkpoints import Snapshot, checkpoint, snapshot
+from farflung.plans.checkpoints import Snapshot, snapshot
 from farflung.plans.joins import lookup
 
 _SIGNED = "doc_id long, digest binary, has_words boolean, buckets array<long>, sketch array<long>"
@@ -87,7 +87,8 @@ def duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicates())
         lambda a, b: _sketches_agree(a, b, rule),
         lambda nodes: _contents(texts, nodes),
         lambda a, b: _exact_similarity(a, b, rule.shingle_words) >= rule.threshold - _ROUNDING,
-        lambda suspects: _links_by_tiles(suspects, texts, rule),
+        lambda text: F.greatest(F.octet_length(text) / _TILE_BYTES, F.lit(_LEAST_TILE_SHARE)),
+        lambda members, strays: _links_by_tiles(members, strays, rule),
     )
     with scratch_table(distinct, "distinct-texts") as originals:
         groups = similar_groups(originals.where("has_words"), F.col("buckets"), similarity)
@@ -165,8 +166,8 @@ def _exact_similarity(a: Column, b: Column, shingle_words: int) -> Column:
     return F.arrow_udf(similarity, "double")(a, b)
 
 
-def _links_by_tiles(suspects: Snapshot, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """Links between the suspects' groups. A text travels once for each tile, not for each pair."""
+def _links_by_tiles(members: DataFrame, strays: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Links between groups. A text is shingled once for each tile, not for each pair."""
 
     def search(members: pa.Table, strays: pa.Table) -> pa.Table:
         links = []
@@ -175,10 +176,8 @@ def _links_by_tiles(suspects: Snapshot, texts: DataFrame, rule: NearDuplicates)
             links += _spanning_links(*tiles, rule)
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    fetched = checkpoint(suspects.df.join(_contents(texts, suspects).hint("merge"), "node"))
-    cost = F.greatest(F.octet_length("content") / _TILE_BYTES, F.lit(_LEAST_TILE_SHARE))
     # Both sides stem from one table, and Spark tells their keys apart only once they are renamed.
-    sides = (side.toDF(*side.columns) for side in stray_tiles(fetched, cost))
+    sides = (side.toDF(*side.columns) for side in (members, strays))
     members, strays = (side.groupBy(*TILE_KEYS) for side in sides)
     return members.cogroup(strays).applyInArrow(search, "a long, b long")
 

@@ -15,11 +15,13 @@ from tests.support import frame, record_calls
 
 def group_numbers(spark, rows):
     """Link nodes that share a bucket and whose numbers differ by at most one."""
-    nodes = frame(spark, rows, "node long, buckets array<long>, sketch long")
+    nodes = frame(spark, rows, "node long, buckets array<long>, number long")
+    nodes = nodes.withColumn("sketch", F.struct("buckets", "number"))
     similarity = Similarity(
-        lambda a, b: F.abs(a - b) <= 5,
-        lambda wanted: nodes.select("node", F.col("sketch").alias("content")),
+        lambda a, b: F.arrays_overlap(a.buckets, b.buckets) & (F.abs(a.number - b.number) <= 5),
+        lambda wanted: nodes.select("node", F.col("number").alias("content")),
         lambda a, b: F.abs(a - b) <= 1,
+        lambda content: F.lit(1 / 8),
     )
     return dict(similar_groups(nodes, F.col("buckets"), similarity).df.collect())
 
@@ -44,6 +46,17 @@ def test_links_that_avoid_the_pivots_are_found(spark, configure):
 
 def test_a_crowd_of_near_copies_takes_linear_work(spark, either_join, monkeypatch):
     calls = record_calls(monkeypatch, linking, "_verified")
+    searches = record_calls(monkeypatch, linking, "_joined_links")
     variants = [(node, [node % 3], 9 + node % 2 * 2) for node in range(900)]
     assert group_numbers(spark, [*variants, (900, [0, 1, 2], 10)]) == dict.fromkeys(range(901), 0)
-    assert [pairs.count() for pairs, _ in calls] == [900, 0]
+    assert [pairs.count() for pairs, _ in calls] == [900] and not searches
+
+
+def test_strays_meet_a_crowd_without_rows_for_their_pairs(spark, monkeypatch):
+    paired = record_calls(monkeypatch, linking, "distinct_pairs")
+    crowd = [(node, [0, 1, 2], 10) for node in range(100, 400)]
+    strays = [(node, [0, 1, 2], 13 + node % 3 * 2) for node in range(3)]
+    chain = [(50, [0, 1, 2], 9), (51, [0, 1, 2], 8)]
+    found = group_numbers(spark, [*crowd, *strays, *chain])
+    assert found == dict.fromkeys([50, 51, *range(100, 400)], 50)
+    assert paired[-1][0].count() == 1
