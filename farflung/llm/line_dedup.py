@@ -20,9 +20,8 @@ from farflung.plans.joins import lookup
 _WORD = r"\p{L}[\p{L}\p{M}\p{N}]*"
 # A word weighs its bytes up to this, so that short, common words say little about a line.
 _MAX_WEIGHT = 8
-# The lowest bit of both halves of a long. Each half sums the votes for one bit of a fingerprint.
-_HALVES = 1 << 32 | 1
-_MAJORITY_BIT = 30
+# The votes of a line of this size fit counters of 16 bits, even if lower case takes more bytes.
+_SHORT_LINE_BYTES = 1 << 14
 _ALIGNED_WORDS = 1024
 # Aligning the lines of two tiles takes as many steps as the product of their words.
 _TILE_WORDS = 1 << 13
@@ -85,11 +84,14 @@ def drop_repeated_lines(docs: DataFrame, **options: float) -> DataFrame:
     return kept.select(row.alias("row")).select("row.*")
 
 
-def with_simhash(lines: DataFrame) -> DataFrame:
+def with_simhash(lines: DataFrame, counter_bits: int = 32) -> DataFrame:
     """Replace the array ``words`` by its ``fingerprint``; the other columns identify a line.
 
     A bit is set if the words whose hashes have it weigh more than half. Lines without words go.
+    One sum of longs holds several counters, so 16 ``counter_bits`` take half the sums of 32. Both
+    give the same fingerprint, provided that a line's weight fits a signed counter.
     """
+    ones, majority_bit = sum(1 << bit for bit in range(0, 64, counter_bits)), counter_bits - 2
     keys = [name for name in lines.columns if name != "words"]
     # An inner explode would make Spark find the words once more, to filter out empty arrays.
     words = lines.select(*keys, F.explode_outer("words").alias("word")).selectExpr(
@@ -97,12 +99,12 @@ def with_simhash(lines: DataFrame) -> DataFrame:
         "xxhash64(word) AS hash",
         f"least(coalesce(octet_length(word), 0), {_MAX_WEIGHT}) AS weight",
     )
-    votes = (f"sum(((hash >> {bit}) & {_HALVES}L) * weight) AS votes_{bit}" for bit in range(32))
+    bits = range(counter_bits)
+    votes = (f"sum(((hash >> {bit}) & {ones}L) * weight) AS votes_{bit}" for bit in bits)
     # Adding this to a sum of votes carries into the majority bit just if it is over half.
-    head_start = f"({(1 << _MAJORITY_BIT) - 1} - (sum(weight) >> 1)) * {_HALVES}L AS head_start"
+    head_start = f"({(1 << majority_bit) - 1} - (sum(weight) >> 1)) * {ones}L AS head_start"
     fingerprint = " | ".join(
-        f"((((votes_{bit} + head_start) >> {_MAJORITY_BIT}) & {_HALVES}L) << {bit})"
-        for bit in range(32)
+        f"((((votes_{bit} + head_start) >> {majority_bit}) & {ones}L) << {bit})" for bit in bits
     )
     return (
         words.groupBy(*keys)
@@ -130,10 +132,16 @@ def _allowed_edits(n_words: Column, min_similarity: float) -> Column:
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """Each line with words, by its place; its ``node`` is a 64-bit hash of those words."""
-    lines = docs.select("doc_id", "doc", _numbered_lines())
-    lines = lines.withColumn("words", _words_of("line")).drop("line")
-    lines = lines.withColumns({"node": F.xxhash64("words"), "n_words": F.size("words")})
-    return with_simhash(lines)
+
+    def fingerprinted(holders: DataFrame, is_wanted: Column, counter_bits: int) -> DataFrame:
+        lines = holders.select("doc_id", "doc", _numbered_lines()).where(is_wanted)
+        lines = lines.withColumn("words", _words_of("line")).drop("line")
+        lines = lines.withColumns({"node": F.xxhash64("words"), "n_words": F.size("words")})
+        return with_simhash(lines, counter_bits)
+
+    long_text, long_line = (F.octet_length(name) > _SHORT_LINE_BYTES for name in ("text", "line"))
+    short_lines = fingerprinted(docs, ~long_line, 16)
+    return short_lines.union(fingerprinted(docs.where(long_text), long_line, 32))
 
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:

@@ -66,6 +66,17 @@ def test_removal_equals_comparing_all_lines(spark, monkeypatch):
     assert not any(step in plans for step in ("Python", "InArrow", "NestedLoop", "Cartesian"))
 
 
+def test_fingerprints_are_exact_on_both_sides_of_the_counter_limit(spark):
+    # Lower case makes "Ⱥ" half as long again. A repeated word gives each counter all or nothing.
+    limit = line_dedup._SHORT_LINE_BYTES
+    lines = [(word * limit)[:n] for word in ("ȺȺ ", "tamarinde ") for n in (9830, limit, limit + 1)]
+    lines += [prose(n, n) for n in (1, 2, 2000, 20_000)]
+    docs = frame(spark, list(enumerate(lines)), "doc_id long, text string")
+    found = line_dedup._occurrences(docs.withColumn("doc", docs.doc_id)).orderBy("doc_id").collect()
+    bits = [{bit for bit in range(64) if row.fingerprint >> bit & 1} for row in found]
+    assert bits == [simhash(words_of(line)) for line in lines]
+
+
 def test_long_lines_are_verified_exactly(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_ALIGNED_WORDS", 8)
     rng = random.Random(0)
