@@ -1,7 +1,7 @@
 """DataFrame steps that the operators share: staging, sampling and carrying columns along."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": T
 # A batch on its way to Python is held several times outside the heap, and allocators keep that
 # memory for later stages. By default a batch of texts grows to tens of megabytes.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 3 << 20}
+_ONE_HASH_MAP = {"spark.sql.codegen.aggregate.map.twolevel.enabled": False}
 
 
 def text_of(column: str = "text") -> Column:
@@ -99,6 +100,11 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     )
 
 
+def mostly_unique_keys(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, aggregations skip their small first hash map, which such keys only miss."""
+    return _settings(spark, _ONE_HASH_MAP)
+
+
 @contextmanager
 def _settings(spark: SparkSession, values: dict[str, int | bool]) -> Iterator[None]:
     """Change session settings for the jobs that run within the block."""

@@ -17,12 +17,12 @@ from farflung.plans.checkpoints import Snapshot, checkpoint, snapshot
 from farflung.plans.joins import lookup
 
 # A word starts with a letter. Case, numbers, punctuation and spacing don't tell lines apart.
-_WORD = r"\p{L}[\p{L}\p{M}\p{N}]*"
+_WORD = r"\p{L}+[\p{L}\p{M}\p{N}]*"
 # A word weighs its bytes up to this, so that short, common words say little about a line.
 _MAX_WEIGHT = 8
 # The votes of a line of this size fit counters of 16 bits, even if lower case takes more bytes.
 _SHORT_LINE_BYTES = 1 << 14
-_ALIGNED_WORDS = 1024
+_ALIGNED_WORDS = 32
 # Aligning the lines of two tiles takes as many steps as the product of their words.
 _TILE_WORDS = 1 << 13
 

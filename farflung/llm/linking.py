@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farflung.functions.ids import hash_bucket_of
+from farflung.llm.frames import mostly_unique_keys
 from farflung.plans.checkpoints import Snapshot, checkpoint, compact
 from farflung.plans.components import connected_components, distinct_pairs
 from farflung.plans.joins import lookup, salted_join
@@ -51,7 +52,8 @@ def similar_groups(nodes: DataFrame, buckets: Column, similarity: Similarity) ->
     bucket = F.explode_outer(buckets).alias("bucket")
     # A partition sized for nodes would spill once it is exploded into their buckets.
     spread = nodes.repartition(parallelism(nodes.sparkSession), "node")
-    crowds = compact(spread.select(bucket).groupBy("bucket").count().where(F.col("count") > 1))
+    with mostly_unique_keys(nodes.sparkSession):
+        crowds = compact(spread.select(bucket).groupBy("bucket").count().where(F.col("count") > 1))
     members = lookup(nodes.select("node", bucket), crowds, ["bucket"])
     members = members.join(nodes.select("node", "sketch").hint("merge"), "node")
     # The original of a family of near copies has the most bucket mates, and is near to most.
