@@ -1,70 +1,70 @@
 """Removing repeated lines, and lines that nearly repeat, across a corpus.
 
-Lines are normalised to their words, and each gets a 64-bit SimHash (Charikar, 2002). Fingerprints
-that differ in few bits must agree on several of their blocks, so those blocks are the join keys
-(Manku et al., 2007). Candidates are verified by edit distance. Everything here is Spark SQL.
+Lines are normalised to their words, and cut into *grams*: overlapping runs of a few words. An edit
+spoils only the grams that cover it, so similar lines must share one of their first grams in any
+fixed order, and those are the join keys (prefix filtering; Xiao et al., 2008). Candidates are
+verified by edit distance. Everything here is Spark SQL.
 """
 
+from contextlib import ExitStack
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farflung.llm.frames import scratch_table, wrapped
+from farflung.llm.frames import mostly_unique_keys, scratch_table, wrapped
 from farflung.llm.linking import Similarity, similar_groups
-from farflung.plans.checkpoints import Snapshot, checkpoint, snapshot
-from farflung.plans.joins import lookup
+from farflung.plans.checkpoints import Snapshot, checkpoint, compact, snapshot
+from farflung.plans.joins import lookup, union_all
 
 # A word starts with a letter. Case, numbers, punctuation and spacing don't tell lines apart.
 _WORD = r"\p{L}+[\p{L}\p{M}\p{N}]*"
 # A word weighs its bytes up to this, so that short, common words say little about a line.
 _MAX_WEIGHT = 8
-# The votes of a line of this size fit counters of 16 bits, even if lower case takes more bytes.
-_SHORT_LINE_BYTES = 1 << 14
+# A gram is one long: its negated weight, a spare bit for carries, and so many bits of its hash.
+_HASH_BITS = 40
+# There are almost as many keys as words, so only a share of them is shuffled at a time.
+_KEY_PASSES = 6
+_BITMAP_LONGS = 8
 _ALIGNED_WORDS = 32
 # Aligning the lines of two tiles takes as many steps as the product of their words.
 _TILE_WORDS = 1 << 13
 
 
-def remove_repeated_lines(
-    docs: DataFrame,
-    min_similarity: float = 0.8,
-    blocks: int = 6,
-    radius: int = 3,
-    max_bits: int = 12,
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Keep only the first occurrence, by ``doc_id`` and position, of each group of similar lines.
 
-    Two lines are candidates if their fingerprints agree on all but ``radius`` of ``blocks`` blocks,
-    which is certain when at most ``radius`` bits differ, and if no more than ``max_bits`` differ in
-    all. They are linked if one minus their edit distance in words, over the longer line's words,
-    is at least ``min_similarity``. Groups are the connected components of links and equal lines.
-    The default keys have 32 bits; beyond billions of lines, more ``blocks`` keep buckets small.
+    Two lines are linked if one minus their edit distance in words, over the longer line's words,
+    is at least ``min_similarity``. Groups are the connected components of links and equal lines,
+    the same that comparing all pairs gives. Unlinked lines that share a passage cost quadratic
+    work, which is spread over tiles.
 
     Returns every row with its cleaned ``text``, and ``n_lines`` and ``n_removed``, which replace
     their namesakes. Lines end at line feeds; those without words always stay. A null text stays
     null and has no lines. A null id comes first. Rows equal in id and text are one document, and
     each gets its result.
     """
-    if not 0 <= radius < blocks <= 64 or not 0 < min_similarity <= 1:
-        raise ValueError("need 0 <= radius < blocks <= 64 and 0 < min_similarity <= 1")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("need 0 < min_similarity <= 1")
     keyed = wrapped(docs, "doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
-    with (
-        scratch_table(_occurrences(keyed), "line-occurrences") as occurrences,
-        scratch_table(_distinct_lines(occurrences), "lines") as lines,
-    ):
+    with ExitStack() as stack:
+
+        def stored(df: DataFrame, name: str) -> DataFrame:
+            return stack.enter_context(scratch_table(df, name))
+
+        # The keys take the most room, and go before the linking starts.
+        with scratch_table(_occurrences(keyed, min_similarity), "keyed-lines") as with_keys:
+            occurrences = stored(with_keys.drop("keys"), "line-occurrences")
+            lines = stored(_distinct_lines(occurrences), "lines")
+            candidates = stored(_candidates(keyed, with_keys, lines), "line-candidates")
+        contents = candidates.select("node", "content")
         similarity = Similarity(
-            lambda a, b: _could_be_similar(a, b, min_similarity, max_bits)
-            & (_differing_blocks(a, b, blocks) <= radius),
-            lambda nodes: _spelled_lines(keyed, lookup(lines, nodes, ["node"], "left_semi")),
+            lambda a, b: _could_be_similar(a, b, min_similarity),
+            lambda nodes: lookup(contents, nodes, ["node"], "left_semi"),
             lambda a, b: _are_similar(a, b, min_similarity),
             lambda line: F.length(line) / _TILE_WORDS,
         )
-        # A line too short to allow one edit is similar to its copies alone.
-        editable = lines.where(_allowed_edits(F.col("n_words") + 1, min_similarity) > 0)
-        sketched = editable.withColumn("sketch", F.struct("fingerprint", "n_words"))
-        groups = similar_groups(sketched, _pigeonholes(blocks, radius), similarity)
+        groups = similar_groups(candidates, F.col("buckets"), similarity)
         removed = _later_occurrences(occurrences, lines, groups)
     return _rewritten(lookup(keyed.select("row", "doc"), removed, ["doc"], "left"))
 
@@ -84,36 +84,6 @@ def drop_repeated_lines(docs: DataFrame, **options: float) -> DataFrame:
     return kept.select(row.alias("row")).select("row.*")
 
 
-def with_simhash(lines: DataFrame, counter_bits: int = 32) -> DataFrame:
-    """Replace the array ``words`` by its ``fingerprint``; the other columns identify a line.
-
-    A bit is set if the words whose hashes have it weigh more than half. Lines without words go.
-    One sum of longs holds several counters, so 16 ``counter_bits`` take half the sums of 32. Both
-    give the same fingerprint, provided that a line's weight fits a signed counter.
-    """
-    ones, majority_bit = sum(1 << bit for bit in range(0, 64, counter_bits)), counter_bits - 2
-    keys = [name for name in lines.columns if name != "words"]
-    # An inner explode would make Spark find the words once more, to filter out empty arrays.
-    words = lines.select(*keys, F.explode_outer("words").alias("word")).selectExpr(
-        *keys,
-        "xxhash64(word) AS hash",
-        f"least(coalesce(octet_length(word), 0), {_MAX_WEIGHT}) AS weight",
-    )
-    bits = range(counter_bits)
-    votes = (f"sum(((hash >> {bit}) & {ones}L) * weight) AS votes_{bit}" for bit in bits)
-    # Adding this to a sum of votes carries into the majority bit just if it is over half.
-    head_start = f"({(1 << majority_bit) - 1} - (sum(weight) >> 1)) * {ones}L AS head_start"
-    fingerprint = " | ".join(
-        f"((((votes_{bit} + head_start) >> {majority_bit}) & {ones}L) << {bit})" for bit in bits
-    )
-    return (
-        words.groupBy(*keys)
-        .agg(F.sum("weight").alias("total"), F.expr(head_start), *map(F.expr, votes))
-        .where(F.col("total") > 0)
-        .selectExpr(*keys, f"{fingerprint} AS fingerprint")
-    )
-
-
 def _words_of(line: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
@@ -130,69 +100,134 @@ def _allowed_edits(n_words: Column, min_similarity: float) -> Column:
     return F.floor(n_words * (1 - min_similarity) + 1e-9).cast("int")
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """Each line with words, by its place; its ``node`` is a 64-bit hash of those words."""
-
-    def fingerprinted(holders: DataFrame, is_wanted: Column, counter_bits: int) -> DataFrame:
-        lines = holders.select("doc_id", "doc", _numbered_lines()).where(is_wanted)
-        lines = lines.withColumn("words", _words_of("line")).drop("line")
-        lines = lines.withColumns({"node": F.xxhash64("words"), "n_words": F.size("words")})
-        return with_simhash(lines, counter_bits)
+def _occurrences(docs: DataFrame, min_similarity: float) -> DataFrame:
+    """Each line with words, by its place; its ``node`` is a 64-bit hash of those words.
 
-    long_text, long_line = (F.octet_length(name) > _SHORT_LINE_BYTES for name in ("text", "line"))
-    short_lines = fingerprinted(docs, ~long_line, 16)
-    return short_lines.union(fingerprinted(docs.where(long_text), long_line, 32))
+    Any two similar lines share one of their ``keys``. An edit spoils at most ``width`` grams, so a
+    line keeps one more than its allowed edits can spoil, heaviest first. A longer partner allows
+    more edits, but needs insertions, and those spoil one gram less; that evens out as long as
+    ``width`` words allow no more than one edit.
+    """
+    width = next(n for n in (4, 2, 1) if n * (1 - min_similarity) <= 1)
+    lines = docs.select("doc_id", "doc", _numbered_lines()).where(F.col("line").rlike(r"\p{L}"))
+    lines = lines.withColumn("words", _words_of("line")).drop("line")
+    lines = lines.withColumns({"node": F.xxhash64("words"), "n_words": F.size("words")})
+    n_keys = _allowed_edits(F.col("n_words") * width, min_similarity) + 1
+    keys = F.slice(F.sort_array(F.array_distinct("grams")), 1, n_keys)
+    # A line too short to allow one edit is similar to its copies alone.
+    keys = F.when(_allowed_edits(F.col("n_words") + 1, min_similarity) > 0, keys)
+    return _with_grams(lines, width).select("doc_id", "doc", "line_no", "node", keys.alias("keys"))
+
+
+def _with_grams(lines: DataFrame, width: int) -> DataFrame:
+    """Add the ``grams`` of ``width`` words, a power of two, with those that overhang either end."""
+    hash_mask, unit = (1 << _HASH_BITS) - 1, 1 << (_HASH_BITS + 1)
+
+    def of_word(word: Column) -> Column:
+        weight = F.least(F.octet_length(word), F.lit(_MAX_WEIGHT))
+        return F.xxhash64(word).bitwiseAND(hash_mask) - weight * unit
+
+    def of_halves(a: Column, b: Column) -> Column:
+        gram = (a + b).bitwiseAND(-unit).bitwiseOR(F.xxhash64(a, b).bitwiseAND(hash_mask))
+        # An array that can hold no null is sorted without boxing.
+        return F.coalesce(gram, F.lit(0))
+
+    lines = lines.withColumn("grams", F.transform("words", of_word))
+    for level in range(width.bit_length() - 1):
+        overhang = F.array_repeat(F.lit(0).cast("long"), 1 << level)
+        halves = F.concat(overhang, "grams"), F.concat("grams", overhang)
+        lines = lines.withColumn("grams", F.zip_with(*halves, of_halves))
+    return lines
 
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy("node").agg(
-        F.min(_place()).alias("first"),
-        F.count("*").alias("n_copies"),
-        F.min("fingerprint").alias("fingerprint"),
-        F.min("n_words").alias("n_words"),
+        F.min(_place()).alias("first"), F.count("*").alias("n_copies")
     )
 
 
-def _pigeonholes(blocks: int, radius: int) -> Column:
-    """A fingerprint's bucket for each choice of the blocks that must agree."""
-    keys = (
-        F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(_mask(chosen, blocks)))
-        for number, chosen in enumerate(combinations(range(blocks), blocks - radius))
-    )
-    return F.array(*keys)
+def _candidates(docs: DataFrame, occurrences: DataFrame, lines: DataFrame) -> DataFrame:
+    """``node, buckets, content, sketch`` for each line that shares a key with another."""
+    keys = occurrences.select("node", F.explode("keys").alias("key"))
+    members = lookup(keys, _shared_keys(keys), ["key"])
+    members = snapshot(members.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
+    wanted = lookup(lines, members.select("node"), ["node"], "left_semi")
+    return members.df.join(_spelled_lines(docs, wanted).hint("merge"), "node")
 
 
-def _mask(chosen: tuple[int, ...], blocks: int) -> int:
-    """The bits of the chosen blocks, as a signed long."""
-    mask = sum(1 << bit for bit in range(64) if bit % blocks in chosen)
-    return mask - (mask >> 63 << 64)
+def _shared_keys(keys: DataFrame) -> Snapshot:
+    """``key, bucket``, such that lines with any key in common meet in a bucket.
 
+    Near copies share most of their keys. So one key stands for all that the same lines hold, as
+    told by a checksum, and the keys with the same least line make one bucket.
+    """
+    holders = {
+        "bucket": F.min("node"),
+        "last": F.max("node"),
+        # A sum of doubles can't overflow.
+        "checksum": F.sum(F.shiftright("node", 16).cast("double")),
+    }
+
+    def shared(share: int) -> DataFrame:
+        some = keys.where(F.pmod("key", F.lit(_KEY_PASSES)) == share)
+        held = some.groupBy("key").agg(*(value.alias(name) for name, value in holders.items()))
+        return held.where(F.col("bucket") != F.col("last"))
+
+    with ExitStack() as stack, mostly_unique_keys(keys.sparkSession):
+        tables = (scratch_table(shared(share), "line-keys") for share in range(_KEY_PASSES))
+        found = union_all(map(stack.enter_context, tables))
+        chosen = found.groupBy(*holders).agg(F.min("key").alias("key"))
+        return compact(chosen.select("key", "bucket"))
+
+
+def _sketch(hashes: Column) -> Column:
+    """A line's number of words, and a bitmap in which the hash of each word sets one bit."""
+
+    def bits(part: int) -> Column:
+        def add_word(found: Column, word: Column) -> Column:
+            place = F.shiftrightunsigned(word, 58).cast("int")
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+            is_here = F.pmod(word, F.lit(_BITMAP_LONGS)) == part
+            return F.when(is_here, found.bitwiseOR(bit)).otherwise(found)
+
+        return F.aggregate(hashes, F.lit(0).cast("long"), add_word).alias(f"bits_{part}")
 
-def _differing_blocks(a: Column, b: Column, blocks: int) -> Column:
-    differing = a["fingerprint"].bitwiseXOR(b["fingerprint"])
-    masks = (_mask((block,), blocks) for block in range(blocks))
-    return sum((differing.bitwiseAND(mask) != 0).cast("int") for mask in masks)
+    return F.struct(F.size(hashes).alias("n_words"), *map(bits, range(_BITMAP_LONGS)))
 
 
-def _could_be_similar(a: Column, b: Column, min_similarity: float, max_bits: int) -> Column:
-    differing_bits = F.bit_count(a["fingerprint"].bitwiseXOR(b["fingerprint"]))
-    allowed = _allowed_edits(F.greatest(a["n_words"], b["n_words"]), min_similarity)
-    return (differing_bits <= max_bits) & (F.abs(a["n_words"] - b["n_words"]) <= allowed)
+def _could_be_similar(a: Column, b: Column, min_similarity: float) -> Column:
+    """True for all similar lines: a bit that one line alone has is a word that the other lacks."""
+    longer = F.greatest(a["n_words"], b["n_words"])
+    needed = longer - _allowed_edits(longer, min_similarity)
+
+    def could_match(own: Column, other: Column) -> Column:
+        parts = (f"bits_{part}" for part in range(_BITMAP_LONGS))
+        lacking = (F.bit_count(own[part].bitwiseAND(F.bitwise_not(other[part]))) for part in parts)
+        return own["n_words"] - sum(lacking) >= needed
+
+    return (F.least(a["n_words"], b["n_words"]) >= needed) & could_match(a, b) & could_match(b, a)
 
 
 def _spelled_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The given lines with each word hashed to one of a million characters, for ``levenshtein``."""
+    """The ``sketch`` and ``content`` of the given lines.
+
+    A content has each word hashed to one of a million characters, for ``levenshtein``.
+    """
     wanted = F.collect_list(F.struct("node", "first.line_no")).alias("wanted")
     holders = lookup(
         docs.select("doc", "text"), snapshot(lines.groupBy("first.doc").agg(wanted)), ["doc"]
     )
     found = _with_lines(holders, "text").select("lines", F.inline("wanted"))
+    hashes = F.transform(_words_of(F.get("lines", "line_no")), lambda word: F.xxhash64(word))
     code_points = F.transform(
-        _words_of(F.get("lines", "line_no")),
-        lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 20)) + (1 << 16)), 8, "0"),
+        "hashes", lambda word: F.lpad(F.hex(F.pmod(word, F.lit(1 << 20)) + (1 << 16)), 8, "0")
     )
     content = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    return found.select("node", content.alias("content")).dropDuplicates(["node"])
+    return (
+        found.select("node", hashes.alias("hashes"))
+        .select("node", content.alias("content"), _sketch(F.col("hashes")).alias("sketch"))
+        .dropDuplicates(["node"])
+    )
 
 
 def _are_similar(a: Column, b: Column, min_similarity: float) -> Column:

@@ -1,10 +1,9 @@
 """Line removal equals comparing all lines, and runs without Python."""
 
 import random
-from collections import Counter
 
+import pytest
 import regex
-import xxhash
 from pyspark.sql import functions as F
 
 from farflung.llm import line_dedup
@@ -17,14 +16,6 @@ def words_of(line):
     return tuple(regex.findall(r"\p{L}[\p{L}\p{M}\p{N}]*", line.lower()))
 
 
-def simhash(words):
-    weights = Counter()
-    for word in map(str.encode, words):
-        weights[xxhash.xxh64_intdigest(word, 42)] += min(8, len(word))
-    half = weights.total() / 2
-    return {bit for bit in range(64) if sum(n for h, n in weights.items() if h >> bit & 1) > half}
-
-
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -35,20 +26,16 @@ def edit_distance(a, b):
 
 
 def are_similar(a, b):
-    return 5 * edit_distance(a, b) <= max(len(a), len(b))
+    allowed = max(len(a), len(b)) // 5
+    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
 
 def test_removal_equals_comparing_all_lines(spark, monkeypatch):
     notice = prose(60, "notice")
     rows = [(i, f"{prose(12, i)}\n\n{changed(notice, i)}\nPage {i}, TOP!") for i in range(40)]
     rows += [*odd_rows(), (50, " ".join(reversed(notice.split()))), (51, "once\r\nOnce.\n12\n12")]
-    prints = {w: simhash(w) for _, text in rows for w in map(words_of, (text or "").split("\n")) if w}
-
-    def are_linked(a, b):
-        bits = prints[a] ^ prints[b]
-        return len(bits) <= 12 and len({bit % 6 for bit in bits}) <= 3 and are_similar(a, b)
-
-    group_of, seen, results = least_of_component(prints, are_linked), set(), {}
+    distinct = {w for _, text in rows for w in map(words_of, (text or "").split("\n")) if w}
+    group_of, seen, results = least_of_component(distinct, are_similar), set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
         lines, kept = [] if text is None else text.split("\n"), []
         for line in lines:
@@ -66,15 +53,40 @@ def test_removal_equals_comparing_all_lines(spark, monkeypatch):
     assert not any(step in plans for step in ("Python", "InArrow", "NestedLoop", "Cartesian"))
 
 
-def test_fingerprints_are_exact_on_both_sides_of_the_counter_limit(spark):
-    # Lower case makes "Ⱥ" half as long again. A repeated word gives each counter all or nothing.
-    limit = line_dedup._SHORT_LINE_BYTES
-    lines = [(word * limit)[:n] for word in ("ȺȺ ", "tamarinde ") for n in (9830, limit, limit + 1)]
-    lines += [prose(n, n) for n in (1, 2, 2000, 20_000)]
-    docs = frame(spark, list(enumerate(lines)), "doc_id long, text string")
-    found = line_dedup._occurrences(docs.withColumn("doc", docs.doc_id)).orderBy("doc_id").collect()
-    bits = [{bit for bit in range(64) if row.fingerprint >> bit & 1} for row in found]
-    assert bits == [simhash(words_of(line)) for line in lines]
+def test_lines_go_up_to_the_threshold_and_stay_beyond_it(spark):
+    rows, wanted = [], []
+    for n_words in (5, 10, 15, 40, 200, 3000):
+        for extra in (0, 1):
+            words = [f"w{n_words}x{extra}x{i}" for i in range(n_words)]
+            edited = [w + "y" * (i % 5 == 2 or i < extra) for i, w in enumerate(words)]
+            rows.append((len(rows), f"{' '.join(words)}\n{' '.join(edited)}"))
+            wanted.append((len(wanted), 1 - extra))
+    cleaned = remove_repeated_lines(frame(spark, rows, "doc_id long, text string"))
+    assert_same_rows(cleaned.select("doc_id", "n_removed").collect(), wanted)
+
+
+@pytest.mark.parametrize("percent", [30, 50, 70, 75, 80, 90])
+def test_similar_lines_share_a_key_and_pass_the_screen(spark, percent):
+    rng, pairs = random.Random(percent), []
+    while len(pairs) < 500:
+        vocabulary = ["w" * rng.randint(1, 8) + str(i) for i in range(rng.choice([2, 5, 100]))]
+        a = rng.choices(vocabulary, k=rng.randint(1, 30))
+        b = list(a)
+        for _ in range(len(a) * (100 - percent) // 100 + rng.randint(0, 2)):
+            place, (n_out, n_in) = rng.randint(0, len(b)), rng.choice([(0, 1), (1, 0), (1, 1)])
+            b[place : place + n_out] = [f"inserted{place}"] * n_in
+        if 0 < 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b)):
+            pairs.append((a, b))
+
+    rows = [(i, i, f"{' '.join(a)}\n{' '.join(b)}") for i, (a, b) in enumerate(pairs)]
+    docs = frame(spark, rows, "doc_id long, doc long, text string")
+    found = line_dedup._occurrences(docs, percent / 100).collect()
+    keys = {(row.doc, row.line_no): set(row["keys"]) for row in found}
+    assert all(keys[i, 0] & keys[i, 1] for i in range(len(pairs)))
+
+    sketches = (line_dedup._sketch(F.transform(side, lambda w: F.xxhash64(w))) for side in "ab")
+    passes = line_dedup._could_be_similar(*sketches, percent / 100)
+    assert frame(spark, pairs, "a array<string>, b array<string>").where(passes).count() == 500
 
 
 def test_long_lines_are_verified_exactly(spark, monkeypatch):
