@@ -12,10 +12,10 @@ import pytest
 import corpus_pipeline
 from farflung.llm import queries
 from tests.brute_force import grouped
-from tests.llm.support import prose, tokenizer_path
+from tests.llm.support import changed, prose, tokenizer_path
 from tests.llm.test_neighbours import brute_force
 from tests.llm.test_packing import pieces_of
-from tests.support import arrow_table, assert_same_rows
+from tests.support import arrow_table, assert_same_rows, frame
 
 TABLES = ["documents", "labels", "benchmark", "pages", "embeddings"]
 QUERIES = [
@@ -130,3 +130,14 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     wanted = [(p[0], zlib.crc32(p[4])) for p in pieces_of(kept.items(), tokenizer_path(), 2048)]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert_same_rows(packed.select("doc_id", "ids_crc32").collect(), wanted)
+
+
+def test_a_copy_with_edits_in_several_lines_leaves_no_fragment_to_pack(spark, tmp_path):
+    lines = [prose(20, f"line {i}") for i in range(12)]
+    edited = [changed(line, 2, 9, 16) if i % 3 == 0 else line for i, line in enumerate(lines)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(edited)), (3, prose(40, "other"))]
+    docs = frame(spark, rows, "doc_id long, text string")
+    for name, stage in corpus_pipeline.STAGES:
+        if name in ("line_dedup", "near_dedup", "packing"):
+            docs = stage(spark, docs, str(tmp_path))
+    assert {row.doc_id for row in docs.collect()} == {1, 3}
