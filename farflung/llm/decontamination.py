@@ -19,8 +19,8 @@ from farflung.functions.ids import hash_bucket_of
 from farflung.llm.arrays import list_array, offsets_of, text_slices
 from farflung.llm.frames import scratch_table, staged, text_of, texts_of, without
 from farflung.llm.phrases import Phrases, Postings, terms_of
-from farflung.plans.checkpoints import snapshot
-from farflung.plans.joins import union_all
+from farflung.plans.checkpoints import checkpoint, snapshot
+from farflung.plans.joins import lookup, salted_join
 from farflung.plans.limits import Limits
 
 _INDEX = "segment long, term string, positions array<int>, doc_ids array<long>"
@@ -53,7 +53,8 @@ def find_matches(index: DataFrame, items: DataFrame, window: int = 10, slop: int
     ``end`` of the match in the document's words, with overlapping matches of an item merged.
     ``segment`` and ``doc_no`` locate the document in the index. Repeated items count once.
 
-    The items are measured, and searched in as many blocks as keep each broadcast small.
+    The items are measured, and cut into blocks that each fit a task. A block's texts are shuffled
+    to every segment, and its windows are built there.
     """
     require_positive(window=window)
     if slop < 0:
@@ -61,13 +62,8 @@ def find_matches(index: DataFrame, items: DataFrame, window: int = 10, slop: int
     items = snapshot(items.select(text_of("item_id"), text_of()).distinct())
     block_bytes = Limits.of(index.sparkSession).block_bytes
     n_blocks = max(1, math.ceil(items.n_bytes * _SEARCH_BYTES_PER_BYTE / block_bytes))
-
-    def search(block: int) -> DataFrame:
-        rows = items.df.where(hash_bucket_of("item_id", n_blocks) == block).toArrow()
-        phrases = Phrases.of(*(column.combine_chunks() for column in rows.columns), window)
-        return _search(index, phrases, slop)
-
-    return union_all(map(search, range(n_blocks)))
+    block = hash_bucket_of("item_id", n_blocks).cast("long")
+    return _search(index, items.df.withColumn("block", block), window, slop)
 
 
 def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
@@ -134,8 +130,15 @@ def _postings(docs: DataFrame, segment_bytes: int) -> DataFrame:
     return texts_of(docs).mapInArrow(run, _INDEX)
 
 
-def _search(index: DataFrame, phrases: Phrases, slop: int) -> DataFrame:
-    def run(key: tuple[pa.Scalar], lists: pa.Table) -> pa.Table:
+def _search(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataFrame:
+    def vocabulary(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        _, coded = terms_of(rows["text"].combine_chunks())
+        terms = pa.concat_arrays([coded.dictionary.cast(pa.string()), pa.array([_DOCUMENTS])])
+        return pa.table({"block": np.full(len(terms), key[0].as_py()), "term": terms})
+
+    def run(key: tuple[pa.Scalar, pa.Scalar], lists: pa.Table, block: pa.Table) -> pa.Table:
+        item_ids, texts = block["items"][0].values.flatten()
+        phrases = Phrases.of(item_ids, texts, window)
         terms, positions = (lists[name].combine_chunks() for name in ("term", "positions"))
         documents = terms.index(_DOCUMENTS).as_py()
         offsets = positions[documents].values.to_numpy()
@@ -153,7 +156,10 @@ def _search(index: DataFrame, phrases: Phrases, slop: int) -> DataFrame:
             }
         )
 
-    terms = pa.concat_arrays([phrases.vocabulary.cast(pa.string()), pa.array([_DOCUMENTS])])
-    wanted = index.sparkSession.createDataFrame(pa.table({"term": terms}))
-    lists = index.join(F.broadcast(wanted), "term", "left_semi")
-    return lists.groupBy("segment").applyInArrow(run, _MATCHES)
+    by_block, keys = items.groupBy("block"), ["segment", "block"]
+    wanted = snapshot(by_block.applyInArrow(vocabulary, "block long, term string"))
+    lists = lookup(index, wanted, ["term"])
+    searches = lists.where(F.col("term") == _DOCUMENTS).select(*keys).toDF(*keys)
+    blocks = by_block.agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
+    dealt = salted_join(checkpoint(searches), blocks, ["block"])
+    return lists.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInArrow(run, _MATCHES)

@@ -7,7 +7,7 @@ import pytest
 from farflung.llm.decontamination import build_index, contamination, drop_contaminated, find_matches
 from farflung.plans.limits import BLOCK_BYTES
 from tests.llm.support import ascii_words, documents, odd_rows, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, record_calls
 
 ITEMS = "item_id long, text string"
 
@@ -61,3 +61,15 @@ def test_a_quotation_is_located_and_its_document_dropped(spark):
     assert matches.collect() == [(1, "8", 2, 17)]
     assert_same_rows(drop_contaminated(docs, items).collect(), docs.where("doc_id > 1").collect())
     assert drop_contaminated(docs, items.limit(0)).count() == 3
+
+
+def test_items_are_searched_without_being_collected(spark, configure, either_join, monkeypatch):
+    configure({BLOCK_BYTES: 4000})
+    rows = [(i, prose(15, i)) for i in range(20)]
+    index = build_index(documents(spark, rows), segment_bytes=500)
+    items = frame(spark, rows, ITEMS)
+    methods = ("toArrow", "toPandas", "collect", "toLocalIterator")
+    fetched = [record_calls(monkeypatch, type(items), name) for name in methods]
+    matches = find_matches(index, items).select("doc_id", "item_id", "start", "end")
+    assert not any(fetched)
+    assert_same_rows(matches.collect(), [(i, str(i), 0, 15) for i, _ in rows])
