@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
@@ -22,7 +22,7 @@ from farflung.sources import files
 _PARTITION_BYTES = 1 << 20
 _VARIABLE_SIZE = (StringType, BinaryType, StructType, ArrayType)
 # The folders of the checkpoints made so far within `short_lived_checkpoints`.
-_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+_short_lived: ContextVar[set[str] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +48,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A checkpointed DataFrame with a measured bound on its size."""
+    """A checkpointed or literal DataFrame with a measured bound on its size."""
 
     df: DataFrame
     n_bytes: int
@@ -81,17 +81,36 @@ def checkpoint(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
     saved = df.checkpoint()
     if (folders := _short_lived.get()) is not None:
-        written = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
-        folders += [written.get()] if written.isDefined() else []
+        folders.update(_checkpoint_folders(saved))
     return _with_bounded_estimate(saved)
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """Plan a scan once, without storing its rows.
+
+    Spark otherwise cuts files anew for every job, and differently once executors have come or gone.
+    """
+    return _frame_of(df, df._jdf.queryExecution().toRdd())
+
+
 @contextmanager
-def short_lived_checkpoints(spark: SparkSession) -> Iterator[None]:
-    """Remove the checkpoints that this thread makes within the block, on leaving it."""
-    token = _short_lived.set(folders := [])
+def short_lived_checkpoints(spark: SparkSession) -> Iterator[Callable[[Snapshot], Snapshot]]:
+    """Remove the checkpoints that this thread makes within the block, on leaving it.
+
+    Yields a function that lets a snapshot outlive the block, and returns it.
+    """
+    outer = _short_lived.get()
+    token = _short_lived.set(folders := set())
+
+    def keep(result: Snapshot) -> Snapshot:
+        needed = folders.intersection(_checkpoint_folders(result.df))
+        folders.difference_update(needed)
+        if outer is not None:
+            outer.update(needed)
+        return result
+
     try:
-        yield
+        yield keep
     finally:
         _short_lived.reset(token)
         for folder in folders:
@@ -109,9 +128,9 @@ def snapshot(df: DataFrame, **metrics: Column) -> Snapshot:
     return Snapshot(saved, observed["n_bytes"] or 0, observed)
 
 
-def compact(df: DataFrame) -> Snapshot:
+def compact(df: DataFrame, **metrics: Column) -> Snapshot:
     """A snapshot of narrow rows, read back in only as many partitions as its size needs."""
-    saved = snapshot(df)
+    saved = snapshot(df, **metrics)
     return replace(saved, df=saved.df.coalesce(1 + saved.n_bytes // _PARTITION_BYTES))
 
 
@@ -132,11 +151,21 @@ def _with_bounded_estimate(saved: DataFrame) -> DataFrame:
     A checkpoint inherits the estimate of its plan, and a join multiplies those of its sides. In a
     loop the number of digits doubles with every step, until planning takes longer than the work.
     """
-    spark, plan = saved.sparkSession, saved._jdf.queryExecution().analyzed()
-    if plan.stats().sizeInBytes() < 1 << 63:
-        return saved
-    rows = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
-    return DataFrame(rows, spark)
+    plan = saved._jdf.queryExecution().analyzed()
+    return saved if plan.stats().sizeInBytes() < 1 << 63 else _frame_of(saved, plan.rdd())
+
+
+def _frame_of(like: DataFrame, jvm_rows: Any) -> DataFrame:
+    spark = like.sparkSession
+    frame = spark._jsparkSession.internalCreateDataFrame(jvm_rows, like._jdf.schema(), False)
+    return DataFrame(frame, spark)
+
+
+def _checkpoint_folders(df: DataFrame) -> Iterator[str]:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRDD" and (file := leaf.rdd().getCheckpointFile()).isDefined():
+            yield file.get()
 
 
 def _bytes_sql(value: str, data_type: DataType) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.plans.checkpoints import Snapshot, compact
+from farflung.plans.checkpoints import Snapshot, compact, short_lived_checkpoints
 from farflung.plans.joins import lookup
 
 # A star collapses in two steps under one order of the nodes, but a path needs fresh orders.
@@ -20,22 +20,24 @@ def connected_components(links: Snapshot) -> Snapshot:
     """``node, component`` for each end ``a`` or ``b`` of a link; a component is its least node.
 
     In each step every node merges into the first of its neighbours and itself, in a random order.
-    The graph shrinks by a constant factor, so the steps are logarithmic in its size.
+    The graph shrinks by a constant factor, so the steps are logarithmic in its size. Only the
+    result stays in the shared folder.
     """
     if links.is_empty:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
-    steps = []
-    while not links.is_empty:
-        steps.append(_leaders(links.df, seed=len(steps) // _STEPS_PER_ORDER))
-        contracted = _follow(_follow(links.df, "a", steps[-1]), "b", steps[-1])
-        links = compact(distinct_pairs(contracted, "a", "b"))
-
-    leaders = steps.pop()
-    while steps:
-        leaders = compact(_follow(steps.pop().df, "leader", leaders))
-    least = compact(leaders.df.groupBy("leader").agg(F.min("node").alias("component")))
-    return compact(lookup(leaders.df, least, ["leader"]).select("node", "component"))
+    with short_lived_checkpoints(links.df.sparkSession) as keep:
+        steps = []
+        while not links.is_empty:
+            steps.append(_leaders(links.df, seed=len(steps) // _STEPS_PER_ORDER))
+            contracted = _follow(_follow(links.df, "a", steps[-1]), "b", steps[-1])
+            links = compact(distinct_pairs(contracted, "a", "b"))
+
+        leaders = steps.pop()
+        while steps:
+            leaders = compact(_follow(steps.pop().df, "leader", leaders))
+        least = compact(leaders.df.groupBy("leader").agg(F.min("node").alias("component")))
+        return keep(compact(lookup(leaders.df, least, ["leader"]).select("node", "component")))
 
 
 def _leaders(links: DataFrame, seed: int) -> Snapshot:
