@@ -26,6 +26,7 @@ from farflung.plans.literals import points_frame
 from farflung.plans.tiles import random_tiles
 
 _CANDIDATES_PER_CENTER = 32
+_NETS_PER_TILE = 16
 _RADII_TRIED = 24
 _GAINS_PER_REFRESH = 128
 _COVER = "radius double, centers array<long>"
@@ -57,12 +58,12 @@ def kcenter_with_outliers(points: DataFrame, k: int, z: int) -> DataFrame:
 
 
 def _candidates(points: DataFrame, k: int, z: int) -> DataFrame:
-    """A net that is merged from tiles dealt by id, so that the table's layout has no say in it."""
+    """A net that is merged from tiles dealt by id. Neither layout nor settings have a say in it."""
     groups, size = Groups.measure(points), z + _CANDIDATES_PER_CENTER * k
     # A net lies on the fringes of the clouds. Random points add candidates near their middles.
     typical = points.where(lot_of("id") * groups.n_points < _CANDIDATES_PER_CENTER * k)
     while groups.n_points > size:
-        tiles = random_tiles(groups, max(groups.capacity // 4, 4 * size))
+        tiles = random_tiles(groups, _NETS_PER_TILE * size)
         groups = Groups.measure(checkpoint(Choice(partial(net, size=size)).rows(tiles)))
     return groups.points.union(typical).dropDuplicates(["id"])
 

@@ -119,6 +119,14 @@ def test_centers_and_strays_ignore_the_layout(spark, tiny_blocks):
     assert_same_rows(*(kcenter_with_outliers(layout, 3, 10).collect() for layout in layouts))
 
 
+def test_centers_and_strays_ignore_the_size_of_blocks(spark, configure):
+    points, covers = points_frame(spark, shapes.clouds(4000, 3)), []
+    for block_bytes in 20_000, 8 << 20:
+        configure({BLOCK_BYTES: block_bytes})
+        covers.append(kcenter_with_outliers(points, 3, 10).collect())
+    assert_same_rows(*covers)
+
+
 def test_medoids_start_from_a_summary_of_every_point(spark, monkeypatch):
     calls = record_calls(monkeypatch, kmedoids, "_typical")
     kmedoids.kmedoids(points_frame(spark, shapes.strays(500, 2)), 3, summary_size=16)
