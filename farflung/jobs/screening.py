@@ -9,6 +9,8 @@ from farflung.operators.validation import as_points
 from farflung.plans.joins import union_all
 from farflung.sources.parquet import store, write_table
 
+_FINDINGS = ("reason", "n_neighbours")
+
 
 def screen_points(
     rows: DataFrame, output: str, dim: int, radius: float, min_neighbours: int, id_column: str = "id"
@@ -16,14 +18,26 @@ def screen_points(
     """Store every row once, with all its columns, in ``points`` or in the returned ``quarantine``.
 
     The ``reason`` there is ``faulty_vec``, or ``isolated`` for a point whose ``n_neighbours`` within
-    ``radius`` are fewer than ``min_neighbours``. Isolated points still count as neighbours.
+    ``radius`` are fewer than ``min_neighbours``. Isolated points still count as neighbours. In the
+    quarantine, an input column with one of those two names gets the prefix ``input_``.
     """
     points = as_points(rows, dim, F.struct("*").alias("row"), id_column=id_column)
     judged = with_isolation(points, radius, min_neighbours)
     write_table(judged.where(F.isnull("n_neighbours")).select("row.*"), output, "points")
     isolated = judged.where(F.isnotnull("n_neighbours"))
-    set_aside = [
-        isolated.select("row.*", F.lit("isolated").alias("reason"), "n_neighbours"),
-        rows.where(~is_point("vec", dim)).withColumn("reason", F.lit("faulty_vec")),
-    ]
-    return store(union_all(set_aside), output, "quarantine")
+    faulty = rows.where(~is_point("vec", dim))
+    set_aside = union_all(
+        [
+            isolated.select("row", F.lit("isolated").alias("reason"), "n_neighbours"),
+            faulty.select(F.struct("*").alias("row"), F.lit("faulty_vec").alias("reason")),
+        ]
+    )
+    names = [_free_name(name, rows.columns) for name in rows.columns]
+    return store(set_aside.select("row.*", *_FINDINGS).toDF(*names, *_FINDINGS), output, "quarantine")
+
+
+def _free_name(name: str, columns: list[str]) -> str:
+    if name.lower() in _FINDINGS:
+        while name.lower() in map(str.lower, columns):
+            name = f"input_{name}"
+    return name

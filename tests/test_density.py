@@ -2,12 +2,13 @@
 
 import numpy as np
 
+from farflung.jobs.screening import screen_points
 from farflung.operators.density import density_clusters, with_isolation
 from farflung.queries.validation import isolated_points
 from farflung.sources.dataset import read_table
 from tests import brute_force as bf
 from tests import shapes
-from tests.support import assert_same_rows, numbered, points_frame
+from tests.support import assert_same_rows, frame, numbered, points_frame
 
 
 def test_isolated_points_are_counted_exactly_across_cells(spark, tiny_blocks):
@@ -32,3 +33,12 @@ def test_screening_stores_every_row_once(spark, odd, tmp_path):
     stored = kept.union(set_aside.select(*rows.columns))
     assert sorted(map(str, stored.collect())) == sorted(map(str, rows.collect()))
     assert {row.reason for row in set_aside.collect()} <= {"isolated", "faulty_vec"}
+
+
+def test_screening_keeps_columns_that_are_named_like_its_findings(spark, tmp_path):
+    rows = [(i, vec, "a", "b", "c") for i, vec in enumerate([[0.0], [1.0], [9.0], None])]
+    schema = "id long, vec array<double>, Reason string, input_reason string, n_neighbours string"
+    set_aside = screen_points(frame(spark, rows, schema), str(tmp_path), 1, 2.0, 1)
+    assert set_aside.columns[2:5] == ["input_input_Reason", "input_reason", "input_n_neighbours"]
+    assert_same_rows(set_aside.collect(), [(*rows[2], "isolated", 0), (*rows[3], "faulty_vec", None)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/points").collect(), rows[:2])
