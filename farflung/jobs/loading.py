@@ -1,16 +1,19 @@
-"""Load text files into typed tables, and check them beforehand."""
+"""Load text files into typed tables or blocks of points, and check them beforehand."""
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farflung.functions.lines import parse_points, parse_records
+from farflung.functions.lines import OK, parse_points, parse_records
+from farflung.operators.placement import with_bucket
 from farflung.operators.validation import audit_point_lines
+from farflung.plans.blocks import Groups, pack, spread_out
 from farflung.plans.checkpoints import checkpoint
-from farflung.sources.parquet import store
-from farflung.sources.text import bad_lines, good_lines, parsed_lines, read_lines
+from farflung.sources import text
+from farflung.sources.parquet import store, write_table
 
 
 class Loaded(NamedTuple):
@@ -26,9 +29,8 @@ def load_records(spark: SparkSession, path: str, output: str, strict: bool = Fal
     Writes the tables ``records`` and ``quarantine`` under ``output``. With ``strict``, a bad line
     fails the job before anything is written.
     """
-    with parsed_lines(read_lines(spark, path), parse_records, strict) as lines:
-        records = good_lines(lines).select("file_name", "line_no", "record_id", "label")
-        return Loaded(store(records, output, "records"), _quarantine(lines, output))
+    columns = ["file_name", "line_no", "record_id", "label"]
+    return _load(text.read_lines(spark, path), parse_records, columns, output, "records", strict)
 
 
 def load_points(
@@ -40,24 +42,66 @@ def load_points(
     another number of coordinates is bad. With ``strict``, a bad line fails the job before anything
     is written.
     """
-    with parsed_lines(read_lines(spark, path), partial(parse_points, dim=dim), strict) as lines:
-        points = good_lines(lines).select(F.col("position").alias("id"), "vec")
-        return Loaded(store(points, output, "points"), _quarantine(lines, output))
+    parse, columns = partial(parse_points, dim=dim), [F.col("position").alias("id"), "vec"]
+    return _load(text.read_lines(spark, path), parse, columns, output, "points", strict)
+
+
+def load_point_blocks(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    buckets: int | None = None,
+    dim: int | None = None,
+    strict: bool = False,
+) -> Groups:
+    """Load points for operators that pass over them many times, grouped by id ``bucket`` if asked.
+
+    The files are counted, and then parsed once, straight into checkpointed blocks. Those are the
+    only copy, and losing an executor loses none of them. Bad lines travel along, and go to the
+    table ``quarantine`` under ``output``, or fail a ``strict`` job. Without ``dim``, points have
+    the most frequent number of coordinates.
+    """
+    dim, keys = dim or usual_dimension(spark, path), ["bucket"] if buckets else []
+    lines = text.read_lines(spark, path)
+    numbering = text.count_lines(lines)
+    bad_line = F.when(F.col("status") != OK, F.struct(*text.BAD_LINE_COLUMNS)).alias("bad_line")
+    parsed = text.parsed_lines(lines, partial(parse_points, dim=dim), numbering)
+    rows = parsed.select(F.col("position").alias("id"), "vec", bad_line)
+    rows, _ = spread_out(rows, numbering.n_lines, dim, numbering.n_splits)
+    stored = checkpoint(pack(with_bucket(rows, buckets) if keys else rows, keys, aside="bad_line"))
+
+    groups = Groups.of_blocks(stored.where(F.isnull("bad_line")).drop("bad_line"), keys)
+    has_bad_lines = F.lit(groups.n_points < numbering.n_lines)
+    bad_lines = stored.where(has_bad_lines & F.isnotnull("bad_line")).select("bad_line.*")
+    if strict:
+        text.refuse(bad_lines)
+    write_table(bad_lines, output, "quarantine")
+    return groups
 
 
 def usual_dimension(spark: SparkSession, path: str) -> int:
     """The most frequent number of coordinates in point files; 1 if they hold no point."""
-    lengths = good_lines(parse_points(read_lines(spark, path))).groupBy(F.size("vec").alias("dim"))
-    usual = lengths.count().orderBy(F.desc("count"), "dim").first()
-    return usual.dim if usual else 1
+    dims = parse_points(text.read_lines(spark, path)).groupBy(F.array_size("vec").alias("dim"))
+    usual = dims.count().orderBy(F.isnull("dim"), F.desc("count"), "dim").first()
+    return (usual and usual.dim) or 1
 
 
 def audit_point_files(spark: SparkSession, path: str, dim: int | None = None) -> DataFrame:
     """For each point file, its lines by fault and the first that would stop a strict job."""
     parse = partial(parse_points, dim=dim or usual_dimension(spark, path))
-    with parsed_lines(read_lines(spark, path), parse) as lines:
-        return checkpoint(audit_point_lines(lines))
+    lines = text.read_lines(spark, path)
+    return checkpoint(audit_point_lines(text.parsed_lines(lines, parse, text.count_lines(lines))))
 
 
-def _quarantine(lines: DataFrame, output: str) -> DataFrame:
-    return store(bad_lines(lines), output, "quarantine")
+def _load(
+    lines: DataFrame,
+    parse: text.Parser,
+    columns: Sequence[Column | str],
+    output: str,
+    table: str,
+    strict: bool,
+) -> Loaded:
+    """One pass counts the lines and finds the bad ones, and a second writes the rest."""
+    tally = text.tallied_lines(lines, parse, {}, strict)
+    rows = text.good_lines(text.parsed_lines(lines, parse, tally.numbering)).select(*columns)
+    return Loaded(store(rows, output, table), store(tally.bad_lines, output, "quarantine"))

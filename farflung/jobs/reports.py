@@ -2,6 +2,8 @@
 
 Each takes the ``path`` of a file, a folder or a file pattern, and an ``output`` folder for its
 tables. Bad lines go to the table ``quarantine`` there, or fail the job if it is ``strict``.
+
+A job on points parses them once, into one temporary copy that all its passes read.
 """
 
 import logging
@@ -16,15 +18,13 @@ from pyspark.sql import functions as F
 from farflung.arguments import require_enough_points, require_positive
 from farflung.functions.ids import DEFAULT_SEED, bucket_of
 from farflung.functions.lines import parse_records
-from farflung.jobs.loading import Loaded, load_points, usual_dimension
+from farflung.jobs.loading import load_point_blocks
 from farflung.operators.counts import class_summary
 from farflung.operators.diameter import farthest_pair, kcenter_diameter, sampled_diameter
 from farflung.operators.diversity import match_coreset, require_selection_size
 from farflung.operators.pairwise import average_distance
-from farflung.operators.placement import with_bucket
 from farflung.operators.traversal import farthest_first
-from farflung.plans.blocks import Groups
-from farflung.plans.checkpoints import checkpoint
+from farflung.plans.checkpoints import checkpoint, short_lived_checkpoints
 from farflung.sources.parquet import store, write_table
 from farflung.sources.text import read_lines, tallied_lines
 
@@ -70,11 +70,11 @@ def diameter_report(
     """
     require_positive(k=k)
     seconds, diameters = {}, {}
-    with _timed(seconds, "loading"):
-        measured = Groups.measure(_load(spark, path, output, dim, strict).table)
-    n_points = measured.n_points
-    require_enough_points(n_points, k)
-    with measured.packed_once() as points:
+    with short_lived_checkpoints(spark):
+        with _timed(seconds, "loading"):
+            points = load_point_blocks(spark, path, output, dim=dim, strict=strict)
+        n_points = points.n_points
+        require_enough_points(n_points, k)
         with _timed(seconds, "exact"):
             diameters["exact_diameter"] = farthest_pair(points).first().diameter
         with _timed(seconds, "sampled"):
@@ -101,24 +101,20 @@ def diversity_report(
     """
     require_positive(k=k, buckets=buckets)
     seconds = {}
-    with _timed(seconds, "loading"):
-        points = _load(spark, path, output, dim, strict).table
-        measured = Groups.measure(with_bucket(points, buckets), ["bucket"])
-    n_points = measured.n_points
-    require_enough_points(n_points, k, buckets)
-    with _timed(seconds, "coreset"):
-        coreset = checkpoint(farthest_first(measured, k, ["bucket"]))
-    with _timed(seconds, "matching"):
-        selection = require_selection_size(match_coreset(coreset, k, buckets), k)
-    score = average_distance(store(selection, output, "selection"), at_most=k)
-    settings = _constants(n_points=n_points, k=k, buckets=buckets)
+    with short_lived_checkpoints(spark):
+        with _timed(seconds, "loading"):
+            points = load_point_blocks(spark, path, output, buckets, dim, strict)
+        require_enough_points(points.n_points, k, buckets)
+        with _timed(seconds, "coreset"):
+            coreset = checkpoint(farthest_first(points, k, ["bucket"]))
+        with _timed(seconds, "matching"):
+            selection = require_selection_size(match_coreset(coreset, k, buckets), k)
+        selection = store(selection, output, "selection")
+    score = average_distance(selection, at_most=k)
+    settings = _constants(n_points=points.n_points, k=k, buckets=buckets)
     return Report(score.select(*settings, "avg_distance", "avg_distance_compat"), seconds)
 
 
-def _load(spark: SparkSession, path: str, output: str, dim: int | None, strict: bool) -> Loaded:
-    return load_points(spark, path, output, dim or usual_dimension(spark, path), strict)
-
-
 def _constants(**values: int | float) -> list[Column]:
     return [
         F.lit(value).cast("long" if isinstance(value, int) else "double").alias(name)

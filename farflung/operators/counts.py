@@ -4,12 +4,13 @@ Labels compare byte for byte, and null is a label of its own that sorts last. Sp
 each partition before it shuffles, so a dominant label costs one row per partition.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farflung.functions.ids import bucket_of
 from farflung.plans.checkpoints import snapshot
-from farflung.plans.ordering import first_rows, with_total_before
+from farflung.plans.limits import Limits
+from farflung.plans.ordering import first_rows, total_before, with_total_before
 
 
 def class_counts(records: DataFrame) -> DataFrame:
@@ -67,14 +68,27 @@ def top_classes(counts: DataFrame, n: int) -> DataFrame:
 
 
 def class_summary(partials: DataFrame) -> DataFrame:
-    """The sorted counts, the most frequent class and the largest bucket, from partial counts."""
-    rank = F.struct(-F.col("n"), F.isnull("label"), "label")
-    counts = snapshot(merge_class_counts(partials), top_label=F.min_by("label", rank))
-    largest = partials.groupBy("bucket").agg(F.sum("n").alias("n")).agg(F.max("n")).scalar()
-    return sorted_class_counts(counts.df).select(
+    """The sorted counts, the most frequent class and the largest bucket, from partial counts.
+
+    One aggregation totals both labels and buckets. Labels that fit a block are numbered in one task.
+    """
+    is_label = F.isnull("bucket")
+    rank = F.struct(~is_label, -F.col("n"), F.isnull("label"), "label")
+    totals = snapshot(
+        partials.groupingSets([["label"], ["bucket"]], "label", "bucket").agg(F.sum("n").alias("n")),
+        top_label=F.min_by("label", rank),
+        largest=F.max(F.when(~is_label, F.col("n"))),
+    )
+    counts = totals.df.where(is_label).drop("bucket")
+    if totals.n_bytes <= Limits.of(partials.sparkSession).block_bytes:
+        in_order = Window.orderBy(F.asc_nulls_last("label"))
+        numbered = counts.coalesce(1).withColumn("pos", total_before(F.lit(1), in_order))
+    else:
+        numbered = sorted_class_counts(counts)
+    return numbered.select(
         "label",
         "n",
         "pos",
-        F.col("label").eqNullSafe(counts.metrics["top_label"]).alias("is_most_frequent"),
-        largest.alias("max_partition_size"),
+        F.col("label").eqNullSafe(totals.metrics["top_label"]).alias("is_most_frequent"),
+        F.lit(totals.metrics["largest"]).cast("long").alias("max_partition_size"),
     )

@@ -36,13 +36,26 @@ def gather(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return blocks if keys else blocks.where(F.size("points") > 0)
 
 
-def pack(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Cut every partition into blocks of one group each, without a shuffle."""
+def pack(points: DataFrame, keys: Sequence[str] = (), aside: str | None = None) -> DataFrame:
+    """Cut every partition into blocks of one group each, without a shuffle.
+
+    A row in which the column ``aside`` is not null is no point. It comes out with that value alone,
+    so that one pass can both pack the points and keep what was rejected.
+    """
     limits, keys = Limits.of(points.sparkSession), list(keys)
+    beside = [aside] if aside else []
+    rows = points.select(*keys, _point(points, keys + beside).alias("point"), *beside)
+    fields = list(rows.schema.toNullable() if aside else rows.schema)
+    fields[len(keys)] = StructField("points", ArrayType(fields[len(keys)].dataType))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffer, n_buffered = [], 0
-        for batch in filter(len, batches):
+        for batch in batches:
+            if aside:
+                yield _without_points(batch.filter(batch[aside].is_valid()), len(keys))
+                batch = batch.filter(batch[aside].is_null())
+            if not len(batch):
+                continue
             capacity = limits.block_points(len(batch["point"].field("vec")[0]))
             size = _packed_size(capacity)
             buffer.append(batch)
@@ -53,10 +66,19 @@ def pack(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         if buffer:
             yield _cut_into_blocks(pa.concat_batches(buffer), keys, size)
 
-    rows = points.select(*keys, _point(points, keys).alias("point"))
-    *key_fields, point = rows.schema.fields
-    block_field = StructField("points", ArrayType(point.dataType))
-    return rows.mapInArrow(run, StructType([*key_fields, block_field]))
+    return rows.mapInArrow(run, StructType(fields))
+
+
+def spread_out(
+    points: DataFrame, n_points: int, dim: int, n_partitions: int
+) -> tuple[DataFrame, int]:
+    """The points and their number of partitions; dealt anew if most cores would otherwise idle."""
+    spark = points.sparkSession
+    n_blocks = math.ceil(n_points / _packed_size(Limits.of(spark).block_points(dim)))
+    n_tasks = min(spark.sparkContext.defaultParallelism, n_blocks)
+    if n_tasks > 2 * n_partitions:
+        return points.repartition(n_tasks, "id"), n_tasks
+    return points, n_partitions
 
 
 def unpack(blocks: DataFrame, keys: Sequence[str] = (), block: str = "points") -> DataFrame:
@@ -154,22 +176,37 @@ class Groups:
     @classmethod
     def measure(cls, points: DataFrame, keys: Sequence[str] = ()) -> Groups:
         """Count the groups in one pass, which shuffles only partial counts."""
-        rows = points.selectExpr("*", "size(vec) AS _dim", "spark_partition_id() AS _partition")
+        return cls._measured(points, keys, points.selectExpr(*keys, "1 AS _n", "size(vec) AS _dim"))
+
+    @classmethod
+    def of_blocks(cls, stored: DataFrame, keys: Sequence[str] = ()) -> Groups:
+        """Measure stored blocks, which all passes then read in place of the points."""
+        sizes = stored.selectExpr(*keys, "size(points) AS _n", "size(points[0].vec) AS _dim")
+        groups = cls._measured(unpack(stored, keys), keys, sizes)
+        most_per_group = groups.sizes.metrics["most_rows"] or 1
+        blocks = Blocks(stored, keys, groups.capacity, groups.largest, most_per_group, at_hand=True)
+        return replace(groups, packed=blocks)
+
+    @classmethod
+    def _measured(cls, points: DataFrame, keys: Sequence[str], rows: DataFrame) -> Groups:
+        """Add up ``rows``, each of which stands for ``_n`` of the points."""
         per_group = [
-            "count(*) AS n_points",
+            "coalesce(sum(_n), 0) AS n_points",
+            "count(*) AS _rows",
             "max(_dim) AS _dim",
             "min(_partition) AS _first",
             "max(_partition) AS _last",
         ]
         totals = {
-            "n_points": "sum(n_points)",
-            "smallest": "min(n_points)",
-            "largest": "max(n_points)",
-            "dim": "max(_dim)",
-            "n_partitions": "max(_last) - min(_first) + 1",
+            "n_points": F.sum("n_points"),
+            "smallest": F.min("n_points"),
+            "largest": F.max("n_points"),
+            "dim": F.max("_dim"),
+            "n_partitions": F.expr("max(_last) - min(_first) + 1"),
         }
-        counts = rows.groupBy(*keys).agg(*map(F.expr, per_group))
-        sizes = snapshot(counts, **{name: F.expr(total) for name, total in totals.items()})
+        placed = rows.withColumn("_partition", F.spark_partition_id())
+        counts = placed.groupBy(*keys).agg(*map(F.expr, per_group))
+        sizes = snapshot(counts, most_rows=F.max("_rows"), **totals)
         measured = {name: sizes.metrics[name] or 0 for name in totals}
         return cls(points, keys, sizes.select(*keys, "n_points"), **measured)
 
@@ -216,12 +253,8 @@ class Groups:
             return checkpoint(union_all([small(gather(fitting, self.keys)), large(spread)]))
 
     def _packed(self) -> Blocks:
-        points, capacity, n_partitions = self.points, self.capacity, self.n_partitions
-        n_cores = points.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(n_cores, math.ceil(self.n_points / _packed_size(capacity)))
-        if n_tasks > 2 * n_partitions:
-            # An input that hardly splits would leave most cores idle in every pass.
-            points, n_partitions = points.repartition(n_tasks, "id"), n_tasks
+        capacity = self.capacity
+        points, n_partitions = spread_out(self.points, self.n_points, self.dim, self.n_partitions)
         n_buffers = n_partitions + self.n_points // (_PACKING_RATIO * capacity)
         most_per_group = max(1, n_buffers + self.largest // _packed_size(capacity))
         return Blocks(pack(points, self.keys), self.keys, capacity, self.largest, most_per_group)
@@ -233,7 +266,8 @@ def are_few(points: DataFrame, at_most: int | None) -> bool:
 
 
 def _point(points: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in points.columns if name not in keys))
+    fields = ", ".join(f"`{name}`" for name in points.columns if name not in keys)
+    return F.expr(f"struct({fields})")
 
 
 def _packed_size(capacity: int) -> int:
@@ -250,4 +284,8 @@ def _cut_into_blocks(rows: pa.RecordBatch, keys: list[str], size: int) -> pa.Rec
     place_in_group = np.arange(len(rows)) - np.repeat(bounds[:-1], np.diff(bounds))
     starts = np.flatnonzero(place_in_group % size == 0)
     blocks = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), rows["point"])
-    return pa.record_batch([*(rows[key].take(starts) for key in keys), blocks], [*keys, "points"])
+    return rows.take(starts).set_column(len(keys), "points", blocks)
+
+
+def _without_points(rows: pa.RecordBatch, place: int) -> pa.RecordBatch:
+    return rows.set_column(place, "points", pa.nulls(len(rows), pa.list_(rows[place].type)))

@@ -2,23 +2,29 @@
 
 Spark reads a large file in independent splits, so a task doesn't know its line numbers. Each split
 is counted, and a line's number is its place in the split plus the lines of the splits before. No
-line is shuffled for this, and no file passes through one task.
+line is shuffled or stored for this, and no file passes through one task.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
+from urllib.parse import unquote_to_bytes
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.functions.lines import OK
-from farflung.plans.checkpoints import Snapshot, cached, checkpoint, snapshot
+from farflung.plans.checkpoints import Snapshot, compact, pinned
 from farflung.plans.joins import lookup
-from farflung.plans.ordering import total_before
 
 QUARANTINE_SCHEMA = "file_name string, line_no long, status string, line string"
+BAD_LINE_COLUMNS = ["file_name", "line_no", "position", "status", "line"]
+
+Parser = Callable[[DataFrame], DataFrame]
 
 _SPLIT = ["file_path", "split_start"]
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -29,20 +35,36 @@ class BadLineError(ValueError):
     """A strict job met a line that it cannot parse."""
 
 
+class Numbering(NamedTuple):
+    """The outcome of counting the splits of some files.
+
+    Attributes:
+        shifts: for each split, what turns the serial numbers of its rows into line numbers.
+        n_lines: the lines of all files.
+        n_splits: the splits that hold a line.
+    """
+
+    shifts: Snapshot
+    n_lines: int
+    n_splits: int
+
+
 class Tally(NamedTuple):
-    """Partial counts ``n`` of the good lines, and the bad lines as a quarantine stores them."""
+    """Partial ``counts`` of the good lines, the bad lines, and the numbering of all."""
 
     counts: DataFrame
     bad_lines: DataFrame
+    numbering: Numbering
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """Each ``line`` of UTF-8 files, folders or file patterns, with the split that holds it."""
-    return spark.read.text(list(paths)).select(
-        F.col("value").alias("line"),
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
+    """Each ``line`` of UTF-8 files, folders or file patterns, with the split that holds it.
+
+    Every pass over the result reads the same splits in the same tasks.
+    """
+    start = F.col("_metadata.file_block_start").alias("split_start")
+    lines = spark.read.text(list(paths))
+    return pinned(lines.select(F.col("value").alias("line"), "_metadata.file_path", start))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -59,36 +81,39 @@ def read_listed_files(batch: DataFrame) -> DataFrame:
     return read_lines(batch.sparkSession, *sorted(paths))
 
 
-@contextmanager
-def parsed_lines(
-    lines: DataFrame, parse: Callable[[DataFrame], DataFrame], strict: bool = False
-) -> Iterator[DataFrame]:
-    """Parse and number ``lines`` once, and keep them at hand while the caller writes them out.
+def count_lines(lines: DataFrame) -> Numbering:
+    """Count the lines of every split, without parsing any."""
+    return _numbering(_with_serial(lines), F.lit(1))
+
+
+def parsed_lines(lines: DataFrame, parse: Parser, numbering: Numbering) -> DataFrame:
+    """The lines, parsed and numbered as they are read.
 
     Beside the parser's columns, each row has its ``file_name``, its ``line_no`` from 0 within the
     file and its ``position`` from 0 over all files in path order. Only bad lines keep their text.
-    With ``strict``, the first bad line raises :class:`BadLineError`.
     """
-    with cached(_parsed(lines, parse)) as parsed:
-        yield _numbered(parsed, F.lit(1), strict)
+    return _numbered(_parsed(lines, parse), numbering)
 
 
 def tallied_lines(
-    lines: DataFrame,
-    parse: Callable[[DataFrame], DataFrame],
-    keys: Mapping[str, Column],
-    strict: bool = False,
+    lines: DataFrame, parse: Parser, keys: Mapping[str, Column], strict: bool = False
 ) -> Tally:
-    """Reduce good lines to counts by ``keys`` within the scan, and keep only bad lines as rows."""
-    bad_row = F.when(F.col("status") != OK, F.col("_row")).alias("_bad_row")
-    reduced = checkpoint(
+    """Reduce good lines to counts ``n`` by ``keys`` within the scan, and keep only bad ones as rows.
+
+    With ``strict``, the first bad line raises :class:`BadLineError`.
+    """
+    is_bad = F.col("status") != OK
+    reduced = compact(
         _parsed(lines, parse)
         .withColumns(keys)
-        .groupBy(*_SPLIT, *keys, "status", "line", bad_row)
+        .groupBy(*_SPLIT, *keys, "status", "line", F.when(is_bad, F.col("_row")).alias("_bad_row"))
         .agg(F.count("*").alias("n"), F.min("_row").alias("_row"))
-    )
-    numbered = _numbered(reduced, F.col("n"), strict)
-    return Tally(good_lines(reduced).select(*keys, "n"), bad_lines(numbered))
+    ).df
+    numbering = _numbering(reduced, F.col("n"))
+    bad_lines = _numbered(reduced.where(is_bad), numbering).select(*BAD_LINE_COLUMNS)
+    if strict:
+        refuse(bad_lines)
+    return Tally(good_lines(reduced).select(*keys, "n"), bad_lines, numbering)
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:
@@ -96,51 +121,51 @@ def good_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == OK)
 
 
-def bad_lines(numbered: DataFrame) -> DataFrame:
-    """The other lines, as a quarantine stores them: place, fault and text."""
-    bad = numbered.where(F.col("status") != OK)
-    return bad.select("file_name", "line_no", "position", "status", "line")
+def refuse(bad_lines: DataFrame) -> None:
+    """Raise :class:`BadLineError` about the first of the bad lines, if there are any."""
+    if first := bad_lines.orderBy("position").first():
+        raise BadLineError(
+            f"{bad_lines.count()} bad line(s); the first is line {first.line_no} "
+            f"of {first.file_name} ({first.status}): {first.line!r}"
+        )
 
 
-def _parsed(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    parsed = parse(lines.withColumn("_row", F.monotonically_increasing_id()))
-    return parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
+def _with_serial(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_row", F.monotonically_increasing_id())
 
 
-def _numbered(parsed: DataFrame, n_lines: Column, strict: bool) -> DataFrame:
-    """Number rows that each stand for ``n_lines`` lines, by the first of those."""
-    splits = _locate_splits(parsed, n_lines)
-    in_split = F.col("_row") - F.col("_first_row")
-    numbered = (
-        lookup(parsed, splits, _SPLIT)
-        .withColumns({name: F.col(name) + in_split for name in ("line_no", "position")})
-        .drop(*_SPLIT, "_row", "_first_row", "_n_bad")
-    )
-    if strict and splits.metrics["n_bad"]:
-        first = bad_lines(numbered).orderBy("position").first()
-        raise BadLineError(
-            f"{splits.metrics['n_bad']} bad line(s); the first is line {first.line_no} "
-            f"of {first.file_name} ({first.status}): {first.line!r}"
-        )
-    return numbered
+def _parsed(lines: DataFrame, parse: Parser) -> DataFrame:
+    # Spark moves no filter below the serial numbers, where it would parse each line again.
+    bad_text = F.when(F.col("status") != OK, F.col("line"))
+    return _with_serial(parse(lines).withColumn("line", bad_text))
 
 
-def _locate_splits(parsed: DataFrame, n_lines: Column) -> Snapshot:
-    """The numbers of each split's first line. There is one row for each entry of the scan plan."""
+def _numbering(rows: DataFrame, n_lines: Column) -> Numbering:
+    """Add up rows that each stand for ``n_lines`` lines, from the first of those on.
+
+    One row comes back for each split, and Spark's driver has a list of those anyway.
+    """
+    totals = F.xxhash64(*_SPLIT), F.min("_row"), F.sum(n_lines)
+    counted = rows.groupBy(*_SPLIT).agg(*totals).collect()
+    splits = sorted((unquote_to_bytes(uri), *rest) for uri, *rest in counted)
+    shifts, position = [], 0
+    for _, of_file in groupby(splits, itemgetter(0)):
+        file_start = position
+        for *_, split, first_row, n in of_file:
+            shifts.append((split, position - file_start - first_row, position - first_row))
+            position += n
+    columns = np.array(shifts, np.int64).reshape(-1, 3).T
+    table = pa.table(list(columns), ["_split", "line_no", "position"])
+    shifts = Snapshot(rows.sparkSession.createDataFrame(table), table.nbytes)
+    return Numbering(shifts, position, len(splits))
+
+
+def _numbered(rows: DataFrame, numbering: Numbering) -> DataFrame:
     # Spark reports the path as a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    in_order = Window.orderBy("_path", "split_start")
-    splits = (
-        parsed.groupBy(*_SPLIT)
-        .agg(
-            F.sum(n_lines).alias("_n_lines"),
-            F.min("_row").alias("_first_row"),
-            F.count_if(F.col("status") != OK).alias("_n_bad"),
-        )
-        .withColumn("_path", path)
-        .withColumn("position", total_before("_n_lines", in_order))
-        .withColumn("line_no", total_before("_n_lines", in_order.partitionBy("_path")))
-        .withColumn("file_name", F.substring_index("_path", "/", -1))
-        .drop("_path", "_n_lines")
+    file_name = "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B'))"
+    places = {"file_name": file_name, "line_no": "_row + line_no", "position": "_row + position"}
+    return (
+        lookup(rows.withColumn("_split", F.xxhash64(*_SPLIT)), numbering.shifts, ["_split"])
+        .withColumns({name: F.expr(value) for name, value in places.items()})
+        .drop(*_SPLIT, "_split", "_row")
     )
-    return snapshot(splits, n_bad=F.sum("_n_bad"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.functions.lines import parse_records
-from farflung.operators.counts import class_counts
+from farflung.operators.counts import merge_class_counts
 from farflung.plans.checkpoints import snapshot
 from farflung.sources import text
 from farflung.streaming.job import StreamJob
@@ -25,10 +25,10 @@ class ClassCounts(StreamJob):
         self.quarantine = self._appended("quarantine", text.QUARANTINE_SCHEMA)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with text.parsed_lines(text.read_listed_files(batch), parse_records) as lines:
-            self.quarantine.append(text.bad_lines(lines), batch_id)
-            partials = snapshot(class_counts(text.good_lines(lines)))
-        self.counts.accumulate(partials, batch_id, n=F.sum("n"))
+        lines = text.read_listed_files(batch)
+        tally = text.tallied_lines(lines, parse_records, {"label": F.col("label")})
+        self.quarantine.append(tally.bad_lines, batch_id)
+        self.counts.accumulate(snapshot(merge_class_counts(tally.counts)), batch_id, n=F.sum("n"))
 
     def result(self) -> DataFrame:
         return self.counts.read()

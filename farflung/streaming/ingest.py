@@ -26,9 +26,11 @@ class PointIngest(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         parse = partial(parse_points, dim=self.dim)
-        with text.parsed_lines(text.read_listed_files(batch), parse) as lines:
-            self.quarantine.append(text.bad_lines(lines), batch_id)
-            self.points.append(text.good_lines(lines), batch_id)
+        lines = text.read_listed_files(batch)
+        tally = text.tallied_lines(lines, parse, {})
+        self.quarantine.append(tally.bad_lines, batch_id)
+        points = text.good_lines(text.parsed_lines(lines, parse, tally.numbering))
+        self.points.append(points, batch_id)
 
     def result(self) -> DataFrame:
         return self.points.read()

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farflung.plans.checkpoints import shared_folder
 from farflung.sources.dataset import DIMENSIONS
 from tests.brute_force import Point
 
@@ -91,6 +92,12 @@ def write_files(folder, files):
     return str(folder)
 
 
+def checkpoint_folders(spark):
+    """The folders that hold checkpoints and intermediate tables just now."""
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    return {part.parent for part in shared.rglob("part-*")}
+
+
 def lose_cached_partitions(spark):
     """Drop what executors hold, as their loss would. Returns whether there was anything."""
     context = spark.sparkContext._jsc

@@ -8,11 +8,19 @@ import pytest
 from farflung import cli
 from farflung.jobs import loading, records, reports
 from farflung.plans import blocks
+from farflung.plans.limits import BLOCK_BYTES
 from farflung.queries.catalog import all_queries
 from tests import expected_of_files as expected
 from tests import guarantees_of_files as guarantees
 from tests.expected import lines_by_file
-from tests.support import assert_same_rows, frame, record_calls, spark_jobs, write_files
+from tests.support import (
+    assert_same_rows,
+    checkpoint_folders,
+    frame,
+    record_calls,
+    spark_jobs,
+    write_files,
+)
 
 FRUIT = ["0 pear", "1 apple", "2 pear", "3 fig", "4 pear", "5 apple", "6 Fig", "7 fig", "8 apple"]
 LINE = ["5", "0", "9", "2", "20", "11", "1", "7"]
@@ -54,7 +62,7 @@ def test_diversity_report_times_its_phases(run, capsys):
     assert all(f"{phase}: " in printed for phase in ("loading", "coreset", "matching"))
 
 
-def test_class_report_of_odd_files(spark, odd, tmp_path):
+def test_class_report_of_odd_files(spark, odd, either_join, tmp_path):
     folder = write_files(tmp_path / "in", lines_by_file(odd, "record_lines"))
     report = reports.class_report(spark, folder, str(tmp_path / "out"), buckets=16)
     assert report.rows.collect() == list(expected.class_report(odd))
@@ -74,16 +82,30 @@ def test_reports_count_and_pack_once_and_run_few_jobs(spark, tmp_path, monkeypat
     caches = record_calls(monkeypatch, type(spark.range(0)), "persist")
     with spark_jobs(spark) as jobs:
         reports.class_report(spark, fruit, str(tmp_path / "classes"), 4).rows.collect()
-    assert len(jobs) <= 24 and not caches
+    assert len(jobs) <= 10 and not caches
 
     counts = record_calls(monkeypatch, type(spark.range(0)), "count")
-    packs = record_calls(monkeypatch, blocks, "pack")
+    packs = [record_calls(monkeypatch, module, "pack") for module in (loading, blocks)]
     with spark_jobs(spark) as jobs:
         reports.diameter_report(spark, line, str(tmp_path / "diameter"), 3, 1).rows.collect()
-    assert len(jobs) <= 32 and len(packs) == 1 and not counts
+    assert len(jobs) <= 22 and sum(map(len, packs)) == 1 and not counts
     with spark_jobs(spark) as jobs:
         reports.diversity_report(spark, line, str(tmp_path / "diversity"), 3, 2, 1).rows.collect()
-    assert len(jobs) <= 18 and not counts
+    assert len(jobs) <= 16 and not counts and not caches
+
+
+def test_point_reports_over_many_blocks_cache_nothing_and_leave_nothing(
+    spark, odd, configure, tmp_path, monkeypatch
+):
+    configure({BLOCK_BYTES: 8000})
+    folders = write_files(tmp_path / "in", lines_by_file(odd, "point_lines")), str(tmp_path / "out")
+    caches = record_calls(monkeypatch, type(spark.range(0)), "persist")
+    before = checkpoint_folders(spark)
+    diameters = reports.diameter_report(spark, *folders, k=10, dim=5)
+    diversity = reports.diversity_report(spark, *folders, k=10, buckets=16, dim=5)
+    assert not caches and checkpoint_folders(spark) <= before
+    guarantees.diameter_report(diameters.rows.collect(), odd)
+    assert_same_rows(diversity.rows.collect(), expected.diversity_report(odd))
 
 
 def test_watching_stops_once_it_has_caught_up(run):

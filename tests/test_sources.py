@@ -1,18 +1,19 @@
 """Text files keep their line numbers, and stored tables survive crashes."""
 
 import gzip
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from farflung.functions.lines import parse_records
-from farflung.jobs.loading import audit_point_files, load_points, load_records
+from farflung.jobs.loading import audit_point_files, load_point_blocks, load_points, load_records
 from farflung.plans.checkpoints import snapshot
 from farflung.sources.parquet import store
 from farflung.sources.stored import StoredTable
-from farflung.sources.text import BadLineError, parsed_lines, read_lines
-from tests.support import assert_same_rows, frame, lose_cached_partitions, write_files
+from farflung.sources.text import BadLineError, count_lines, parsed_lines, read_lines
+from tests.support import assert_same_rows, frame, write_files
 
 COUNTS = "label string, n long"
 
@@ -25,14 +26,47 @@ def test_lines_are_numbered_across_splits_and_files(spark, configure, tmp_path):
     assert_same_rows(points.collect(), [(i, [float(i)]) for i in range(1000)])
 
 
-def test_lines_that_are_lost_and_read_again_keep_their_numbers(spark, configure, tmp_path):
+def test_lines_that_are_read_again_keep_their_numbers(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 300})
-    folder = write_files(tmp_path, {"a": [f"{i} x" for i in range(300)]})
-    with parsed_lines(read_lines(spark, folder), parse_records) as lines:
-        assert lose_cached_partitions(spark)
-        configure({"spark.sql.files.maxPartitionBytes": 700})
-        found = lines.select("line_no", "record_id").collect()
-    assert_same_rows(found, [(i, i) for i in range(300)])
+    lines = read_lines(spark, write_files(tmp_path, {"a": [f"{i} x" for i in range(300)]}))
+    parsed = parsed_lines(lines, parse_records, count_lines(lines))
+    # Spark would cut the file elsewhere now, as it does when executors come or go.
+    for split_bytes in 700, 100:
+        configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+        found = parsed.select("line_no", "record_id").collect()
+        assert_same_rows(found, [(i, i) for i in range(300)])
+
+
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_blocks_hold_every_point_once_and_bad_lines_are_set_aside(
+    spark, configure, tiny_blocks, tmp_path, buckets
+):
+    configure({"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 1})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    is_bad = [i % 7 == 0 or 900 <= i < 1100 for i in range(2000)]
+    lines = [f"bad {i}" if bad else str(i) for i, bad in enumerate(is_bad)]
+    folder = write_files(tmp_path / "in", {"a b": lines[:800], "b": [], "ü+": lines[800:]})
+    groups = load_point_blocks(spark, folder, str(tmp_path / "out"), buckets)
+
+    ids = [i for i, bad in enumerate(is_bad) if not bad]
+    keys = [(i % buckets,) if buckets else () for i in ids]
+    assert_same_rows(groups.points.collect(), [(*key, i, [i]) for key, i in zip(keys, ids)])
+    assert (groups.n_points, groups.largest) == (len(ids), max(Counter(keys).values()))
+    sizes = groups.blocks().df.select(F.size("points"), *groups.keys).collect()
+    assert max(size for size, *_ in sizes) <= groups.capacity
+    assert groups.blocks().most_per_group == max(Counter(row[1:] for row in sizes).values())
+    places = [("a b", i) if i < 800 else ("ü+", i - 800) for i in range(2000)]
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect(),
+        [(*places[i], i, "malformed", lines[i]) for i, bad in enumerate(is_bad) if bad],
+    )
+
+
+def test_a_file_that_cannot_be_split_is_packed_by_several_tasks(spark, tiny_blocks, tmp_path):
+    (tmp_path / "a.gz").write_bytes(gzip.compress("\n".join(map(str, range(900))).encode()))
+    groups = load_point_blocks(spark, str(tmp_path / "a.gz"), str(tmp_path / "out"))
+    assert groups.n_partitions > 1
+    assert_same_rows(groups.points.collect(), [(i, [i]) for i in range(900)])
 
 
 def test_records_and_bad_lines_are_stored_once_however_often_the_job_runs(spark, tmp_path):
@@ -72,7 +106,9 @@ def test_a_file_a_pattern_or_a_folder_can_be_read(spark, tmp_path, name, n_point
     assert sorted(row.id for row in points.collect()) == list(range(n_points))
 
 
-@pytest.mark.parametrize("load, good", [(load_records, "1 a"), (load_points, "1,2")])
+@pytest.mark.parametrize(
+    "load, good", [(load_records, "1 a"), (load_points, "1,2"), (load_point_blocks, "1,2")]
+)
 def test_a_strict_job_names_the_first_bad_line_and_writes_nothing(spark, tmp_path, load, good):
     folder = write_files(tmp_path / "in", {"a": [good], "b": [good, "oops", ""]})
     with pytest.raises(BadLineError, match="2 bad line.* line 1 of b .*oops"):
