@@ -93,9 +93,9 @@ def write_files(folder, files):
 
 
 def checkpoint_folders(spark):
-    """The folders that hold checkpoints and intermediate tables just now."""
-    shared = Path(shared_folder(spark).removeprefix("file:"))
-    return {part.parent for part in shared.rglob("part-*")}
+    """The folders that hold the session's checkpoints just now."""
+    shared_folder(spark)
+    return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).iterdir())
 
 
 def lose_cached_partitions(spark):
