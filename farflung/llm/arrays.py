@@ -39,6 +39,25 @@ def list_array(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
+    """The bytes of an array, cut into values at the offsets."""
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of binary values, of which none is null, end to end, and the offsets in them."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def one_row(**lists: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """A single row that holds each of the arrays as a list."""
+    return pa.record_batch({name: list_array([0, len(a)], a) for name, a in lists.items()})
+
+
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     """One list for each row of a matrix."""
     return list_array(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

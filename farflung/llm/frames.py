@@ -1,6 +1,7 @@
 """DataFrame steps that the operators share: staging, sampling and carrying columns along."""
 
-from collections.abc import Iterator
+import threading
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +13,29 @@ from farflung.plans.checkpoints import run_folder, snapshot
 from farflung.plans.joins import lookup
 from farflung.sources.files import OwnFolders
 
+ZSTD_PARQUET = {"compression": "zstd"}
+# For rows of megabytes, of which a reader would otherwise hold a hundred at once.
+WIDE_PARQUET = ZSTD_PARQUET | {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+# For hashes, which don't compress. The bytes of a split then also bound the values in it.
+PLAIN_PARQUET = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(4 << 20),
+}
+
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 # A batch on its way to Python is held several times outside the heap, and allocators keep that
 # memory for later stages. By default a batch of texts grows to tens of megabytes.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 3 << 20}
 _ONE_HASH_MAP = {"spark.sql.codegen.aggregate.map.twolevel.enabled": False}
 
+# For each changed setting of a session, the blocks that now rely on it and its value before them.
+_changed: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_changing = threading.Lock()
+
 
 def text_of(column: str = "text") -> Column:
     """The column as well-formed text: null is empty, and a malformed byte is U+FFFD."""
@@ -34,40 +52,47 @@ def wrapped(df: DataFrame, *working: Column | str) -> DataFrame:
     return df.select(F.struct("*").alias("row"), *working)
 
 
+def computed_once(value: Column) -> Column:
+    """As a generated column, a value is not computed anew by every expression that reads it."""
+    return F.explode_outer(F.array(value))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``rejected``."""
-    with _settings(docs.sparkSession, _SMALL_BATCHES):
+    with settings(docs.sparkSession, _SMALL_BATCHES):
         ids = snapshot(rejected.select("doc_id"))
     return lookup(wrapped(docs, "doc_id"), ids, ["doc_id"], "left_anti").select("row.*")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, options: Mapping[str, str] = ZSTD_PARQUET) -> DataFrame:
     """Compute ``df`` once, into a Parquet table in the shared folder.
 
     Unlike a checkpoint it is compressed, and later steps read only the columns they need.
     """
-    return write_and_read(df, run_folder(df.sparkSession, name))
+    return _write_and_read(df, run_folder(df.sparkSession, name), options)
 
 
 @contextmanager
-def scratch_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+def scratch_table(
+    df: DataFrame, name: str, options: Mapping[str, str] = ZSTD_PARQUET
+) -> Iterator[DataFrame]:
     """As :func:`staged`, but the table is removed on leaving the block."""
     own, folder = OwnFolders(df.sparkSession), run_folder(df.sparkSession, name)
     own.create(folder)
     try:
-        yield write_and_read(df, f"{folder}/rows")
+        yield _write_and_read(df, f"{folder}/rows", options)
     finally:
         own.keep_only([])
 
 
-def write_and_read(df: DataFrame, path: str) -> DataFrame:
+def _write_and_read(df: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame:
     """Store ``df`` as a new Parquet table, and return the rows as stored.
 
     Its shuffle files go at once, and not whenever garbage is next collected.
     """
     spark = df.sparkSession
-    with _settings(spark, _SHUFFLE_CLEANUP | _SMALL_BATCHES):
-        df.write.parquet(path, compression="zstd")
+    with settings(spark, _SHUFFLE_CLEANUP | _SMALL_BATCHES):
+        df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -102,17 +127,29 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
 
 def mostly_unique_keys(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, aggregations skip their small first hash map, which such keys only miss."""
-    return _settings(spark, _ONE_HASH_MAP)
+    return settings(spark, _ONE_HASH_MAP)
 
 
 @contextmanager
-def _settings(spark: SparkSession, values: dict[str, int | bool]) -> Iterator[None]:
-    """Change session settings for the jobs that run within the block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+def settings(spark: SparkSession, values: Mapping[str, int | bool]) -> Iterator[None]:
+    """Change session settings for the jobs that run within the block.
+
+    Blocks of several threads may overlap. The last to end restores what the first had found.
+    """
+    with _changing:
+        for key, value in values.items():
+            n_blocks, before = _changed.get((spark, key)) or (0, spark.conf.get(key, None))
+            _changed[spark, key] = n_blocks + 1, before
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        with _changing:
+            for key in values:
+                n_blocks, before = _changed.pop((spark, key))
+                if n_blocks > 1:
+                    _changed[spark, key] = n_blocks - 1, before
+                elif before is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from farflung.llm.arrays import offsets_of, stretches, unroll
 from farflung.llm.words import ALPHANUMERIC, Words
@@ -25,6 +28,12 @@ def terms_of(texts: pa.Array) -> tuple[Words, pa.DictionaryArray]:
     return words, words.strings().dictionary_encode()
 
 
+def terms_in(text: Column) -> Column:
+    """The same words of one text, as an expression."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(r"[0-9a-z\P{ASCII}]+"), 0)
+
+
 @dataclass(frozen=True)
 class Postings:
     """For each term of some phrases, its ascending positions in a segment."""

@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from farflung.llm.frames import staged
+from farflung.llm.frames import settings, staged
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -19,3 +19,13 @@ def test_texts_reach_python_in_small_batches_and_the_setting_is_restored(spark):
     assert sum(batch.n_rows for batch in batches) == 2000
     assert max(batch.n_bytes for batch in batches) < 4 << 20
     assert spark.conf.get(BATCH_BYTES) == before
+
+
+def test_overlapping_blocks_leave_a_setting_as_it_was(spark):
+    first, second = (settings(spark, {BATCH_BYTES: 1234}) for _ in range(2))
+    first.__enter__()
+    second.__enter__()
+    first.__exit__(None, None, None)
+    assert spark.conf.get(BATCH_BYTES) == "1234"
+    second.__exit__(None, None, None)
+    assert spark.conf.get(BATCH_BYTES, None) is None
