@@ -1,9 +1,10 @@
 """Removing repeated lines, and lines that nearly repeat, across a corpus.
 
-Lines are normalised to their words, and cut into *grams*: overlapping runs of a few words. An edit
-spoils only the grams that cover it, so similar lines must share one of their first grams in any
-fixed order, and those are the join keys (prefix filtering; Xiao et al., 2008). Candidates are
-verified by edit distance. Everything here is Spark SQL.
+Lines are normalised to their words, and copies are searched as one. A line that could be similar
+to another (see :mod:`farflung.llm.line_candidates`) gets a SimHash (Charikar, 2002). Lines that
+agree in one of its pigeonhole blocks are verified by edit distance, which joins most near repeats.
+No width of blocks finds them all, so lines that are still apart are then compared wherever they
+share a rare run of words. Everything here is Spark SQL.
 """
 
 from contextlib import ExitStack
@@ -12,32 +13,35 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farflung.llm.frames import mostly_unique_keys, scratch_table, wrapped
-from farflung.llm.linking import Similarity, similar_groups
-from farflung.plans.checkpoints import Snapshot, checkpoint, compact, snapshot
-from farflung.plans.joins import lookup, union_all
-
-# A word starts with a letter. Case, numbers, punctuation and spacing don't tell lines apart.
-_WORD = r"\p{L}+[\p{L}\p{M}\p{N}]*"
-# A word weighs its bytes up to this, so that short, common words say little about a line.
-_MAX_WEIGHT = 8
-# A gram is one long: its negated weight, a spare bit for carries, and so many bits of its hash.
-_HASH_BITS = 40
-# There are almost as many keys as words, so only a share of them is shuffled at a time.
-_KEY_PASSES = 6
+from farflung.llm.frames import PLAIN_PARQUET, computed_once, scratch_table, wrapped
+from farflung.llm.line_candidates import allowed_edits, candidate_lines
+from farflung.llm.linking import Similarity, pivot_groups, similar_groups
+from farflung.plans.checkpoints import Snapshot, compact, short_lived_checkpoints
+from farflung.plans.joins import lookup
+
+_WORD = r"[\p{L}\p{M}\p{N}+<=>]+"
+_WORD_WITHOUT_NUMBERS = r"\p{L}+[\p{L}\p{M}\p{N}]*"
+# Two SimHashes that differ in fewer bits than there are blocks agree in a whole block.
+_SIMHASH_BITS = 32
+_BLOCK_BITS = 8
 _BITMAP_LONGS = 8
 _ALIGNED_WORDS = 32
 # Aligning the lines of two tiles takes as many steps as the product of their words.
-_TILE_WORDS = 1 << 13
+_TILE_WORDS = 1 << 15
 
 
-def remove_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_similarity: float = 0.8, ignore_numbers: bool = False
+) -> DataFrame:
     """Keep only the first occurrence, by ``doc_id`` and position, of each group of similar lines.
 
+    Words are runs of letters, digits and the signs ``+ < = >``. Case, spacing and other punctuation
+    don't tell lines apart. With ``ignore_numbers`` a word must start with a letter, so that
+    "Page 2" repeats "Page 1", but "Dose: 500 mg" also repeats "Dose: 5 mg".
+
     Two lines are linked if one minus their edit distance in words, over the longer line's words,
     is at least ``min_similarity``. Groups are the connected components of links and equal lines,
-    the same that comparing all pairs gives. Unlinked lines that share a passage cost quadratic
-    work, which is spread over tiles.
+    the same that comparing all pairs gives.
 
     Returns every row with its cleaned ``text``, and ``n_lines`` and ``n_removed``, which replace
     their namesakes. Lines end at line feeds; those without words always stay. A null text stays
@@ -47,29 +51,26 @@ def remove_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataF
     if not 0 < min_similarity <= 1:
         raise ValueError("need 0 < min_similarity <= 1")
     keyed = wrapped(docs, "doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
-    with ExitStack() as stack:
+    with ExitStack() as stack, short_lived_checkpoints(docs.sparkSession) as keep:
 
         def stored(df: DataFrame, name: str) -> DataFrame:
-            return stack.enter_context(scratch_table(df, name))
-
-        # The keys take the most room, and go before the linking starts.
-        with scratch_table(_occurrences(keyed, min_similarity), "keyed-lines") as with_keys:
-            occurrences = stored(with_keys.drop("keys"), "line-occurrences")
-            lines = stored(_distinct_lines(occurrences), "lines")
-            candidates = stored(_candidates(keyed, with_keys, lines), "line-candidates")
-        contents = candidates.select("node", "content")
-        similarity = Similarity(
-            lambda a, b: _could_be_similar(a, b, min_similarity),
-            lambda nodes: lookup(contents, nodes, ["node"], "left_semi"),
-            lambda a, b: _are_similar(a, b, min_similarity),
-            lambda line: F.length(line) / _TILE_WORDS,
-        )
-        groups = similar_groups(candidates, F.col("buckets"), similarity)
-        removed = _later_occurrences(occurrences, lines, groups)
+            return stack.enter_context(scratch_table(df, name, PLAIN_PARQUET))
+
+        word = _WORD_WITHOUT_NUMBERS if ignore_numbers else _WORD
+        occurrences = stored(_occurrences(keyed, word), "line-occurrences")
+        copied = _copied_lines(occurrences)
+        lines = lookup(occurrences, copied, ["node"], "left")
+        lines = lines.where("chosen IS NULL OR chosen = serial").select("node", "n_words", "words")
+        if not copied.is_small:
+            lines = stored(lines, "lines")
+        with candidate_lines(lines, min_similarity) as found:
+            candidates = stored(_fingerprinted(found), "candidates")
+        groups = _similar_lines(candidates, min_similarity)
+        removed = keep(_later_occurrences(occurrences, copied, groups))
     return _rewritten(lookup(keyed.select("row", "doc"), removed, ["doc"], "left"))
 
 
-def drop_repeated_lines(docs: DataFrame, **options: float) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, **options: float | bool) -> DataFrame:
     """:func:`remove_repeated_lines` as a filter, which returns just the columns of ``docs``.
 
     A document that the removal leaves blank goes, and an ``n_chars`` column is kept up to date.
@@ -84,121 +85,75 @@ def drop_repeated_lines(docs: DataFrame, **options: float) -> DataFrame:
     return kept.select(row.alias("row")).select("row.*")
 
 
-def _words_of(line: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
-
-
-def _numbered_lines() -> Column:
-    return F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-
-
-def _place() -> Column:
-    return F.struct("doc_id", "doc", "line_no")
-
-
-def _allowed_edits(n_words: Column, min_similarity: float) -> Column:
-    return F.floor(n_words * (1 - min_similarity) + 1e-9).cast("int")
-
-
-def _occurrences(docs: DataFrame, min_similarity: float) -> DataFrame:
-    """Each line with words, by its place; its ``node`` is a 64-bit hash of those words.
-
-    Any two similar lines share one of their ``keys``. An edit spoils at most ``width`` grams, so a
-    line keeps one more than its allowed edits can spoil, heaviest first. A longer partner allows
-    more edits, but needs insertions, and those spoil one gram less; that evens out as long as
-    ``width`` words allow no more than one edit.
-    """
-    width = next(n for n in (4, 2, 1) if n * (1 - min_similarity) <= 1)
-    lines = docs.select("doc_id", "doc", _numbered_lines()).where(F.col("line").rlike(r"\p{L}"))
-    lines = lines.withColumn("words", _words_of("line")).drop("line")
-    lines = lines.withColumns({"node": F.xxhash64("words"), "n_words": F.size("words")})
-    n_keys = _allowed_edits(F.col("n_words") * width, min_similarity) + 1
-    keys = F.slice(F.sort_array(F.array_distinct("grams")), 1, n_keys)
-    # A line too short to allow one edit is similar to its copies alone.
-    keys = F.when(_allowed_edits(F.col("n_words") + 1, min_similarity) > 0, keys)
-    return _with_grams(lines, width).select("doc_id", "doc", "line_no", "node", keys.alias("keys"))
-
-
-def _with_grams(lines: DataFrame, width: int) -> DataFrame:
-    """Add the ``grams`` of ``width`` words, a power of two, with those that overhang either end."""
-    hash_mask, unit = (1 << _HASH_BITS) - 1, 1 << (_HASH_BITS + 1)
-
-    def of_word(word: Column) -> Column:
-        weight = F.least(F.octet_length(word), F.lit(_MAX_WEIGHT))
-        return F.xxhash64(word).bitwiseAND(hash_mask) - weight * unit
-
-    def of_halves(a: Column, b: Column) -> Column:
-        gram = (a + b).bitwiseAND(-unit).bitwiseOR(F.xxhash64(a, b).bitwiseAND(hash_mask))
-        # An array that can hold no null is sorted without boxing.
-        return F.coalesce(gram, F.lit(0))
-
-    lines = lines.withColumn("grams", F.transform("words", of_word))
-    for level in range(width.bit_length() - 1):
-        overhang = F.array_repeat(F.lit(0).cast("long"), 1 << level)
-        halves = F.concat(overhang, "grams"), F.concat("grams", overhang)
-        lines = lines.withColumn("grams", F.zip_with(*halves, of_halves))
-    return lines
-
-
-def _distinct_lines(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("node").agg(
-        F.min(_place()).alias("first"), F.count("*").alias("n_copies")
+def _occurrences(docs: DataFrame, word: str) -> DataFrame:
+    """Each line with words, by its place. Its ``node`` is a 64-bit hash of all its words."""
+    lines = docs.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    words = computed_once(F.regexp_extract_all(F.lower("line"), F.lit(word), 0))
+    return (
+        lines.withColumn("words", words)
+        .where(F.size("words") > 0)
+        .select(
+            "doc_id",
+            "doc",
+            "line_no",
+            F.monotonically_increasing_id().alias("serial"),
+            F.xxhash64("words").alias("node"),
+            F.size("words").alias("n_words"),
+            F.transform("words", lambda word: F.hash(word)).alias("words"),
+        )
     )
 
 
-def _candidates(docs: DataFrame, occurrences: DataFrame, lines: DataFrame) -> DataFrame:
-    """``node, buckets, content, sketch`` for each line that shares a key with another."""
-    keys = occurrences.select("node", F.explode("keys").alias("key"))
-    members = lookup(keys, _shared_keys(keys), ["key"])
-    members = snapshot(members.groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
-    wanted = lookup(lines, members.select("node"), ["node"], "left_semi")
-    return members.df.join(_spelled_lines(docs, wanted).hint("merge"), "node")
-
-
-def _shared_keys(keys: DataFrame) -> Snapshot:
-    """``key, bucket``, such that lines with any key in common meet in a bucket.
-
-    Near copies share most of their keys. So one key stands for all that the same lines hold, as
-    told by a checksum, and the keys with the same least line make one bucket.
-    """
-    holders = {
-        "bucket": F.min("node"),
-        "last": F.max("node"),
-        # A sum of doubles can't overflow.
-        "checksum": F.sum(F.shiftright("node", 16).cast("double")),
-    }
-
-    def shared(share: int) -> DataFrame:
-        some = keys.where(F.pmod("key", F.lit(_KEY_PASSES)) == share)
-        held = some.groupBy("key").agg(*(value.alias(name) for name, value in holders.items()))
-        return held.where(F.col("bucket") != F.col("last"))
-
-    with ExitStack() as stack, mostly_unique_keys(keys.sparkSession):
-        tables = (scratch_table(shared(share), "line-keys") for share in range(_KEY_PASSES))
-        found = union_all(map(stack.enter_context, tables))
-        chosen = found.groupBy(*holders).agg(F.min("key").alias("key"))
-        return compact(chosen.select("key", "bucket"))
-
+def _copied_lines(occurrences: DataFrame) -> Snapshot:
+    """The lines that occur more than once, each with one ``chosen`` occurrence."""
+    chosen = F.when(F.count("*") > 1, F.min("serial")).alias("chosen")
+    return compact(occurrences.groupBy("node").agg(chosen).where(F.isnotnull("chosen")))
+
+
+def _fingerprinted(lines: DataFrame) -> DataFrame:
+    """Add the ``simhash`` of the words, and a ``sketch``: their number, and one bit for each."""
+    hashes = lines.select("node", F.explode("words")).selectExpr("node", "xxhash64(col) AS hash")
+    # Each sum counts the votes for two bits, one in either half.
+    halves = range(_SIMHASH_BITS // 2)
+    sums = [f"sum(shiftright(hash, {bit}) & {1 << 32 | 1})" for bit in halves]
+    votes = [f"(shiftright({total}, {at}) & {(1 << 32) - 1})" for total in sums for at in (0, 32)]
+    bits = (f"if(2 * {n} > count(*), {1 << bit}L, 0)" for bit, n in enumerate(votes))
+    bitmap = (
+        f"bit_or(if(pmod(hash, {_BITMAP_LONGS}) = {part}, "
+        f"shiftleft(1L, int(shiftrightunsigned(hash, 58))), 0)) AS bits_{part}"
+        for part in range(_BITMAP_LONGS)
+    )
+    fingerprints = hashes.groupBy("node").agg(
+        F.expr(" + ".join(bits)).alias("simhash"),
+        F.expr(f"struct(int(count(*)) AS n_words, {', '.join(bitmap)})").alias("sketch"),
+    )
+    return lines.join(fingerprints.hint("merge"), "node")
 
-def _sketch(hashes: Column) -> Column:
-    """A line's number of words, and a bitmap in which the hash of each word sets one bit."""
 
-    def bits(part: int) -> Column:
-        def add_word(found: Column, word: Column) -> Column:
-            place = F.shiftrightunsigned(word, 58).cast("int")
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-            is_here = F.pmod(word, F.lit(_BITMAP_LONGS)) == part
-            return F.when(is_here, found.bitwiseOR(bit)).otherwise(found)
+def _pigeonhole_blocks() -> Column:
+    """A bucket for each block of the SimHash. Short blocks tell lines apart within a family."""
+    blocks = (
+        f"xxhash64(family, {at}, shiftright(simhash, {at}) & {(1 << _BLOCK_BITS) - 1})"
+        for at in range(0, _SIMHASH_BITS, _BLOCK_BITS)
+    )
+    return F.expr(f"array({', '.join(blocks)})")
 
-        return F.aggregate(hashes, F.lit(0).cast("long"), add_word).alias(f"bits_{part}")
 
-    return F.struct(F.size(hashes).alias("n_words"), *map(bits, range(_BITMAP_LONGS)))
+def _similar_lines(candidates: DataFrame, min_similarity: float) -> Snapshot:
+    similarity = Similarity(
+        lambda a, b: _could_be_similar(a, b, min_similarity),
+        lambda nodes: _spelled(lookup(candidates.select("node", "words"), nodes, ["node"], "semi")),
+        lambda a, b: _are_similar(a, b, min_similarity),
+        lambda line: F.length(line) / _TILE_WORDS,
+    )
+    likely = pivot_groups(candidates, _pigeonhole_blocks(), similarity)
+    return similar_groups(candidates, F.col("buckets"), similarity, known=likely)
 
 
 def _could_be_similar(a: Column, b: Column, min_similarity: float) -> Column:
     """True for all similar lines: a bit that one line alone has is a word that the other lacks."""
     longer = F.greatest(a["n_words"], b["n_words"])
-    needed = longer - _allowed_edits(longer, min_similarity)
+    needed = longer - allowed_edits(longer, min_similarity)
 
     def could_match(own: Column, other: Column) -> Column:
         parts = (f"bits_{part}" for part in range(_BITMAP_LONGS))
@@ -208,31 +163,18 @@ def _could_be_similar(a: Column, b: Column, min_similarity: float) -> Column:
     return (F.least(a["n_words"], b["n_words"]) >= needed) & could_match(a, b) & could_match(b, a)
 
 
-def _spelled_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``sketch`` and ``content`` of the given lines.
-
-    A content has each word hashed to one of a million characters, for ``levenshtein``.
-    """
-    wanted = F.collect_list(F.struct("node", "first.line_no")).alias("wanted")
-    holders = lookup(
-        docs.select("doc", "text"), snapshot(lines.groupBy("first.doc").agg(wanted)), ["doc"]
-    )
-    found = _with_lines(holders, "text").select("lines", F.inline("wanted"))
-    hashes = F.transform(_words_of(F.get("lines", "line_no")), lambda word: F.xxhash64(word))
+def _spelled(lines: DataFrame) -> DataFrame:
+    """``node, content``: each word hashed to one of a million characters, for ``levenshtein``."""
     code_points = F.transform(
-        "hashes", lambda word: F.lpad(F.hex(F.pmod(word, F.lit(1 << 20)) + (1 << 16)), 8, "0")
+        "words", lambda word: F.lpad(F.hex(F.pmod(word, F.lit(1 << 20)) + (1 << 16)), 8, "0")
     )
     content = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    return (
-        found.select("node", hashes.alias("hashes"))
-        .select("node", content.alias("content"), _sketch(F.col("hashes")).alias("sketch"))
-        .dropDuplicates(["node"])
-    )
+    return lines.select("node", computed_once(content).alias("content"))
 
 
 def _are_similar(a: Column, b: Column, min_similarity: float) -> Column:
     longer = F.greatest(F.length(a), F.length(b))
-    allowed = _allowed_edits(longer, min_similarity)
+    allowed = allowed_edits(longer, min_similarity)
 
     def add_stretch(edits: Column, start: Column) -> Column:
         return edits + F.levenshtein(*(F.substring(line, start, _ALIGNED_WORDS) for line in (a, b)))
@@ -244,22 +186,15 @@ def _are_similar(a: Column, b: Column, min_similarity: float) -> Column:
     return (at_most <= allowed) | ((longer > _ALIGNED_WORDS) & within_allowed)
 
 
-def _later_occurrences(occurrences: DataFrame, lines: DataFrame, groups: Snapshot) -> Snapshot:
+def _later_occurrences(occurrences: DataFrame, copied: Snapshot, groups: Snapshot) -> Snapshot:
     """``doc, removed``: the numbers of its lines that are not the first of their group."""
-    repeated = checkpoint(
-        lookup(lines, groups, ["node"], "left")
-        .where((F.col("n_copies") > 1) | F.col("component").isNotNull())
-        .select("node", "first", F.coalesce("component", "node").alias("component"))
-    )
-    keepers = snapshot(repeated.groupBy("component").agg(F.min("first").alias("keeper")))
-    keepers = snapshot(lookup(repeated, keepers, ["component"]).select("node", "keeper"))
-    later = lookup(occurrences, keepers, ["node"]).where(_place() != F.col("keeper"))
-    return snapshot(later.groupBy("doc").agg(F.collect_list("line_no").alias("removed")))
-
-
-def _with_lines(df: DataFrame, text: str) -> DataFrame:
-    """Add the array ``lines``. As a generated column it is split once, however often it is read."""
-    return df.withColumn("lines", F.explode_outer(F.array(F.split(text, "\n"))))
+    place = F.struct("doc_id", "doc", "line_no")
+    grouped = groups.df.union(copied.df.select("node", "node")).groupBy("node")
+    grouped = compact(grouped.agg(F.min("component").alias("component")))
+    repeats = lookup(occurrences.select("node", place.alias("place")), grouped, ["node"])
+    keepers = compact(repeats.groupBy("component").agg(F.min("place").alias("keeper")))
+    later = lookup(repeats, keepers, ["component"]).where(F.col("place") != F.col("keeper"))
+    return compact(later.groupBy("place.doc").agg(F.collect_set("place.line_no").alias("removed")))
 
 
 def _rewritten(docs: DataFrame) -> DataFrame:
@@ -271,4 +206,5 @@ def _rewritten(docs: DataFrame) -> DataFrame:
         "n_removed": F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
     }
     row = reduce(lambda row, name: row.withField(name, changes[name]), changes, F.col("row"))
-    return _with_lines(docs, "row.text").select(F.inline_outer(F.array(row)))
+    lines = computed_once(F.split("row.text", "\n"))
+    return docs.withColumn("lines", lines).select(F.inline_outer(F.array(row)))

@@ -1,20 +1,26 @@
 """Groups of similar things, from buckets of candidates, without expanding a bucket into pairs.
 
 A bucket of near copies may hold a third of all rows. So its members are first compared with one
-pivot only, which connects them in linear work. Two members can then change the groups only if they
-are still apart, and just such pairs are compared next, in tiles of bounded size. No link is lost
-that comparing all pairs of every bucket would give.
+*pivot* only, and what is linked is contracted into groups. Two members can then change the groups
+only if one of them is a *stray*, outside its bucket's largest group. Each further round makes
+several times as many strays pivots, compares them in tiles of bounded size, and contracts again,
+until no stray is left to try.
+
+Where links are dense, a few pivots join a family before most of its pairs are looked at, so the
+links found grow with its members and not with their pairs. The groups are those that comparing all
+pairs of every bucket would give.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farflung.functions.ids import hash_bucket_of
+from farflung.functions.ids import hash_bucket_of, lot_of
 from farflung.llm.frames import mostly_unique_keys
-from farflung.plans.checkpoints import Snapshot, checkpoint, compact
+from farflung.plans.checkpoints import Snapshot, compact, short_lived_checkpoints
 from farflung.plans.components import connected_components, distinct_pairs
 from farflung.plans.joins import lookup, salted_join
 from farflung.plans.limits import Limits, parallelism
@@ -27,13 +33,14 @@ class Similarity:
     """When two candidates are linked. Both tests must be symmetric.
 
     Attributes:
-        screen: a cheap test of their two sketches. The buckets of one crowd are searched together,
-            so it also decides whether two of their members that share no bucket are compared.
+        screen: a cheap test of their two sketches.
         contents: ``node, content`` for a table of nodes; only screened candidates are fetched.
         verify: the exact test of their two contents.
         tile_share: the share of a tile that a content fills.
-        search: finds the linked components ``a, b`` in the tiles of members and of strays; see
-            :func:`stray_tiles` for their columns. Without it, a join applies the two tests.
+        search: finds the linked components ``a, b`` in tiles of structs ``member`` and ``stray``,
+            which stand beside the ``TILE_KEYS``. Without it, a join applies the two tests.
+        pivot_growth: how many times as many pivots a bucket gets from round to round. A ``search``
+            that returns no redundant links can afford more.
     """
 
     screen: Callable[[Column, Column], Column]
@@ -41,123 +48,185 @@ class Similarity:
     verify: Callable[[Column, Column], Column]
     tile_share: Callable[[Column], Column]
     search: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    pivot_growth: int = 16
 
 
-def similar_groups(nodes: DataFrame, buckets: Column, similarity: Similarity) -> Snapshot:
+def pivot_groups(nodes: DataFrame, buckets: Column, similarity: Similarity) -> Snapshot:
+    """The first round of :func:`similar_groups` alone: linear work, which may leave links unfound."""
+    with short_lived_checkpoints(nodes.sparkSession) as keep:
+        links = _links_to_pivots(_beside_pivots(nodes, buckets, None), similarity)
+        return keep(connected_components(links))
+
+
+def similar_groups(
+    nodes: DataFrame, buckets: Column, similarity: Similarity, known: Snapshot | None = None
+) -> Snapshot:
     """``node, component`` for each node with a link; a component is named by its least node.
 
     ``nodes`` has a unique ``node`` and its ``sketch``, and is read more than once. Nodes are
-    candidates if their arrays of ``buckets`` share one.
+    candidates if their arrays of ``buckets`` share one. The ``known`` groups of an earlier search
+    are extended, and their members are not compared again.
     """
-    bucket = F.explode_outer(buckets).alias("bucket")
-    # A partition sized for nodes would spill once it is exploded into their buckets.
-    spread = nodes.repartition(parallelism(nodes.sparkSession), "node")
-    with mostly_unique_keys(nodes.sparkSession):
-        crowds = compact(spread.select(bucket).groupBy("bucket").count().where(F.col("count") > 1))
-    members = lookup(nodes.select("node", bucket), crowds, ["bucket"])
-    members = members.join(nodes.select("node", "sketch").hint("merge"), "node")
-    # The original of a family of near copies has the most bucket mates, and is near to most.
-    mates = F.sum("count").over(Window.partitionBy("node"))
-    members = checkpoint(members.withColumn("mates", mates))
-    pivot = F.max(F.struct("mates", "node", "sketch")).alias("pivot")
-    members = lookup(members, compact(members.groupBy("bucket").agg(pivot)), ["bucket"])
-    others = members.where(F.col("node") != F.col("pivot.node"))
-
-    screened = others.where(similarity.screen(F.col("sketch"), F.col("pivot.sketch")))
-    links = _verified(distinct_pairs(screened, "node", "pivot.node"), similarity)
-    groups = connected_components(links)
-
-    links = _links_across(others, groups, similarity)
+    with short_lived_checkpoints(nodes.sparkSession) as keep:
+        members = _beside_pivots(nodes, buckets, known)
+        groups = _contracted(known, _links_to_pivots(members, similarity))
+        # Near copies share most of their buckets. Those of one pivot are searched as one from here.
+        members = members.select(F.col("pivot.node").alias("bucket"), "node", "sketch").distinct()
+        members = compact(members).df
+        for level in count(1):
+            unsettled = _unsettled(members, groups, similarity.pivot_growth**level)
+            if not unsettled.is_empty:
+                groups = _contracted(groups, _links_across(unsettled.df, similarity))
+            if not unsettled.metrics["n_untried"]:
+                return keep(groups)
+            members = unsettled.df.where(~F.col("is_pivot"))
+
+
+def _labelled(nodes: DataFrame, groups: Snapshot | None) -> DataFrame:
+    if groups is None or groups.is_empty:
+        return nodes.withColumn("component", F.col("node"))
+    found = lookup(nodes, groups, ["node"], "left")
+    return found.withColumn("component", F.coalesce("component", "node"))
+
+
+def _contracted(groups: Snapshot | None, links: Snapshot) -> Snapshot:
+    """The groups after new links between their components."""
+    if groups is None or groups.is_empty:
+        return connected_components(links)
     if links.is_empty:
         return groups
-    known = groups.df.where(F.col("node") != F.col("component")).toDF("a", "b")
-    return connected_components(Snapshot(links.df.union(known), links.n_bytes + groups.n_bytes))
+    merged = connected_components(links)
+    moved = _labelled(groups.df.toDF("member", "node"), merged).select("member", "component")
+    return compact(merged.df.union(moved).distinct())
 
 
-def stray_tiles(members: DataFrame, cost: Column) -> tuple[DataFrame, DataFrame]:
-    """Tiles in which any two bucket mates of different groups meet, and a crowd never meets itself.
+def _beside_pivots(nodes: DataFrame, buckets: Column, groups: Snapshot | None) -> DataFrame:
+    """The members of the buckets that hold several groups, each beside its bucket's one ``pivot``."""
+    spark, bucket = nodes.sparkSession, F.explode("buckets").alias("bucket")
+    nodes = _labelled(nodes.select("node", "sketch", buckets.alias("buckets")), groups)
+    is_mixed = F.count("*") > 1 if groups is None else F.min("component") != F.max("component")
+    # A partition sized for nodes would spill once it is exploded into their buckets.
+    spread = nodes.repartition(parallelism(spark), "node").select("node", "component", bucket)
+    with mostly_unique_keys(spark):
+        sizes = spread.groupBy("bucket").agg(F.when(is_mixed, F.count("*")).alias("size"))
+        sizes = compact(sizes.where(F.isnotnull("size")))
+    # The original of a family of near copies has the most bucket mates, and is near to most.
+    mates = (F.sum("size") + lot_of("node")).alias("mates")
+    mixed = lookup(spread, sizes, ["bucket"]).groupBy("node")
+    mixed = mixed.agg(F.collect_list("bucket").alias("buckets"), mates)
+    mixed = compact(mixed.join(nodes.drop("buckets").hint("merge"), "node")).df
 
-    ``members`` has a ``bucket``, a ``node`` and its ``component``. One of the two is a *stray*,
-    outside its bucket's ``largest`` group. Returns the members, and the strays, as structs
-    ``member`` and ``stray`` beside the ``TILE_KEYS``. The ``cost`` of a tile's rows is about 1.
-    """
-    mixed = (
-        members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("n"), F.sum(cost).alias("cost"))
-        .groupBy("bucket")
-        .agg(F.max(F.struct("n", "component", "cost")).alias("top"), F.sum("cost").alias("cost"))
-        .select(
-            "bucket",
-            F.col("top.component").alias("largest"),
-            F.ceil("cost").alias("member_tiles"),
-            F.ceil(F.col("cost") - F.col("top.cost")).alias("stray_tiles"),
-        )
-        .where(F.col("stray_tiles") > 0)
-    )
-    marked = lookup(members, compact(mixed), ["bucket"])
+    members = mixed.select("node", "component", "sketch", "mates", bucket)
+    chosen = members.groupBy("bucket").agg(F.max_by("node", "mates").alias("node"))
+    described = mixed.select("node", F.struct("node", "component", "sketch").alias("pivot"))
+    pivots = compact(chosen.join(described.hint("merge"), "node").drop("node"))
+    return lookup(members, pivots, ["bucket"]).where(F.col("node") != F.col("pivot.node"))
 
-    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
-        own_tile = hash_bucket_of("node", F.col(f"{side}_tiles"))
-        every_tile = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1))
-        return rows.select(
-            "bucket",
-            own_tile.alias(f"{side}_tile"),
-            every_tile.alias(f"{other}_tile"),
-            F.struct("largest", *members.drop("bucket").columns).alias(side),
-        ).repartition(parallelism(members.sparkSession), *TILE_KEYS)
 
-    strays = marked.where(F.col("component") != F.col("largest"))
-    return tiled(marked, "member", "stray"), tiled(strays, "stray", "member")
+def _links_to_pivots(members: DataFrame, similarity: Similarity) -> Snapshot:
+    is_apart = F.col("component") != F.col("pivot.component")
+    screened = members.where(is_apart & similarity.screen(F.col("sketch"), F.col("pivot.sketch")))
+    pairs = screened.select("node", "pivot.node", "component", "pivot.component")
+    return _verified(pairs.toDF("first", "second", "a", "b").distinct(), similarity)
 
 
 def _verified(candidates: DataFrame, similarity: Similarity) -> Snapshot:
-    pairs = compact(candidates)
+    """The components ``a, b`` of those nodes ``first, second`` that are linked."""
+    pairs, sides = compact(candidates), ("first", "second")
     if pairs.is_empty:
-        return pairs
-    ends = pairs.df.withColumn("node", F.explode(F.array("a", "b")))
+        return pairs.select("a", "b")
+    ends = pairs.df.withColumn("node", F.explode(F.array(*sides)))
     contents = similarity.contents(compact(ends.select("node").distinct()))
-    first, second = (F.max(F.when(F.col("node") == F.col(end), F.col("content"))) for end in "ab")
+    x, y = (F.max(F.when(F.col("node") == F.col(side), F.col("content"))) for side in sides)
     return compact(
         salted_join(ends, contents, ["node"])
-        .groupBy("a", "b")
-        .agg(first.alias("first"), second.alias("second"))
-        .where(similarity.verify(F.col("first"), F.col("second")))
+        .groupBy(*pairs.df.columns)
+        .agg(x.alias("x"), y.alias("y"))
+        .where(similarity.verify(F.col("x"), F.col("y")))
         .select("a", "b")
     )
 
 
-def _links_across(members: DataFrame, groups: Snapshot, similarity: Similarity) -> Snapshot:
-    """The links between bucket mates that are still in different groups.
+def _unsettled(members: DataFrame, groups: Snapshot, n_pivots: int) -> Snapshot:
+    """The members of the buckets that have strays, of which about ``n_pivots`` become pivots."""
+    members = _labelled(members.select("bucket", "node", "sketch"), groups)
+    tile_points = Limits.of(members.sparkSession).tile_points
+    n_strays = F.sum("count") - F.max("count")
+    mixed = compact(
+        members.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by("component", F.col("count") + lot_of("component")).alias("largest"),
+            n_strays.alias("n_strays"),
+            F.ceil(F.sum("count") / tile_points).alias("member_tiles"),
+            F.ceil(F.least(n_strays, F.lit(n_pivots)) / tile_points).alias("stray_tiles"),
+        )
+        .where(F.col("n_strays") > 0)
+    )
+    is_stray = F.col("component") != F.col("largest")
+    is_pivot = is_stray & (lot_of("node") * F.col("n_strays") < n_pivots)
+    marked = lookup(members, mixed, ["bucket"]).withColumn("is_pivot", is_pivot).drop("n_strays")
+    return compact(marked, n_untried=F.count_if(is_stray & ~F.col("is_pivot")))
+
+
+def _links_across(members: DataFrame, similarity: Similarity) -> Snapshot:
+    """The links between pivots and their bucket mates of other groups.
 
     A content travels once for each tile that it meets, and only links become rows.
     """
-    suspects = _suspects(members, groups, similarity)
+    suspects = _suspects(members, similarity)
     if suspects.is_empty:
         return suspects.select(F.col("node").alias("a"), F.col("component").alias("b"))
     contents = similarity.contents(suspects.select("node"))
-    fetched = checkpoint(suspects.df.join(contents.hint("merge"), "node"))
-    tiles = stray_tiles(fetched, F.least(similarity.tile_share(F.col("content")), F.lit(1.0)))
+    fetched = compact(suspects.df.join(contents.hint("merge"), "node")).df
+    share = F.least(similarity.tile_share(F.col("content")), F.lit(1.0))
+    sizes = fetched.groupBy("bucket").agg(
+        F.ceil(F.sum(share)).alias("member_tiles"),
+        F.ceil(F.sum(F.when(F.col("is_pivot"), share))).alias("stray_tiles"),
+    )
+    tiles = _tiles(lookup(fetched, compact(sizes), ["bucket"]))
     links = similarity.search(*tiles) if similarity.search else _joined_links(*tiles, similarity)
     return compact(distinct_pairs(links, "a", "b"))
 
 
-def _suspects(members: DataFrame, groups: Snapshot, similarity: Similarity) -> Snapshot:
-    """The members that pass the screen with a bucket mate of another group."""
-    members = lookup(members.select("bucket", "node", "sketch"), groups, ["node"], "left")
-    members = checkpoint(members.withColumn("component", F.coalesce("component", "node")))
-    cost = F.lit(1 / Limits.of(members.sparkSession).tile_points)
-    members, strays = _join_sides(*stray_tiles(members, cost))
+def _suspects(members: DataFrame, similarity: Similarity) -> Snapshot:
+    """The pivots and their bucket mates that pass the screen with each other."""
+    members, strays = _join_sides(*_tiles(members))
     could_link = _could_link(similarity)
-    suspects = members.join(strays, could_link, "left_semi").select("member.*")
-    suspects = suspects.union(strays.join(members, could_link, "left_semi").select("stray.*"))
+    suspects = members.join(strays, could_link, "left_semi").select("bucket", "member.*")
+    pivots = strays.join(members, could_link, "left_semi").select("bucket", "stray.*")
     # A crowd fills many buckets. They are searched as one, so that its members are fetched once.
-    return compact(suspects.withColumnRenamed("largest", "bucket").distinct())
+    return compact(
+        suspects.union(pivots)
+        .groupBy("largest", "node", "component", "sketch")
+        .agg(F.max("is_pivot").alias("is_pivot"), F.collect_set("bucket").alias("buckets"))
+        .withColumnRenamed("largest", "bucket")
+    )
+
+
+def _tiles(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the members and the pivots of each bucket into tiles, so that every two tiles meet."""
+    fields = members.drop("bucket", "member_tiles", "stray_tiles").columns
+
+    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own_tile = hash_bucket_of("node", F.col(f"{side}_tiles"))
+        every_tile = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1))
+        return rows.select(
+            "bucket",
+            own_tile.alias(f"{side}_tile"),
+            every_tile.alias(f"{other}_tile"),
+            F.struct(*fields).alias(side),
+        ).repartition(parallelism(members.sparkSession), *TILE_KEYS)
+
+    return tiled(members, "member", "stray"), tiled(members.where("is_pivot"), "stray", "member")
 
 
 def _joined_links(members: DataFrame, strays: DataFrame, similarity: Similarity) -> DataFrame:
     members, strays = _join_sides(members, strays)
+    are_mates = F.arrays_overlap("member.buckets", "stray.buckets")
     is_linked = similarity.verify(F.col("member.content"), F.col("stray.content"))
-    links = members.join(strays, [*_could_link(similarity), is_linked])
+    links = members.join(strays, [*_could_link(similarity), are_mates, is_linked])
     return links.select(F.col("member.component").alias("a"), F.col("stray.component").alias("b"))
 
 
@@ -166,11 +235,11 @@ def _join_sides(members: DataFrame, strays: DataFrame) -> tuple[DataFrame, DataF
 
 
 def _could_link(similarity: Similarity) -> list[Column]:
-    """A member and a stray share a tile, are of different groups, and pass the screen."""
+    """A member and a pivot share a tile, are of different groups, and pass the screen."""
     member, stray = F.col("member"), F.col("stray")
-    in_largest = member["component"] == member["largest"]
     return [
         *(F.col(f"members.{key}") == F.col(f"strays.{key}") for key in TILE_KEYS),
-        in_largest | (member["component"] < stray["component"]),
+        member["component"] != stray["component"],
+        ~member["is_pivot"] | (member["node"] < stray["node"]),
         similarity.screen(member["sketch"], stray["sketch"]),
     ]

@@ -89,6 +89,7 @@ def duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicates())
         lambda a, b: _exact_similarity(a, b, rule.shingle_words) >= rule.threshold - _ROUNDING,
         lambda text: F.greatest(F.octet_length(text) / _TILE_BYTES, F.lit(_LEAST_TILE_SHARE)),
         lambda members, strays: _links_by_tiles(members, strays, rule),
+        pivot_growth=round(1 / _LEAST_TILE_SHARE),
     )
     with scratch_table(distinct, "distinct-texts") as originals:
         groups = similar_groups(originals.where("has_words"), F.col("buckets"), similarity)

@@ -7,6 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from farflung.plans import checkpoints
 from tests.support import frame
 
 # Names that the operators use for their own columns.
@@ -70,3 +71,8 @@ def least_of_component(nodes, are_linked):
             low, high = sorted((least[a], least[b]))
             least.update({node: low for node, label in least.items() if label == high})
     return least
+
+
+def keep_checkpoints(monkeypatch):
+    """Leave intermediate results in place, so that a test can count their rows afterwards."""
+    monkeypatch.setattr(checkpoints, "_checkpoint_folders", lambda df: ())

@@ -1,14 +1,24 @@
 """Line removal equals comparing all lines, and runs without Python."""
 
 import random
+from collections import Counter
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from farflung.llm import line_dedup
+from farflung.llm import line_candidates, line_dedup, linking
+from farflung.llm.frames import PLAIN_PARQUET, staged
 from farflung.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
-from tests.llm.support import CLASHING, changed, documents, least_of_component, odd_rows, prose
+from tests.llm.support import (
+    CLASHING,
+    changed,
+    documents,
+    keep_checkpoints,
+    least_of_component,
+    odd_rows,
+    prose,
+)
 from tests.support import assert_same_rows, frame, physical_plan, record_calls
 
 
@@ -16,6 +26,16 @@ def words_of(line):
     return tuple(regex.findall(r"\p{L}[\p{L}\p{M}\p{N}]*", line.lower()))
 
 
+def candidates_of(spark, lines, min_similarity):
+    """For each line that is a candidate, by its number: its buckets, SimHash and sketch."""
+    docs = frame(spark, [(i, i, line) for i, line in enumerate(lines)], "doc_id long, doc long, text string")
+    stored = staged(line_dedup._occurrences(docs, line_dedup._WORD), "lines", PLAIN_PARQUET)
+    distinct = stored.select("node", "n_words", "words").distinct()
+    with line_candidates.candidate_lines(distinct, min_similarity) as found:
+        rows = line_dedup._fingerprinted(found).join(stored.select("node", "doc"), "node").collect()
+    return {row.doc: row for row in rows}
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -46,7 +66,7 @@ def test_removal_equals_comparing_all_lines(spark, monkeypatch):
     assert sum(results[i][2] == 2 for i in range(40)) > 30
 
     checkpointed = record_calls(monkeypatch, type(spark.range(0)), "checkpoint")
-    cleaned = remove_repeated_lines(documents(spark, rows))
+    cleaned = remove_repeated_lines(documents(spark, rows), ignore_numbers=True)
     assert cleaned.columns == ["doc_id", "text", *CLASHING, "n_lines", "n_removed"]
     assert_same_rows(cleaned.drop(*CLASHING).collect(), [(i, *results[i]) for i, _ in rows])
     plans = "".join(physical_plan(df) for df, *_ in [*checkpointed, [cleaned]])
@@ -66,7 +86,10 @@ def test_lines_go_up_to_the_threshold_and_stay_beyond_it(spark):
 
 
 @pytest.mark.parametrize("percent", [30, 50, 70, 75, 80, 90])
-def test_similar_lines_share_a_key_and_pass_the_screen(spark, percent):
+def test_similar_lines_share_a_key_and_pass_the_screen(spark, monkeypatch, percent):
+    monkeypatch.setattr(line_candidates, "_SHARD_GRAMS", 200)
+    monkeypatch.setattr(line_candidates, "_SAMPLE_STRIDE", 20)
+    monkeypatch.setattr(line_candidates, "_CROWD", 16)
     rng, pairs = random.Random(percent), []
     while len(pairs) < 500:
         vocabulary = ["w" * rng.randint(1, 8) + str(i) for i in range(rng.choice([2, 5, 100]))]
@@ -78,15 +101,52 @@ def test_similar_lines_share_a_key_and_pass_the_screen(spark, percent):
         if 0 < 100 * edit_distance(a, b) <= (100 - percent) * max(len(a), len(b)):
             pairs.append((a, b))
 
-    rows = [(i, i, f"{' '.join(a)}\n{' '.join(b)}") for i, (a, b) in enumerate(pairs)]
-    docs = frame(spark, rows, "doc_id long, doc long, text string")
-    found = line_dedup._occurrences(docs, percent / 100).collect()
-    keys = {(row.doc, row.line_no): set(row["keys"]) for row in found}
-    assert all(keys[i, 0] & keys[i, 1] for i in range(len(pairs)))
-
-    sketches = (line_dedup._sketch(F.transform(side, lambda w: F.xxhash64(w))) for side in "ab")
-    passes = line_dedup._could_be_similar(*sketches, percent / 100)
-    assert frame(spark, pairs, "a array<string>, b array<string>").where(passes).count() == 500
+    found = candidates_of(spark, [" ".join(line) for pair in pairs for line in pair], percent / 100)
+    found = [(found[2 * i], found[2 * i + 1]) for i in range(len(pairs))]
+    assert all(set(a.buckets) & set(b.buckets) for a, b in found)
+
+    sketch = f"struct<{', '.join(f'{name}: long' for name in found[0][0].sketch.asDict())}>"
+    sketches = frame(spark, [(a.sketch, b.sketch) for a, b in found], f"a {sketch}, b {sketch}")
+    assert sketches.where(line_dedup._could_be_similar(F.col("a"), F.col("b"), percent / 100)).count() == 500
+
+
+def test_a_shared_passage_makes_no_large_bucket_and_near_copies_share_a_block(spark):
+    passage, original = prose(50, "passage"), prose(100, "original")
+    lines = [original, *(changed(original, i) for i in range(20)), prose(100, "alone")]
+    lines += [f"{prose(15, i)} {passage} {prose(15, -i - 1000)}" for i in range(1500)]
+    found = candidates_of(spark, lines, 0.8)
+    assert set(range(21)) <= set(found) and 21 not in found
+    assert max(Counter(bucket for row in found.values() for bucket in row.buckets).values()) <= 21
+    distances = [(found[0].simhash ^ found[i].simhash).bit_count() for i in range(1, 21)]
+    assert sum(distance < 4 for distance in distances) >= 18 and 0 < found[0].simhash.bit_count() < 32
+
+
+def test_variants_without_an_original_take_linear_rows(spark, monkeypatch):
+    tiles = record_calls(monkeypatch, linking, "_join_sides")
+    links = record_calls(monkeypatch, linking, "connected_components")
+    keep_checkpoints(monkeypatch)
+
+    def rows_for(n_variants):
+        rng, base, rows = random.Random(0), prose(20, "base").split(), []
+        for i in range(n_variants):
+            places = rng.sample(range(20), 3)
+            rows.append((i, " ".join(f"v{i}x{at}" if at in places else w for at, w in enumerate(base))))
+        cleaned = remove_repeated_lines(frame(spark, rows, "doc_id long, text string"))
+        assert [row.doc_id for row in cleaned.where("n_removed = 0").collect()] == [0]
+        n_rows = sum(side.count() for sides in tiles for side in sides)
+        n_links = sum(found.df.count() for (found,) in links)
+        del tiles[:], links[:]
+        return n_rows, n_links
+
+    for n_variants in 1000, 4000:
+        n_rows, n_links = rows_for(n_variants)
+        assert n_rows <= 20 * n_variants and n_links <= 5 * n_variants
+
+
+def test_numbers_and_comparisons_tell_lines_apart(spark):
+    lines = ["Dose: 5 mg", "Dose: 500 mg", "if (a < b) x = 1;", "if (a > b) x = 2;", "12", "..."]
+    docs = frame(spark, [(1, "\n".join([*lines, "DOSE 5 mg.", "12", "..."]))], "doc_id long, text string")
+    assert remove_repeated_lines(docs).first().text == "\n".join([*lines, "..."])
 
 
 def test_long_lines_are_verified_exactly(spark, monkeypatch):

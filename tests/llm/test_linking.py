@@ -9,8 +9,8 @@ from farflung.llm.linking import Similarity, similar_groups
 from farflung.plans.checkpoints import snapshot
 from farflung.plans.components import connected_components
 from farflung.plans.limits import TILE_POINTS
-from tests.llm.support import least_of_component
-from tests.support import frame, record_calls
+from tests.llm.support import keep_checkpoints, least_of_component
+from tests.support import checkpoint_folders, frame, record_calls
 
 
 def group_numbers(spark, rows):
@@ -40,11 +40,14 @@ def test_links_that_avoid_the_pivots_are_found(spark, configure):
     def are_linked(a, b):
         return set(rows[a][1]) & set(rows[b][1]) and abs(rows[a][2] - rows[b][2]) <= 1
 
+    before = checkpoint_folders(spark)
     found = group_numbers(spark, rows)
+    assert len(checkpoint_folders(spark) - before) == 1
     assert {node: found.get(node, node) for node in range(70)} == least_of_component(range(70), are_linked)
 
 
 def test_a_crowd_of_near_copies_takes_linear_work(spark, either_join, monkeypatch):
+    keep_checkpoints(monkeypatch)
     calls = record_calls(monkeypatch, linking, "_verified")
     searches = record_calls(monkeypatch, linking, "_joined_links")
     variants = [(node, [node % 3], 9 + node % 2 * 2) for node in range(900)]
@@ -53,6 +56,7 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark, either_join, monkeypatc
 
 
 def test_strays_meet_a_crowd_without_rows_for_their_pairs(spark, monkeypatch):
+    keep_checkpoints(monkeypatch)
     paired = record_calls(monkeypatch, linking, "distinct_pairs")
     crowd = [(node, [0, 1, 2], 10) for node in range(100, 400)]
     strays = [(node, [0, 1, 2], 13 + node % 3 * 2) for node in range(3)]
