@@ -2,26 +2,33 @@
 
 The tables are ``documents`` (``doc_id, text``), ``labels`` (``doc_id, quality, toxic``),
 ``benchmark`` (``item_id, text``), ``pages`` (``page_id, url, html``) and ``embeddings``
-(``vec_id, embedding``).
+(``vec_id, embedding, label``).
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farflung.llm import bpe
 from farflung.llm.decontamination import build_index, contamination, find_matches
 from farflung.llm.extraction import extract_text, learn_wrappers
+from farflung.llm.lexical_search import Bm25, rank_documents
 from farflung.llm.line_dedup import remove_repeated_lines
 from farflung.llm.near_dedup import duplicate_classes
 from farflung.llm.neighbours import nearest_by_inner_product
 from farflung.llm.packing import pack
 from farflung.llm.quality import fit_quality, score_quality
 from farflung.llm.sharding import assign_shards
-from farflung.llm.tokens import token_pieces
+from farflung.llm.tokens import ID_BYTES, token_pieces
 from farflung.llm.toxicity import SeverityModel, fit_severity, score_severity
+from farflung.llm.vector_codes import compress
+from farflung.plans.checkpoints import compact
+from farflung.plans.joins import lookup
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 N_SHARDS = 24
@@ -31,6 +38,10 @@ N_NEIGHBOURS = 20
 QUERY_STRIDE = 20
 MAX_SEVERITY = 0.5
 MIN_QUALITY = 0.3
+N_RANKED = 50
+RANKING = Bm25(k1_tenths=20, b_percent=50)
+CODE_PARTS = 4
+CODEBOOK_ROUNDS = 4
 
 # The result of `benchmark_contamination`, stated for DuckDB without an index.
 CONTAMINATION_SQL = r"""
@@ -65,6 +76,35 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM split LEFT JOIN hits USING (doc_id) WHERE kind = 'doc'
 """
 
+# The result of `ranked_documents`, stated for DuckDB by scoring every document.
+RANKING_SQL = r"""
+WITH texts AS (
+  SELECT 'doc' AS kind, doc_id, NULL AS item_id, text FROM documents
+  UNION ALL SELECT 'item', NULL, item_id, text FROM benchmark
+), counts AS (
+  SELECT kind, doc_id, item_id, term, count(*) AS tf
+  FROM (SELECT *, unnest(regexp_extract_all(
+          translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+          '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS term
+        FROM texts)
+  GROUP BY ALL
+), postings AS (
+  SELECT doc_id, term, tf, sum(tf) OVER (PARTITION BY doc_id) AS n,
+         count(*) OVER (PARTITION BY term) AS df,
+         count(DISTINCT doc_id) OVER () AS n_docs, sum(tf) OVER () AS n_terms
+  FROM counts WHERE kind = 'doc'
+), scores AS (
+  SELECT item_id, doc_id, sum(
+    floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+    * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_docs // n_terms))))::BIGINT AS score
+  FROM postings JOIN (SELECT item_id, term FROM counts WHERE kind = 'item') USING (term)
+  GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows and columns of ``folder/name.parquet``."""
@@ -76,7 +116,7 @@ def packing_manifest(docs: DataFrame, tokenizer_folder: str | None = None) -> Da
 
     ``tokenizer_folder`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = _tokenizer_path(TOKENIZER_FILE, tokenizer_folder)
     pieces = token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     digest = F.crc32("ids").alias("ids_crc32")
     return pack(pieces.select("doc_id", "start", "length", digest, "doc_tokens"), SEQUENCE_TOKENS)
@@ -165,5 +205,45 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every benchmark item, the 50 documents that match its terms best."""
+    docs, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, items, N_RANKED, RANKING)
+
+
+def encoded_documents(
+    spark: SparkSession, sf_dir: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Every document's number of byte-level tokens, and digests of the ids and of their decoding."""
+    vocabulary = bpe.Vocabulary.load(_tokenizer_path(BYTE_TOKENIZER_FILE, tokenizer_folder))
+    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.expr(f"length(ids) DIV {ID_BYTES}").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as four bytes, with the error that this makes for it and for its label."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.selectExpr("vec_id AS id", "embedding AS vec", "label")
+    rows, codebooks, _ = compress(vectors, CODE_PARTS, n_rounds=CODEBOOK_ROUNDS)
+    by_label = compact(rows.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
+    return lookup(rows, by_label, ["label"]).select(
+        F.col("id").alias("vec_id"),
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def _tokenizer_path(file_name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

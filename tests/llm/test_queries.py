@@ -1,7 +1,9 @@
 """The ready-made queries and the pipeline, on the given tables, planted cases and empty tables."""
 
 import zlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
@@ -13,8 +15,10 @@ import corpus_pipeline
 from farflung.llm import queries
 from tests.brute_force import grouped
 from tests.llm.support import changed, prose, tokenizer_path
+from tests.llm.test_bpe import ids_by_library
 from tests.llm.test_neighbours import brute_force
 from tests.llm.test_packing import pieces_of
+from tests.llm.test_vector_codes import plain_codes
 from tests.support import arrow_table, assert_same_rows, frame
 
 TABLES = ["documents", "labels", "benchmark", "pages", "embeddings"]
@@ -28,6 +32,9 @@ QUERIES = [
     queries.near_duplicate_classes,
     queries.toxicity_scores,
     queries.quality_scores,
+    queries.ranked_documents,
+    queries.encoded_documents,
+    queries.embedding_codes,
 ]
 
 
@@ -71,15 +78,41 @@ def test_page_texts(results, given_tables):
         assert row.n_chars == len(row.text) > 0 and "©" not in row.text and "track(" not in row.text
 
 
-def test_contamination_equals_its_sql(results, given_tables):
+@pytest.mark.parametrize(
+    "name, sql",
+    [("benchmark_contamination", queries.CONTAMINATION_SQL), ("ranked_documents", queries.RANKING_SQL)],
+    ids=["contamination", "ranking"],
+)
+def test_a_query_equals_its_sql(results, given_tables, name, sql):
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.register(name, pq.read_table(Path(given_tables.folder, f"{name}.parquet")))
-        wanted = database.sql(queries.CONTAMINATION_SQL).fetchall()
-    assert_same_rows(results["benchmark_contamination"], wanted)
+        for table in TABLES:
+            database.register(table, pq.read_table(Path(given_tables.folder, f"{table}.parquet")))
+        wanted = database.sql(sql).fetchall()
+    assert_same_rows(results[name], wanted)
     assert any(row[-1] for row in wanted)
 
 
+def test_encoded_documents(results, texts):
+    wanted = [
+        (doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
+        for (doc_id, text), ids in zip(texts.items(), ids_by_library(texts.values()))
+    ]
+    assert_same_rows(results["encoded_documents"], wanted)
+
+
+def test_embedding_codes(results, given_tables):
+    rows = sorted(given_tables.rows("embeddings"), key=lambda row: row["vec_id"])
+    codes, errors, codebooks = plain_codes([row["embedding"] for row in rows], 4, 256, 4)
+    digest, by_label = sha256(",".join(map(str, codebooks.flat)).encode()).hexdigest(), Counter()
+    for row, error in zip(rows, errors):
+        by_label[row["label"]] += error
+    wanted = [
+        (row["vec_id"], code.hex(), error, by_label[row["label"]], digest)
+        for row, code, error in zip(rows, codes, errors)
+    ]
+    assert_same_rows(results["embedding_codes"], wanted)
+
+
 def test_no_copy_survives_deduplication(results, texts):
     lines = [line for row in results["deduplicated_lines"] for line in row.text.split("\n")]
     worded = [line for line in lines if any(map(str.isalpha, line))]
