@@ -32,10 +32,10 @@ _CACHED_WRAPPERS = 256
 def learn_wrappers(pages: DataFrame, max_parts: int = 2000) -> DataFrame:
     """``host, wrapper``: for each host, a wrapper that generalises all of its pages, as JSON.
 
-    Pages of one shape are merged where they lie. Other shapes are then aligned in a fixed order,
-    first within lanes, so that no task meets all shapes of a large host. Pages without a host
-    share the host "". A wrapper remembers its ``max_parts`` commonest parts; rarer ones are still
-    extracted, on the evidence of their own page.
+    Pages of one shape are merged where they lie, and then in salted groups. Other shapes are then
+    aligned in a fixed order, first within lanes, so that no task meets all of a large host. Pages
+    without a host share the host "". A wrapper remembers its ``max_parts`` commonest parts; rarer
+    ones are still extracted, on the evidence of their own page.
     """
     require_positive(max_parts=max_parts)
 
@@ -59,10 +59,12 @@ def learn_wrappers(pages: DataFrame, max_parts: int = 2000) -> DataFrame:
             yield _wrapper_rows([(*key, dumps(wrapper))])
 
     wrappers = _hosted(pages).select("host", "html").mapInArrow(by_shape, _WRAPPERS)
-    for lanes in (_LANES_PER_HOST, 1):
+    by_shape_and_origin = F.col("shape"), F.spark_partition_id() % _LANES_PER_HOST
+    by_lane, by_host = ((bucket_of("shape", n), F.lit(0)) for n in (_LANES_PER_HOST, 1))
+    for lane, salt in by_shape_and_origin, by_lane, by_host:
         wrappers = (
-            wrappers.withColumn("lane", bucket_of("shape", lanes))
-            .repartition("host", "lane")
+            wrappers.withColumns({"lane": lane, "salt": salt})
+            .repartition("host", "lane", "salt")
             .sortWithinPartitions("host", "lane", "shape")
             .mapInArrow(align, _WRAPPERS)
         )

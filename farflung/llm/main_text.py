@@ -2,92 +2,168 @@
 
 The article lies where a site's pages put most of the text that changes from page to page and is not
 in links. Adverts and comments change too, so the names that a site gives its elements also count.
+Both kinds of evidence serve to find the article; neither removes its own headings and prose.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
-from farflung.llm.markup import HEADINGS
+from farflung.llm.markup import HEADINGS, INTRUSIONS
+from farflung.llm.trees import top_down
 from farflung.llm.wrappers import GROUP_LABEL, PAGE_LABEL, TEXT_LABEL, Part
 
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header hidden masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sidebar social sponsor sponsored subscribe widget""".split()
+_DISCUSSION_WORDS = frozenset("comment comments replies reply".split())
+_FURNITURE_WORDS = (INTRUSIONS | _DISCUSSION_WORDS).union(
+    """alert breadcrumb breadcrumbs complementary contentinfo dialog footer header masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup related sidebar social
+    subscribe widget""".split()
 )
-# Tags that lay out a page, and tags of running text.
+# Tags that lay out a page, and tags of running text, lists and tables.
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
-_PROSE = HEADINGS | {"blockquote", "p", "pre"}
+_PROSE = HEADINGS.union("blockquote caption dd dt figcaption li p pre td th".split())
 
-# A text is part of the template once it was the same on this many pages.
-_TEMPLATE_PAGES = 5
+# Less text than this is a time stamp, a teaser or an advert rather than an article.
+_SNIPPET_CHARS = 200
 # How much more an element's text counts if it has the title, or is marked up as the article.
 _CUE_FACTOR = 4
 
 
-class _Region(NamedTuple):
-    """A part of the page at hand, with the mean characters per page that the wrapper saw in it."""
+@dataclass(eq=False)
+class _Region:
+    """A part of the page at hand, with the mean characters per page that the wrapper saw in it.
+
+    Its ``children`` and its totals leave out the furniture within it.
+    """
 
     tag: str
+    words: list[str]
     part: Part
-    children: list[_Region]
-    varying: float
-    fixed: float
-    linked: float
+    in_article: bool
+    children: list[_Region] = field(default_factory=list)
+    varying: float = 0.0
+    fixed: float = 0.0
+    linked: float = 0.0
     has_title: bool = False
+    has_heading: bool = False
+    has_body: bool = False
     is_marked: bool = False
 
     @property
     def weight(self) -> float:
-        # Fixed text only decides where nothing varies, as on a site of copies of one page.
         return (self.varying + self.fixed / 1000) * _CUE_FACTOR ** (self.has_title + self.is_marked)
 
+    @property
+    def is_furniture(self) -> bool:
+        if self.tag not in _FURNITURE_TAGS and _FURNITURE_WORDS.isdisjoint(self.words):
+            return False
+        # An article's own header holds its title.
+        may_hold_article = self.tag in _CONTAINERS or self.tag == "header" and self.in_article
+        return not (may_hold_article and self.has_title and self.varying > self.linked)
+
+    def add(self, child: _Region) -> None:
+        self.children.append(child)
+        self.varying += child.varying
+        self.fixed += child.fixed
+        self.linked += child.linked
+        self.has_title |= child.has_title
+        self.has_heading |= child.has_heading
+        self.has_body |= child.has_body and self.tag not in HEADINGS
+        self.is_marked |= child.is_marked
+
 
 def article_blocks(matched: Part) -> list[int]:
     """The numbers of the article's blocks, given a site's wrapper generalised by one page."""
-    region, titles = _assess(matched, matched.pages), []
+    site_pages = matched.pages
+    regions, parents = _assess(matched, site_pages)
+    if regions[0].varying < min(regions[0].fixed, _SNIPPET_CHARS) and not _rival(regions, parents):
+        # The site's pages are captures of one page, so what they share is no template.
+        regions, parents = _assess(matched, site_pages := math.inf)
+    if spared := _rival(regions, parents):
+        regions, _ = _assess(matched, site_pages, spared)
+    slots = (slot for region in _article(regions[0]) for slot in _slots(region))
+    return sorted(block for slot in slots for block in slot.blocks)
+
+
+def _present(part: Part) -> list[Part]:
+    def members(some: Part) -> tuple[Part, ...]:
+        return some.children if some is part or some.label == GROUP_LABEL else ()
+
+    _, *found = top_down(part, members)
+    return [child for child in found if child.blocks is not None and child.label != GROUP_LABEL]
+
+
+def _assess(
+    page: Part, site_pages: float, spared: frozenset[int] = frozenset()
+) -> tuple[list[_Region], list[int]]:
+    """All regions, each after its parent, and the parents' numbers. The spared are no furniture."""
+    regions, parents = [_Region(PAGE_LABEL, [], page, False)], [0]
+    for number, parent in enumerate(regions):
+        for part in _present(parent.part) if parent.part.children else ():
+            tag, *words = part.label.split(".")
+            regions.append(_Region(tag, words, part, parent.in_article or tag == "article"))
+            parents.append(number)
+            _describe(regions[-1], site_pages)
+
+    for number in reversed(range(len(regions))):
+        region = regions[number]
+        region.children.reverse()
+        # Under a title that never changes, text that hardly changes is one story, captured often.
+        has_fixed_title = any(child.tag == "h1" and child.fixed for child in region.children)
+        if has_fixed_title and region.varying < _SNIPPET_CHARS and not region.is_furniture:
+            region.varying, region.fixed = region.varying + region.fixed, 0.0
+        if number and (number in spared or not region.is_furniture):
+            regions[parents[number]].add(region)
+    return regions, parents
+
+
+def _describe(region: _Region, site_pages: float) -> None:
+    """Note what a region is by itself, without its children."""
+    tag, part = region.tag, region.part
+    region.has_title, region.has_heading = tag == "h1", tag in HEADINGS
+    region.is_marked = tag in ("article", "main")
+    if tag == TEXT_LABEL:
+        plain, region.linked = (part.chars - part.linked) / part.pages, part.linked / part.pages
+        region.has_body = plain > region.linked
+        is_on_most_pages = part.checksum is not None and part.pages > max(1, site_pages / 2)
+        if is_on_most_pages and not region.in_article:
+            region.fixed = plain
+        else:
+            region.varying = plain
+
+
+def _rival(regions: list[_Region], parents: list[int]) -> frozenset[int]:
+    """A container that is named like furniture but holds the real article, with those around it.
+
+    A form or a "sidebar-layout" may wrap a whole page. Readers' comments never stand in for it.
+    """
+    *titles, found = _article(regions[0])
+    if found.has_body and found.is_marked and (found.has_title or titles):
+        return frozenset()
+    best, least, eligible = 0, _CUE_FACTOR * found.weight * found.has_body, {0}
+    for number, region in enumerate(regions):
+        is_discussion = region.is_furniture and not _DISCUSSION_WORDS.isdisjoint(region.words)
+        if parents[number] in eligible and region.tag in _CONTAINERS and not is_discussion:
+            eligible.add(number)
+            is_long = region.varying + region.fixed > _SNIPPET_CHARS
+            is_article = region.has_body and (region.has_heading or region.is_marked or is_long)
+            if region.is_furniture and is_article and region.weight > least:
+                best, least = number, region.weight
+    return frozenset(top_down(best, lambda number: [parents[number]] * bool(number))) - {0}
+
+
+def _article(region: _Region) -> list[_Region]:
+    """The titles that stand before the article's region, and that region."""
+    titles = []
     while inner := _inner_article(region):
         before = region.children[: region.children.index(inner)]
         titles = [] if inner.has_title else titles + [r for r in before if r.tag == "h1"]
         region = inner
-    slots = (slot for part in (*titles, region) for slot in _slots(part, region.varying > 0))
-    return sorted(block for slot in slots for block in slot.blocks)
-
-
-def _present(part: Part) -> Iterator[Part]:
-    for child in part.children:
-        if child.blocks is not None:
-            yield from _present(child) if child.label == GROUP_LABEL else (child,)
-
-
-def _assess(part: Part, site_pages: int, in_article: bool = False) -> _Region | None:
-    """The region of a part without its furniture; None if it is furniture itself."""
-    if part.label == TEXT_LABEL:
-        plain, linked = (part.chars - part.linked) / part.pages, part.linked / part.pages
-        is_fixed = part.checksum is not None and part.pages > max(_TEMPLATE_PAGES, site_pages / 2)
-        return _Region(TEXT_LABEL, part, [], 0 if is_fixed else plain, plain * is_fixed, linked)
-
-    tag, *words = part.label.split(".")
-    is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
-    # A form or a "with-sidebar" may wrap a whole page, and an article's header holds its title.
-    may_hold_article = tag in _CONTAINERS or tag == "header" and in_article
-    if is_furniture and not may_hold_article:
-        return None
-    in_article = in_article or tag == "article"
-    children = [r for child in _present(part) if (r := _assess(child, site_pages, in_article))]
-    varying = fixed = linked = 0.0
-    has_title, is_marked = tag == "h1", tag in ("article", "main")
-    for child in children:
-        varying, fixed, linked = varying + child.varying, fixed + child.fixed, linked + child.linked
-        has_title, is_marked = has_title or child.has_title, is_marked or child.is_marked
-    if is_furniture and not (has_title and varying > linked):
-        return None
-    return _Region(tag, part, children, varying, fixed, linked, has_title, is_marked)
+    return [*titles, region]
 
 
 def _inner_article(region: _Region) -> _Region | None:
@@ -99,17 +175,27 @@ def _inner_article(region: _Region) -> _Region | None:
     if best.is_marked and best.has_title:
         return best
     if not best.has_title:
-        has_own_prose = any(child.tag == "p" and child.varying for child in region.children)
+        paragraphs = (child for child in region.children if child.tag == "p")
+        has_own_prose = any(p.varying or p.fixed and not region.fixed for p in paragraphs)
         if has_own_prose and not best.is_marked or region.has_title and region.tag != PAGE_LABEL:
             return None
     return best if 2 * best.weight > sum(child.weight for child in region.children) else None
 
 
-def _slots(region: _Region, drop_fixed: bool) -> Iterator[Part]:
-    """The texts of a region, without lists of links and, if asked, without the template's text."""
-    if region.tag == TEXT_LABEL and not (drop_fixed and region.fixed):
-        yield region.part
-    for child in region.children:
-        is_menu = child.linked > 2 * (child.varying + child.fixed)
-        if not is_menu or child.tag in _PROSE or child.tag in (TEXT_LABEL, "li", "td", "th"):
-            yield from _slots(child, drop_fixed)
+def _slots(article: _Region) -> Iterator[Part]:
+    """The texts of a region, without lists of links and the template's loose notices."""
+    drops_notices = article.varying > article.fixed > 0
+
+    def kept(placed: tuple[_Region, bool]) -> list[tuple[_Region, bool]]:
+        region, is_loose = placed
+        is_loose = is_loose and region.fixed > 0 and region.tag not in _PROSE
+        return [(child, is_loose) for child in region.children if not _is_menu(child)]
+
+    for region, is_loose in top_down((article, drops_notices), kept):
+        if region.tag == TEXT_LABEL and not (is_loose and region.fixed):
+            yield region.part
+
+
+def _is_menu(region: _Region) -> bool:
+    is_text = region.tag == TEXT_LABEL or region.tag in _PROSE
+    return not is_text and region.linked > 2 * (region.varying + region.fixed)

@@ -2,11 +2,15 @@
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 OPEN, CLOSE, TEXT = range(3)
+Token = tuple[int, str, int]
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements whose id is usually made from their text.
+_ANCHORS = HEADINGS | {"a", "span"}
 # Elements that begin and end a block of text. All other tags are dropped, and their text kept.
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
@@ -27,8 +31,17 @@ _ITEMS = {
     "th": ({"td", "th"}, {"table", "tr"}),
     "tr": ({"tr"}, {"table"}),
 }
-# As in a browser, deeper elements still separate their text, but nest no further.
-_MAX_DEPTH = 64
+# Elements without content, and those whose names describe the whole page.
+_NEVER_INTRUDING = frozenset(
+    "area base body br col embed head html img input link meta source track wbr".split()
+)
+# Words in a class, id or role that mark an element as foreign to the text, even within a sentence.
+INTRUSIONS = frozenset(
+    """ad ads advert advertisement banner consent cookie cookies hidden promo share sponsor
+    sponsored""".split()
+)
+# A name that starts like "has-sidebar" or "category-social" doesn't say what its element is.
+_QUALIFIERS = frozenset("category has no tag topic with without".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -40,73 +53,120 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def tokens(page: str) -> Iterator[tuple[int, str, int]]:
+def tokens(page: str) -> Iterator[Token]:
     """``(OPEN, label, 0)``, ``(CLOSE, "", 0)`` and ``(TEXT, block, its characters in links)``.
 
     A label is the tag and the words of its class, id and role, joined by dots. A block has its
     character references decoded and its white space collapsed, and is never empty.
     """
-    open_tags: list[str] = []
-    for text, n_linked, is_end, tag, attributes in _blocks_and_tags(page):
-        if text:
-            yield TEXT, text, min(n_linked, len(text))
-        for _ in range(len(open_tags) - _depth_after(open_tags, tag, is_end)):
-            open_tags.pop()
-            yield CLOSE, "", 0
-        if tag and not is_end and tag != "hr" and len(open_tags) < _MAX_DEPTH:
-            open_tags.append(tag)
-            yield OPEN, _label(tag, attributes) if attributes else tag, 0
-
-
-def _blocks_and_tags(page: str) -> Iterator[tuple[str, int, bool, str, str]]:
-    """Each block-level tag with the text before it. The end of the page is a tag without a name."""
-    pieces, n_linked, in_link, position = [], 0, False, 0
-    while True:
-        found = _MARKUP.search(page, position)
-        piece = page[position : found.start() if found else None]
-        if piece:
-            pieces.append(html.unescape(piece))
-            n_linked += len(pieces[-1]) if in_link else 0
-        if not found:
-            yield " ".join("".join(pieces).split()), n_linked, True, "", ""
-            return
+    nesting = _Nesting()
+    for text, is_end, tag, attributes in _texts_and_tags(page):
+        nesting.add_text(text)
+        if tag in _BLOCKS or not tag:
+            yield from nesting.block_tag(tag, is_end, attributes)
+        else:
+            yield from nesting.inline_tag(tag, is_end, attributes)
+
+
+def _texts_and_tags(page: str) -> Iterator[tuple[str, bool, str, str]]:
+    """Each tag with the text before it. The end of the page is an end tag without a name."""
+    position = 0
+    while found := _MARKUP.search(page, position):
         slash, tag, attributes = found.groups("")
-        tag, position = tag.lower(), found.end()
-        if tag in _BLOCKS:
-            yield " ".join("".join(pieces).split()), n_linked, bool(slash), tag, attributes
-            pieces, n_linked, in_link = [], 0, in_link and not slash
-        elif tag == "a":
-            in_link = not slash
-        elif tag == "br":
-            pieces.append(" ")
-        elif tag in _UNREAD and not slash and not attributes.endswith("/"):
+        text, tag, position = page[position : found.start()], tag.lower(), found.end()
+        if tag in _UNREAD and not slash and not attributes.endswith("/"):
             end = _UNREAD[tag].search(page, position)
             position = end.end() if end else len(page) if tag in ("script", "style") else position
+            attributes = ""
+        yield text, bool(slash), tag or "!", attributes
+    yield page[position:], True, "", ""
+
+
+class _Nesting:
+    """The open elements of a page, and the block of text that is being read.
+
+    An inline *intrusion* loses its text without ending the block. One that turns out to hold blocks
+    becomes a container. It is known by its tag and the number of such tags open around it.
+    """
+
+    def __init__(self):
+        self._open: list[str | tuple[str, int]] = []
+        self._depths: defaultdict[str | tuple[str, int], list[int]] = defaultdict(list)
+        self._n_inline: Counter[str] = Counter()
+        self._pieces, self._n_linked, self._in_link = [], 0, False
+        self._intrusion, self._intrusion_words = None, set()
+
+    def add_text(self, source: str) -> None:
+        if source and not self._intrusion:
+            self._pieces.append(html.unescape(source))
+            self._n_linked += len(self._pieces[-1]) * self._in_link
+
+    def block_tag(self, tag: str, is_end: bool, attributes: str) -> Iterator[Token]:
+        depth = self._depth_after(tag, is_end)
+        holder = self._intrusion if not is_end and depth == len(self._open) else None
+        yield from self._closed_down_to(depth)
+        self._in_link &= not is_end
+        if holder:
+            yield self._opened(holder, "div", self._intrusion_words)
+        if not is_end and tag != "hr":
+            yield self._opened(tag, tag, _name_words(tag, attributes))
+
+    def inline_tag(self, tag: str, is_end: bool, attributes: str) -> Iterator[Token]:
+        if tag == "a":
+            self._in_link = not is_end
+        elif tag == "br":
+            self.add_text(" ")
+        if is_end:
+            self._n_inline[tag] -= 1
+            element = tag, self._n_inline[tag]
+            if element == self._intrusion:
+                self._intrusion = None
+            elif self._depths.get(element):
+                yield from self._closed_down_to(self._depths[element][-1])
+        elif tag not in _NEVER_INTRUDING and not attributes.endswith(('"/', "'/", " /")):
+            words = _name_words(tag, attributes)
+            if not self._intrusion and not INTRUSIONS.isdisjoint(words):
+                self._intrusion, self._intrusion_words = (tag, self._n_inline[tag]), words
+            self._n_inline[tag] += 1
+
+    def _opened(self, element: str | tuple[str, int], tag: str, words: set[str]) -> Token:
+        self._depths[element].append(len(self._open))
+        self._open.append(element)
+        return OPEN, ".".join([tag, *sorted(words)]), 0
+
+    def _closed_down_to(self, depth: int) -> Iterator[Token]:
+        if text := " ".join("".join(self._pieces).split()):
+            yield TEXT, text, min(self._n_linked, len(text))
+        self._pieces, self._n_linked, self._intrusion = [], 0, None
+        while len(self._open) > depth:
+            self._depths[self._open.pop()].pop()
+            yield CLOSE, "", 0
+
+    def _depth_after(self, tag: str, is_end: bool) -> int:
+        """How many of the open elements a tag leaves open."""
+        depth = len(self._open)
+        if not tag or not depth:
+            return 0
+        if is_end:
+            return self._depths[tag][-1] if self._depths[tag] else depth
+        if tag in _ITEMS:
+            item, holder = map(self._innermost, _ITEMS[tag])
+            if item > holder:
+                return item
+        return depth - (self._open[-1] == "p" or self._open[-1] in HEADINGS)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((self._depths[tag] or [-1])[-1] for tag in tags)
 
 
-def _depth_after(open_tags: list[str], tag: str, is_end: bool) -> int:
-    """How many of the open elements a tag leaves open."""
-    depth = len(open_tags)
-    if not tag or not depth:
-        return 0
-    if is_end:
-        return depth - 1 - open_tags[::-1].index(tag) if tag in open_tags else depth
-    if tag in _ITEMS:
-        ended, lists = _ITEMS[tag]
-        for outer in reversed(range(depth)):
-            if open_tags[outer] in lists:
-                break
-            if open_tags[outer] in ended:
-                return outer
-    return depth - (open_tags[-1] == "p" or open_tags[-1] in HEADINGS)
-
-
-def _label(tag: str, attributes: str) -> str:
+def _name_words(tag: str, attributes: str) -> set[str]:
     words = set()
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "role") or name == "id" and tag not in HEADINGS:
-            words.update(word.lower() for word in _NAME_WORD.findall(value))
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
+    for attribute, value in _ATTRIBUTE.findall(attributes):
+        attribute = attribute.lower()
+        if attribute in ("class", "role") or attribute == "id" and tag not in _ANCHORS:
+            for name in value.split():
+                parts = [word.lower() for word in _NAME_WORD.findall(name)]
+                words.update(parts if _QUALIFIERS.isdisjoint(parts[:1]) else ())
+        elif attribute == "hidden" or attribute == "style" and _INVISIBLE.search(value):
             words.add("hidden")
-    return ".".join([tag, *sorted(words)])
+    return words

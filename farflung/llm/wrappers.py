@@ -11,16 +11,22 @@ import json
 import zlib
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 from farflung.llm.markup import CLOSE, OPEN, tokens
+from farflung.llm.trees import bottom_up, top_down
 
 TEXT_LABEL, GROUP_LABEL, PAGE_LABEL = "#text", "#group", "#page"
 
 # Without a class or id, these elements are told apart by what they begin with.
 _ANONYMOUS = frozenset("center div section table tbody td tr".split())
-_MAX_GROUP_PARTS = 4
+# A longer group is sought where its first so many parts come again.
+_SHORT_GROUP_PARTS = 4
+_KEY_CHARS = 100
+
+_children = attrgetter("children")
 
 
 class Part(NamedTuple):
@@ -57,7 +63,7 @@ def read_page(page: str) -> tuple[Part, list[str]]:
         elif kind == CLOSE:
             label, children = labels.pop(), _folded(siblings.pop())
             key = f"{label}>{children[0].key}" if children and label in _ANONYMOUS else label
-            siblings[-1].append(Part(label, key, children))
+            siblings[-1].append(Part(label, _shortened(key), children))
         else:
             counts = 1, len(value), n_linked, zlib.crc32(value.encode()), (len(blocks),)
             siblings[-1].append(Part(TEXT_LABEL, TEXT_LABEL, (), False, False, *counts))
@@ -67,80 +73,90 @@ def read_page(page: str) -> tuple[Part, list[str]]:
 
 def generalise(a: Part, b: Part, same_page: bool = False) -> Part:
     """A part that matches whatever either of two parts with equal keys matches."""
-    if same_page:
-        checksum = a.checksum + b.checksum
-    else:
-        checksum = a.checksum if a.checksum == b.checksum else None
-    return Part(
-        a.label,
-        a.key,
-        _aligned(a.children, b.children, same_page) if a.children or b.children else (),
-        a.optional or b.optional,
-        a.repeated or b.repeated,
-        max(a.pages, b.pages) if same_page else a.pages + b.pages,
-        a.chars + b.chars,
-        a.linked + b.linked,
-        checksum,
-        b.blocks if a.blocks is None else a.blocks + (b.blocks or ()),
-    )
 
-
-def expression(part: Part) -> str:
+    def merged(match: tuple[Part, ...], children: list[Part]) -> Part:
+        if len(match) == 1:
+            return match[0]._replace(optional=True)
+        a, b = match
+        if same_page:
+            checksum = a.checksum + b.checksum
+        else:
+            checksum = a.checksum if a.checksum == b.checksum else None
+        return Part(
+            a.label,
+            a.key,
+            tuple(children),
+            a.optional or b.optional,
+            a.repeated or b.repeated,
+            max(a.pages, b.pages) if same_page else a.pages + b.pages,
+            a.chars + b.chars,
+            a.linked + b.linked,
+            checksum,
+            b.blocks if a.blocks is None else a.blocks + (b.blocks or ()),
+        )
+
+    return bottom_up((a, b), lambda match: _aligned(*match) if len(match) == 2 else (), merged)
+
+
+def expression(wrapper: Part) -> str:
     """The structure of a wrapper, such as ``<h1>#text</h1>(<p>#text</p>)+``."""
-    inner = "".join(map(expression, part.children))
-    if part.label == TEXT_LABEL:
-        inner = TEXT_LABEL
-    elif part.label not in (GROUP_LABEL, PAGE_LABEL):
-        inner = f"<{part.label}>{inner}</{part.label.partition('.')[0]}>"
-    if part.repeated:
-        return f"({inner})*" if part.optional else f"({inner})+"
-    return f"({inner})?" if part.optional else inner
 
+    def spelled(part: Part | str) -> list[Part | str]:
+        if isinstance(part, str):
+            return []
+        inner = [TEXT_LABEL] if part.label == TEXT_LABEL else [*part.children]
+        if part.label not in (TEXT_LABEL, GROUP_LABEL, PAGE_LABEL):
+            inner = [f"<{part.label}>", *inner, f"</{part.label.partition('.')[0]}>"]
+        if part.repeated:
+            return ["(", *inner, ")*" if part.optional else ")+"]
+        return ["(", *inner, ")?"] if part.optional else inner
 
-def dumps(wrapper: Part) -> str:
-    """A wrapper as JSON, without the blocks of any page."""
+    return "".join(piece for piece in top_down(wrapper, spelled) if isinstance(piece, str))
 
-    def plain(part: Part) -> list:
-        return [part.label, part.key, [*map(plain, part.children)], *part[3:-1]]
 
-    return json.dumps(plain(wrapper), separators=(",", ":"))
+def dumps(wrapper: Part) -> str:
+    """A wrapper as a JSON list of its parts in reading order, without the blocks of any page."""
+    parts = top_down(wrapper, _children)
+    listed = [[part.label, part.key, len(part.children), *part[3:-1]] for part in parts]
+    return json.dumps(listed, separators=(",", ":"))
 
 
 def loads(stored: str) -> Part:
     """The inverse of :func:`dumps`."""
-
-    def part_of(fields: list) -> Part:
-        label, key, children, *rest = fields
-        return Part(label, key, tuple(map(part_of, children)), *rest, blocks=None)
-
-    return part_of(json.loads(stored))
+    parts = []
+    for label, key, n_children, *rest in reversed(json.loads(stored)):
+        children = tuple(parts.pop() for _ in range(n_children))
+        parts.append(Part(label, key, children, *rest, blocks=None))
+    return parts.pop()
 
 
 def pruned(wrapper: Part, max_parts: int) -> Part:
-    """Forget the parts seen on the fewest pages, until at most ``max_parts`` remain."""
-    seen, pending = [], [*wrapper.children]
-    while pending:
-        part = pending.pop()
-        seen.append(part.pages)
-        pending += part.children
-    if len(seen) <= max_parts:
+    """Keep the ``max_parts`` parts seen on the most pages. Outer and then earlier ones win ties."""
+    parts = [*wrapper.children]
+    for part in parts:
+        parts += part.children
+    if len(parts) <= max_parts:
         return wrapper
-    too_few = sorted(seen, reverse=True)[max_parts]
+    kept = set(map(id, sorted(parts, key=lambda part: -part.pages)[:max_parts]))
+    return bottom_up(
+        wrapper,
+        lambda part: (child for child in part.children if id(child) in kept),
+        lambda part, children: part._replace(children=tuple(children)),
+    )
 
-    def common(part: Part) -> Part:
-        return part._replace(children=tuple(common(c) for c in part.children if c.pages > too_few))
 
-    return common(wrapper)
+def _shortened(key: str) -> str:
+    return key if len(key) <= _KEY_CHARS else f"#{zlib.crc32(key.encode())}"
 
 
 def _folded(parts: list[Part]) -> tuple[Part, ...]:
-    """Turn each run of one or a few parts that repeats at once into a repeated group."""
+    """Turn each run of parts that repeats at once into a repeated group, short runs first."""
     width = 1
-    while width <= min(_MAX_GROUP_PARTS, len(parts) // 2):
+    while width <= len(parts) // 2:
         keys, folded, start = [part.key for part in parts], [], 0
         while start < len(parts):
             end = start + width
-            while keys[end : end + width] == keys[start : start + width]:
+            while _repeats(keys, end - width, width):
                 end += width
             if end > start + width:
                 copies = [_grouped(parts[at : at + width]) for at in range(start, end, width)]
@@ -149,10 +165,27 @@ def _folded(parts: list[Part]) -> tuple[Part, ...]:
             else:
                 folded.append(parts[start])
                 start += 1
-        parts, width = folded, width + 1
+        parts = folded
+        width = width + 1 if width < _SHORT_GROUP_PARTS else _next_width(parts, width)
     return tuple(parts)
 
 
+def _repeats(keys: list[str], start: int, width: int) -> bool:
+    places = range(start, start + width)
+    return start + 2 * width <= len(keys) and all(keys[at] == keys[at + width] for at in places)
+
+
+def _next_width(parts: list[Part], tried: int) -> int:
+    """The least width beyond ``tried`` of a run that repeats at once; if none does, that of all."""
+    keys, least, last_seen = [part.key for part in parts], len(parts), {}
+    for place in range(len(keys)):
+        opening = tuple(keys[place : place + _SHORT_GROUP_PARTS])
+        start, last_seen[opening] = last_seen.get(opening, place), place
+        if tried < place - start < least and _repeats(keys, start, place - start):
+            least = place - start
+    return least
+
+
 def _united(copies: Sequence[Part]) -> Part:
     half = len(copies) // 2
     if not half:
@@ -163,7 +196,7 @@ def _united(copies: Sequence[Part]) -> Part:
 def _grouped(parts: Sequence[Part]) -> Part:
     if len(parts) == 1:
         return parts[0]
-    key = f"({' '.join(part.key for part in parts)})"
+    key = _shortened(f"({' '.join(part.key for part in parts)})")
     blocks = None if all(part.blocks is None for part in parts) else ()
     return Part(GROUP_LABEL, key, tuple(parts), pages=max(p.pages for p in parts), blocks=blocks)
 
@@ -172,24 +205,25 @@ def _regrouped(parts: Sequence[Part], others: Sequence[Part]) -> list[Part]:
     """Bracket the runs that the other side knows as groups, so that they can align with them."""
     bodies = {tuple(c.key for c in part.children) for part in others if part.label == GROUP_LABEL}
     keys, regrouped, start = tuple(part.key for part in parts), [], 0
+    widths = sorted(set(map(len, bodies)) - {0}, reverse=True)
     while start < len(parts):
-        widths = range(_MAX_GROUP_PARTS, 1, -1)
         width = next((width for width in widths if keys[start : start + width] in bodies), 1)
         regrouped.append(_grouped(parts[start : start + width]))
         start += width
     return regrouped
 
 
-def _aligned(left: Sequence[Part], right: Sequence[Part], same_page: bool) -> tuple[Part, ...]:
-    """Walk two sequences in step. At a mismatch, skip as few parts as possible, as optional."""
-    if [part.key for part in left] == [part.key for part in right]:
-        return tuple(generalise(a, b, same_page) for a, b in zip(left, right))
+def _aligned(a: Part, b: Part) -> Iterator[tuple[Part, ...]]:
+    """Walk the children of two parts in step, as pairs. At a mismatch, the fewest go singly."""
+    if [part.key for part in a.children] == [part.key for part in b.children]:
+        yield from zip(a.children, b.children)
+        return
 
-    left, right = _regrouped(left, right), _regrouped(right, left)
+    left, right = _regrouped(a.children, b.children), _regrouped(b.children, a.children)
     places = defaultdict(list)
     for place, part in enumerate(right):
         places[part.key].append(place)
-    merged, i, j = [], 0, 0
+    i = j = 0
     while True:
         next_i, next_j = len(left), len(right)
         for candidate in range(i, len(left)):
@@ -199,8 +233,8 @@ def _aligned(left: Sequence[Part], right: Sequence[Part], same_page: bool) -> tu
             at = bisect_left(equal, j)
             if at < len(equal) and candidate + equal[at] < next_i + next_j:
                 next_i, next_j = candidate, equal[at]
-        merged += (part._replace(optional=True) for part in (*left[i:next_i], *right[j:next_j]))
+        yield from zip((*left[i:next_i], *right[j:next_j]))
         if next_i == len(left):
-            return tuple(merged)
-        merged.append(generalise(left[next_i], right[next_j], same_page))
+            return
+        yield left[next_i], right[next_j]
         i, j = next_i + 1, next_j + 1

@@ -1,5 +1,6 @@
 """Wrappers generalise pages, and their article slots hold the main text. All pages are made up."""
 
+import json
 from functools import reduce
 
 import pytest
@@ -37,6 +38,12 @@ def wrapper_of(*pages):
     return reduce(generalise, (loads(dumps(read_page(page)[0])) for page in pages))
 
 
+def blocks_of(html, site=()):
+    page, blocks = read_page(html)
+    matched = generalise(wrapper_of(*site), page) if site else page
+    return [blocks[number] for number in article_blocks(matched)]
+
+
 def test_mismatches_become_optional_and_repeated_groups():
     wrapper = wrapper_of(
         "<h1>A</h1><dl><dt>a<dd>1</dl>", "<h1>B</h1><p>new</p><dl><dt>b<dd>2<dt>c<dd>3</dl>"
@@ -58,8 +65,57 @@ def test_mismatches_become_optional_and_repeated_groups():
     ids=["plain", "sloppy", "furniture", "header", "deep"],
 )
 def test_a_lone_page(html, text):
-    page, blocks = read_page(html)
-    assert [blocks[number] for number in article_blocks(page)] == text
+    assert blocks_of(html) == blocks_of(html, [html]) == text
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='layout has-sidebar'><h2>{0}</h2><p>{1}</p><aside>no</aside></div>",
+        "<div>Skip</div><form><div class=sidebar-layout><h2>{0}</h2><p>{1}<div class=ad>no</div>",
+        "<h1>{0}</h1><article class='post category-social'><p>{1}</p></article>",
+        "<h1>{0}</h1><article class=social><p>{1}</p></article><article class=comment>{1}{1}</article>",
+        "<h2>{0}</h2><p>{1}</p><div id=comments><h3>Replies</h3><p>{1}{1}{1}{1}{1}{1}</p></div>",
+        "<h1>{0}</h1><p><ins class=ad>no</ins>{1}<span hidden>no<span>no</span>no</span></p>",
+        "<h1>{0}<span class=ad>no</h1><a class=promo><h3>no</h3></a><p><img class=ad>{1}</p>",
+        "<div>" * 3000 + "<nav>no</nav><article><h1>{0}</h1><p>{1}</p></article><footer>no</footer>",
+    ],
+    ids=["qualified", "form", "category", "misnamed", "comments", "inline", "sloppy-inline", "deep"],
+)
+def test_names_remove_furniture_but_never_the_article(layout):
+    articles = [[prose(5, number), prose(60, -number)] for number in range(1, 7)]
+    site = [layout.format(*blocks) for blocks in articles]
+    assert all(blocks_of(site[0], site[:n_pages]) == articles[0] for n_pages in (0, 1, 6))
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<nav>menu</nav><article><h1>{0}</h1><p>{1}</p><p>{2}</p></article>",
+        "<div>Welcome</div><div><h1>{0}</h1><div>{1}</div><section>{2}</section></div>",
+        "<div>Welcome</div><div><h2>{0}</h2><div>{1}</div><p>{2}</p></div>",
+        "<h1>{0}</h1><div>{1}</div><p>{2}</p>",
+    ],
+)
+def test_a_story_reads_the_same_however_often_it_was_captured(layout):
+    captures = [["Title", f"Updated 10:{n}", prose(80, "story")] for n in range(500)]
+    site = [layout.format(*blocks) for blocks in captures]
+    assert all(blocks_of(site[0], site[:n]) == captures[0] for n in (1, 2, 4, 5, 500))
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_headings_and_entries_that_all_articles_share_stay(tag):
+    recipes = [[f"Dish {n}", "Ingredients", "salt", "Method", prose(70, n)] for n in range(9)]
+    layout = f"<{tag}><h1>{{}}</h1><h2>{{}}</h2><ul><li>{{}}</ul><h3>{{}}</h3><p>{{}}</p></{tag}>"
+    site = [layout.format(*blocks) for blocks in recipes]
+    assert [blocks_of(page, site) for page in site] == recipes
+
+
+def test_long_groups_are_folded_and_a_large_page_keeps_its_share_of_parts():
+    group = "".join(f"<h{level}>#text</h{level}>" for level in range(1, 7))
+    assert expression(wrapper_of(group * 3, group)) == f"({group})+"
+    page, _ = read_page("".join(f"<p class='{prose(3, n)}'>text</p>" for n in range(1100)))
+    assert len(json.loads(dumps(pruned(page, 2000)))) == 1 + 2000
 
 
 @settings(deadline=None)
