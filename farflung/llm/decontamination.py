@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
 from farflung.functions.ids import hash_bucket_of
-from farflung.llm.arrays import list_array, offsets_of, text_slices
+from farflung.llm.arrays import list_array, offsets_of, one_row, text_slices
 from farflung.llm.frames import scratch_table, staged, text_of, texts_of, without
-from farflung.llm.phrases import Phrases, Postings, terms_of
-from farflung.plans.checkpoints import checkpoint, snapshot
-from farflung.plans.joins import lookup, salted_join
+from farflung.llm.phrases import PHRASES_SCHEMA, Phrases, Postings, terms_of
+from farflung.plans.checkpoints import Snapshot, checkpoint, short_lived_checkpoints, snapshot
+from farflung.plans.joins import fan_out, lookup
 from farflung.plans.limits import Limits
 
 _INDEX = "segment long, term string, positions array<int>, doc_ids array<long>"
+_LIST_COLUMNS = ("term", "positions", "doc_ids")
+_LISTS = "listed array<string>, positions array<array<int>>, doc_ids array<long>, segment long"
 _MATCHES = "segment long, doc_no long, doc_id long, item_id string, start long, end long"
 # No word is empty, so this term is free for the row that says where a segment's documents start.
 _DOCUMENTS = ""
@@ -53,17 +55,17 @@ def find_matches(index: DataFrame, items: DataFrame, window: int = 10, slop: int
     ``end`` of the match in the document's words, with overlapping matches of an item merged.
     ``segment`` and ``doc_no`` locate the document in the index. Repeated items count once.
 
-    The items are measured, and cut into blocks that each fit a task. A block's texts are shuffled
-    to every segment, and its windows are built there.
+    The items are measured and cut into blocks that each fit a task, and the windows of a block are
+    built once. The postings of the items' words are shuffled once, to their segments, and the blocks
+    are broadcast to them. Blocks beyond the broadcast limit are joined in shards of that size.
     """
     require_positive(window=window)
     if slop < 0:
         raise ValueError(f"slop must be at least 0, got {slop}")
-    items = snapshot(items.select(text_of("item_id"), text_of()).distinct())
-    block_bytes = Limits.of(index.sparkSession).block_bytes
-    n_blocks = max(1, math.ceil(items.n_bytes * _SEARCH_BYTES_PER_BYTE / block_bytes))
-    block = hash_bucket_of("item_id", n_blocks).cast("long")
-    return _search(index, items.df.withColumn("block", block), window, slop)
+    with short_lived_checkpoints(index.sparkSession):
+        blocks = _phrase_blocks(items, window)
+        searches = fan_out(checkpoint(_lists_by_segment(index, blocks)), blocks)
+        return staged(_search(searches, window, slop), "matches")
 
 
 def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
@@ -130,36 +132,49 @@ def _postings(docs: DataFrame, segment_bytes: int) -> DataFrame:
     return texts_of(docs).mapInArrow(run, _INDEX)
 
 
-def _search(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataFrame:
-    def vocabulary(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        _, coded = terms_of(rows["text"].combine_chunks())
-        terms = pa.concat_arrays([coded.dictionary.cast(pa.string()), pa.array([_DOCUMENTS])])
-        return pa.table({"block": np.full(len(terms), key[0].as_py()), "term": terms})
-
-    def run(key: tuple[pa.Scalar, pa.Scalar], lists: pa.Table, block: pa.Table) -> pa.Table:
-        item_ids, texts = block["items"][0].values.flatten()
-        phrases = Phrases.of(item_ids, texts, window)
-        terms, positions = (lists[name].combine_chunks() for name in ("term", "positions"))
-        documents = terms.index(_DOCUMENTS).as_py()
-        offsets = positions[documents].values.to_numpy()
-        postings = Postings.of(phrases.vocabulary, terms, positions)
-        items, starts, ends = phrases.find(postings, offsets, slop)
-        doc_nos = offsets.searchsorted(starts, "right") - 1
-        return pa.table(
-            {
-                "segment": np.full(len(items), key[0].as_py()),
-                "doc_no": doc_nos,
-                "doc_id": lists["doc_ids"][documents].values.take(doc_nos),
-                "item_id": phrases.item_ids.take(items),
-                "start": starts - offsets[doc_nos],
-                "end": ends - offsets[doc_nos],
-            }
-        )
-
-    by_block, keys = items.groupBy("block"), ["segment", "block"]
-    wanted = snapshot(by_block.applyInArrow(vocabulary, "block long, term string"))
-    lists = lookup(index, wanted, ["term"])
-    searches = lists.where(F.col("term") == _DOCUMENTS).select(*keys).toDF(*keys)
-    blocks = by_block.agg(F.collect_list(F.struct("item_id", "text")).alias("items"))
-    dealt = salted_join(checkpoint(searches), blocks, ["block"])
-    return lists.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInArrow(run, _MATCHES)
+def _phrase_blocks(items: DataFrame, window: int) -> Snapshot:
+    def build(rows: pa.Table) -> pa.Table:
+        item_ids, texts = (rows[name].combine_chunks() for name in ("item_id", "text"))
+        return pa.table(Phrases.of(item_ids, texts, window).as_row())
+
+    distinct = snapshot(items.select(text_of("item_id"), text_of()).distinct())
+    block_bytes = Limits.of(items.sparkSession).block_bytes
+    n_blocks = max(1, math.ceil(distinct.n_bytes * _SEARCH_BYTES_PER_BYTE / block_bytes))
+    by_block = distinct.df.withColumn("block", hash_bucket_of("item_id", n_blocks)).groupBy("block")
+    return snapshot(by_block.applyInArrow(build, PHRASES_SCHEMA))
+
+
+def _lists_by_segment(index: DataFrame, blocks: Snapshot) -> DataFrame:
+    """One row for each segment, with the postings of the words that any block has."""
+
+    def gather(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        terms, positions, doc_ids = (rows[name].combine_chunks() for name in _LIST_COLUMNS)
+        lists = one_row(listed=terms, positions=positions, doc_ids=doc_ids.flatten())
+        return pa.table(lists.append_column("segment", pa.array(key)))
+
+    words = blocks.df.select(F.explode(F.array_append("vocabulary", _DOCUMENTS)).alias("term"))
+    wanted = lookup(index, snapshot(words.distinct()), ["term"], "left_semi")
+    return wanted.groupBy("segment").applyInArrow(gather, _LISTS)
+
+
+def _search(searches: DataFrame, window: int, slop: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            phrases = Phrases.from_row(row, window)
+            terms, positions = row["listed"].values, row["positions"].values
+            offsets = positions[terms.index(_DOCUMENTS).as_py()].values.to_numpy()
+            postings = Postings.of(phrases.vocabulary, terms, positions)
+            items, starts, ends = phrases.find(postings, offsets, slop)
+            doc_nos = offsets.searchsorted(starts, "right") - 1
+            yield pa.record_batch(
+                {
+                    "segment": np.full(len(items), row["segment"].as_py()),
+                    "doc_no": doc_nos,
+                    "doc_id": row["doc_ids"].values.take(doc_nos),
+                    "item_id": phrases.item_ids.take(items),
+                    "start": starts - offsets[doc_nos],
+                    "end": ends - offsets[doc_nos],
+                }
+            )
+
+    return searches.mapInArrow(run, _MATCHES)

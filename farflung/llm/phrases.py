@@ -11,9 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farflung.llm.arrays import offsets_of, stretches, unroll
+from farflung.llm.arrays import offsets_of, one_row, stretches, unroll
 from farflung.llm.words import ALPHANUMERIC, Words
 
+_INTEGER_FIELDS = ("terms", "item_offsets", "starts", "window_offsets")
+PHRASES_SCHEMA = "item_ids array<string>, vocabulary array<string>, " + ", ".join(
+    f"{name} array<int>" for name in _INTEGER_FIELDS
+)
+
 # A term or a window and a position share one integer, which sorts by both.
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
@@ -60,32 +65,45 @@ class Postings:
 
 @dataclass(frozen=True)
 class Phrases:
-    """The distinct windows of some items.
+    """The distinct windows of some items, in three integers for each word.
 
     Attributes:
-        vocabulary: the distinct words of the items.
-        windows: a row of term numbers for each window, filled up with -1.
-        holders: the items that have each window, from ``holder_offsets[window]`` on.
         item_ids: the id of each item.
+        vocabulary: the distinct words of the items.
+        terms: their words end to end, as numbers; those of an item from ``item_offsets[item]`` on.
+        starts: where windows start in ``terms``; equal ones from ``window_offsets[window]`` on.
+        width: the words of a full window.
     """
 
-    vocabulary: pa.Array
-    windows: np.ndarray
-    holders: np.ndarray
-    holder_offsets: np.ndarray
     item_ids: pa.Array
+    vocabulary: pa.Array
+    terms: np.ndarray
+    item_offsets: np.ndarray
+    starts: np.ndarray
+    window_offsets: np.ndarray
+    width: int
 
     @classmethod
     def of(cls, item_ids: pa.Array, texts: pa.Array, width: int) -> Phrases:
         """Every run of ``width`` words; an item of fewer words, but not none, is one window."""
         words, coded = terms_of(texts)
-        items, starts = unroll(np.maximum(words.counts - width + 1, np.minimum(words.counts, 1)))
-        places = starts[:, None] + np.arange(width)
-        codes = np.pad(coded.indices.to_numpy(), (0, width))[words.offsets[items, None] + places]
-        codes[places >= words.counts[items, None]] = -1
-        windows, which, counts = np.unique(codes, axis=0, return_inverse=True, return_counts=True)
-        holders = items[which.ravel().argsort(kind="stable")]
-        return cls(coded.dictionary, windows, holders, offsets_of(counts), item_ids)
+        items, places = unroll(np.maximum(words.counts - width + 1, np.minimum(words.counts, 1)))
+        terms, starts = coded.indices.to_numpy(), words.offsets[items] + places
+        windows = _windows(terms, starts, words.offsets[items + 1], width)
+        _, which, counts = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
+        starts, vocabulary = starts[which.ravel().argsort()], coded.dictionary.cast(pa.string())
+        return cls(item_ids, vocabulary, terms, words.offsets, starts, offsets_of(counts), width)
+
+    @classmethod
+    def from_row(cls, row: pa.StructScalar, width: int) -> Phrases:
+        """The inverse of :meth:`as_row`."""
+        integers = (row[name].values.to_numpy() for name in _INTEGER_FIELDS)
+        return cls(row["item_ids"].values, row["vocabulary"].values, *integers, width)
+
+    def as_row(self) -> pa.RecordBatch:
+        """One row of ``PHRASES_SCHEMA``."""
+        integers = {name: getattr(self, name).astype(np.int32) for name in _INTEGER_FIELDS}
+        return one_row(item_ids=self.item_ids, vocabulary=self.vocabulary, **integers)
 
     def find(self, postings: Postings, doc_offsets: np.ndarray, slop: int) -> Spans:
         """The item, start and end of each stretch of a segment that is covered by windows.
@@ -93,24 +111,34 @@ class Phrases:
         A window occurs where its words follow each other within one document, with at most
         ``slop`` other words between them in all. Overlapping occurrences of an item are merged.
         """
+        holders = unroll(np.diff(self.item_offsets))[0][self.starts]
+        firsts = self.window_offsets[:-1]
+        item_ends = self.item_offsets[holders[firsts] + 1]
+        distinct = _windows(self.terms, self.starts[firsts], item_ends, self.width)
         # The filler -1 counts as commoner than any term.
-        frequencies = np.append(postings.counts, _POSITION_MASK).astype(np.uint32)[self.windows]
+        frequencies = np.append(postings.counts, _POSITION_MASK).astype(np.uint32)[distinct]
         rarest = frequencies.min(axis=1).astype(np.int64)
         possible = np.flatnonzero(rarest)
         found = [np.empty((3, 0), np.int64)]
         for some in stretches(rarest[possible] * (slop + 1), _CANDIDATES_AT_ONCE):
             chosen = possible[some]
             by_rarity = frequencies[chosen].argsort(axis=1, kind="stable")
-            terms = self.windows[chosen].astype(np.int64)
+            terms = distinct[chosen].astype(np.int64)
             rows, starts, ends = _occurrences(terms, by_rarity, postings, slop)
             whole = ends <= doc_offsets[doc_offsets.searchsorted(starts, "right")]
             windows, starts, ends = _merged(chosen[rows[whole]], starts[whole], ends[whole])
-            spans, nth = unroll(np.diff(self.holder_offsets)[windows])
-            items = self.holders[self.holder_offsets[windows[spans]] + nth]
+            spans, nth = unroll(np.diff(self.window_offsets)[windows])
+            items = holders[self.window_offsets[windows[spans]] + nth]
             found.append(np.stack(_merged(items, starts[spans], ends[spans])))
         return _merged(*np.hstack(found))
 
 
+def _windows(terms: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """A row of terms from each start, filled up with -1 from its end on."""
+    places = starts[:, None] + np.arange(width, dtype=starts.dtype)
+    return np.where(places < ends[:, None], np.pad(terms, (0, width))[places], -1)
+
+
 def _occurrences(terms: np.ndarray, by_rarity: np.ndarray, postings: Postings, slop: int) -> Spans:
     """The rarest term of each window proposes starts, and the next rarest thin them out in turn."""
     rarest = np.take_along_axis(terms, by_rarity[:, :1], axis=1).ravel()

@@ -4,10 +4,11 @@ import random
 
 import pytest
 
+from farflung.llm import decontamination
 from farflung.llm.decontamination import build_index, contamination, drop_contaminated, find_matches
 from farflung.plans.limits import BLOCK_BYTES
-from tests.llm.support import ascii_words, documents, odd_rows, prose
-from tests.support import assert_same_rows, frame, record_calls
+from tests.llm.support import ascii_words, documents, keep_checkpoints, odd_rows, prose
+from tests.support import assert_same_rows, frame, physical_plan, record_calls
 
 ITEMS = "item_id long, text string"
 
@@ -73,3 +74,15 @@ def test_items_are_searched_without_being_collected(spark, configure, either_joi
     matches = find_matches(index, items).select("doc_id", "item_id", "start", "end")
     assert not any(fetched)
     assert_same_rows(matches.collect(), [(i, str(i), 0, 15) for i, _ in rows])
+
+
+def test_many_blocks_of_items_share_one_shuffle_of_the_postings(spark, configure, monkeypatch):
+    configure({BLOCK_BYTES: 2000})
+    keep_checkpoints(monkeypatch)
+    joined, searched = (record_calls(monkeypatch, decontamination, name) for name in ("fan_out", "_search"))
+    index = build_index(documents(spark, [(i, prose(15, "same")) for i in range(20)]), segment_bytes=500)
+    matches = find_matches(index, frame(spark, [(i, prose(15, "same")) for i in range(40)], ITEMS))
+    ((lists, blocks),) = joined
+    assert blocks.df.count() > 5 and matches.count() == 20 * 40
+    assert lists.selectExpr("sum(size(listed))").first()[0] == index.count()
+    assert "hashpartitioning" not in physical_plan(*searched[0][:1])
