@@ -29,7 +29,7 @@ def assign_shards(
     size: Column,
     group: Column,
     order: Column,
-    size_bits: int = 10,
+    size_bits: int = 63,
 ) -> DataFrame:
     """Add each row's ``shard`` from 0, and its ``slot`` there, gapless from 0 along ``order``.
 
@@ -38,9 +38,9 @@ def assign_shards(
     A null or negative ``size`` counts as 0. Repeated rows each get a slot. All columns are carried
     along, except that the two new ones replace their namesakes.
 
-    Sizes that agree in their first ``size_bits`` binary digits are scheduled as one size, their
-    mean. That bounds the histogram at ``2 ** size_bits * 32`` classes for any corpus. The default
-    tells apart sizes that differ by 0.2%, and 63 tells apart all.
+    Sizes are exact. Groups of total size ``s`` have fewer than ``sqrt(2s) + 1`` different sizes,
+    which bounds the histogram. With fewer ``size_bits``, sizes that agree in so many leading binary
+    digits are scheduled as their mean, and there are at most ``2 ** size_bits * 32`` classes.
     """
     require_positive(n_shards=n_shards, size_bits=size_bits)
     size = F.greatest(size.cast("long"), F.lit(0))

@@ -38,7 +38,7 @@ def test_groups_stay_together_and_slots_have_no_gaps(spark, either_join, tmp_pat
     rows = [(i, f"g{i % 150}" if i % 3 else None, rng.randint(1, 30), "x", "old") for i in range(600)]
     rows += [(None, "odd", None, "x", "old"), (1, "odd", -4, "x", "old")] + rows[:5]
     table = frame(spark, rows, SCHEMA)
-    sharded = assign_shards(table, 5, F.col("size"), F.col("group"), F.col("id"), size_bits=63)
+    sharded = assign_shards(table, 5, F.col("size"), F.col("group"), F.col("id"))
     found, sizes = sharded.collect(), Counter()
     assert Counter(row[:4] for row in found) == Counter(row[:4] for row in rows)
     assert len({(row.group, row.shard) for row in found}) == len({row[1] for row in rows})
