@@ -175,17 +175,23 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_by_inner_product(
-    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.97, n_trials: int = 256
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    recall: float = 0.97,
+    n_trials: int = 256,
+    **index_options: int,
 ) -> DataFrame:
     """``query_id, rank, id, score``: the ``k`` best found for each query, or all if fewer.
 
     A query never finds its own id. Scores are exact inner products, summed from left to right in
     double precision; ranks count from 1, and ties go to the smaller id. The search goes as deep as
     it must to reach ``recall`` against brute force on ``n_trials`` of the queries. That is a small
-    part of clustered data, but a large part of data without structure.
+    part of clustered data, but a large part of data without structure. The ``index_options`` are
+    those of :meth:`MultiIndex.build`.
     """
     require_positive(k=k)
-    index = MultiIndex.build(vectors)
+    index = MultiIndex.build(vectors, **index_options)
     if index is None:
         return empty_frame(vectors.sparkSession, StructType.fromDDL(_RANKED))
     queries = staged(usable_vectors(queries), "queries")

@@ -48,3 +48,10 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(nearest_by_inner_product(table, table, 20).collect(), brute_force(usable, usable, 20))
     assert nearest_by_inner_product(table, table.limit(0), 20).isEmpty()
     assert nearest_by_inner_product(table.where("id = 3"), table.where("id = 3"), 20).isEmpty()
+
+
+def test_a_very_long_vector_counts_whole_in_an_index_of_one_cell(spark):
+    vectors = {i: [float(i), 1.0] for i in range(1, 40)} | {50: [0.5] * 5000, 51: [0.0] * 4999 + [90.0]}
+    table = frame(spark, vectors.items(), VECTORS)
+    found = nearest_by_inner_product(table, table.where("id >= 39"), 3, max_centroids=1)
+    assert_same_rows(found.collect(), brute_force(vectors, [39, 50, 51], 3))
