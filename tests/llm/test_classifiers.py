@@ -1,17 +1,21 @@
 """Both classifiers are right on held-out texts. The texts and their "insults" are made up."""
 
 import random
+import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from farflung.llm import toxicity
 from farflung.llm.frames import labelled_examples
 from farflung.llm.learning import sigmoid
 from farflung.llm.quality import Network, fit_quality, score_quality
 from farflung.llm.toxicity import drop_toxic, fit_severity, score_severity
 from farflung.llm.word_vectors import learn_word_vectors
-from tests.llm.support import documents, made_up_words, odd_rows
+from farflung.llm.words import NON_SPACE, Words
+from tests.llm.support import ascii_words, documents, made_up_words, odd_rows
 from tests.support import frame
 
 LABELS = "doc_id long, label int"
@@ -82,3 +86,82 @@ def test_copies_are_one_example_and_one_example_is_enough(spark):
     docs, labels = documents(spark, odd_rows()), frame(spark, [(-7, 0), (2**63 - 1, 1)], LABELS)
     assert [row.label for row in labelled_examples(docs, labels, 10).collect()] == [1]
     assert score_severity(docs, fit_severity(docs, labels)).where("expected_severity < 1").count() == 10
+
+
+def hash_of(word):
+    return int(Words.split(pa.array([word], pa.binary()), NON_SPACE).hashes()[0])
+
+
+def slopes(loss, parameter):
+    """The gradient by central differences."""
+    found = np.empty_like(parameter)
+    for place in np.ndindex(parameter.shape):
+        losses = []
+        for step in 1e-6, -2e-6, 1e-6:
+            parameter[place] += step
+            losses.append(loss())
+        found[place] = (losses[0] - losses[1]) / 2e-6
+    return found
+
+
+def test_severity_probabilities_equal_a_plain_sum_over_words_and_stems():
+    texts = [text or "" for _, text in odd_rows()]
+    features = [{word.encode()[:n] for word in ascii_words(text.lower()) for n in (4, 6, None)} for text in texts]
+    known = sorted(sorted(features[4] | features[7])[::7], key=hash_of)
+    weights = np.random.default_rng(0).random(len(known)) / 500
+    vocabulary = toxicity.Vocabulary(np.array([*map(hash_of, known)], np.uint64))
+    found = toxicity.SeverityModel(vocabulary, weights, np.array([-1.0, 2.0])).probabilities(pa.array(texts))
+    for chances, present in zip(found, features):
+        score = sum(weight for feature, weight in zip(known, weights) if feature in present)
+        above = [1, *(1 / (1 + np.exp(threshold - score)) for threshold in (-1, 2)), 0]
+        assert chances == pytest.approx([a - b for a, b in pairwise(above)])
+
+
+def test_the_fitted_severity_model_minimises_its_plain_penalised_likelihood():
+    rng = np.random.default_rng(0)
+    has_feature = rng.random((400, 5)) < 0.3
+    grades = np.digitize(has_feature @ [3, 2, 1, 0, -1] + rng.logistic(size=400), [0.5, 2, 3.5])
+    weights, thresholds = toxicity._fit(*np.nonzero(has_feature), grades, 5, sparsity=0.5)
+
+    def loss():
+        bounds, scores = np.array([-np.inf, *thresholds, np.inf]), has_feature @ weights
+        chances = sigmoid(bounds[grades + 1] - scores) - sigmoid(bounds[grades] - scores)
+        return 0.5 * weights.sum() - np.log(chances).sum()
+
+    by_weight = slopes(loss, weights)
+    assert weights[4] == 0 and (by_weight[weights == 0] > 0).all()
+    assert np.abs([*by_weight[weights > 0], *slopes(loss, thresholds)]).max() < 0.01
+
+
+def test_word_vectors_and_their_pools_equal_plain_sums(spark):
+    rows = [(doc_id, text and text[:40_000]) for doc_id, text in odd_rows()]
+    word = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+")
+    texts = [[*map(hash_of, word.findall((text or "").encode()))] for _, text in rows]
+    sums = np.zeros((64, 8))
+    for left, right in (pair for hashes in texts for pair in pairwise(hashes)):
+        for own, bits in (right, left), (right, left >> 10), (left, right >> 20), (left, right >> 30):
+            sums[own >> 58, bits % 1024 // 2 % 8] += -1 if bits % 2 else 1
+    directions = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    directions -= directions.mean(axis=0)
+    table = directions / np.linalg.norm(directions, axis=1, keepdims=True)
+    vectors = learn_word_vectors(documents(spark, rows), n_rows=64, dim=8)
+    assert vectors.table == pytest.approx(table, abs=1e-5)
+
+    for pooled, hashes in zip(vectors.pool(pa.array([text or "" for _, text in rows])), texts):
+        of_words = [table[hashed >> 58] for hashed in hashes] or [np.zeros(8)]
+        mean, cosine = np.mean(of_words, axis=0), np.mean([a @ b for a, b in pairwise(of_words)] or 0)
+        assert pooled == pytest.approx([*mean, np.linalg.norm(mean), cosine, np.log1p(len(hashes))], abs=1e-4)
+
+
+def test_the_gradients_of_the_network_are_those_of_its_plain_loss():
+    rng = np.random.default_rng(0)
+    features, labels = rng.normal(size=(30, 4)), rng.random(30) < 0.5
+    first, bias, second, offset = parameters = [rng.normal(size=shape) for shape in ((4, 3), 3, 3, 1)]
+
+    def loss():
+        chances = sigmoid(np.maximum((features - 1) / 2 @ first + bias, 0) @ second + offset)
+        decay = 1e-4 / 2 * ((first**2).sum() + (second**2).sum())
+        return decay - np.log(np.where(labels, chances, 1 - chances)).mean()
+
+    for parameter, gradient in zip(parameters, Network(1, 2, *parameters)._gradients(features, labels)):
+        assert gradient == pytest.approx(slopes(loss, parameter), abs=1e-6)
