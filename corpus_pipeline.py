@@ -1,42 +1,62 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables that
-``farflung.llm.queries`` describes. All but the last return the columns of ``docs``.
+``farflung.llm.queries`` describes. All but the last return the columns of ``docs``, whatever their
+names. Every stage reads texts of any length whole, and gives no rows for an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farflung.llm import queries
 from farflung.llm.decontamination import drop_contaminated
-from farflung.llm.frames import staged
+from farflung.llm.frames import chained
 from farflung.llm.line_dedup import drop_repeated_lines
 from farflung.llm.near_dedup import drop_near_duplicates
 from farflung.llm.toxicity import drop_toxic
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose expected severity is too high."""
+    """Drop the documents whose expected severity is too high.
+
+    Null and empty texts are harmless. Rows that share an id, null included, go or stay together.
+    """
     return drop_toxic(docs, queries.severity_model(docs, sf_dir), queries.MAX_SEVERITY)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat or nearly repeat, and the documents that had no others."""
+    """Remove lines that repeat or nearly repeat, and the documents that had no others.
+
+    The smallest id, a null one first, keeps a line. Null and empty texts stay as they are. Rows
+    equal in id and text are one document, and all get its result.
+    """
     return drop_repeated_lines(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates.
+
+    The smallest id stays, in one row. Null and empty texts are one class. Rows with a null id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item.
+
+    Null and empty texts quote nothing. Rows that share an id, null included, go or stay together.
+    """
     benchmark = queries.read_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs, benchmark, queries.WINDOW_WORDS)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of what is left in a training sequence."""
+    """Place every token of what is left in a training sequence.
+
+    A null or empty text is the end token alone. Every row is packed, also one whose id is null or
+    repeats. Pieces of equal length are placed in id order, and further columns are left out.
+    """
     return queries.packing_manifest(docs)
 
 
@@ -50,8 +70,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to ``documents``, through Parquet tables of which only the last stays."""
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return chained(queries.read_table(spark, sf_dir, "documents"), steps)

@@ -1,15 +1,16 @@
 """DataFrame steps that the operators share: staging, sampling and carrying columns along."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
 from farflung.functions.ids import lot_of
-from farflung.plans.checkpoints import run_folder, snapshot
+from farflung.plans.checkpoints import run_folder, short_lived_checkpoints, snapshot
 from farflung.plans.joins import lookup
 from farflung.sources.files import OwnFolders
 
@@ -35,6 +36,8 @@ _ONE_HASH_MAP = {"spark.sql.codegen.aggregate.map.twolevel.enabled": False}
 # For each changed setting of a session, the blocks that now rely on it and its value before them.
 _changed: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
 _changing = threading.Lock()
+# Within `chained`, what owns the staged tables.
+_chain: ContextVar[OwnFolders | None] = ContextVar("chain", default=None)
 
 
 def text_of(column: str = "text") -> Column:
@@ -69,7 +72,28 @@ def staged(df: DataFrame, name: str, options: Mapping[str, str] = ZSTD_PARQUET)
 
     Unlike a checkpoint it is compressed, and later steps read only the columns they need.
     """
-    return _write_and_read(df, run_folder(df.sparkSession, name), options)
+    folder = run_folder(df.sparkSession, name)
+    if own := _chain.get():
+        own.create(folder)
+    return _write_and_read(df, folder, options)
+
+
+def chained(df: DataFrame, steps: Iterable[tuple[str, Callable]]) -> DataFrame:
+    """Apply named steps in turn, and store each result as Parquet for the next to read.
+
+    Once a result is stored, its predecessor goes, with all that the step staged or checkpointed.
+    """
+    spark = df.sparkSession
+    token = _chain.set(own := OwnFolders(spark))
+    try:
+        for name, step in steps:
+            own.create(folder := run_folder(spark, name))
+            with short_lived_checkpoints(spark):
+                df = _write_and_read(step(df), folder, ZSTD_PARQUET)
+            own.keep_only([folder])
+    finally:
+        _chain.reset(token)
+    return df
 
 
 @contextmanager
@@ -80,17 +104,17 @@ def scratch_table(
     own, folder = OwnFolders(df.sparkSession), run_folder(df.sparkSession, name)
     own.create(folder)
     try:
-        yield _write_and_read(df, f"{folder}/rows", options)
+        yield _write_and_read(df, folder, options)
     finally:
         own.keep_only([])
 
 
-def _write_and_read(df: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame:
+def _write_and_read(df: DataFrame, folder: str, options: Mapping[str, str]) -> DataFrame:
     """Store ``df`` as a new Parquet table, and return the rows as stored.
 
     Its shuffle files go at once, and not whenever garbage is next collected.
     """
-    spark = df.sparkSession
+    spark, path = df.sparkSession, f"{folder}/rows"
     with settings(spark, _SHUFFLE_CLEANUP | _SMALL_BATCHES):
         df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
+from html.parser import HTMLParser
 from pathlib import Path
 
 import duckdb
@@ -12,14 +13,15 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from farflung.llm import queries
+from farflung.llm import frames, queries
 from tests.brute_force import grouped
-from tests.llm.support import changed, prose, tokenizer_path
+from tests.llm.support import changed, documents, odd_rows, prose, tokenizer_path
 from tests.llm.test_bpe import ids_by_library
 from tests.llm.test_neighbours import brute_force
 from tests.llm.test_packing import pieces_of
+from tests.llm.test_sharding import loads_one_by_one
 from tests.llm.test_vector_codes import plain_codes
-from tests.support import arrow_table, assert_same_rows, frame
+from tests.support import arrow_table, assert_same_rows, checkpoint_folders, frame
 
 TABLES = ["documents", "labels", "benchmark", "pages", "embeddings"]
 QUERIES = [
@@ -69,6 +71,32 @@ def test_balanced_shards(results, texts):
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     loads = np.bincount([row.shard for row in rows], [row.size for row in rows])
     assert len(loads) == 24 and loads.min() > 0.95 * np.median(loads)
+    groups = [n * (len(text) + 8) for text, n in Counter(encoded.values()).items()]
+    assert sorted(loads) == loads_one_by_one(groups, 24)
+
+
+class ArticleReader(HTMLParser):
+    """The blocks between the tags of a page's one article."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.blocks = [""]
+        self.feed(page[page.index("<article") : page.rindex("</article>")])
+        self.close()
+
+    def handle_starttag(self, tag, attributes=()):
+        if tag == "br":
+            self.handle_data(" ")
+        elif tag not in ("a", "b", "em", "i", "span", "strong"):
+            self.blocks.append("")
+
+    handle_endtag = handle_starttag
+
+    def handle_data(self, data):
+        self.blocks[-1] += data
+
+    def text(self):
+        return "\n\n".join(" ".join(block.split()) for block in self.blocks if block.strip())
 
 
 def test_page_texts(results, given_tables):
@@ -76,6 +104,7 @@ def test_page_texts(results, given_tables):
     assert sorted(row.page_id for row in results["page_texts"]) == sorted(pages)
     for row in results["page_texts"]:
         assert row.n_chars == len(row.text) > 0 and "©" not in row.text and "track(" not in row.text
+        assert row.text == ArticleReader(pages[row.page_id]).text()
 
 
 @pytest.mark.parametrize(
@@ -174,3 +203,19 @@ def test_a_copy_with_edits_in_several_lines_leaves_no_fragment_to_pack(spark, tm
         if name in ("line_dedup", "near_dedup", "packing"):
             docs = stage(spark, docs, str(tmp_path))
     assert {row.doc_id for row in docs.collect()} == {1, 3}
+
+
+def test_the_pipeline_takes_odd_rows_and_keeps_only_its_result(spark, tmp_path, monkeypatch):
+    rows = odd_rows()
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    pq.write_table(arrow_table([(-1, None), (None, 1)], "doc_id long, toxic int"), tmp_path / "labels.parquet")
+    pq.write_table(arrow_table([(0, None)], "item_id long, text string"), tmp_path / "benchmark.parquet")
+    folders = (str(tmp_path / "shared" / str(number)) for number in range(100))
+    monkeypatch.setattr(frames, "run_folder", lambda spark, name: next(folders))
+    before = checkpoint_folders(spark)
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(list((tmp_path / "shared").iterdir())) == 1 and checkpoint_folders(spark) <= before
+
+    kept = {doc_id: text for doc_id, text in rows if doc_id not in (-1, 2**63 - 1)}
+    wanted = [(p[0], zlib.crc32(p[4])) for p in pieces_of(kept.items(), tokenizer_path(), 2048)]
+    assert_same_rows(packed.select("doc_id", "ids_crc32").collect(), wanted)
