@@ -1,13 +1,19 @@
 """Connected components by randomised contraction (Bögeholz et al., 2020), in plain joins."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.plans.checkpoints import Snapshot, compact, short_lived_checkpoints
 from farflung.plans.joins import lookup
+from farflung.plans.limits import Limits
 
 # A star collapses in two steps under one order of the nodes, but a path needs fresh orders.
 _STEPS_PER_ORDER = 3
+# One task contracts so few links, by this many steps, in the time that Spark takes to start a job.
+_FEW_LINKS_BYTES = 1 << 17
+_STEPS_PER_JOB = 6
 
 
 def distinct_pairs(df: DataFrame, a: str, b: str) -> DataFrame:
@@ -26,20 +32,43 @@ def connected_components(links: Snapshot) -> Snapshot:
     if links.is_empty:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
-    with short_lived_checkpoints(links.df.sparkSession) as keep:
+    spark = links.df.sparkSession
+    few_bytes = min(_FEW_LINKS_BYTES, Limits.of(spark).block_bytes // _STEPS_PER_JOB)
+    with short_lived_checkpoints(spark) as keep:
         steps = []
-        while not links.is_empty:
+        while links.n_bytes > few_bytes:
             steps.append(_leaders(links.df, seed=len(steps) // _STEPS_PER_ORDER))
             contracted = _follow(_follow(links.df, "a", steps[-1]), "b", steps[-1])
             links = compact(distinct_pairs(contracted, "a", "b"))
 
-        leaders = steps.pop()
+        if not steps:
+            return keep(_in_one_task(links.df, "component"))
+        leaders = steps.pop() if links.is_empty else _in_one_task(links.df, "leader")
         while steps:
             leaders = compact(_follow(steps.pop().df, "leader", leaders))
         least = compact(leaders.df.groupBy("leader").agg(F.min("node").alias("component")))
         return keep(compact(lookup(leaders.df, least, ["leader"]).select("node", "component")))
 
 
+def _in_one_task(links: DataFrame, name: str) -> Snapshot:
+    """The same steps as windows, which need no shuffle. Gives each node's least, under ``name``."""
+    ends = links.coalesce(1).selectExpr("monotonically_increasing_id() AS link", "a", "b")
+    ends = ends.selectExpr("link", "explode(array(a, b)) AS node").selectExpr("*", "node AS least")
+    for first_step in count(0, _STEPS_PER_JOB):
+        ends = ends.selectExpr("link", "node", "least AS leader")
+        for step in range(first_step, first_step + _STEPS_PER_JOB):
+            seed = step // _STEPS_PER_ORDER
+            near = f"min_by(leader, xxhash64({seed}, leader)) OVER (PARTITION BY link) AS near"
+            leader = f"min_by(near, xxhash64({seed}, near)) OVER (PARTITION BY leader) AS leader"
+            ends = ends.selectExpr("*", near).selectExpr("link", "node", leader)
+        least = "min(node) OVER (PARTITION BY leader) AS least"
+        is_open = "leader != max(leader) OVER (PARTITION BY link) AS is_open"
+        saved = compact(ends.selectExpr("link", "node", least, is_open), open=F.bool_or("is_open"))
+        ends = saved.df
+        if not saved.metrics["open"]:
+            return compact(ends.selectExpr("node", f"least AS {name}").distinct())
+
+
 def _leaders(links: DataFrame, seed: int) -> Snapshot:
     ends = F.explode(F.array("a", "b"))
     neighbours = links.withColumn("node", ends).withColumn("near", ends)
