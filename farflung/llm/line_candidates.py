@@ -28,15 +28,15 @@ _KEY_BITS = 54
 # A gram with this many occurrences makes no bucket.
 _CROWD = 256
 _SHARD_GRAMS = 1 << 18
-_SHARDS_PER_TASK = 4
+_SHARDS_PER_TASK = 2
 # There are as many grams as words, so only a share of them is shuffled at a time.
 _PASSES = 2
 # An even sample of the grams shows those that would fill a shard alone. They bypass the shards.
 _SAMPLE_STRIDE = 1 << 12
 # Tasks are kept so small that their lists fit in memory. Generated code reads a list in place.
 _LISTING = {
-    "spark.sql.files.maxPartitionBytes": 16 << 20,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+    "spark.sql.files.maxPartitionBytes": 8 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 4 << 20,
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 1 << 17,
     "spark.sql.codegen.wholeStage": True,
 }

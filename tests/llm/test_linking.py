@@ -2,13 +2,14 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from farflung.llm import linking
 from farflung.llm.linking import Similarity, similar_groups
 from farflung.plans.checkpoints import snapshot
 from farflung.plans.components import connected_components
-from farflung.plans.limits import TILE_POINTS
+from farflung.plans.limits import BLOCK_BYTES, TILE_POINTS
 from tests.llm.support import keep_checkpoints, least_of_component
 from tests.support import checkpoint_folders, frame, record_calls
 
@@ -26,7 +27,9 @@ def group_numbers(spark, rows):
     return dict(similar_groups(nodes, F.col("buckets"), similarity).df.collect())
 
 
-def test_a_path_is_one_component(spark):
+@pytest.mark.parametrize("block_bytes", [1, 1000, 1 << 20])
+def test_a_path_is_one_component(spark, configure, block_bytes):
+    configure({BLOCK_BYTES: block_bytes})
     links = snapshot(frame(spark, [(i, i + 1) for i in range(24) if i != 19], "a long, b long"))
     wanted = {node: 20 if node >= 20 else 0 for node in range(25)}
     assert dict(connected_components(links).df.collect()) == wanted
