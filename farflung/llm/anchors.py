@@ -73,7 +73,7 @@ class AnchorTree:
         running = np.pad(points.cumsum(axis=0), ((1, 0), (0, 0)))
         sums = running[ends] - running[starts]
         balls = zip(starts, ends, sums // counts[:, None])
-        radii = np.array([_lengths(points[start:end] - center).max() for start, end, center in balls])
+        radii = np.array([_lengths(points[a:b] - center).max() for a, b, center in balls])
         return cls(points, rows, np.array(starts), counts, sums, radii, np.array(second_halves))
 
     def totals(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +109,8 @@ class AnchorTree:
             elif self.second_halves[ball]:
                 pending += [(self.second_halves[ball], candidates), (ball + 1, candidates)]
             else:
-                yield ball, candidates[_closest(self.points[self._stretch(ball)], entries[candidates])]
+                points = self.points[self._stretch(ball)]
+                yield ball, candidates[_closest(points, entries[candidates])]
 
     def _stretch(self, ball: int) -> slice:
         return slice(self.starts[ball], self.starts[ball] + self.counts[ball])
@@ -143,8 +144,8 @@ def _middle_out(points: np.ndarray, rows: np.ndarray) -> _Shape:
     joint, kept = np.array([joint_radii(ball) for ball in range(len(shapes))]), 0
     for _ in range(len(shapes) - 1):
         kept, gone = np.unravel_index(joint.argmin(), joint.shape)
-        step = centers[gone] - centers[kept]
-        centers[kept] += step * min(1, (joint[kept, gone] - radii[kept]) / (np.linalg.norm(step) or 1))
+        step, growth = centers[gone] - centers[kept], joint[kept, gone] - radii[kept]
+        centers[kept] += step * min(1, growth / (np.linalg.norm(step) or 1))
         shapes[kept] = shapes[kept], shapes[gone]
         radii[kept], radii[gone] = joint[kept, gone], np.inf
         joint[gone] = joint[:, gone] = np.inf

@@ -190,7 +190,8 @@ class _PairIndex:
             symbols[left], symbols[right], after[left] = merged, _NONE, beyond
             before[beyond[beyond != _NONE]] = left[beyond != _NONE]
             earlier = before[left]
-            self._add(np.concatenate([left, earlier[(earlier != _NONE) & (symbols[earlier] != merged)]]))
+            earlier = earlier[(earlier != _NONE) & (symbols[earlier] != merged)]
+            self._add(np.concatenate([left, earlier]))
 
     def _add(self, positions: np.ndarray) -> None:
         """List the pairs that start at these positions, as far as they can be merged."""

@@ -59,11 +59,12 @@ class Splitter:
         code_points = np.frombuffer(octets[wide].tobytes().decode().encode("utf-32-le"), "<u4")
         table = np.bincount(code_points)
         table[table > 0] = [*map(self._kind_of, np.flatnonzero(table).tolist())]
-        kinds[wide] = np.repeat(table[code_points], 2 + (code_points > 0x7FF) + (code_points > 0xFFFF))
+        n_bytes = 2 + (code_points > 0x7FF) + (code_points > 0xFFFF)
+        kinds[wide] = np.repeat(table[code_points], n_bytes)
         return kinds
 
     def _kind_of(self, code_point: int) -> int:
-        """What counts as a letter changes with Unicode, so ask the library whose files these are."""
+        """What counts as a letter changes with Unicode, so ``tokenizers`` is asked about each."""
         if code_point not in self._known:
             probes = (f"{example}{chr(code_point)}" for example in "a1!")
             joins = [len(self._standard.pre_tokenize_str(probe)) == 1 for probe in probes]

@@ -56,8 +56,8 @@ def find_matches(index: DataFrame, items: DataFrame, window: int = 10, slop: int
     ``segment`` and ``doc_no`` locate the document in the index. Repeated items count once.
 
     The items are measured and cut into blocks that each fit a task, and the windows of a block are
-    built once. The postings of the items' words are shuffled once, to their segments, and the blocks
-    are broadcast to them. Blocks beyond the broadcast limit are joined in shards of that size.
+    built once. The postings of the items' words are shuffled once, to their segments, and the
+    blocks are broadcast. Blocks beyond the broadcast limit are joined in shards of that size.
     """
     require_positive(window=window)
     if slop < 0:

@@ -195,5 +195,5 @@ class _Block:
     def results(self) -> pa.RecordBatch:
         """``item_id, doc_id, score`` for every place that is filled."""
         filled = np.nonzero(self.leaders.scores)
-        columns = self.item_ids.take(filled[0]), self.leaders.ids[filled], self.leaders.scores[filled]
-        return pa.record_batch(list(columns), ["item_id", "doc_id", "score"])
+        best = {"doc_id": self.leaders.ids[filled], "score": self.leaders.scores[filled]}
+        return pa.record_batch({"item_id": self.item_ids.take(filled[0]), **best})

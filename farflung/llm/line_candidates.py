@@ -94,13 +94,14 @@ def _prefixes(lines: DataFrame, width: int, min_similarity: float) -> Snapshot:
             repeats = _repeats(grams.where(F.col("shard") % _PASSES == share))
             repeats = stack.enter_context(scratch_table(repeats, "repeated-grams", PLAIN_PARQUET))
             held.append(repeats.select(F.explode("tags").alias("tag"), "key"))
-        # A line's repeats lie all over the shards, so listing them before the shuffle saves nothing.
+        # A line's repeats lie all over the shards, so they are listed only after the shuffle.
         by_line = union_all(held).repartition("tag").groupBy("tag")
         listed = by_line.agg(F.sort_array(F.collect_list("key")).alias("keys"))
         n_needed = F.greatest(_n_grams(width) - _n_spoiled(width, min_similarity), F.lit(1))
+        tagged = lines.select("node", _tag(), n_needed.alias("n_needed"))
         n_keys = F.size("keys") - F.col("n_needed") + 1
         return compact(
-            listed.join(lines.select("node", _tag(), n_needed.alias("n_needed")).hint("merge"), "tag")
+            listed.join(tagged.hint("merge"), "tag")
             .where(n_keys > 0)
             .select(
                 "node",
@@ -148,7 +149,8 @@ def _grams(lines: DataFrame, width: int, min_similarity: float, stride: int = 1)
     last = F.col("n_words") - width + overhang
     start = F.explode(F.sequence(first, last, F.lit(stride))).alias("start")
     gram = F.xxhash64(*(F.get("words", F.col("start") + place) for place in range(width)))
-    return lines.where(first <= last).select(_tag(), "words", start).select("tag", gram.alias("gram"))
+    placed = lines.where(first <= last).select(_tag(), "words", start)
+    return placed.select("tag", gram.alias("gram"))
 
 
 def _repeats(grams: DataFrame) -> DataFrame:
@@ -166,7 +168,9 @@ def _repeats(grams: DataFrame) -> DataFrame:
         return other.bitwiseAND(~_TAG_MASK).eqNullSafe(gram_bits)
 
     placed = shards.select("sorted", F.posexplode("sorted").alias("place", "gram"))
-    reach = F.coalesce(*(F.when(~recurs(n), n) for n in (2, 4, 16, 64, 512, 4096)), F.size("sorted"))
+    # Probing ever farther ahead gives a short slice that holds all of a gram's run.
+    probes = (F.when(~recurs(offset), offset) for offset in (2, 4, 16, 64, 512, 4096))
+    reach = F.coalesce(*probes, F.size("sorted"))
     run = computed_once(F.slice("sorted", F.col("place") + 1, reach)).alias("run")
     runs = placed.where(recurs(1) & ~recurs(-1)).select(gram_bits.alias("gram"), run)
     tags = F.transform("run", lambda occurrence: occurrence.bitwiseXOR(F.col("gram")))

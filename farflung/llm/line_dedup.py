@@ -87,7 +87,8 @@ def drop_repeated_lines(docs: DataFrame, **options: float | bool) -> DataFrame:
 
 def _occurrences(docs: DataFrame, word: str) -> DataFrame:
     """Each line with words, by its place. Its ``node`` is a 64-bit hash of all its words."""
-    lines = docs.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = docs.select("doc_id", "doc", numbered)
     words = computed_once(F.regexp_extract_all(F.lower("line"), F.lit(word), 0))
     return (
         lines.withColumn("words", words)

@@ -52,7 +52,7 @@ class Similarity:
 
 
 def pivot_groups(nodes: DataFrame, buckets: Column, similarity: Similarity) -> Snapshot:
-    """The first round of :func:`similar_groups` alone: linear work, which may leave links unfound."""
+    """The first round of :func:`similar_groups` alone: linear work, which may miss links."""
     with short_lived_checkpoints(nodes.sparkSession) as keep:
         links = _links_to_pivots(_beside_pivots(nodes, buckets, None), similarity)
         return keep(connected_components(links))
@@ -101,7 +101,7 @@ def _contracted(groups: Snapshot | None, links: Snapshot) -> Snapshot:
 
 
 def _beside_pivots(nodes: DataFrame, buckets: Column, groups: Snapshot | None) -> DataFrame:
-    """The members of the buckets that hold several groups, each beside its bucket's one ``pivot``."""
+    """The members of the buckets that hold several groups, each beside its bucket's ``pivot``."""
     spark, bucket = nodes.sparkSession, F.explode("buckets").alias("bucket")
     nodes = _labelled(nodes.select("node", "sketch", buckets.alias("buckets")), groups)
     is_mixed = F.count("*") > 1 if groups is None else F.min("component") != F.max("component")

@@ -214,7 +214,7 @@ def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoded_documents(
     spark: SparkSession, sf_dir: str, tokenizer_folder: str | None = None
 ) -> DataFrame:
-    """Every document's number of byte-level tokens, and digests of the ids and of their decoding."""
+    """Every document's number of byte-level tokens, and digests of the ids and their decoding."""
     vocabulary = bpe.Vocabulary.load(_tokenizer_path(BYTE_TOKENIZER_FILE, tokenizer_folder))
     encoded = bpe.encode(read_table(spark, sf_dir, "documents"), vocabulary)
     return bpe.decode(encoded, vocabulary).select(

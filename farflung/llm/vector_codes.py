@@ -1,4 +1,4 @@
-"""Compressing vectors to a byte for each of their parts: product quantization (Jégou et al., 2011).
+"""Compressing vectors to one byte for each part: product quantization (Jégou et al., 2011).
 
 Codebooks are fitted by Lloyd's algorithm to all vectors, in integers, so that they don't depend on
 the order of the rows. Each task cuts its vectors into blocks and builds a metric tree for each part
@@ -32,6 +32,7 @@ _TREE = (
     "sums: array<long>, radii: array<double>, second_halves: array<long>"
 )
 _BLOCKS = f"trees array<struct<{_TREE}>>, uncoded array<long>"
+_TOTALS = "part long, entry long, n long, sums array<long>"
 _MAX_COMPONENT = 1 << 32
 _MAX_ERROR = (1 << 63) - 1
 
@@ -135,7 +136,8 @@ def _blocks_of_trees(kept: DataFrame, grid: _Grid) -> DataFrame:
 def _trees(stored: pa.ListScalar, width: int) -> Iterator[AnchorTree]:
     for fields in stored.values:
         flat = AnchorTree(**{name: values.values.to_numpy() for name, values in fields.items()})
-        yield replace(flat, points=flat.points.reshape(-1, width), sums=flat.sums.reshape(-1, width))
+        points, sums = flat.points.reshape(-1, width), flat.sums.reshape(-1, width)
+        yield replace(flat, points=points, sums=sums)
 
 
 def _recentered(blocks: DataFrame, codebooks: np.ndarray) -> np.ndarray:
@@ -153,7 +155,7 @@ def _recentered(blocks: DataFrame, codebooks: np.ndarray) -> np.ndarray:
         columns = [*used, counts[used], matrix_rows(sums[used])]
         yield pa.record_batch(columns, ["part", "entry", "n", "sums"])
 
-    partials = blocks.select("trees").mapInArrow(run, "part long, entry long, n long, sums array<long>")
+    partials = blocks.select("trees").mapInArrow(run, _TOTALS)
     sums = F.expr(f"array({', '.join(f'sum(sums[{place}])' for place in range(width))})")
     moved = codebooks.copy()
     for part, entry, n, total in partials.groupBy("part", "entry").agg(F.sum("n"), sums).collect():
