@@ -13,13 +13,18 @@ _FINDINGS = ("reason", "n_neighbours")
 
 
 def screen_points(
-    rows: DataFrame, output: str, dim: int, radius: float, min_neighbours: int, id_column: str = "id"
+    rows: DataFrame,
+    output: str,
+    dim: int,
+    radius: float,
+    min_neighbours: int,
+    id_column: str = "id",
 ) -> DataFrame:
     """Store every row once, with all its columns, in ``points`` or in the returned ``quarantine``.
 
-    The ``reason`` there is ``faulty_vec``, or ``isolated`` for a point whose ``n_neighbours`` within
-    ``radius`` are fewer than ``min_neighbours``. Isolated points still count as neighbours. In the
-    quarantine, an input column with one of those two names gets the prefix ``input_``.
+    The ``reason`` there is ``faulty_vec``, or ``isolated`` for a point whose ``n_neighbours``
+    within ``radius`` are fewer than ``min_neighbours``. Isolated points still count as neighbours.
+    In the quarantine, an input column with one of those two names gets the prefix ``input_``.
     """
     points = as_points(rows, dim, F.struct("*").alias("row"), id_column=id_column)
     judged = with_isolation(points, radius, min_neighbours)
@@ -33,7 +38,8 @@ def screen_points(
         ]
     )
     names = [_free_name(name, rows.columns) for name in rows.columns]
-    return store(set_aside.select("row.*", *_FINDINGS).toDF(*names, *_FINDINGS), output, "quarantine")
+    quarantine = set_aside.select("row.*", *_FINDINGS).toDF(*names, *_FINDINGS)
+    return store(quarantine, output, "quarantine")
 
 
 def _free_name(name: str, columns: list[str]) -> str:

@@ -70,12 +70,13 @@ def top_classes(counts: DataFrame, n: int) -> DataFrame:
 def class_summary(partials: DataFrame) -> DataFrame:
     """The sorted counts, the most frequent class and the largest bucket, from partial counts.
 
-    One aggregation totals both labels and buckets. Labels that fit a block are numbered in one task.
+    One aggregation totals labels and buckets. Labels that fit a block are numbered in one task.
     """
     is_label = F.isnull("bucket")
     rank = F.struct(~is_label, -F.col("n"), F.isnull("label"), "label")
+    by_either = partials.groupingSets([["label"], ["bucket"]], "label", "bucket")
     totals = snapshot(
-        partials.groupingSets([["label"], ["bucket"]], "label", "bucket").agg(F.sum("n").alias("n")),
+        by_either.agg(F.sum("n").alias("n")),
         top_label=F.min_by("label", rank),
         largest=F.max(F.when(~is_label, F.col("n"))),
     )

@@ -98,7 +98,7 @@ def parsed_lines(lines: DataFrame, parse: Parser, numbering: Numbering) -> DataF
 def tallied_lines(
     lines: DataFrame, parse: Parser, keys: Mapping[str, Column], strict: bool = False
 ) -> Tally:
-    """Reduce good lines to counts ``n`` by ``keys`` within the scan, and keep only bad ones as rows.
+    """Reduce good lines to counts ``n`` by ``keys`` within the scan; only bad ones stay rows.
 
     With ``strict``, the first bad line raises :class:`BadLineError`.
     """
