@@ -35,6 +35,8 @@ UNLIMITED = (1 << 63) - 1
 _STEP_FIELDS = "pick long, dist double, radius double"
 _FIRST_GUESS_STEPS = 128
 _POINTS_PER_RUNNER_UP = 128
+# A path too long to leave room for runners-up would otherwise grow by one pick in each pass.
+_STEPS_PER_RUNNER_UP = 4
 
 _log = logging.getLogger(__name__)
 
@@ -136,7 +138,7 @@ def _next_paths(
 ) -> Snapshot:
     """One pass. Gives each group's new ``path``: ``done``, or with its first ``sure`` picks."""
     n_steps = max(guess.metrics["longest"] if guess else 0, _FIRST_GUESS_STEPS) + 1
-    keep = n_steps + blocks.capacity // _POINTS_PER_RUNNER_UP
+    keep = n_steps + max(blocks.capacity // _POINTS_PER_RUNNER_UP, n_steps // _STEPS_PER_RUNNER_UP)
     shrink = Choice(_challengers, k, "room", *(("path", "sure") if guess else ()))
     pools = blocks.condense(shrink, keep, guess, how)
 
@@ -175,7 +177,8 @@ def _challengers(
         winners.append(gap.argmax())
         if n_picks >= sure and gap[winners[-1]] > 0:
             np.fmax(promise, gap / gap[winners[-1]], out=promise)
-    n_runners_up = max(room - len(winners), len(block) // _POINTS_PER_RUNNER_UP)
+    at_least = max(len(block) // _POINTS_PER_RUNNER_UP, len(winners) // _STEPS_PER_RUNNER_UP)
+    n_runners_up = max(room - len(winners), at_least)
     # Copies are equally promising, and only the first of them can be picked.
     runners_up = np.unique(-promise, return_index=True)[1][:n_runners_up]
     return block[np.union1d(winners, runners_up)]
