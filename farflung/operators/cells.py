@@ -1,132 +1,188 @@
 """Cells of space, in which points meet the points near them.
 
-Distinct locations are split at the medians of a sample, so cells follow the density of the data,
-and a cell that is still too large is split again. A point *resides* in one cell, and also visits
-those that lie within its ``reach``.
+Space is cut at the medians of a sample, so cells follow the density of the data, and a cell that is
+still too large is cut again. Every location is then shuffled once, to the block of its own cell,
+where most questions about it are settled. Only a point that has one left *visits* other cells: it
+follows the stored cuts, and goes where it reaches the bounding box. All routing is Spark SQL.
 """
 
+from __future__ import annotations
+
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from farflung.functions.ids import hash_bucket_of
-from farflung.functions.kernels import Block, Choice, tabulate
-from farflung.operators.sampling import sample_blocks
-from farflung.plans.blocks import Blocks, Groups
-from farflung.plans.checkpoints import checkpoint, snapshot
-from farflung.plans.joins import lookup, union_all
+from farflung.functions.ids import hash_bucket_of, lot_of
+from farflung.functions.kernels import Block, tabulate
+from farflung.plans.blocks import gather
+from farflung.plans.checkpoints import Snapshot, checkpoint, compact, snapshot
+from farflung.plans.joins import lookup, salted_join
+from farflung.plans.limits import Limits
+from farflung.plans.literals import empty_frame
 
-_MAX_CELLS_PER_SPLIT = 256
+_MAX_DEPTH_PER_LEVEL = 10
 _SAMPLE_PER_CELL = 32
-# Within a task, space is split further until this few points can be compared directly.
-_LEAF_POINTS = 256
-# Keeps a bound true in spite of rounding.
-_SAFETY = 1 + 1e-9
+# The gap to a box is summed over so many axes, which keeps it a bound and its generated code short.
+_GAP_AXES = 16
+
+# The sides of a cut that a row goes to, 0 below and 1 above. A null cut leaves all rows below.
+_OWN_SIDE = "array(if(get(vec, _axis) >= _cut, 1, 0))"
+_SIDES_IN_REACH = """sequence(
+    if(_from[_axis] >= _cut AND (_from[_axis] - _cut) * (_from[_axis] - _cut) > sq_reach, 1, 0),
+    if(_to[_axis] >= _cut OR (_to[_axis] - _cut) * (_to[_axis] - _cut) <= sq_reach, 1, 0))"""
 
 
-def one_cell(locations: DataFrame, reach: float) -> Groups:
-    """Points with distinct vectors, as the residents of a cell that spans all space."""
-    start = {"cell": F.lit(0).cast("long"), "resides": F.lit(True), "reach": F.lit(float(reach))}
-    return Groups.measure(locations.withColumns(start), ["cell"])
+def distinct_locations(points: DataFrame) -> Snapshot:
+    """``vec, id, n``: each vector once, with the smallest id and the number of its points."""
+    grouped = points.groupBy("vec").agg(F.min("id").alias("id"), F.count("*").alias("n"))
+    return snapshot(grouped, dim=F.coalesce(F.max(F.size("vec")), F.lit(1)))
 
 
 @dataclass(frozen=True)
-class CellSearch:
-    """Lets every point meet each point within its reach, itself included, exactly once.
+class CellIndex:
+    """Distinct locations, stored by cell.
 
     Attributes:
-        meet: a kernel that gets some points of a cell and all its residents.
-        schema: the columns that it returns.
-        needed_reach: a kernel that bounds the reach of a block's points, by what the block shows.
+        blocks: ``cell, points``, with one bounded block for each cell.
+        boxes: ``cell, low, high``, the bounds of each cell's points.
+        levels: the cuts that lead to the cells, coarsest first. A single cell has none.
+        dim: the number of coordinates.
     """
 
-    meet: Callable[[Block, Block], tuple]
-    schema: str
-    needed_reach: Callable[[Block], np.ndarray] | None = None
+    blocks: DataFrame
+    boxes: Snapshot
+    levels: Sequence[_Level]
+    dim: int
+
+    @classmethod
+    def build(cls, locations: Snapshot) -> CellIndex:
+        """Index :func:`distinct_locations`. Each level of cuts reads them twice."""
+        dim, levels = locations.metrics["dim"], []
+        capacity = Limits.of(locations.df.sparkSession).block_points(dim)
+        placed = _in_all_space(locations.df)
+        while (extents := _extents(placed, dim)).metrics["largest"] > capacity:
+            levels.append(_Level.fit(placed, extents, capacity, seed=len(levels)))
+            placed = levels[-1].route(placed, _OWN_SIDE)
+        blocks = _stored_blocks(replace(locations, df=placed), ["cell"])
+        return cls(blocks, extents.select("cell", "low", "high"), levels, dim)
+
+    def neighbouring_cells(self, sq_reach: float) -> DataFrame:
+        """``home, cell`` for every two cells whose boxes are within reach, each pair once."""
+        spans = self.boxes.df.toDF("home", "_from", "_to").withColumn("sq_reach", F.lit(sq_reach))
+        return self._within_reach(self._routed(spans).where("home < cell")).select("home", "cell")
+
+    def visits(self, points: DataFrame, routes: Snapshot | None = None) -> DataFrame:
+        """Each point once for every other ``cell`` within its ``sq_reach``, in place of its own.
+
+        Given ``routes`` from a ``home`` to a ``cell``, the points take only those.
+        """
+        if not self.levels:
+            return points.limit(0)
+        spans = points.withColumnRenamed("cell", "home")
+        spans = spans.withColumns({"_from": F.col("vec"), "_to": F.col("vec")})
+        routed = lookup(spans, routes, ["home"]) if routes else self._routed(spans)
+        return self._within_reach(routed.where("home != cell")).select(*points.columns)
 
-    def run(self, cells: Groups, stored: bool = False) -> DataFrame:
-        """The rows of all meetings."""
-        return cells.solve(self._search_whole, self._split, stored=stored)
+    def meet(self, visits: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+        """The rows that a kernel makes of a block of a cell's visitors and the cell's own block.
 
-    def _search_whole(self, cells: DataFrame) -> DataFrame:
-        return tabulate(cells, self.meet, _residents(), schema=self.schema)
+        The visitors of a popular cell are dealt over several blocks, which all meet it.
+        """
+        spark, stored = visits.sparkSession, snapshot(visits)
+        if stored.is_empty:
+            return empty_frame(spark, StructType.fromDDL(schema))
+        n_lanes = F.ceil(F.count("*") / Limits.of(spark).block_points(self.dim)).alias("lanes")
+        dealt = lookup(stored.df, compact(stored.df.groupBy("cell").agg(n_lanes)), ["cell"])
+        dealt = dealt.withColumn("lane", hash_bucket_of("id", F.col("lanes"))).drop("lanes")
+        parties = _stored_blocks(replace(stored, df=dealt), ["cell", "lane"])
+        hosts = self.blocks.withColumnRenamed("points", "sites")
+        if stored.is_small:
+            met = lookup(hosts, replace(stored, df=parties), ["cell"])
+        else:
+            met = salted_join(parties, hosts, ["cell"])
+        return tabulate(met, kernel, "sites", schema=schema)
+
+    def _routed(self, spans: DataFrame) -> DataFrame:
+        routed = _in_all_space(spans)
+        for level in self.levels:
+            routed = level.route(routed, _SIDES_IN_REACH)
+        return routed
+
+    def _within_reach(self, routed: DataFrame) -> DataFrame:
+        axes = range(min(self.dim, _GAP_AXES))
+        gaps = (f"greatest(low[{at}] - _to[{at}], _from[{at}] - high[{at}], 0D)" for at in axes)
+        sq_gap = " + ".join(f"{gap} * {gap}" for gap in gaps)
+        return lookup(routed, self.boxes, ["cell"]).where(f"{sq_gap} <= sq_reach")
 
-    def _split(self, blocks: Blocks) -> DataFrame:
-        """Split cells among their residents, so that each level leaves fewer of them in a cell.
 
-        Visitors may reach every part and never become fewer. Once a cell's sample holds all its
-        residents, they are brought to the blocks instead.
-        """
-        n_blocks = math.ceil(blocks.largest / blocks.capacity)
-        n_cells = min(_MAX_CELLS_PER_SPLIT, 4 * n_blocks)
-        n_sampled = n_cells * _SAMPLE_PER_CELL
-        is_whole = F.size("sample") < n_sampled
-        with blocks.cached():
-            residents = blocks.df.withColumn("points", _residents()).where(F.size("points") > 0)
-            samples = snapshot(
-                sample_blocks(replace(blocks, df=residents), n_sampled).toDF("cell", "sample"),
-                n_whole=F.count_if(is_whole),
-                n_crowded=F.count_if(~is_whole),
-            )
-            found = []
-            if samples.metrics["n_whole"] or not samples.metrics["n_crowded"]:
-                served = lookup(blocks.df, samples.where(is_whole), ["cell"])
-                found.append(checkpoint(tabulate(served, self.meet, "sample", schema=self.schema)))
-            if not samples.metrics["n_crowded"]:
-                return found[0]
-            kernel = partial(_route, needed_reach=self.needed_reach)
-            route = Choice(kernel, "sample", adding="part long, resides boolean, reach double")
-            routed = checkpoint(
-                route.rows(lookup(blocks.df, samples.where(~is_whole), ["cell"]), ["cell"])
-                .withColumn("cell", F.xxhash64("cell", "part"))
-                .drop("part")
-                .repartition("cell", hash_bucket_of("id", math.ceil(n_blocks / n_cells)))
+@dataclass(frozen=True)
+class _Level:
+    """For each cell that was too large, a binary tree of ``_axes`` and ``_cuts`` in heap order."""
+
+    trees: Snapshot
+    depth: int
+
+    @classmethod
+    def fit(cls, placed: DataFrame, extents: Snapshot, capacity: int, seed: int) -> _Level:
+        """Cuts that leave parts of at most about half a block, as far as one level can."""
+        n_halvings = math.ceil(math.log2(2 * extents.metrics["largest"] / capacity))
+        depth = min(_MAX_DEPTH_PER_LEVEL, n_halvings)
+        crowded = extents.select("cell", "n_points").where(F.col("n_points") > capacity)
+        is_drawn = lot_of("id", seed) * F.col("n_points") < _SAMPLE_PER_CELL << depth
+        sample = lookup(placed, crowded, ["cell"]).where(is_drawn).select("cell", "id", "vec")
+        kernel, schema = partial(_median_cuts, depth=depth), "_axes array<int>, _cuts array<double>"
+        trees = tabulate(gather(sample, ["cell"]), kernel, schema=schema, keys=["cell"])
+        return cls(compact(trees), depth)
+
+    def route(self, rows: DataFrame, sides: str) -> DataFrame:
+        """Replace each row's ``cell`` by the parts of it that ``sides`` leads to."""
+        routed = lookup(rows, self.trees, ["cell"], "left").withColumn("_node", F.lit(1))
+        carried = [*rows.columns, "_axes", "_cuts"]
+        for _ in range(self.depth):
+            routed = (
+                routed.selectExpr("*", "_axes[_node] AS _axis", "_cuts[_node] AS _cut")
+                .selectExpr(*carried, "_node", f"explode({sides}) AS _side")
+                .selectExpr(*carried, "2 * _node + _side AS _node")
             )
-        return union_all([*found, self.run(Groups.measure(routed, ["cell"]), stored=True)])
+        return routed.withColumn("cell", F.xxhash64("cell", "_node")).select(*rows.columns)
 
 
-def leaves_in_reach(
-    points: Block, sites: Block, reach: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of a few close ``sites`` at a time, with those of the points that reach them."""
-    return _split_space(sites.coords, _LEAF_POINTS, points.coords, reach) if sites else iter(())
+def _in_all_space(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", F.lit(0).cast("long"))
 
 
-def _residents() -> Column:
-    return F.filter("points", lambda point: point["resides"])
+def _extents(placed: DataFrame, dim: int) -> Snapshot:
+    """``cell, n_points, low, high``, and the size of the ``largest`` cell."""
+    bounds = (
+        F.expr(f"array({', '.join(f'{bound}(get(vec, {axis}))' for axis in range(dim))}) AS {name}")
+        for bound, name in (("min", "low"), ("max", "high"))
+    )
+    extents = placed.groupBy("cell").agg(F.count("*").alias("n_points"), *bounds)
+    return compact(extents, largest=F.coalesce(F.max("n_points"), F.lit(0)))
 
 
-def _route(block: Block, sample: Block, needed_reach: Callable | None) -> tuple:
-    """Each point once for every part of its cell that it resides in or must visit."""
-    reach = np.fmin(block.field("reach"), needed_reach(block) if needed_reach else np.inf)
-    split = partial(_split_space, sample.coords, _SAMPLE_PER_CELL, block.coords)
-    home = np.empty(len(block), dtype=np.int64)
-    for part, (_, rows) in enumerate(split(np.zeros(len(block)))):
-        home[rows] = part
-    visitors = [rows for _, rows in split(reach)]
-    rows = np.concatenate(visitors)
-    part = np.repeat(np.arange(len(visitors)), [len(some) for some in visitors])
-    return block[rows], part, block.field("resides")[rows] & (home[rows] == part), reach[rows]
+def _stored_blocks(points: Snapshot, keys: Sequence[str]) -> DataFrame:
+    """One block for each group, in as many tasks as hold about half a full block each."""
+    n_tasks = 1 + 2 * points.n_bytes // Limits.of(points.df.sparkSession).block_bytes
+    return checkpoint(gather(points.df.repartition(n_tasks, *keys), keys))
 
 
-def _split_space(
-    guides: np.ndarray, leaf_size: int, coords: np.ndarray, reach: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Halve the distinct ``guides`` down to leaves; yields each with the points that reach it."""
-    pending = [(np.arange(len(guides)), np.arange(len(coords)))]
+def _median_cuts(sample: Block, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """One row of axes and one of cuts. Each cut leaves some of the distinct points on both sides."""
+    axes, cuts = np.zeros(1 << depth, np.int32), np.full(1 << depth, np.inf)
+    pending = [(1, sample.coords)]
     while pending:
-        leaf, rows = pending.pop()
-        if len(leaf) <= leaf_size:
-            yield leaf, rows
-            continue
-        axis = np.ptp(guides[leaf], axis=0).argmax()
-        values = guides[leaf, axis]
-        cut = max(np.sort(values)[len(values) // 2], values[values > values.min()].min())
-        offset, margin = coords[rows, axis] - cut, reach[rows] * _SAFETY
-        pending.append((leaf[values < cut], rows[(offset < margin) | np.isinf(margin)]))
-        pending.append((leaf[values >= cut], rows[offset >= -margin]))
+        node, coords = pending.pop()
+        if node < len(cuts) and len(coords) > 1:
+            axes[node] = np.ptp(coords, axis=0).argmax()
+            values = coords[:, axes[node]]
+            cuts[node] = max(np.sort(values)[len(values) // 2], values[values > values.min()].min())
+            is_above = values >= cuts[node]
+            pending += [(2 * node, coords[~is_above]), (2 * node + 1, coords[is_above])]
+    return axes[None], cuts[None]

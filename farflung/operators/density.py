@@ -1,10 +1,11 @@
 """Dense and sparse regions: neighbour counts within a radius, and the clusters they form.
 
 Copies of a vector are one *location* with a weight, so a group of copies of any size is one point's
-work. Locations meet in cells, and pairs of them never become rows.
+work. Locations are counted and linked within their own cell first. Only those that are short of
+neighbours there, or lie near a cell with another cluster, travel. Pairs of them never become rows.
 """
 
-from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -12,22 +13,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.arguments import require_positive
-from farflung.functions.geometry import row_chunks, sq_distances
-from farflung.functions.kernels import Block
-from farflung.operators.cells import CellSearch, leaves_in_reach, one_cell
-from farflung.plans.checkpoints import checkpoint, compact, snapshot
+from farflung.functions.boxes import Box, nearest_in_reach
+from farflung.functions.kernels import Block, Choice
+from farflung.functions.neighbourhoods import chains_among, linked_sets, weight_among, weight_near
+from farflung.functions.vectors import sq_distance
+from farflung.operators.cells import CellIndex, distinct_locations
+from farflung.plans.blocks import unpack
+from farflung.plans.checkpoints import (
+    Snapshot,
+    checkpoint,
+    compact,
+    short_lived_checkpoints,
+    snapshot,
+)
 from farflung.plans.components import connected_components, distinct_pairs
 from farflung.plans.joins import lookup
 
+# So many random links from each cell of a crowd nearly always connect it.
+_SHORTCUTS_PER_CELL = 3
+
 
 def with_isolation(points: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
     """Add ``n_neighbours``, the number of other points within ``radius``, copies included.
 
     It is exact for the *isolated* points, which have fewer than ``min_neighbours``, and else null.
     """
-    locations = _locations(points)
-    sparse = _sparse_locations(locations, radius, min_neighbours).join(locations, "id")
-    return lookup(points, snapshot(sparse.select("vec", "n_neighbours")), ["vec"], "left")
+    sq_radius = _checked_square(radius, min_neighbours)
+    with short_lived_checkpoints(points.sparkSession) as keep:
+        index = CellIndex.build(distinct_locations(points))
+        sparse = keep(_sparse_locations(index, sq_radius, min_neighbours))
+    return lookup(points, sparse.select("vec", "n_neighbours"), ["vec"], "left")
 
 
 def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
@@ -37,103 +52,125 @@ def density_clusters(points: DataFrame, radius: float, min_neighbours: int) -> D
     points form a cluster, named by their smallest id. A ``border`` point joins the cluster of its
     nearest core neighbour, the smallest id on a tie. The rest are ``noise``, with a null cluster.
     """
-    locations = _locations(points)
-    sparse = _sparse_locations(locations, radius, min_neighbours)
-    marked = locations.join(sparse, "id", "left")
-    marked = checkpoint(marked.select("id", "vec", F.isnull("n_neighbours").alias("core")))
-    search = CellSearch(partial(_attach, radius=radius), "id long, node long, square double")
-    offers = checkpoint(search.run(one_cell(marked, radius)))
-    best = F.min(F.struct("square", "node"))["node"].alias("anchor")
-    anchored = checkpoint(marked.join(offers.groupBy("id").agg(best), "id", "left"))
-
-    # Only a core point that lies in the clusters of several cells links anything further.
-    cores = anchored.where("core").select("id", "anchor")
-    spanning = offers.join(cores, "id")
-    merged = connected_components(compact(distinct_pairs(spanning, "node", "anchor")))
-    nodes = snapshot(cores.toDF("anchor", "node"))
-    others = lookup(anchored.where("NOT core"), nodes, ["anchor"], "left")
-    placed = others.unionByName(anchored.where("core").withColumn("node", F.col("anchor")))
-    role = F.when(F.col("core"), "core").when(F.isnotnull("node"), "border").otherwise("noise")
-    roles = lookup(placed, merged, ["node"], "left").select(
-        "vec", role.alias("role"), F.coalesce("component", "node").alias("cluster_id")
-    )
-    return lookup(points.select("id", "vec"), snapshot(roles), ["vec"]).drop("vec")
-
-
-def _locations(points: DataFrame) -> DataFrame:
-    return checkpoint(points.groupBy("vec").agg(F.min("id").alias("id"), F.count("*").alias("n")))
-
-
-def _sparse_locations(locations: DataFrame, radius: float, min_neighbours: int) -> DataFrame:
-    """``id, n_neighbours`` where they are too few. One with enough in its block stops visiting."""
+    sq_radius = _checked_square(radius, min_neighbours)
+    with short_lived_checkpoints(points.sparkSession) as keep:
+        index = CellIndex.build(distinct_locations(points))
+        sparse = _sparse_locations(index, sq_radius, min_neighbours).df.drop("n_neighbours")
+        cores = _core_locations(index, sparse, sq_radius)
+        placed = unpack(cores.blocks).withColumn("role", F.lit("core"))
+        placed = placed.unionByName(_attached(sparse, cores, sq_radius))
+        if cores.levels:
+            placed = _renamed(placed, _clusters_across_cells(cores, sq_radius))
+        roles = keep(snapshot(placed.withColumnRenamed("node", "cluster_id")))
+        copied = keep(roles.where(F.col("n") > 1)).select("vec", "role", "cluster_id")
+    copies = lookup(points.select("id", "vec"), copied, ["vec"]).drop("vec")
+    return roles.df.where("n = 1").select(*copies.columns).union(copies)
+
+
+def _checked_square(radius: float, min_neighbours: int) -> float:
     require_positive(min_neighbours=min_neighbours)
     if not 0 < radius < np.inf:
         raise ValueError(f"radius must be positive and finite, got {radius}")
-    enough = min_neighbours + 1
-    weigh = partial(_weight_within, radius=radius, enough=enough)
+    return float(radius) * radius
 
-    def needed_reach(block: Block) -> np.ndarray:
-        return np.where(weigh(block, block) >= enough, 0.0, radius)
 
-    def weights(points: Block, sites: Block) -> tuple:
-        return points.ids, weigh(points, sites)
+def _sparse_locations(index: CellIndex, sq_radius: float, min_neighbours: int) -> Snapshot:
+    """The locations whose ``n_neighbours`` are too few, each with its ``cell``."""
+    enough = min_neighbours + 1
 
-    return (
-        CellSearch(weights, "id long, weight long", needed_reach)
-        .run(one_cell(locations, radius))
-        .groupBy("id")
-        .agg((F.sum("weight") - 1).alias("n_neighbours"))
+    def short_at_home(sites: Block) -> tuple:
+        weight = weight_among(sites.coords, sites.field("n"), sq_radius, enough)
+        return sites[weight < enough], weight[weight < enough]
+
+    def weigh(points: Block, sites: Block) -> tuple:
+        box, missing = Box.around(sites.coords), enough - points.field("at_home")
+        weight = weight_near(points.coords, box, sites.field("n"), sq_radius, missing)
+        return points.ids[weight > 0], weight[weight > 0]
+
+    short = compact(Choice(short_at_home, adding="at_home long").rows(index.blocks, ["cell"])).df
+    visits = index.visits(short.withColumn("sq_reach", F.lit(sq_radius)))
+    abroad = index.meet(visits, weigh, "id long, weight long")
+    return compact(
+        short.join(abroad.groupBy("id").agg(F.sum("weight").alias("abroad")), "id", "left")
+        .withColumn("n_neighbours", F.expr("at_home + coalesce(abroad, 0) - 1"))
         .where(F.col("n_neighbours") < min_neighbours)
+        .drop("at_home", "abroad")
     )
 
 
-def _weight_within(points: Block, sites: Block, radius: float, enough: int) -> np.ndarray:
-    """The weight of the sites near each point; exact below ``enough``. Its own leaf comes first."""
-    weight, site_weights = np.where(points.field("reach") == 0, enough, 0), sites.field("n")
-    for reach in 0.0, radius:
-        short = np.flatnonzero(weight < enough)
-        weight[short] = 0
-        for rows, leaf, squares in _squares_in_reach(points[short], sites, reach):
-            weight[short[rows]] += (squares <= radius * radius) @ site_weights[leaf]
-    return weight
+def _core_locations(index: CellIndex, sparse: DataFrame, sq_radius: float) -> CellIndex:
+    """The others, each with a ``node``: the smallest id that it is linked with in its cell."""
+
+    def chained(sites: Block, sparse_ids: list[int] | None) -> tuple:
+        cores = sites[~np.isin(sites.ids, np.array(sparse_ids or [], np.int64))]
+        return cores, cores.ids[chains_among(cores.coords, sq_radius)] if cores else cores.ids
+
+    by_cell = compact(sparse.groupBy("cell").agg(F.collect_list("id").alias("sparse_ids")))
+    marked = lookup(index.blocks, by_cell, ["cell"], "left")
+    blocks = Choice(chained, "sparse_ids", adding="node long").blocks(marked, ["cell"])
+    return replace(index, blocks=checkpoint(blocks.where(F.size("points") > 0)))
+
+
+def _attached(sparse: DataFrame, cores: CellIndex, sq_radius: float) -> DataFrame:
+    """The sparse locations with their ``role``, and the ``node`` of the nearest core neighbour."""
+
+    def offer(points: Block, sites: Block) -> tuple:
+        box, sq_reach = Box.around(sites.coords), points.field("sq_reach")
+        nearest, squares = nearest_in_reach(points, sites, box, sq_reach, squared=True)
+        found = squares <= sq_radius
+        anchors = sites[nearest[found]]
+        return points.ids[found], squares[found], anchors.ids, anchors.field("node")
+
+    seekers = sparse.withColumn("sq_reach", F.lit(sq_radius))
+    visits = seekers.union(cores.visits(seekers))
+    offers = cores.meet(visits, offer, "id long, square double, anchor long, node long")
+    best = offers.groupBy("id").agg(F.min_by("node", F.struct("square", "anchor")).alias("node"))
+    role = F.when(F.isnull("node"), "noise").otherwise("border")
+    return sparse.drop("cell").join(best, "id", "left").withColumn("role", role)
 
 
-def _attach(points: Block, sites: Block, radius: float) -> tuple:
-    """Offers ``id, node, square`` to the core sites, and to the points within ``radius`` of one.
+def _clusters_across_cells(cores: CellIndex, sq_radius: float) -> Snapshot:
+    """``node, component`` for the clusters that span cells.
 
-    A core point's node is the smallest id that it is linked with here. Another point's is its
-    nearest core site.
+    Where cells are narrower than the radius, each has many neighbours. Their first points link most
+    of those, and no point travels between two cells that hold nothing but one such cluster.
     """
-    sites, is_core = sites[sites.field("core")], points.field("core")
-    ids, nodes = np.unique(np.append(points.ids, sites.ids), return_inverse=True)
-    point_nodes, site_nodes = np.split(nodes, [len(points)])
-    roots, nearest = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    least = np.full(len(ids), np.inf)
-    for rows, leaf, squares in _squares_in_reach(points, sites, radius):
-        at, others = point_nodes[rows], site_nodes[leaf]
-        a, b = np.nonzero((squares <= radius * radius) & is_core[rows, None])
-        roots = _united(roots, at[a], others[b])
-        site, square = others[squares.argmin(axis=1)], squares.min(axis=1)
-        better = (square < least[at]) | (square == least[at]) & (site < nearest[at])
-        nearest[at[better]], least[at[better]] = site[better], square[better]
-    found, cores = least <= radius * radius, np.append(point_nodes[is_core], site_nodes)
-    found[site_nodes], nearest[cores], least[cores] = True, roots[cores], 0.0
-    return ids[found], ids[nearest[found]], least[found]
-
-
-def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least node of each node's set, once the sets of ``a[i]`` and ``b[i]`` are one."""
-    while (apart := roots[a] != roots[b]).any():
-        a, b = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while ((higher := roots[roots]) != roots).any():
-            roots = higher
-    return roots
-
-
-def _squares_in_reach(points: Block, sites: Block, reach: float) -> Iterator[tuple]:
-    """Positions of some points and of some sites that they reach, with their squared distances."""
-    for leaf, rows in leaves_in_reach(points, sites, np.full(len(points), float(reach))):
-        for chunk in row_chunks(len(rows), len(leaf)):
-            some = rows[chunk]
-            yield some, leaf, sq_distances(points.coords[some, None], sites.coords[leaf])
+    is_whole = "array_min(points.node) = array_max(points.node) AS is_whole"
+    first = "points[0].vec AS vec", "points[0].node AS node"
+    heads = compact(cores.blocks.selectExpr("cell", *first, is_whole))
+    pairs = cores.neighbouring_cells(sq_radius)
+
+    close = _with_heads(pairs, heads).where(sq_distance("home_vec", "vec", cores.dim) <= sq_radius)
+    lots = (F.xxhash64(F.lit(draw), "home", "cell") for draw in range(_SHORTCUTS_PER_CELL))
+    drawn = F.explode(F.array(*(F.min_by("other", lot) for lot in lots))).alias("other")
+    ends = close.selectExpr("*", "stack(2, home_node, node, node, home_node) AS (own, other)")
+    shortcuts = compact(distinct_pairs(ends.groupBy("own").agg(drawn), "own", "other"))
+
+    merged = replace(heads, df=_renamed(heads.df, connected_components(shortcuts)))
+    unsettled = "NOT (home_is_whole AND is_whole AND home_node = node)"
+    routes = compact(_with_heads(pairs, merged).where(unsettled).select("home", "cell"))
+    travellers = unpack(cores.blocks, ["cell"]).withColumn("sq_reach", F.lit(sq_radius))
+    visits = cores.visits(travellers, routes).drop("n", "sq_reach")
+    links = cores.meet(visits, partial(_spanning_links, sq_radius=sq_radius), "a long, b long")
+    return connected_components(compact(distinct_pairs(links.union(shortcuts.df), "a", "b")))
+
+
+def _with_heads(pairs: DataFrame, heads: Snapshot) -> DataFrame:
+    of_home = (F.col(name).alias(f"home_{name}") for name in ("vec", "node", "is_whole"))
+    homes = heads.select(F.col("cell").alias("home"), *of_home)
+    return lookup(lookup(pairs, homes, ["home"]), heads, ["cell"])
+
+
+def _spanning_links(points: Block, sites: Block, sq_radius: float) -> tuple:
+    """At most one link for each node, which together join all nodes that have neighbours here."""
+    nodes = np.append(points.field("node"), sites.field("node"))
+    nodes, sets = np.unique(nodes, return_inverse=True)
+    own, held = np.split(sets, [len(points)])
+    least = nodes[linked_sets(points.coords, own, Box.around(sites.coords), held, sq_radius)]
+    return least[least != nodes], nodes[least != nodes]
+
+
+def _renamed(rows: DataFrame, components: Snapshot) -> DataFrame:
+    """Replace each ``node`` by the least of its component."""
+    joined = lookup(rows, components, ["node"], "left")
+    return joined.withColumn("node", F.coalesce("component", "node")).drop("component")

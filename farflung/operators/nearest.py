@@ -1,74 +1,77 @@
 """The exact nearest other point of every point.
 
-Copies of a vector are each other's neighbours and are settled by grouping. The distinct locations
-meet in cells, where a point's reach is the distance to the nearest other point known so far.
+Copies of a vector are each other's neighbours and are settled by grouping. A distinct location
+finds the nearest in its own cell, and then visits only the cells that are at least as near.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farflung.functions.boxes import Box, nearest_in_reach
 from farflung.functions.geometry import best_match
-from farflung.functions.kernels import Block
+from farflung.functions.kernels import Block, Choice
 from farflung.operators.assignment import assign
-from farflung.operators.cells import CellSearch, leaves_in_reach, one_cell
-from farflung.plans.checkpoints import snapshot
+from farflung.operators.cells import CellIndex, distinct_locations
+from farflung.plans.checkpoints import Snapshot, checkpoint
 from farflung.plans.joins import lookup
 from farflung.plans.limits import parallelism
 
 # In more dimensions a point's reach crosses most cuts, and splitting space saves nothing.
 _MAX_SPLIT_DIM = 3
+# Squares that differ by less than this factor may still have the same root.
+_SAFETY = 1 + 1e-9
 
 
 def nearest_neighbours(points: DataFrame) -> DataFrame:
     """``id, nearest_id, dist``; the smallest id wins a tie, and a lone point gets nulls."""
     points = points.select("id", "vec")
-    locations = snapshot(
-        points.groupBy("vec").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    )
+    locations = distinct_locations(points)
+    copied = locations.where(F.col("n") > 1).select("vec", F.col("id").alias("first"))
     # Every later copy offers itself to the first point of its location, and vice versa.
     among_copies = (
-        lookup(points, locations.where(F.col("n") > 1), ["vec"])
+        lookup(points, copied, ["vec"])
         .where(F.col("id") != F.col("first"))
         .selectExpr("stack(2, id, first, first, id) AS (id, site_id)", "0D AS dist")
     )
-    elsewhere = _nearest_locations(locations.df.select(F.col("first").alias("id"), "vec"))
     found = F.when(F.isnotnull("site_id") & ~F.isnan("dist"), F.struct("dist", "site_id"))
     return (
-        among_copies.unionByName(elsewhere)
+        among_copies.unionByName(_nearest_locations(locations))
         .groupBy("id")
         .agg(F.min(found).alias("best"))
         .select("id", F.col("best.site_id").alias("nearest_id"), "best.dist")
     )
 
 
-def _nearest_locations(locations: DataFrame) -> DataFrame:
+def _nearest_locations(locations: Snapshot) -> DataFrame:
     """Offers ``id, site_id, dist``, among which is the nearest other location of each."""
-    groups = one_cell(locations, np.inf)
-    if groups.dim > _MAX_SPLIT_DIM:
-        spread = locations.repartition(parallelism(locations.sparkSession), "id")
-        return assign(spread, locations, exclude_self=True).drop("vec")
+    locations = locations.select("id", "vec")
+    if locations.metrics["dim"] > _MAX_SPLIT_DIM:
+        spread = locations.df.repartition(parallelism(locations.df.sparkSession), "id")
+        return assign(spread, locations.df, exclude_self=True).drop("vec")
+
+    index = CellIndex.build(locations)
+    search = Choice(_nearest_at_home, adding="site_id long, dist double, sq_reach double")
+    at_home = checkpoint(search.rows(index.blocks, ["cell"]))
+    visits = index.visits(at_home.drop("site_id", "dist"))
+    abroad = index.meet(visits, _nearest_abroad, "id long, site_id long, dist double")
+    return at_home.select(*abroad.columns).union(abroad)
 
-    def offers(points: Block, sites: Block) -> tuple:
-        return points.ids, *_nearest_among(points, sites)
 
-    return CellSearch(offers, "id long, site_id long, dist double", _nearest_in_block).run(groups)
+def _nearest_at_home(sites: Block) -> tuple:
+    """Each site's nearest other, or NaN: first in its own leaf, then in all that are as near."""
+    box, dist = Box.around(sites.coords), np.empty(len(sites))
+    for leaf in box.pieces():
+        dist[leaf.rows] = best_match(leaf.coords, leaf.coords, tags=(leaf.rows, leaf.rows))[1]
+    nearest, dist = nearest_in_reach(sites, sites, box, _sq_reach(dist))
+    return sites, sites.ids[nearest], dist, _sq_reach(dist)
 
 
-def _nearest_in_block(block: Block) -> np.ndarray:
-    return _nearest_among(block, block)[1]
+def _nearest_abroad(points: Block, sites: Block) -> tuple:
+    box = Box.around(sites.coords)
+    nearest, dist = nearest_in_reach(points, sites, box, points.field("sq_reach"))
+    return points.ids, sites.ids[nearest], dist
 
 
-def _nearest_among(points: Block, sites: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest other site, or NaN: first in its own leaf, then in all in reach."""
-    site_id, dist = np.zeros_like(points.ids), np.full(len(points), np.nan)
-    reach = np.zeros(len(points))
-    for _ in range(2):
-        for leaf, rows in leaves_in_reach(points, sites, reach):
-            tags = points.ids[rows], sites.ids[leaf]
-            at, found = best_match(points.coords[rows], sites.coords[leaf], tags=tags)
-            ids, known = sites.ids[leaf[at]], dist[rows]
-            better = np.isnan(known) | (found < known) | (found == known) & (ids < site_id[rows])
-            site_id[rows[better]], dist[rows[better]] = ids[better], found[better]
-        reach = np.where(np.isnan(dist), np.inf, dist)
-    return site_id, dist
+def _sq_reach(dist: np.ndarray) -> np.ndarray:
+    return np.where(np.isnan(dist), np.inf, dist * dist * _SAFETY + np.finfo(float).tiny)

@@ -1,14 +1,30 @@
 """Neighbour counts and density clusters, where points must meet across cells."""
 
 import numpy as np
+import pytest
 
 from farflung.jobs.screening import screen_points
+from farflung.operators import cells
 from farflung.operators.density import density_clusters, with_isolation
+from farflung.plans.limits import BROADCAST_BYTES
 from farflung.queries.validation import isolated_points
 from farflung.sources.dataset import read_table
 from tests import brute_force as bf
 from tests import shapes
-from tests.support import assert_same_rows, frame, numbered, points_frame
+from tests.support import assert_same_rows, checkpoint_folders, frame, numbered, points_frame
+
+
+@pytest.fixture
+def n_visits(monkeypatch):
+    """The number of rows that travel to cells, for each meeting in turn."""
+    counts, meet = [], cells.CellIndex.meet
+
+    def counting(index, visits, *arguments):
+        counts.append(visits.count())
+        return meet(index, visits, *arguments)
+
+    monkeypatch.setattr(cells.CellIndex, "meet", counting)
+    return counts
 
 
 def test_isolated_points_are_counted_exactly_across_cells(spark, tiny_blocks):
@@ -26,6 +42,35 @@ def test_clusters_span_cells_and_borders_break_ties_by_id(spark, tiny_blocks):
     assert_same_rows(density_clusters(points_frame(spark, points), 2, 5).collect(), wanted)
 
 
+def test_only_points_that_are_short_in_their_own_cell_travel(spark, tiny_blocks, n_visits):
+    points = shapes.strays(2000, 8)
+    earlier = set(checkpoint_folders(spark))
+    found = with_isolation(points_frame(spark, points), 5, 3).where("n_neighbours IS NOT NULL")
+    wanted = [(i, n) for i, n in enumerate(bf.neighbour_counts(points, 5)) if n < 3]
+    assert_same_rows(found.select("id", "n_neighbours").collect(), wanted)
+    assert sum(n_visits) < len(points) / 4
+    assert len(set(checkpoint_folders(spark)) - earlier) == 1
+
+
+def test_a_crowd_of_many_cells_within_the_radius_stays_where_it_is(spark, tiny_blocks, n_visits):
+    rng = np.random.default_rng(1)
+    points = numbered([*rng.normal(0, 0.01, (3000, 2)), [0.9, 0.0], [1.8, 0.0], [9.0, 9.0]])
+    wanted = [(i, "core", 0) for i in range(3001)] + [(3001, "border", 0), (3002, "noise", None)]
+    assert_same_rows(density_clusters(points_frame(spark, points), 1, 5).collect(), wanted)
+    assert sum(n_visits) < len(points) / 10
+
+
+def test_clusters_through_several_levels_of_cuts_without_broadcasts(
+    spark, tiny_blocks, configure, monkeypatch
+):
+    monkeypatch.setattr(cells, "_MAX_DEPTH_PER_LEVEL", 2)
+    configure({BROADCAST_BYTES: 0})
+    points = numbered(np.random.default_rng(2).integers(-7, 7, (600, 3)))
+    wanted = list(bf.density_clusters(points, 1.5, 4))
+    assert len({cluster for _, _, cluster in wanted}) > 3
+    assert_same_rows(density_clusters(points_frame(spark, points), 1.5, 4).collect(), wanted)
+
+
 def test_screening_stores_every_row_once(spark, odd, tmp_path):
     isolated_points(spark, odd.folder, str(tmp_path))
     rows = read_table(spark, odd.folder, "points")
