@@ -34,6 +34,8 @@ _SCORED = "query_id long, id long, cell long, score double"
 _ENTRIES_PER_CELL = 16
 _ROWS_AT_ONCE = 128
 _PAIRS_AT_ONCE = 4096
+_STRIP_ENTRIES = 128
+_TRIALS_PER_TASK = 100
 
 
 @dataclass(frozen=True)
@@ -84,21 +86,26 @@ class MultiIndex:
         """The fewest candidates that reach ``recall`` against brute force on some queries."""
         trials = bounded_sample(queries, n_trials, "id").toArrow()
         ids, matrix, dim = trials["id"].to_numpy(), _matrix(trials["vec"], self.dim), self.dim
+        quantizer, counts = self.quantizer, self.counts
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 yield from _Page.of(pa.table(batch), dim).best(ids, matrix, k)
 
-        exact = _top(self.entries.mapInArrow(brute_force, _SCORED), k).toArrow()
-        owners, cells = exact["query_id"].to_numpy(), exact["cell"].to_numpy()
-        depths = []
-        for query_id, query in zip(ids, matrix):
-            wanted = cells[owners == query_id].tolist()
-            depths += self._entries_before(query, wanted)
-        if not depths:
+        def depths_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            queries_by_id = dict(zip(ids.tolist(), matrix))
+            for trial in (trial for batch in batches for trial in batch.to_pylist()):
+                traversal = quantizer.traverse(queries_by_id[trial["query_id"]])
+                yield pa.record_batch({"depth": _entries_before(traversal, counts, trial["cells"])})
+
+        exact = _top(self.entries.mapInArrow(brute_force, _SCORED), k)
+        spread = exact.repartition(1 + len(ids) // _TRIALS_PER_TASK, "query_id")
+        wanted = spread.groupBy("query_id").agg(F.collect_list("cell").alias("cells"))
+        depths = wanted.mapInArrow(depths_of, "depth long").toArrow()["depth"].to_numpy()
+        if not len(depths):
             return Calibration(k + 1, 1.0)
         n_candidates = max(k + 1, int(np.quantile(depths, recall, method="higher")) + 1)
-        return Calibration(n_candidates, float(np.mean(np.array(depths) < n_candidates)))
+        return Calibration(n_candidates, float(np.mean(depths < n_candidates)))
 
     def search(self, queries: DataFrame, k: int, n_candidates: int) -> DataFrame:
         """Rerank, for each query, its nearest cells until they hold ``n_candidates`` entries."""
@@ -122,18 +129,6 @@ class MultiIndex:
         rank = (F.col("pos") + 1).cast("int").alias("rank")
         return _top(tiles.applyInArrow(rerank, _SCORED), k).select("query_id", rank, "id", "score")
 
-    def _entries_before(self, query: np.ndarray, cells: list[int]) -> list[int]:
-        """How many entries the traversal passes before it reaches each of the cells."""
-        missing, depths, passed = set(cells), {}, 0
-        for cell in self.quantizer.traverse(query):
-            if not missing:
-                break
-            if cell in missing:
-                missing.remove(cell)
-                depths[cell] = passed
-            passed += self.counts.item(cell)
-        return [depths[cell] for cell in cells]
-
     def _pages(self, page_rows: int) -> DataFrame:
         filled = np.flatnonzero(self.counts)
         starts = offsets_of(self.counts)
@@ -147,13 +142,13 @@ class MultiIndex:
         quantizer, counts, dim = self.quantizer, self.counts, self.dim
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sizes, offsets = counts.tolist(), offsets_of(counts)
+            offsets = offsets_of(counts)
             first_page, last_page = offsets[:-1] // page_rows, (offsets[1:] - 1) // page_rows
             for batch in batches:
                 for start in range(0, len(batch), _ROWS_AT_ONCE):
                     some, visits = batch.slice(start, _ROWS_AT_ONCE), []
                     for row, query in enumerate(_matrix(some["vec"], dim)):
-                        cells = _nearest_cells(quantizer.traverse(query), sizes, n_candidates)
+                        cells = _nearest_cells(quantizer.traverse(query), counts, n_candidates)
                         parts, nth = unroll(last_page[cells] - first_page[cells] + 1)
                         for page, at in rows_by_value(first_page[cells[parts]] + nth):
                             visits.append((row, page, cells[parts[at]]))
@@ -234,11 +229,22 @@ class _Page:
             yield pa.record_batch(list(columns), ["query_id", "id", "cell", "score"])
 
     def _scores(self, queries: np.ndarray, visited: pa.ListArray) -> np.ndarray:
-        scores = np.full((len(queries), len(self.ids)), -np.inf)
+        """Cells are too small for a matrix product each, so those of a short strip share one."""
+        cells, slots = np.unique(self.cells, return_inverse=True)
         visitors, _ = unroll(visited.value_lengths().to_numpy())
-        for cell, at in rows_by_value(visited.flatten().to_numpy()):
-            members = slice(*self.cells.searchsorted([cell, cell + 1]))
-            scores[visitors[at], members] = queries[visitors[at]] @ self.vectors[members].T
+        wanted = visited.flatten().to_numpy()
+        # A cell that is dealt over several pages may have no entry on this one.
+        slot_of = np.full(max(cells.max(initial=0), wanted.max(initial=0)) + 1, len(cells))
+        slot_of[cells] = np.arange(len(cells))
+        visits = np.zeros((len(cells) + 1, len(queries)), bool)
+        visits[slot_of[wanted], visitors] = True
+        scores = np.full((len(queries), len(self.ids)), -np.inf)
+        for start in range(0, len(self.ids), _STRIP_ENTRIES):
+            strip = slice(start, start + _STRIP_ENTRIES)
+            is_wanted = visits[slots[strip]].T
+            rows = np.flatnonzero(is_wanted.any(axis=1))
+            products = queries[rows] @ self.vectors[strip].T
+            scores[rows, strip] = np.where(is_wanted[rows], products, -np.inf)
         return scores
 
     def _exact_scores(self, queries: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -249,15 +255,37 @@ class _Page:
         return scores
 
 
-def _nearest_cells(traversal: Iterator[int], sizes: list[int], n_candidates: int) -> np.ndarray:
-    cells = []
-    for cell in traversal:
-        if sizes[cell]:
-            cells.append(cell)
-            n_candidates -= sizes[cell]
-            if n_candidates <= 0:
-                break
-    return np.array(cells, np.int32)
+def _with_depths(traversal: Iterator[np.ndarray], counts: np.ndarray) -> Iterator[tuple]:
+    """Each batch of cells, with the number of entries that are passed before each of them."""
+    n_passed = 0
+    for cells in traversal:
+        depths = n_passed + offsets_of(counts[cells])
+        n_passed = depths[-1]
+        yield cells, depths[:-1]
+
+
+def _nearest_cells(
+    traversal: Iterator[np.ndarray], counts: np.ndarray, n_candidates: int
+) -> np.ndarray:
+    """The first cells that are not empty, until they hold ``n_candidates`` entries."""
+    found = []
+    for cells, depths in _with_depths(traversal, counts):
+        found.append(cells[(depths < n_candidates) & (counts[cells] > 0)])
+        if (depths >= n_candidates).any():
+            break
+    return np.concatenate(found).astype(np.int32)
+
+
+def _entries_before(
+    traversal: Iterator[np.ndarray], counts: np.ndarray, wanted: list[int]
+) -> np.ndarray:
+    """How many entries the traversal passes before it reaches each of the wanted cells."""
+    depth_of = np.full(len(counts), -1)
+    for cells, depths in _with_depths(traversal, counts):
+        depth_of[cells] = depths
+        if depth_of[wanted].min() >= 0:
+            break
+    return depth_of[wanted]
 
 
 def _top(scored: DataFrame, k: int) -> DataFrame:

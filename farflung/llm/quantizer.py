@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _LLOYD_STEPS = 12
+_TILE_SIDE = 16
 
 
 @dataclass(frozen=True)
@@ -37,20 +38,41 @@ class Quantizer:
         left, right = _halves(vectors)
         return _nearest(left, self.first) * len(self.second) + _nearest(right, self.second)
 
-    def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """All cells, lazily, by ascending summed distance: the multi-sequence algorithm."""
+    def traverse(self, query: np.ndarray) -> Iterator[np.ndarray]:
+        """All cells by ascending summed distance, lazily and in ever larger batches.
+
+        This is the multi-sequence algorithm with a heap of square tiles of the sorted grid. A tile
+        ranks by its nearest corner, so a cell is due once no tile in the heap is nearer.
+        """
         left, right = _halves(query)
-        size = len(self.first)
-        rows = sorted(zip((-self.first @ left).tolist(), range(0, size * size, size)))
-        columns = sorted(zip((-self.second @ right).tolist(), range(size)))
-        frontier = [(rows[0][0] + columns[0][0], 0, 0)]
+        rows, to_rows = _ranked(self.first, left)
+        columns, to_columns = _ranked(self.second, right)
+        size, n_tiles = len(rows), 1
+        frontier, cells, distances = [(to_rows[0] + to_columns[0], 0, 0)], [], []
         while frontier:
-            _, i, j = heapq.heappop(frontier)
-            yield rows[i][1] + columns[j][1]
-            if j + 1 < size:
-                heapq.heappush(frontier, (rows[i][0] + columns[j + 1][0], i, j + 1))
-            if j == 0 and i + 1 < size:
-                heapq.heappush(frontier, (rows[i + 1][0] + columns[0][0], i + 1, 0))
+            for _ in range(n_tiles):
+                _, i, j = heapq.heappop(frontier)
+                below, beside = i + _TILE_SIDE, j + _TILE_SIDE
+                cells.append((size * rows[i:below, None] + columns[j:beside]).ravel())
+                distances.append((to_rows[i:below, None] + to_columns[j:beside]).ravel())
+                if beside < size:
+                    heapq.heappush(frontier, (to_rows[i] + to_columns[beside], i, beside))
+                if j == 0 and below < size:
+                    heapq.heappush(frontier, (to_rows[below] + to_columns[0], below, 0))
+                if not frontier:
+                    break
+            order = (summed := np.concatenate(distances)).argsort(kind="stable")
+            opened, summed = np.concatenate(cells)[order], summed[order]
+            n_due = summed.searchsorted(frontier[0][0], "right") if frontier else len(opened)
+            yield opened[:n_due]
+            cells, distances, n_tiles = [opened[n_due:]], [summed[n_due:]], 2 * n_tiles
+
+
+def _ranked(centroids: np.ndarray, half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centroids from the nearest to the farthest, and their distances."""
+    distances = -(centroids @ half)
+    order = distances.argsort(kind="stable")
+    return order, distances[order]
 
 
 def _halves(vectors: np.ndarray) -> list[np.ndarray]:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from farflung.llm.neighbours import MultiIndex, nearest_by_inner_product
 from farflung.llm.quantizer import Quantizer
@@ -18,11 +19,14 @@ def brute_force(vectors, query_ids, k):
         yield from ((query_id, rank, i, -loss) for rank, (loss, i) in enumerate(best, 1))
 
 
-def test_cells_are_traversed_by_summed_distance():
+@pytest.mark.parametrize("size", [1, 7, 16, 17, 100])
+def test_cells_are_traversed_by_summed_distance_in_few_batches(size):
     rng = np.random.default_rng(0)
-    quantizer, query = Quantizer.fit(rng.normal(size=(200, 5)), 7), rng.normal(size=5)
+    quantizer, query = Quantizer.fit(rng.normal(size=(400, 5)), size), rng.normal(size=5)
     summed = -np.add.outer(quantizer.first @ query[:3], quantizer.second @ query[3:])
-    assert list(quantizer.traverse(query)) == summed.ravel().argsort().tolist()
+    batches = list(quantizer.traverse(query))
+    assert np.concatenate(batches).tolist() == summed.ravel().argsort().tolist()
+    assert len(batches) <= 8 and len(batches[0]) <= 256
 
 
 def test_recall_on_clusters_with_a_crowd_of_copies(spark, tiny_blocks):
