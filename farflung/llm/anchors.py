@@ -4,8 +4,10 @@ The tree is built from the middle out. About the square root of the points becom
 owning the points nearest to it. Anchors are joined upwards into ever larger balls, and each is
 divided downwards in the same way. Every ball caches the count and the sum of its points.
 
-A search hands each ball the entries that its parent could not rule out. Once a single entry is
-left, it owns the whole ball, and no point in there is looked at.
+A search hands each ball the entries that its parent could not rule out. An entry is ruled out if
+the ball lies wholly beyond the plane halfway between it and the entry nearest to the ball's center.
+Once a single entry is left, it owns the whole ball, and no point in there is looked at. All balls
+of one depth are tested together.
 """
 
 from __future__ import annotations
@@ -13,9 +15,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
+from farflung.llm.arrays import offsets_of, unroll
+
 _LEAF_POINTS = 128
 # Distances are rounded. An entry is ruled out only if it loses by more than this share.
 _MARGIN = 1e-9
@@ -25,6 +31,15 @@ _EXACT_IN_DOUBLES = 1 << 53
 _Shape = np.ndarray | tuple
 
 
+class Assignment(NamedTuple):
+    """The owners of some whole ``balls``, and of the remaining points by their ``places``."""
+
+    balls: np.ndarray
+    ball_owners: np.ndarray
+    places: np.ndarray
+    point_owners: np.ndarray
+
+
 @dataclass(frozen=True)
 class AnchorTree:
     """Balls in depth-first order; a ball that is split is followed by its first half.
@@ -78,42 +93,72 @@ class AnchorTree:
 
     def totals(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The count and the sum of the points that are nearest to each entry."""
-        counts, sums = np.zeros(len(entries), np.int64), np.zeros_like(entries)
-        for ball, owners in self._owned_balls(entries):
-            if np.ndim(owners):
-                np.add.at(counts, owners, 1)
-                np.add.at(sums, owners, self.points[self._stretch(ball)])
-            else:
-                counts[owners] += self.counts[ball]
-                sums[owners] += self.sums[ball]
+        found = self.assign(entries)
+        owners = np.append(found.ball_owners, found.point_owners)
+        counts = np.bincount(found.point_owners, minlength=len(entries))
+        np.add.at(counts, found.ball_owners, self.counts[found.balls])
+        sums = np.zeros_like(entries)
+        owned = np.vstack([self.sums[found.balls], self.points[found.places]])
+        for total, values in zip(sums.T, owned.T):
+            np.add.at(total, owners, values)
         return counts, sums
 
     def nearest(self, entries: np.ndarray) -> np.ndarray:
         """The nearest entry of each point, in input order; the lower index wins a tie."""
-        found = np.empty(len(self.rows), np.int64)
-        for ball, owners in self._owned_balls(entries):
-            found[self.rows[self._stretch(ball)]] = owners
-        return found
-
-    def _owned_balls(self, entries: np.ndarray) -> Iterator[tuple[int, np.ndarray | int]]:
-        """Balls that cover the points, each with its only owner, or with one for each point."""
-        centers = self.sums // self.counts[:, None]
+        found, owners = self.assign(entries), np.empty(len(self.rows), np.int64)
+        in_balls = np.repeat(found.ball_owners, self.counts[found.balls])
+        owners[self.rows[self._places(found.balls)]] = in_balls
+        owners[self.rows[found.places]] = found.point_owners
+        return owners
+
+    def assign(self, entries: np.ndarray) -> Assignment:
+        """The balls that one entry owns, and an owner for each point of the contested leaves."""
+        balls, candidates = map(np.concatenate, zip(*self._descend(entries)))
+        is_owned = candidates.sum(axis=1) == 1
+        leaves, ball_owners = balls[~is_owned], candidates[is_owned].argmax(axis=1)
+        places = self._places(leaves)
+        owners = _closest(self.points[places], self.counts[leaves], entries, candidates[~is_owned])
+        return Assignment(balls[is_owned], ball_owners, places, owners)
+
+    def _descend(self, entries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The balls at which the search ends, each with a mask of the entries that are left."""
+        planes, centers = _Bisectors(entries), self.sums // self.counts[:, None]
+        balls, candidates = np.zeros(1, np.int64), np.zeros((1, len(entries)), bool)
         # Of equal entries only the first can win.
-        pending = [(0, np.sort(np.unique(entries, axis=0, return_index=True)[1]))]
-        while pending:
-            ball, candidates = pending.pop()
-            gaps = _lengths(entries[candidates] - centers[ball])
-            candidates = candidates[gaps <= (gaps.min() + 2 * self.radii[ball]) * (1 + _MARGIN)]
-            if len(candidates) == 1:
-                yield ball, candidates[0]
-            elif self.second_halves[ball]:
-                pending += [(self.second_halves[ball], candidates), (ball + 1, candidates)]
-            else:
-                points = self.points[self._stretch(ball)]
-                yield ball, candidates[_closest(points, entries[candidates])]
-
-    def _stretch(self, ball: int) -> slice:
-        return slice(self.starts[ball], self.starts[ball] + self.counts[ball])
+        candidates[0, np.unique(entries, axis=0, return_index=True)[1]] = True
+        while len(balls):
+            candidates = planes.narrowed(candidates, centers[balls], self.radii[balls])
+            is_split = (candidates.sum(axis=1) > 1) & (self.second_halves[balls] > 0)
+            yield balls[~is_split], candidates[~is_split]
+            balls = np.append(balls[is_split] + 1, self.second_halves[balls[is_split]])
+            candidates = np.tile(candidates[is_split], (2, 1))
+
+    def _places(self, balls: np.ndarray) -> np.ndarray:
+        holders, places = unroll(self.counts[balls])
+        return self.starts[balls][holders] + places
+
+
+class _Bisectors:
+    """The planes halfway between every two entries."""
+
+    def __init__(self, entries: np.ndarray):
+        self._entries = entries.astype(float)
+        self._sq_norms = _lengths(entries) ** 2
+        both = np.add.outer(self._sq_norms, self._sq_norms) * (1 + _MARGIN)
+        self._spans = np.sqrt(both - 2 * self._entries @ self._entries.T)
+
+    def narrowed(
+        self, candidates: np.ndarray, centers: np.ndarray, radii: np.ndarray
+    ) -> np.ndarray:
+        """For each ball, those of its candidates that are not beaten throughout it.
+
+        From the center to the rim, the lead in squared distance of one entry over another changes
+        by at most twice the radius times the span between them.
+        """
+        costs = np.where(candidates, self._sq_norms - 2 * centers @ self._entries.T, np.inf)
+        rounding = _MARGIN * (self._sq_norms.max() + _lengths(centers) ** 2)
+        swing = (2 + _MARGIN) * radii[:, None] * self._spans[costs.argmin(axis=1)]
+        return costs <= (costs.min(axis=1) + rounding)[:, None] + swing
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -121,12 +166,23 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
 
-def _closest(points: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    """Exact: in doubles while all sums are small enough for them, and else in Python's integers."""
-    largest = int(max(np.abs(points).max(), np.abs(entries).max()))
+def _closest(
+    points: np.ndarray, leaf_sizes: np.ndarray, entries: np.ndarray, candidates: np.ndarray
+) -> np.ndarray:
+    """For points that lie leaf after leaf, the nearest among the candidates of their leaf.
+
+    Exact: in doubles while all sums are small enough for them, and else in Python's integers.
+    """
+    largest = int(max(np.abs(points).max(initial=0), np.abs(entries).max()))
     number = float if 3 * largest**2 * points.shape[1] < _EXACT_IN_DOUBLES else object
-    points, entries = points.astype(number), entries.astype(number)
-    return ((entries * entries).sum(axis=1) - 2 * (points @ entries.T)).argmin(axis=1)
+    points = np.pad(points, ((0, 0), (0, 1)), constant_values=1).astype(number)
+    entries = entries.astype(number)
+    costs = np.column_stack([-2 * entries, (entries * entries).sum(axis=1)])
+    owners = np.empty(len(points), np.int64)
+    for (start, stop), mask in zip(pairwise(offsets_of(leaf_sizes).tolist()), candidates):
+        (left,) = mask.nonzero()
+        owners[start:stop] = left[(points[start:stop] @ costs.take(left, axis=0).T).argmin(axis=1)]
+    return owners
 
 
 def _middle_out(points: np.ndarray, rows: np.ndarray) -> _Shape:

@@ -52,8 +52,19 @@ def test_tight_clouds_are_owned_as_whole_balls():
     rng = np.random.default_rng(1)
     entries = rng.integers(-10_000, 10_000, (20, 16))
     tree = AnchorTree.of(entries[rng.integers(0, 20, 8000)] + rng.integers(-9, 9, (8000, 16)))
-    owners = [owner for _, owner in tree._owned_balls(entries)]
-    assert sorted(owners) == list(range(20))
+    found = tree.assign(entries)
+    assert sorted(found.ball_owners) == list(range(20)) and not len(found.places)
+
+
+def test_a_far_ball_is_owned_although_both_entries_are_about_as_near():
+    points = np.random.default_rng(3).integers(-20, 20, (1000, 2)) + [100, 100_000]
+    found = AnchorTree.of(points).assign(np.array([[-50, 0], [50, 0]]))
+    assert (found.balls.tolist(), found.ball_owners.tolist(), len(found.places)) == ([0], [1], 0)
+
+
+def test_a_ball_that_touches_the_bisector_gives_that_point_to_the_lower_entry():
+    tree = AnchorTree.of(np.array([[0, 7], [3, 7], [6, 7]]))
+    assert tree.nearest(np.array([[-50, 0], [50, 0]])).tolist() == [0, 1, 1]
 
 
 def test_codes_of_odd_rows_in_many_blocks(spark, configure):
