@@ -2,7 +2,8 @@
 
 Vectors have non-negative integer values, and a query is a set of dimensions, so its inner product
 with a vector is a sum of integers. No vector of a ball scores more than the centroid does, plus the
-radius times the query's length. Bounds are rounded up, so that they never cost a result.
+radius times the query's length. Balls of sparse vectors are wide, so that bound is held to the sum
+of the ball's largest values. Bounds are rounded up, so that they never cost a result.
 """
 
 from __future__ import annotations
@@ -92,6 +93,7 @@ class BallTree:
         order = cells.argsort()
         self._starts = offsets_of(np.bincount(cells, minlength=vectors.n_dims << depth))
         self._slots, self._values = slots[vectors.rows[order]], vectors.values[order]
+        self._peaks = _peaks(vectors, cells, depth)
 
     def search(self, offsets: np.ndarray, dims: np.ndarray, leaders: Leaders) -> int:
         """Offer ``leaders`` all vectors that could win a place. Returns the leaves it scored.
@@ -124,10 +126,12 @@ class BallTree:
 
     def _bounds(self, balls: np.ndarray, owners: np.ndarray, dims: np.ndarray) -> np.ndarray:
         """A query's length counts only the dimensions in which the ball has any value."""
-        at_centroid = self._centroids[balls[owners], dims]
+        cells = balls[owners] * self._centroids.shape[1] + dims
+        at_centroid = self._centroids.ravel()[cells]
         lengths = np.sqrt(np.bincount(owners, at_centroid > 0, len(balls)))
         bounds = np.bincount(owners, at_centroid, len(balls)) + lengths * self._radii[balls]
-        return np.ceil(bounds * (1 + self._rounding))
+        at_peaks = np.bincount(owners, self._peaks[cells], len(balls))
+        return np.ceil(np.minimum(bounds, at_peaks) * (1 + self._rounding))
 
     def _scores(self, leaves: np.ndarray, owners: np.ndarray, dims: np.ndarray) -> np.ndarray:
         cells = leaves[owners] * self._centroids.shape[1] + dims
@@ -146,6 +150,16 @@ class BallTree:
         return both * (1 + self._rounding) - 2 * vectors.products(centers, balls)
 
 
+def _peaks(vectors: SparseVectors, leaf_cells: np.ndarray, depth: int) -> np.ndarray:
+    """The largest value in each dimension, ball after ball."""
+    of_leaves = np.zeros(vectors.n_dims << depth)
+    np.maximum.at(of_leaves, leaf_cells, vectors.values.astype(float))
+    levels = [of_leaves.reshape(1 << depth, vectors.n_dims)]
+    for _ in range(depth):
+        levels.append(np.maximum(levels[-1][::2], levels[-1][1::2]))
+    return np.vstack(levels[::-1]).ravel()
+
+
 def _halved(vectors: SparseVectors, balls: np.ndarray, lines: np.ndarray) -> np.ndarray:
     """Cut each ball at the median along its line, and again along the line between the halves."""
 

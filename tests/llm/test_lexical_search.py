@@ -90,3 +90,13 @@ def test_no_queries_give_no_rows(spark):
 
 def test_lengths_are_judged_exactly_in_a_huge_corpus():
     assert Bm25(20, 50).damping(np.array([10**8]), 10**11, 10**14) == 20 * (50 + 5 * 10**6)
+
+
+def test_wide_balls_of_sparse_vectors_are_pruned_too():
+    # Each vector is long in a dimension of its own, and all have a little of the last.
+    ids = np.arange(512)
+    dims, values = np.append(ids, np.full(512, 512)), np.append(np.full(512, 10**6), ids + 1)
+    values[-1] = 2000
+    tree, leaders = BallTree(SparseVectors(ids, 513, np.tile(ids, 2), dims, values)), Leaders(1, 1)
+    assert tree.search(np.array([0, 1]), np.array([512]), leaders) == 1
+    assert (leaders.ids.item(), leaders.scores.item()) == (511, 2000)
