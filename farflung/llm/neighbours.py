@@ -36,6 +36,7 @@ _ROWS_AT_ONCE = 128
 _PAIRS_AT_ONCE = 4096
 _STRIP_ENTRIES = 128
 _TRIALS_PER_TASK = 100
+_GROUPS_PER_RESULT = 8
 
 
 @dataclass(frozen=True)
@@ -213,14 +214,21 @@ class _Page:
         """The ``k`` best entries for each query, within its ``visited`` cells or else in all."""
         # Matrix products round differently from place to place, so near ties are scored again.
         rounding = 1e-12 * np.abs(self.vectors).max(initial=0)
+        buffer = np.empty((min(len(ids), _ROWS_AT_ONCE), len(self.ids)))
         for start in range(0, max(1, len(ids)), _ROWS_AT_ONCE):
             some = slice(start, start + _ROWS_AT_ONCE)
             own_ids, own = ids[some], queries[some]
-            scores = own @ self.vectors.T if visited is None else self._scores(own, visited[some])
-            scores[own_ids[:, None] == self.ids] = -np.inf
-            kth = np.partition(scores, -k)[:, -k] if k < len(self.ids) else -np.inf
-            floor = kth - rounding * np.abs(own).sum(axis=1)
-            rows, at = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
+            scores = buffer[: len(own)]
+            if visited is None:
+                np.matmul(own, self.vectors.T, out=scores)
+            else:
+                self._score_cells(own, visited[some], scores)
+            # One of the best may be the query itself.
+            floor = _reached_by(scores, k + 1) - rounding * np.abs(own).sum(axis=1)
+            contenders = np.flatnonzero(scores >= np.fmax(floor, np.finfo(float).min)[:, None])
+            rows, at = np.divmod(contenders, len(self.ids))
+            is_other = own_ids[rows] != self.ids[at]
+            rows, at = rows[is_other], at[is_other]
             exact = self._exact_scores(own, rows, at)
             order = np.lexsort((self.ids[at], -exact, rows))
             order = order[np.arange(len(rows)) - rows.searchsorted(rows) < k]
@@ -228,8 +236,8 @@ class _Page:
             columns = own_ids[rows], self.ids[at], self.cells[at], exact[order]
             yield pa.record_batch(list(columns), ["query_id", "id", "cell", "score"])
 
-    def _scores(self, queries: np.ndarray, visited: pa.ListArray) -> np.ndarray:
-        """Cells are too small for a matrix product each, so those of a short strip share one."""
+    def _score_cells(self, queries: np.ndarray, visited: pa.ListArray, scores: np.ndarray) -> None:
+        """Fill ``scores``. Cells are too small for a product each, so a short strip shares one."""
         cells, slots = np.unique(self.cells, return_inverse=True)
         visitors, _ = unroll(visited.value_lengths().to_numpy())
         wanted = visited.flatten().to_numpy()
@@ -238,14 +246,13 @@ class _Page:
         slot_of[cells] = np.arange(len(cells))
         visits = np.zeros((len(cells) + 1, len(queries)), bool)
         visits[slot_of[wanted], visitors] = True
-        scores = np.full((len(queries), len(self.ids)), -np.inf)
+        scores.fill(-np.inf)
         for start in range(0, len(self.ids), _STRIP_ENTRIES):
             strip = slice(start, start + _STRIP_ENTRIES)
             is_wanted = visits[slots[strip]].T
             rows = np.flatnonzero(is_wanted.any(axis=1))
             products = queries[rows] @ self.vectors[strip].T
             scores[rows, strip] = np.where(is_wanted[rows], products, -np.inf)
-        return scores
 
     def _exact_scores(self, queries: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
         scores = np.empty(len(rows))
@@ -255,6 +262,17 @@ class _Page:
         return scores
 
 
+def _reached_by(scores: np.ndarray, n: int) -> np.ndarray:
+    """For each row, a high score that ``n`` of its columns reach: the n-th best of some groups."""
+    n_rows, n_columns = scores.shape
+    if n_columns <= n:
+        return np.full(n_rows, -np.inf)
+    n_groups = min(n_columns, _GROUPS_PER_RESULT * n)
+    size = n_columns // n_groups
+    best = scores[:, : size * n_groups].reshape(n_rows, size, n_groups).max(axis=1)
+    return np.partition(best, -n)[:, -n]
+
+
 def _with_depths(traversal: Iterator[np.ndarray], counts: np.ndarray) -> Iterator[tuple]:
     """Each batch of cells, with the number of entries that are passed before each of them."""
     n_passed = 0

@@ -44,6 +44,13 @@ def test_recall_on_clusters_with_a_crowd_of_copies(spark, tiny_blocks):
     assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
 
 
+def test_a_search_of_all_cells_of_a_large_page_is_exact(spark):
+    vectors = dict(enumerate((np.random.default_rng(2).integers(-4, 4, (500, 4)) + 0.5).tolist()))
+    table = frame(spark, vectors.items(), VECTORS)
+    found = MultiIndex.build(table).search(table.where("id % 3 = 0"), 3, n_candidates=500)
+    assert_same_rows(found.collect(), brute_force(vectors, range(0, 500, 3), 3))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = {1: [1.0, 2.0, 0.5], 2: [1.0, 2.0, 0.5], 3: [-4.0], 4: [0.0, -1.0, 0.0], 5: [1.0, 2.0, 0.5]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan], [math.inf, 1.0]]
