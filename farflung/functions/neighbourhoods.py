@@ -82,7 +82,7 @@ def _chains_in_leaf(leaf: Box, sq_radius: float) -> np.ndarray:
 
 
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Make the sets of ``a[i]`` and ``b[i]`` one. ``roots`` holds the least node of each's set."""
+    """Make the sets of ``a[i]`` and ``b[i]`` one. ``roots`` maps a node to its set's least."""
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))

@@ -174,7 +174,7 @@ def _stored_blocks(points: Snapshot, keys: Sequence[str]) -> DataFrame:
 
 
 def _median_cuts(sample: Block, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """One row of axes and one of cuts. Each cut leaves some of the distinct points on both sides."""
+    """One row of axes and one of cuts. Each cut leaves some of the sample on both sides."""
     axes, cuts = np.zeros(1 << depth, np.int32), np.full(1 << depth, np.inf)
     pending = [(1, sample.coords)]
     while pending:
