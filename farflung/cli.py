@@ -40,7 +40,7 @@ def _class_report(spark: SparkSession, args: _Args) -> DataFrame:
 
 def _diameter_report(spark: SparkSession, args: _Args) -> DataFrame:
     """Find the diameter of point files exactly, from k random points and from k centers."""
-    options = {"dim": args.dim, "strict": args.strict}
+    options = {"dim": args.dim, "strict": args.strict, "in_turn": args.in_turn}
     report = reports.diameter_report(spark, args.input, args.output, args.k, **options)
     return _published(report, args)
 
@@ -115,6 +115,7 @@ _OPTIONS = {
     "buckets": {"type": _positive, "help": "the number of id buckets"},
     "dim": {"type": _positive, "help": "the number of coordinates (default: the most frequent)"},
     "strict": {"action": "store_true", "help": "fail on a bad line instead of setting it aside"},
+    "in-turn": {"action": "store_true", "help": "run one method at a time, to compare their times"},
     "every": {"type": _positive, "help": "look again after so many seconds (default: stop)"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
     "output": {"help": "the folder for the tables (default: new, under spark.checkpoint.dir)"},
@@ -124,7 +125,7 @@ _OPTIONS = {
 # Each command with its required and its further options.
 _COMMANDS: dict[str, tuple[Callable, list[str], list[str]]] = {
     "class-report": (_class_report, ["buckets"], ["strict", "output"]),
-    "diameter-report": (_diameter_report, ["k"], ["dim", "strict", "output"]),
+    "diameter-report": (_diameter_report, ["k"], ["dim", "strict", "in-turn", "output"]),
     "diversity-report": (_diversity_report, ["k", "buckets"], ["dim", "strict", "output"]),
     "load-records": (_load_records, ["output"], ["strict"]),
     "load-points": (_load_points, ["output"], ["dim", "strict"]),

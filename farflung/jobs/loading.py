@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.functions.lines import OK, parse_points, parse_records
@@ -12,6 +12,7 @@ from farflung.operators.placement import with_bucket
 from farflung.operators.validation import audit_point_lines
 from farflung.plans.blocks import Groups, pack, spread_out
 from farflung.plans.checkpoints import checkpoint
+from farflung.plans.concurrency import side_by_side
 from farflung.sources import text
 from farflung.sources.parquet import store, write_table
 
@@ -68,14 +69,19 @@ def load_point_blocks(
     parsed = text.parsed_lines(lines, partial(parse_points, dim=dim), numbering)
     rows = parsed.select(F.col("position").alias("id"), "vec", bad_line)
     rows, _ = spread_out(rows, numbering.n_lines, dim, numbering.n_splits)
-    stored = checkpoint(pack(with_bucket(rows, buckets) if keys else rows, keys, aside="bad_line"))
+    packed = pack(with_bucket(rows, buckets) if keys else rows, keys, aside="bad_line")
+    stored = checkpoint(packed.observe(seen := Observation(), F.count("bad_line").alias("n_bad")))
 
-    groups = Groups.of_blocks(stored.where(F.isnull("bad_line")).drop("bad_line"), keys)
-    has_bad_lines = F.lit(groups.n_points < numbering.n_lines)
+    blocks = stored.where(F.isnull("bad_line")).drop("bad_line")
+    has_bad_lines = F.lit(seen.get["n_bad"] > 0)
     bad_lines = stored.where(has_bad_lines & F.isnotnull("bad_line")).select("bad_line.*")
     if strict:
         text.refuse(bad_lines)
-    write_table(bad_lines, output, "quarantine")
+    groups, _ = side_by_side(
+        spark,
+        lambda: Groups.of_blocks(blocks, keys),
+        lambda: write_table(bad_lines, output, "quarantine"),
+    )
     return groups
 
 

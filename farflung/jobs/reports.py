@@ -10,9 +10,10 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.arguments import require_enough_points, require_positive
@@ -24,8 +25,10 @@ from farflung.operators.diameter import farthest_pair, kcenter_diameter, sampled
 from farflung.operators.diversity import match_coreset, require_selection_size
 from farflung.operators.pairwise import average_distance
 from farflung.operators.traversal import farthest_first
+from farflung.plans.blocks import Groups
 from farflung.plans.checkpoints import checkpoint, short_lived_checkpoints
-from farflung.sources.parquet import store, write_table
+from farflung.plans.concurrency import side_by_side
+from farflung.sources.parquet import write_table
 from farflung.sources.text import read_lines, tallied_lines
 
 _log = logging.getLogger(__name__)
@@ -63,26 +66,32 @@ def diameter_report(
     dim: int | None = None,
     seed: int = DEFAULT_SEED,
     strict: bool = False,
+    in_turn: bool = False,
 ) -> Report:
     """Find the diameter three ways: exactly, from ``k`` random points and from ``k`` centers.
 
-    Without ``dim``, points have the most frequent number of coordinates.
+    Without ``dim``, points have the most frequent number of coordinates. The three methods run side
+    by side, so their times overlap; to compare those, run them ``in_turn``.
     """
     require_positive(k=k)
-    seconds, diameters = {}, {}
+    methods = {
+        "exact": farthest_pair,
+        "sampled": partial(sampled_diameter, k=k, seed=seed),
+        "kcenter": partial(kcenter_diameter, k=k),
+    }
+    seconds = dict.fromkeys(["loading", *methods], 0.0)
+
+    def diameter_by(method: str, points: Groups) -> tuple[str, float]:
+        with _timed(seconds, method):
+            return f"{method}_diameter", methods[method](points).first().diameter
+
     with short_lived_checkpoints(spark):
         with _timed(seconds, "loading"):
             points = load_point_blocks(spark, path, output, dim=dim, strict=strict)
-        n_points = points.n_points
-        require_enough_points(n_points, k)
-        with _timed(seconds, "exact"):
-            diameters["exact_diameter"] = farthest_pair(points).first().diameter
-        with _timed(seconds, "sampled"):
-            diameters["sampled_diameter"] = sampled_diameter(points, k, seed).first().diameter
-        with _timed(seconds, "kcenter"):
-            diameters["kcenter_diameter"] = kcenter_diameter(points, k).first().diameter
-    row = spark.range(1, numPartitions=1).select(*_constants(n_points=n_points, k=k, **diameters))
-    return Report(row, seconds)
+        require_enough_points(points.n_points, k)
+        searches = [partial(diameter_by, method, points) for method in methods]
+        found = [search() for search in searches] if in_turn else side_by_side(spark, *searches)
+    return Report(_one_row(spark, n_points=points.n_points, k=k, **dict(found)), seconds)
 
 
 def diversity_report(
@@ -109,17 +118,22 @@ def diversity_report(
             coreset = checkpoint(farthest_first(points, k, ["bucket"]))
         with _timed(seconds, "matching"):
             selection = require_selection_size(match_coreset(coreset, k, buckets), k)
-        selection = store(selection, output, "selection")
-    score = average_distance(selection, at_most=k)
-    settings = _constants(n_points=points.n_points, k=k, buckets=buckets)
-    return Report(score.select(*settings, "avg_distance", "avg_distance_compat"), seconds)
+        score, _ = side_by_side(
+            spark,
+            lambda: average_distance(selection, at_most=k).first(),
+            lambda: write_table(selection, output, "selection"),
+        )
+    averages = {name: score[name] for name in ("avg_distance", "avg_distance_compat")}
+    row = _one_row(spark, n_points=points.n_points, k=k, buckets=buckets, **averages)
+    return Report(row, seconds)
 
 
-def _constants(**values: int | float) -> list[Column]:
-    return [
+def _one_row(spark: SparkSession, **values: int | float | None) -> DataFrame:
+    columns = (
         F.lit(value).cast("long" if isinstance(value, int) else "double").alias(name)
         for name, value in values.items()
-    ]
+    )
+    return spark.range(1, numPartitions=1).select(*columns)
 
 
 @contextmanager

@@ -24,7 +24,7 @@ from farflung.functions.kernels import Block, Choice, tabulate
 from farflung.operators.pruning import N_PIVOTS, contenders, families, witnesses
 from farflung.operators.traversal import net
 from farflung.plans.blocks import Blocks, Groups, are_few, gather, unpack
-from farflung.plans.checkpoints import Snapshot, checkpoint, snapshot
+from farflung.plans.checkpoints import Snapshot, snapshot
 from farflung.plans.joins import lookup
 from farflung.plans.limits import Limits
 from farflung.plans.ordering import first_rows
@@ -108,8 +108,8 @@ def _prune(blocks: Blocks, k: Column) -> tuple[Groups, Snapshot]:
         bounds = snapshot(floored.withColumnRenamed("points", "witnesses"))
         keep = Choice(contenders, "pivots", "witnesses", F.expr("witnesses[0].floor"), k)
         # Copies of a vector come to lie together, where the next pruning can thin them out.
-        kept = checkpoint(keep.rows(lookup(blocks.df, bounds, keys), keys).repartition("vec"))
-    return Groups.measure(kept, keys), bounds
+        kept = keep.rows(lookup(blocks.df, bounds, keys), keys).repartition("vec")
+        return Groups.store(kept, keys), bounds
 
 
 def _search(groups: Groups, bounds: Snapshot, k: Column) -> DataFrame:

@@ -178,6 +178,21 @@ class Groups:
         """Count the groups in one pass, which shuffles only partial counts."""
         return cls._measured(points, keys, points.selectExpr(*keys, "1 AS _n", "size(vec) AS _dim"))
 
+    @classmethod
+    def store(cls, points: DataFrame, keys: Sequence[str] = ()) -> Groups:
+        """Checkpoint the points and measure them; a single group is counted as it is written."""
+        if keys:
+            return cls.measure(checkpoint(points), keys)
+        totals = {
+            "n_points": F.count("*"),
+            "dim": F.max(F.size("vec")),
+            "n_partitions": F.expr("max(_partition) - min(_partition) + 1"),
+        }
+        saved = snapshot(points.withColumn("_partition", F.spark_partition_id()), **totals)
+        n, dim, n_partitions = (saved.metrics[name] or 0 for name in totals)
+        sizes = Snapshot(points.sparkSession.sql(f"SELECT {n}L AS n_points"), n_bytes=8)
+        return cls(saved.df.drop("_partition"), keys, sizes, n, n, n, dim, n_partitions)
+
     @classmethod
     def of_blocks(cls, stored: DataFrame, keys: Sequence[str] = ()) -> Groups:
         """Measure stored blocks, which all passes then read in place of the points."""

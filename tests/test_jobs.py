@@ -49,8 +49,12 @@ def test_class_report_in_label_order(run, tmp_path):
     assert pq.read_table(tmp_path / "out" / "quarantine")["line"].to_pylist() == ["no id"]
 
 
-def test_diameter_report_times_its_three_ways(run, capsys):
-    ((n_points, k, exact, sampled, by_centers),) = run("diameter-report --k 3", [*LINE, "1,2"])
+@pytest.mark.parametrize("option", ["", "--in-turn"])
+def test_diameter_report_times_its_three_ways(run, capsys, monkeypatch, option):
+    overlaps = record_calls(monkeypatch, reports, "side_by_side")
+    (row,) = run(f"diameter-report --k 3 {option}", [*LINE, "1,2"])
+    n_points, k, exact, sampled, by_centers = row
+    assert len(overlaps) == (0 if option else 1)
     assert (n_points, k, exact, by_centers) == (8, 3, 20, 15) and 10 <= sampled <= 20
     printed = capsys.readouterr().out
     assert all(f"{phase}: " in printed for phase in ("exact", "sampled", "kcenter"))
@@ -62,6 +66,10 @@ def test_diversity_report_times_its_phases(run, capsys):
     assert all(f"{phase}: " in printed for phase in ("loading", "coreset", "matching"))
 
 
+def test_a_single_selected_point_has_no_average_distance(run):
+    assert run("diversity-report --k 1 --buckets 2", LINE) == [(8, 1, 2, None, None)]
+
+
 def test_class_report_of_odd_files(spark, odd, either_join, tmp_path):
     folder = write_files(tmp_path / "in", lines_by_file(odd, "record_lines"))
     report = reports.class_report(spark, folder, str(tmp_path / "out"), buckets=16)

@@ -1,7 +1,9 @@
 """The layouts keep tasks bounded under skew, and lose no row."""
 
+import time
 from collections import Counter
 from itertools import combinations, product
+from threading import Barrier, Event
 from types import SimpleNamespace
 
 import pytest
@@ -11,13 +13,14 @@ from pyspark.sql import functions as F
 from farflung.functions.kernels import Choice
 from farflung.operators.counts import class_counts
 from farflung.plans.blocks import Groups, gather, pack, unpack
-from farflung.plans.checkpoints import checkpoint, shared_folder, snapshot
+from farflung.plans.checkpoints import checkpoint, shared_folder, short_lived_checkpoints, snapshot
+from farflung.plans.concurrency import side_by_side
 from farflung.plans.joins import fan_out, lookup
 from farflung.plans.limits import BROADCAST_BYTES
 from farflung.plans.ordering import first_rows, with_rank, with_total_before
 from farflung.plans.tiles import tile_pairs
 from farflung.sources.dataset import read_table
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, checkpoint_folders, frame, physical_plan, spark_jobs
 
 KEYED = "key string, id long, vec array<double>"
 
@@ -161,3 +164,42 @@ def test_size_estimates_stay_bounded_in_a_loop_of_joins(spark):
         rows = checkpoint(rows.join(rows, "id"))
     assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 1 << 63
     assert rows.count() == 1000
+
+
+@pytest.mark.parametrize("n_points", [0, 1, 500])
+def test_one_group_is_measured_by_the_job_that_stores_it(spark, n_points):
+    points = spark.range(n_points, numPartitions=3).selectExpr("id", "array(id / 2, 1D) AS vec")
+    with spark_jobs(spark) as jobs:
+        stored = Groups.store(points)
+    measured = Groups.measure(points)
+    assert len(jobs) <= 1
+    for name in "n_points", "smallest", "largest", "dim", "n_partitions":
+        assert getattr(stored, name) == getattr(measured, name)
+    assert stored.sizes.df.collect() == measured.sizes.df.collect()
+    assert stored.points.collect() == points.collect()
+
+
+def test_actions_overlap_in_the_callers_job_group_and_leave_no_checkpoint(spark):
+    both_started = Barrier(2, timeout=60)
+
+    def count(n):
+        spark.sparkContext.setLocalProperty("counting", str(n))
+        both_started.wait()
+        return checkpoint(spark.range(n)).count(), spark.sparkContext.getLocalProperty("counting")
+
+    before = checkpoint_folders(spark)
+    with spark_jobs(spark) as jobs, short_lived_checkpoints(spark):
+        assert side_by_side(spark, lambda: count(3), lambda: count(5)) == [(3, "3"), (5, "5")]
+    assert len(jobs) >= 4 and checkpoint_folders(spark) <= before
+
+
+def test_a_failed_action_waits_for_the_others(spark):
+    ended = Event()
+
+    def slow():
+        time.sleep(0.3)
+        ended.set()
+
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, slow)
+    assert ended.is_set()
