@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, StructType
 from farflung.arguments import require_positive
 from farflung.functions.vectors import all_finite
 from farflung.llm.anchors import AnchorTree
-from farflung.llm.arrays import binary_array, matrix_rows, one_row, stretches, unroll
+from farflung.llm.arrays import binary_array, bytes_of, matrix_rows, one_row, stretches, unroll
 from farflung.llm.frames import staged
 from farflung.plans.checkpoints import checkpoint, short_lived_checkpoints
 from farflung.plans.limits import Limits
@@ -45,12 +45,19 @@ class Compressed(NamedTuple):
     scale: int
 
     def restored(self, code: Column | str = "code") -> Column:
-        """The vector that a code stands for."""
+        """The vector that a code stands for; null unless the code names an entry for each part."""
         codebooks = self.codebooks / self.scale
+        n_parts, n_entries, _ = codebooks.shape
 
         def look_up(codes: pa.Array) -> pa.Array:
-            entries = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
-            return matrix_rows(_spelled_out(codebooks, entries))
+            data, offsets = bytes_of(codes.fill_null(b""))
+            whole = np.flatnonzero(np.diff(offsets) == n_parts)
+            entries = data[offsets[whole, None] + np.arange(n_parts)]
+            is_known = (entries < n_entries).all(axis=1)
+            places = np.full(len(codes), -1)
+            places[whole[is_known]] = np.arange(is_known.sum())
+            vectors = matrix_rows(_spelled_out(codebooks, entries[is_known]))
+            return vectors.take(pa.array(places, mask=places < 0))
 
         return F.arrow_udf(look_up, "array<double>")(code)
 
@@ -85,7 +92,8 @@ def compress(
     A component ``x`` becomes ``floor(scale * x)``. The codebook of each part starts from the
     ``n_entries`` vectors with the smallest ``id``, or from all if there are fewer. A round assigns
     every part to its nearest entry, the lower one on a tie, and moves each entry that is in use to
-    the mean of its parts, rounded down. The codes are a last assignment.
+    the mean of its parts, rounded down. Rounds that could move nothing any more are skipped. The
+    codes are a last assignment.
 
     Rows whose vector is null or has a null or non-finite component are left out. All others are
     kept, also repeated ones, with their further columns, of which the two new ones replace their
@@ -98,9 +106,7 @@ def compress(
     require_positive(n_parts=n_parts, n_entries=n_entries, scale=scale)
     if n_entries > 256 or n_rounds < 0:
         raise ValueError("need n_entries <= 256 and n_rounds >= 0")
-    carried = F.struct("*").dropFields("vec", "code", "error").alias("row")
-    kept = vectors.select(carried, F.col("vec").cast("array<double>"))
-    kept = kept.where(all_finite("vec") | (F.array_size("vec") == 0))
+    kept = _codable(vectors)
     lengths = kept.groupBy(F.size("vec").alias("dim")).count()
     usual = lengths.orderBy(F.desc("count"), F.desc("dim")).first()
     grid = _Grid(n_parts, max(1, math.ceil((usual.dim if usual else 0) / n_parts)), scale)
@@ -110,11 +116,36 @@ def compress(
     with short_lived_checkpoints(vectors.sparkSession):
         blocks = checkpoint(_blocks_of_trees(kept, grid))
         for _ in range(n_rounds):
-            codebooks = _recentered(blocks, codebooks)
+            before, codebooks = codebooks, _recentered(blocks, codebooks)
+            if np.array_equal(before, codebooks):
+                break
         coded = staged(_coded(blocks, codebooks), "vector-codes")
     return Compressed(coded.select("row.*", "code", "error"), codebooks, scale)
 
 
+def encode(vectors: DataFrame, codebooks: np.ndarray, scale: int) -> Compressed:
+    """Code further vectors with the ``codebooks`` and ``scale`` of an earlier :func:`compress`.
+
+    Each row gets what the last assignment there would have given it, by the same rules for odd
+    rows. Nothing is shuffled or stored, so ``vectors`` may be a stream. Codebooks that were fitted
+    to no vector are refused.
+    """
+    if codebooks.ndim != 3 or codebooks.dtype.kind != "i" or codebooks.shape[1] > 256:
+        raise ValueError("need integer codebooks by part, entry and place, of up to 256 entries")
+    n_parts, n_entries, width = codebooks.shape
+    require_positive(n_parts=n_parts, n_entries=n_entries, width=width, scale=scale)
+    blocks = _blocks_of_trees(_codable(vectors), _Grid(n_parts, width, scale))
+    coded = _coded(blocks, codebooks.astype(np.int64))
+    return Compressed(coded.select("row.*", "code", "error"), codebooks, scale)
+
+
+def _codable(vectors: DataFrame) -> DataFrame:
+    """Each ``vec`` that can be coded, beside a struct ``row`` of the columns to carry along."""
+    carried = F.struct("*").dropFields("vec", "code", "error").alias("row")
+    rows = vectors.select(carried, F.col("vec").cast("array<double>"))
+    return rows.where(all_finite("vec") | (F.array_size("vec") == 0))
+
+
 def _blocks_of_trees(kept: DataFrame, grid: _Grid) -> DataFrame:
     """For each block a tree of every part, what each vector has ``uncoded``, and the ``rows``."""
     block_values = Limits.of(kept.sparkSession).block_bytes // 8
@@ -178,7 +209,8 @@ def _coded(blocks: DataFrame, codebooks: np.ndarray) -> DataFrame:
 
 
 def _spelled_out(codebooks: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    return codebooks[np.arange(len(codebooks)), codes].reshape(len(codes), -1)
+    n_parts, _, width = codebooks.shape
+    return codebooks[np.arange(n_parts), codes].reshape(len(codes), n_parts * width)
 
 
 def _errors(misses: np.ndarray, uncoded: pa.Array) -> np.ndarray:

@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from farflung.llm import vector_codes
 from farflung.llm.anchors import AnchorTree
-from farflung.llm.vector_codes import compress
+from farflung.llm.vector_codes import Compressed, compress, encode
 from farflung.plans.limits import BLOCK_BYTES
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, physical_plan, record_calls
 
 
 def squared_distances(points, entries):
@@ -97,3 +98,52 @@ def test_vectors_of_other_lengths_and_sizes_have_honest_errors(spark):
 def test_a_code_has_one_byte_for_each_part(spark):
     with pytest.raises(ValueError, match="n_entries <= 256"):
         compress(spark.range(1), n_parts=2, n_entries=257)
+
+
+def test_rounds_end_once_the_codebooks_stand_still(spark, monkeypatch):
+    rounds = record_calls(monkeypatch, vector_codes, "_recentered")
+    vectors = [[0.0], [1.0], [2.0], [10.0], [11.0]]
+    table = frame(spark, enumerate(vectors), "id long, vec array<double>")
+    found = compress(table, n_parts=1, n_entries=2, n_rounds=50)
+    assert len(rounds) == 3 and (found.codebooks == plain_codes(vectors, 1, 2, 50)[2]).all()
+
+
+def test_later_vectors_get_the_same_codes_from_a_table_or_a_stream(spark, tmp_path):
+    vectors = np.random.default_rng(4).normal(size=(300, 6)).round(1).tolist()
+    codes, errors, codebooks = plain_codes(vectors, 3, 16, 2)
+    rows = [(i, vector, "extra") for i, vector in enumerate(vectors)]
+    rows += [rows[0], (None, vectors[1], None), (-1, None, ""), (-2, [math.nan] * 6, "")]
+    wanted = [(i, "extra", codes[i], errors[i]) for i in [0, *range(300)]]
+    wanted.append((None, None, codes[1], errors[1]))
+
+    table = frame(spark, rows, "id long, vec array<double>, row string")
+    coded = encode(table, codebooks, 1024).rows
+    assert_same_rows(coded.collect(), wanted)
+    assert encode(table.limit(0), codebooks, 1024).rows.isEmpty()
+
+    source, sink, progress = (str(tmp_path / name) for name in ("source", "sink", "progress"))
+    table.write.parquet(source)
+    assert "Exchange" not in physical_plan(encode(spark.read.parquet(source), codebooks, 1024).rows)
+    stream = encode(spark.readStream.schema(table.schema).parquet(source), codebooks, 1024).rows
+    writer = stream.writeStream.trigger(availableNow=True)
+    assert writer.start(sink, checkpointLocation=progress).awaitTermination(120)
+    assert_same_rows(spark.read.parquet(sink).collect(), wanted)
+
+
+@pytest.mark.parametrize("shape, kind", [((2, 0, 3), int), ((2, 257, 3), int), ((2, 3), int), ((2, 4, 3), float)])
+def test_unusable_codebooks_are_refused(spark, shape, kind):
+    with pytest.raises(ValueError):
+        encode(spark.range(1), np.zeros(shape, kind), 1024)
+
+
+@pytest.mark.parametrize("n_entries", [0, 2, 256])
+def test_codes_that_name_no_entries_restore_to_null(spark, n_entries):
+    codes = [None, b"\0\1", b"", b"\1", b"\0\0\0", b"\xff\0", b"\1\0"]
+    table = frame(spark, enumerate(codes), "id long, code binary").coalesce(1)
+    codebooks = np.arange(2 * n_entries).reshape(2, n_entries, 1)
+    wanted = [
+        [code[0] / 2, (n_entries + code[1]) / 2] if len(code or b"") == 2 and max(code) < n_entries else None
+        for code in codes
+    ]
+    restored = table.select("id", Compressed(table, codebooks, 2).restored())
+    assert [vector for _, vector in sorted(restored.collect())] == wanted
