@@ -67,6 +67,9 @@ def build_index(docs: DataFrame, segment_bytes: int = _SEGMENT_BYTES) -> DataFra
 
     A row has its documents' ``doc_ids`` and ``lengths``. Each of its ``terms`` occurs in
     ``n_docs`` of them, whose ``doc_nos`` and ``counts`` are listed term after term.
+
+    Segments hold nothing of the corpus as a whole. So the union of two indexes is the index of
+    both corpora, and a stored index grows by appending that of the new documents.
     """
     return staged(_segments(docs, segment_bytes), "term-counts", WIDE_PARQUET)
 

@@ -83,6 +83,16 @@ def test_rankings_equal_scoring_every_document(spark, either_join, monkeypatch):
     assert_same_rows(found.collect(), score_all(rows, items, 7, Bm25()))
 
 
+def test_a_stored_index_grows_by_appending(spark, tmp_path):
+    rng, words = random.Random(1), made_up_words(30, 1)
+    rows = [(i, " ".join(rng.choices(words[: 5 + i // 4], k=1 + i // 5))) for i in range(100)]
+    items = [(str(i), " ".join(rng.choices(words, k=4)), "") for i in range(5)]
+    for delivery in rows[:40], [], rows[40:]:
+        build_index(documents(spark, delivery)).write.mode("append").parquet(str(tmp_path))
+    found = search(spark.read.parquet(str(tmp_path)), frame(spark, items, ITEMS), 6)
+    assert_same_rows(found.collect(), score_all(rows, items, 6, Bm25()))
+
+
 def test_no_queries_give_no_rows(spark):
     found = rank_documents(documents(spark, [(1, "a")]), frame(spark, [], ITEMS), 3)
     assert found.columns == ["item_id", "rank", "doc_id", "score"] and found.isEmpty()
