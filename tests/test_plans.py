@@ -1,5 +1,6 @@
 """The layouts keep tasks bounded under skew, and lose no row."""
 
+import math
 import time
 from collections import Counter
 from itertools import combinations, product
@@ -12,15 +13,23 @@ from pyspark.sql import functions as F
 
 from farflung.functions.kernels import Choice
 from farflung.operators.counts import class_counts
+from farflung.operators.pairwise import pairwise_distances
 from farflung.plans.blocks import Groups, gather, pack, unpack
 from farflung.plans.checkpoints import checkpoint, shared_folder, short_lived_checkpoints, snapshot
 from farflung.plans.concurrency import side_by_side
 from farflung.plans.joins import fan_out, lookup
-from farflung.plans.limits import BROADCAST_BYTES
+from farflung.plans.limits import BROADCAST_BYTES, TILE_POINTS, parallelism
 from farflung.plans.ordering import first_rows, with_rank, with_total_before
 from farflung.plans.tiles import tile_pairs
 from farflung.sources.dataset import read_table
-from tests.support import assert_same_rows, checkpoint_folders, frame, physical_plan, spark_jobs
+from tests.support import (
+    assert_same_rows,
+    checkpoint_folders,
+    frame,
+    physical_plan,
+    record_calls,
+    spark_jobs,
+)
 
 KEYED = "key string, id long, vec array<double>"
 
@@ -69,6 +78,21 @@ def test_any_two_points_of_a_group_meet_in_one_pair_of_tiles(spark, tiny_blocks)
     assert sorted(met) == [[a[1], b[1]] for a, b in combinations(rows, 2) if a[0] == b[0]]
 
 
+def test_listing_all_pairs_shuffles_points_in_proportion(spark, configure, monkeypatch):
+    configure({TILE_POINTS: 10})
+    shuffled = record_calls(monkeypatch, type(spark.range(0)), "repartition")
+
+    def copies_per_point(n):
+        del shuffled[:]
+        pairs = pairwise_distances(spark.range(n).selectExpr("id", "array(double(id)) AS vec"))
+        wanted = [(a, b, (b - a) ** 2, b - a) for a, b in combinations(range(n), 2)]
+        assert sorted(pairs.collect()) == wanted
+        return sum(unpack(df).count() for df, *_ in shuffled if "points" in df.columns) / n
+
+    n = 20 * math.ceil(math.sqrt(4 * parallelism(spark)))
+    assert 0 < copies_per_point(4 * n - 15) <= 1.25 * copies_per_point(n)
+
+
 def test_kernels_refuse_points_of_mixed_dimension(spark):
     points = frame(spark, [(0, [1.0]), (1, [1.0, 2.0, 3.0])], "id long, vec array<double>", 1)
     for blocks in gather(points), pack(points):
