@@ -1,6 +1,5 @@
 """DataFrame steps that the operators share: staging, sampling and carrying columns along."""
 
-import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
@@ -12,6 +11,7 @@ from farflung.arguments import require_positive
 from farflung.functions.ids import lot_of
 from farflung.plans.checkpoints import run_folder, short_lived_checkpoints, snapshot
 from farflung.plans.joins import lookup
+from farflung.plans.session import SMALL_BATCHES, settings
 from farflung.sources.files import OwnFolders
 
 ZSTD_PARQUET = {"compression": "zstd"}
@@ -28,14 +28,8 @@ PLAIN_PARQUET = {
 }
 
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
-# A batch on its way to Python is held several times outside the heap, and allocators keep that
-# memory for later stages. By default a batch of texts grows to tens of megabytes.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 3 << 20}
 _ONE_HASH_MAP = {"spark.sql.codegen.aggregate.map.twolevel.enabled": False}
 
-# For each changed setting of a session, the blocks that now rely on it and its value before them.
-_changed: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
-_changing = threading.Lock()
 # Within `chained`, what owns the staged tables.
 _chain: ContextVar[OwnFolders | None] = ContextVar("chain", default=None)
 
@@ -62,7 +56,7 @@ def computed_once(value: Column) -> Column:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``rejected``."""
-    with settings(docs.sparkSession, _SMALL_BATCHES):
+    with settings(docs.sparkSession, SMALL_BATCHES):
         ids = snapshot(rejected.select("doc_id"))
     return lookup(wrapped(docs, "doc_id"), ids, ["doc_id"], "left_anti").select("row.*")
 
@@ -115,7 +109,7 @@ def _write_and_read(df: DataFrame, folder: str, options: Mapping[str, str]) -> D
     Its shuffle files go at once, and not whenever garbage is next collected.
     """
     spark, path = df.sparkSession, f"{folder}/rows"
-    with settings(spark, _SHUFFLE_CLEANUP | _SMALL_BATCHES):
+    with settings(spark, _SHUFFLE_CLEANUP | SMALL_BATCHES):
         df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -152,28 +146,3 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
 def mostly_unique_keys(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, aggregations skip their small first hash map, which such keys only miss."""
     return settings(spark, _ONE_HASH_MAP)
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, int | bool]) -> Iterator[None]:
-    """Change session settings for the jobs that run within the block.
-
-    Blocks of several threads may overlap. The last to end restores what the first had found.
-    """
-    with _changing:
-        for key, value in values.items():
-            n_blocks, before = _changed.get((spark, key)) or (0, spark.conf.get(key, None))
-            _changed[spark, key] = n_blocks + 1, before
-            spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        with _changing:
-            for key in values:
-                n_blocks, before = _changed.pop((spark, key))
-                if n_blocks > 1:
-                    _changed[spark, key] = n_blocks - 1, before
-                elif before is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, before)

@@ -14,10 +14,11 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farflung.llm.frames import PLAIN_PARQUET, computed_once, scratch_table, settings
+from farflung.llm.frames import PLAIN_PARQUET, computed_once, scratch_table
 from farflung.plans.checkpoints import Snapshot, compact
 from farflung.plans.joins import lookup, union_all
 from farflung.plans.limits import parallelism
+from farflung.plans.session import settings
 
 # An occurrence of a gram is one long: the high bits of its hash, above so many of its line's node.
 # Where such bits are equal by chance, lines only gain buckets.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from farflung.plans.limits import Limits
+from farflung.plans.session import SMALL_BATCHES, settings
 from farflung.sources import files
 
 _PARTITION_BYTES = 1 << 20
@@ -136,11 +137,15 @@ def compact(df: DataFrame, **metrics: Column) -> Snapshot:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a large input at hand for several passes; lost partitions are recomputed."""
+    """Keep a large input at hand for several passes; lost partitions are recomputed.
+
+    The passes hand Python a few megabytes at a time, however large the partitions are.
+    """
     # The file cache serves it almost as fast as the heap, which rows of megabytes would fragment.
     df.persist(StorageLevel.DISK_ONLY)
     try:
-        yield df
+        with settings(df.sparkSession, SMALL_BATCHES):
+            yield df
     finally:
         df.unpersist()
 
