@@ -23,11 +23,14 @@ from farflung.functions.kernels import Block, Choice
 from farflung.plans.checkpoints import Snapshot, cached, checkpoint, snapshot
 from farflung.plans.joins import lookup, union_all
 from farflung.plans.limits import Limits
+from farflung.plans.session import SMALL_BATCHES, settings
 
 # Packed blocks are this many times smaller than the limit, to stay in the processor's cache.
 # Packing sorts out this many times the limit at once, so that interleaved groups fill their blocks.
 _PACKING_RATIO = 4
 _LEAST_FAN_IN = 4
+# A table of up to this many blocks may reach Python in one batch, which saves a job.
+_LAZY_BLOCKS = 2
 
 
 def gather(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -254,19 +257,27 @@ class Groups:
         """
         limit = limit or self.capacity
         if self.largest <= limit:
-            return small(gather(self.points, self.keys))
+            return self._in_small_batches(small(gather(self.points, self.keys)))
         if self.smallest > limit:
             return large(self.blocks())
         oversized = self.sizes.where(F.col("n_points") > limit)
         if stored:
             fitting = lookup(self.points, oversized, self.keys, "left_anti")
             spread = replace(self, points=lookup(self.points, oversized, self.keys, "left_semi"))
-            return union_all([small(gather(fitting, self.keys)), large(spread.blocks())])
+            solved = self._in_small_batches(small(gather(fitting, self.keys)))
+            return union_all([solved, large(spread.blocks())])
         with self.blocks().cached() as blocks:
             fitting = unpack(lookup(blocks.df, oversized, self.keys, "left_anti"), self.keys)
             spread = replace(blocks, df=lookup(blocks.df, oversized, self.keys, "left_semi"))
             return checkpoint(union_all([small(gather(fitting, self.keys)), large(spread)]))
 
+    def _in_small_batches(self, solved: DataFrame) -> DataFrame:
+        """Solve many groups now. The caller's action would send Python thousands in one batch."""
+        if self.n_points <= _LAZY_BLOCKS * self.capacity:
+            return solved
+        with settings(solved.sparkSession, SMALL_BATCHES):
+            return checkpoint(solved)
+
     def _packed(self) -> Blocks:
         capacity = self.capacity
         points, n_partitions = spread_out(self.points, self.n_points, self.dim, self.n_partitions)

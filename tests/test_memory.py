@@ -4,6 +4,7 @@ import pytest
 from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 
+from farflung.operators.diversity import diverse_subset
 from farflung.operators.kmeans import kmeans
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -50,3 +51,12 @@ def test_kmeans_reads_a_large_partition_in_small_batches(spark, points, largest_
     assert kmeans(points, k=3, iterations=2).count() == 3
     assert 0 < largest_batch["in"].value < FEW_MEGABYTES
     assert spark.conf.get(BATCH_BYTES) == before
+
+
+@pytest.mark.parametrize("label", ["pmod(id, 25)", "if(id < 160000, NULL, id % 25)"])
+def test_classes_of_any_size_reach_python_in_small_batches(configure, points, largest_batch, label):
+    configure({"spark.sql.adaptive.coalescePartitions.parallelismFirst": False})
+    labelled = points.withColumn("label", F.expr(label))
+    taken = diverse_subset(labelled, k=2, buckets=2, by=["label"]).collect()
+    assert len(taken) == 2 * labelled.select("label").distinct().count()
+    assert 0 < largest_batch["in"].value < FEW_MEGABYTES
