@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from farflung.functions.ids import hash_bucket_of
-from farflung.functions.kernels import Block, Choice
+from farflung.functions.kernels import Block, Choice, rows_by_value
 from farflung.plans.checkpoints import Snapshot, cached, checkpoint, snapshot
 from farflung.plans.joins import lookup, union_all
 from farflung.plans.limits import Limits
@@ -64,10 +64,10 @@ def pack(points: DataFrame, keys: Sequence[str] = (), aside: str | None = None)
             buffer.append(batch)
             n_buffered += len(batch)
             if n_buffered >= _PACKING_RATIO * capacity:
-                yield _cut_into_blocks(pa.concat_batches(buffer), keys, size)
-                buffer, n_buffered = [], 0
+                yield from _drain_into_blocks(buffer, keys, size)
+                n_buffered = 0
         if buffer:
-            yield _cut_into_blocks(pa.concat_batches(buffer), keys, size)
+            yield from _drain_into_blocks(buffer, keys, size)
 
     return rows.mapInArrow(run, StructType(fields))
 
@@ -300,17 +300,27 @@ def _packed_size(capacity: int) -> int:
     return max(2, capacity // _PACKING_RATIO)
 
 
-def _cut_into_blocks(rows: pa.RecordBatch, keys: list[str], size: int) -> pa.RecordBatch:
-    bounds = np.array([0, len(rows)])
+def _drain_into_blocks(
+    buffer: list[pa.RecordBatch], keys: list[str], size: int
+) -> Iterator[pa.RecordBatch]:
+    """Empty the buffer into blocks, copying out about ``size`` points at a time."""
+    rows = pa.concat_batches(buffer)
+    buffer.clear()
+    order, bounds = np.arange(len(rows)), np.array([0, len(rows)])
     if keys:
-        numbered = pa.table([*rows.select(keys).columns, np.arange(len(rows))], [*keys, "_row"])
+        numbered = pa.table([*rows.select(keys).columns, order], [*keys, "_row"])
         groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
         members = groups["_row_list"].combine_chunks()
-        rows, bounds = rows.take(members.flatten()), members.offsets.to_numpy()
+        order, bounds = members.flatten().to_numpy(), members.offsets.to_numpy()
     place_in_group = np.arange(len(rows)) - np.repeat(bounds[:-1], np.diff(bounds))
     starts = np.flatnonzero(place_in_group % size == 0)
-    blocks = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), rows["point"])
-    return rows.take(starts).set_column(len(keys), "points", blocks)
+    ends = np.append(starts[1:], len(rows))
+    for _, at in rows_by_value(starts // size):
+        first, end = starts[at[0]], ends[at[-1]]
+        some = rows.take(order[first:end]) if keys else rows[first:end]
+        offsets = (np.append(starts[at], end) - first).astype(np.int32)
+        blocks = pa.ListArray.from_arrays(offsets, some["point"])
+        yield some.take(offsets[:-1]).set_column(len(keys), "points", blocks)
 
 
 def _without_points(rows: pa.RecordBatch, place: int) -> pa.RecordBatch:

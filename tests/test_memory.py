@@ -4,7 +4,7 @@ import pytest
 from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 
-from farflung.operators.diversity import diverse_subset
+from farflung.operators.diversity import diverse_batches, diverse_subset
 from farflung.operators.kmeans import kmeans
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -60,3 +60,9 @@ def test_classes_of_any_size_reach_python_in_small_batches(configure, points, la
     taken = diverse_subset(labelled, k=2, buckets=2, by=["label"]).collect()
     assert len(taken) == 2 * labelled.select("label").distinct().count()
     assert 0 < largest_batch["in"].value < FEW_MEGABYTES
+
+
+def test_diverse_batches_pack_and_read_large_buckets_in_small_batches(points, largest_batch):
+    taken = diverse_batches(points, k=2, buckets=2, n_batches=2).collect()
+    assert len({row.id for row in taken}) == 4
+    assert all(0 < batch.value < FEW_MEGABYTES for batch in largest_batch.values())
