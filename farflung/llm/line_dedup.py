@@ -7,27 +7,42 @@ No width of blocks finds them all, so lines that are still apart are then compar
 share a rare run of words. Everything here is Spark SQL.
 """
 
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farflung.llm.frames import PLAIN_PARQUET, computed_once, scratch_table, wrapped
-from farflung.llm.line_candidates import allowed_edits, candidate_lines
+from farflung.llm.frames import (
+    PLAIN_PARQUET,
+    computed_once,
+    mostly_unique_keys,
+    scratch_table,
+    wrapped,
+)
+from farflung.llm.line_candidates import allowed_edits, candidate_lines, word_list
 from farflung.llm.linking import Similarity, pivot_groups, similar_groups
 from farflung.plans.checkpoints import Snapshot, compact, short_lived_checkpoints
 from farflung.plans.joins import lookup
+from farflung.plans.session import settings
 
-_WORD = r"[\p{L}\p{M}\p{N}+<=>]+"
+_IN_WORD = r"\p{L}\p{M}\p{N}+<=>"
+# Some of the same characters. Listed one by one, they are tested far faster than by category.
+_LATIN = "".join(filter(str.isalnum, map(chr, range(256))))
+# A match is costly, so a word takes along those that only spaces part from it.
+_WORD = f"[{_IN_WORD}][{_LATIN} ]*+[{_IN_WORD} ]*+"
 _WORD_WITHOUT_NUMBERS = r"\p{L}+[\p{L}\p{M}\p{N}]*"
 # Two SimHashes that differ in fewer bits than there are blocks agree in a whole block.
 _SIMHASH_BITS = 32
 _BLOCK_BITS = 8
 _BITMAP_LONGS = 8
 _ALIGNED_WORDS = 32
+_FEWEST_STRETCHES = 8
 # Aligning the lines of two tiles takes as many steps as the product of their words.
 _TILE_WORDS = 1 << 13
+_TASK_CANDIDATES = 1 << 15
+# Snappy shrinks no text much more than twenty times, so the bytes of a split still bound its words.
+_TEXT_PARQUET = PLAIN_PARQUET | {"compression": "snappy"}
 
 
 def remove_repeated_lines(
@@ -54,7 +69,7 @@ def remove_repeated_lines(
     with ExitStack() as stack, short_lived_checkpoints(docs.sparkSession) as keep:
 
         def stored(df: DataFrame, name: str) -> DataFrame:
-            return stack.enter_context(scratch_table(df, name, PLAIN_PARQUET))
+            return stack.enter_context(scratch_table(df, name, _TEXT_PARQUET))
 
         word = _WORD_WITHOUT_NUMBERS if ignore_numbers else _WORD
         occurrences = stored(_occurrences(keyed, word), "line-occurrences")
@@ -65,7 +80,8 @@ def remove_repeated_lines(
             lines = stored(lines, "lines")
         with candidate_lines(lines, min_similarity) as found:
             candidates = stored(_fingerprinted(found), "candidates")
-        groups = _similar_lines(candidates, min_similarity)
+        with _shuffles_sized_for(candidates):
+            groups = _similar_lines(candidates, min_similarity)
         removed = keep(_later_occurrences(occurrences, copied, groups))
     return _rewritten(lookup(keyed.select("row", "doc"), removed, ["doc"], "left"))
 
@@ -86,21 +102,25 @@ def drop_repeated_lines(docs: DataFrame, **options: float | bool) -> DataFrame:
 
 
 def _occurrences(docs: DataFrame, word: str) -> DataFrame:
-    """Each line with words, by its place. Its ``node`` is a 64-bit hash of all its words."""
+    """Each line with ``words``, joined by single spaces, by its place. ``node`` is their hash."""
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     lines = docs.select("doc_id", "doc", numbered)
-    words = computed_once(F.regexp_extract_all(F.lower("line"), F.lit(word), 0))
+    joined = F.array_join(F.regexp_extract_all(F.lower("line"), F.lit(word), 0), " ")
+    rejoined = F.array_join(F.array_remove(word_list(), ""), " ")
+    single_spaced = F.when(F.col("words").contains("  "), rejoined).otherwise(F.rtrim("words"))
+    n_spaces = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" ")))
     return (
-        lines.withColumn("words", words)
-        .where(F.size("words") > 0)
+        lines.withColumn("words", computed_once(joined))
+        .withColumn("words", computed_once(single_spaced))
+        .where(F.col("words") != "")
         .select(
             "doc_id",
             "doc",
             "line_no",
             F.monotonically_increasing_id().alias("serial"),
             F.xxhash64("words").alias("node"),
-            F.size("words").alias("n_words"),
-            F.transform("words", lambda word: F.hash(word)).alias("words"),
+            (n_spaces + 1).alias("n_words"),
+            "words",
         )
     )
 
@@ -108,25 +128,36 @@ def _occurrences(docs: DataFrame, word: str) -> DataFrame:
 def _copied_lines(occurrences: DataFrame) -> Snapshot:
     """The lines that occur more than once, each with one ``chosen`` occurrence."""
     chosen = F.when(F.count("*") > 1, F.min("serial")).alias("chosen")
-    return compact(occurrences.groupBy("node").agg(chosen).where(F.isnotnull("chosen")))
+    with mostly_unique_keys(occurrences.sparkSession):
+        return compact(occurrences.groupBy("node").agg(chosen).where(F.isnotnull("chosen")))
 
 
 def _fingerprinted(lines: DataFrame) -> DataFrame:
-    """Add the ``simhash`` of the words, and a ``sketch``: their number, and one bit for each."""
-    hashes = lines.select("node", F.explode("words")).selectExpr("node", "xxhash64(col) AS hash")
+    """Add the ``simhash`` of the words, and a ``sketch``: their number, and one bit for each.
+
+    The sketch's ``n_hidden`` counts the words that found their bit already set.
+    """
+    words = lines.select("node", F.explode(word_list()).alias("word"))
+    hashes = words.select("node", F.xxhash64(F.hash("word")).alias("hash"))
     # Each sum counts the votes for two bits, one in either half.
     halves = range(_SIMHASH_BITS // 2)
     sums = [f"sum(shiftright(hash, {bit}) & {1 << 32 | 1})" for bit in halves]
     votes = [f"(shiftright({total}, {at}) & {(1 << 32) - 1})" for total in sums for at in (0, 32)]
     bits = (f"if(2 * {n} > count(*), {1 << bit}L, 0)" for bit, n in enumerate(votes))
-    bitmap = (
-        f"bit_or(if(pmod(hash, {_BITMAP_LONGS}) = {part}, "
-        f"shiftleft(1L, int(shiftrightunsigned(hash, 58))), 0)) AS bits_{part}"
+    bitmap = [
+        f"bit_or(if((hash & {_BITMAP_LONGS - 1}) = {part}, "
+        "shiftleft(1L, int(shiftrightunsigned(hash, 58))), 0))"
         for part in range(_BITMAP_LONGS)
-    )
+    ]
+    n_set = " + ".join(f"bit_count({long})" for long in bitmap)
+    sketch = [
+        "int(count(*)) AS n_words",
+        f"int(count(*)) - ({n_set}) AS n_hidden",
+        *(f"{long} AS bits_{part}" for part, long in enumerate(bitmap)),
+    ]
     fingerprints = hashes.groupBy("node").agg(
         F.expr(" + ".join(bits)).alias("simhash"),
-        F.expr(f"struct(int(count(*)) AS n_words, {', '.join(bitmap)})").alias("sketch"),
+        F.expr(f"struct({', '.join(sketch)})").alias("sketch"),
     )
     return lines.join(fingerprints.hint("merge"), "node")
 
@@ -140,6 +171,14 @@ def _pigeonhole_blocks() -> Column:
     return F.expr(f"array({', '.join(blocks)})")
 
 
+def _shuffles_sized_for(candidates: DataFrame) -> AbstractContextManager[None]:
+    """The session's partitions suit the corpus. For its few candidates, most are just overhead."""
+    spark = candidates.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, candidates.count() // _TASK_CANDIDATES)
+    key = "spark.sql.shuffle.partitions"
+    return settings(spark, {key: min(n_tasks, int(spark.conf.get(key)))})
+
+
 def _similar_lines(candidates: DataFrame, min_similarity: float) -> Snapshot:
     similarity = Similarity(
         lambda a, b: _could_be_similar(a, b, min_similarity),
@@ -155,36 +194,35 @@ def _could_be_similar(a: Column, b: Column, min_similarity: float) -> Column:
     """True for all similar lines: a bit that one line alone has is a word that the other lacks."""
     longer = F.greatest(a["n_words"], b["n_words"])
     needed = longer - allowed_edits(longer, min_similarity)
-
-    def could_match(own: Column, other: Column) -> Column:
-        parts = (f"bits_{part}" for part in range(_BITMAP_LONGS))
-        lacking = (F.bit_count(own[part].bitwiseAND(F.bitwise_not(other[part]))) for part in parts)
-        return own["n_words"] - sum(lacking) >= needed
-
-    return (F.least(a["n_words"], b["n_words"]) >= needed) & could_match(a, b) & could_match(b, a)
+    parts = (f"bits_{part}" for part in range(_BITMAP_LONGS))
+    shared = (F.bit_count(a[part].bitwiseAND(b[part])) for part in parts)
+    at_most = sum(shared, F.least(a["n_hidden"], b["n_hidden"]))
+    return (F.least(a["n_words"], b["n_words"]) >= needed) & (at_most >= needed)
 
 
 def _spelled(lines: DataFrame) -> DataFrame:
     """``node, content``: each word hashed to one of a million characters, for ``levenshtein``."""
-    code_points = F.transform(
-        "words", lambda word: F.lpad(F.hex(F.pmod(word, F.lit(1 << 20)) + (1 << 16)), 8, "0")
-    )
-    content = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
+
+    def surrogate_pair(word: Column) -> Column:
+        return F.hex(F.hash(word).cast("long").bitwiseAND(0x03FF03FF).bitwiseOR(0xD800DC00))
+
+    digits = F.array_join(F.transform(word_list(), surrogate_pair), "")
+    content = F.decode(F.unhex(digits), "UTF-16BE")
     return lines.select("node", computed_once(content).alias("content"))
 
 
 def _are_similar(a: Column, b: Column, min_similarity: float) -> Column:
-    longer = F.greatest(F.length(a), F.length(b))
+    # Each character has four bytes, and counting characters would read them all.
+    longer = F.shiftright(F.greatest(F.octet_length(a), F.octet_length(b)), 2)
     allowed = allowed_edits(longer, min_similarity)
+    stretch = F.least(F.ceil(longer / _FEWEST_STRETCHES), F.lit(_ALIGNED_WORDS)).cast("int")
 
     def add_stretch(edits: Column, start: Column) -> Column:
-        return edits + F.levenshtein(*(F.substring(line, start, _ALIGNED_WORDS) for line in (a, b)))
+        return edits + F.levenshtein(*(F.substring(line, start, stretch) for line in (a, b)))
 
     # Aligning stretch by stretch takes linear time, and can only overestimate the distance.
-    starts = F.sequence(F.lit(1), longer, F.lit(_ALIGNED_WORDS))
-    at_most = F.aggregate(starts, F.lit(0), add_stretch)
-    within_allowed = F.call_function("levenshtein", a, b, allowed) >= 0
-    return (at_most <= allowed) | ((longer > _ALIGNED_WORDS) & within_allowed)
+    at_most = F.aggregate(F.sequence(F.lit(1), longer, stretch), F.lit(0), add_stretch)
+    return (at_most <= allowed) | (F.call_function("levenshtein", a, b, allowed) >= 0)
 
 
 def _later_occurrences(occurrences: DataFrame, copied: Snapshot, groups: Snapshot) -> Snapshot:

@@ -121,6 +121,34 @@ def test_a_shared_passage_makes_no_large_bucket_and_near_copies_share_a_block(sp
     assert sum(distance < 4 for distance in distances) >= 18 and 0 < found[0].simhash.bit_count() < 32
 
 
+def test_a_line_quoted_in_a_much_longer_one_is_no_candidate(spark):
+    quotes = [prose(20, i) for i in range(30)]
+    lines = [*quotes, *(f"{quote} {prose(20, quote)}" for quote in quotes), changed(quotes[0], 9)]
+    assert set(candidates_of(spark, lines, 0.8)) == {0, 60}
+
+
+@pytest.mark.parametrize("percent", [50, 80])
+def test_lines_of_the_most_different_lengths_allowed_share_a_key(spark, percent):
+    lengths, lines = [*range(5, 130), 1500, 1600, 1900, 4000], []
+    for n_words in lengths:
+        words = [f"w{n_words}x{i}" for i in range(n_words)]
+        lines += [" ".join(words), " ".join(words[n_words * (100 - percent) // 100 :])]
+    found = candidates_of(spark, lines, percent / 100)
+    assert all(set(found[2 * i].buckets) & set(found[2 * i + 1].buckets) for i in range(len(lengths)))
+
+
+def test_a_line_is_stored_as_its_words_with_single_spaces(spark):
+    # Made-up lines of all Latin-1 characters, other scripts, marks and every kind of gap.
+    rng, latin = random.Random(0), [chr(code) for code in range(256) if code != 10]
+    characters = [*latin, *"İẞЖ中٣́ \U0001f539\U00020000" * 8, *" " * 150]
+    lines = ["".join(rng.choices(characters, k=rng.randint(0, 30))) for _ in range(500)]
+    lines += [" " * 50_000, f"a{' ' * 50_000}!", "ж " * 50_000]
+    docs = frame(spark, [(i, i, line) for i, line in enumerate(lines)], "doc_id long, doc long, text string")
+    split = enumerate(regex.findall(r"[\p{L}\p{M}\p{N}+<=>]+", line.lower()) for line in lines)
+    stored = line_dedup._occurrences(docs, line_dedup._WORD).select("doc", "n_words", "words")
+    assert_same_rows(stored.collect(), [(i, len(words), " ".join(words)) for i, words in split if words])
+
+
 def test_variants_without_an_original_take_linear_rows(spark, monkeypatch):
     tiles = record_calls(monkeypatch, linking, "_join_sides")
     links = record_calls(monkeypatch, linking, "connected_components")
