@@ -20,7 +20,7 @@ from farflung.llm.frames import (
     scratch_table,
     wrapped,
 )
-from farflung.llm.line_candidates import allowed_edits, candidate_lines, word_list
+from farflung.llm.line_candidates import allowed_edits, candidate_lines, with_codes
 from farflung.llm.linking import Similarity, pivot_groups, similar_groups
 from farflung.plans.checkpoints import Snapshot, compact, short_lived_checkpoints
 from farflung.plans.joins import lookup
@@ -29,8 +29,12 @@ from farflung.plans.session import settings
 _IN_WORD = r"\p{L}\p{M}\p{N}+<=>"
 # Some of the same characters. Listed one by one, they are tested far faster than by category.
 _LATIN = "".join(filter(str.isalnum, map(chr, range(256))))
-# A match is costly, so a word takes along those that only spaces part from it.
-_WORD = f"[{_IN_WORD}][{_LATIN} ]*+[{_IN_WORD} ]*+"
+# Most gaps are ASCII, and so need not be tested against every category either.
+_ASCII_GAP = "".join(f"\\x{code:02x}" for code in range(128) if chr(code) not in f"{_LATIN}+<=>")
+# A match is costly, so a word takes along those that only spaces part from it. Java matches a
+# greedy run in a tight loop, unlike a possessive one. Only trailing spaces are ever given back.
+_WORD_START = f"(?![{_ASCII_GAP}])[{_IN_WORD}]"
+_WORD = f"{_WORD_START}[{_LATIN} ]*(?:{_WORD_START}[{_IN_WORD} ]*)?(?<! )"
 _WORD_WITHOUT_NUMBERS = r"\p{L}+[\p{L}\p{M}\p{N}]*"
 # Two SimHashes that differ in fewer bits than there are blocks agree in a whole block.
 _SIMHASH_BITS = 32
@@ -41,8 +45,6 @@ _FEWEST_STRETCHES = 8
 # Aligning the lines of two tiles takes as many steps as the product of their words.
 _TILE_WORDS = 1 << 13
 _TASK_CANDIDATES = 1 << 15
-# Snappy shrinks no text much more than twenty times, so the bytes of a split still bound its words.
-_TEXT_PARQUET = PLAIN_PARQUET | {"compression": "snappy"}
 
 
 def remove_repeated_lines(
@@ -69,13 +71,13 @@ def remove_repeated_lines(
     with ExitStack() as stack, short_lived_checkpoints(docs.sparkSession) as keep:
 
         def stored(df: DataFrame, name: str) -> DataFrame:
-            return stack.enter_context(scratch_table(df, name, _TEXT_PARQUET))
+            return stack.enter_context(scratch_table(df, name, PLAIN_PARQUET))
 
         word = _WORD_WITHOUT_NUMBERS if ignore_numbers else _WORD
-        occurrences = stored(_occurrences(keyed, word), "line-occurrences")
+        occurrences = stored(_occurrences(keyed, word).drop("words"), "line-occurrences")
         copied = _copied_lines(occurrences)
         lines = lookup(occurrences, copied, ["node"], "left")
-        lines = lines.where("chosen IS NULL OR chosen = serial").select("node", "n_words", "words")
+        lines = lines.where("chosen IS NULL OR chosen = serial").select("node", "n_words", "codes")
         if not copied.is_small:
             lines = stored(lines, "lines")
         with candidate_lines(lines, min_similarity) as found:
@@ -102,26 +104,30 @@ def drop_repeated_lines(docs: DataFrame, **options: float | bool) -> DataFrame:
 
 
 def _occurrences(docs: DataFrame, word: str) -> DataFrame:
-    """Each line with ``words``, joined by single spaces, by its place. ``node`` is their hash."""
+    """Each line with ``words``, joined by single spaces, and their ``codes``, by its place.
+
+    ``node`` is the hash of the words.
+    """
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = docs.select("doc_id", "doc", numbered)
     joined = F.array_join(F.regexp_extract_all(F.lower("line"), F.lit(word), 0), " ")
-    rejoined = F.array_join(F.array_remove(word_list(), ""), " ")
-    single_spaced = F.when(F.col("words").contains("  "), rejoined).otherwise(F.rtrim("words"))
-    n_spaces = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" ")))
-    return (
-        lines.withColumn("words", computed_once(joined))
+    rejoined = F.array_join(F.array_remove(F.split("words", " "), ""), " ")
+    single_spaced = F.when(F.col("words").contains("  "), rejoined).otherwise(F.col("words"))
+    lines = (
+        docs.select("doc_id", "doc", numbered)
+        .withColumn("words", computed_once(joined))
         .withColumn("words", computed_once(single_spaced))
         .where(F.col("words") != "")
-        .select(
-            "doc_id",
-            "doc",
-            "line_no",
-            F.monotonically_increasing_id().alias("serial"),
-            F.xxhash64("words").alias("node"),
-            (n_spaces + 1).alias("n_words"),
-            "words",
-        )
+        .withColumn("node", F.xxhash64("words"))
+    )
+    return with_codes(lines).select(
+        "doc_id",
+        "doc",
+        "line_no",
+        F.monotonically_increasing_id().alias("serial"),
+        "node",
+        F.size("codes").alias("n_words"),
+        "words",
+        "codes",
     )
 
 
@@ -137,8 +143,8 @@ def _fingerprinted(lines: DataFrame) -> DataFrame:
 
     The sketch's ``n_hidden`` counts the words that found their bit already set.
     """
-    words = lines.select("node", F.explode(word_list()).alias("word"))
-    hashes = words.select("node", F.xxhash64(F.hash("word")).alias("hash"))
+    words = lines.select("node", F.explode("codes").alias("code"))
+    hashes = words.select("node", F.xxhash64("code").alias("hash"))
     # Each sum counts the votes for two bits, one in either half.
     halves = range(_SIMHASH_BITS // 2)
     sums = [f"sum(shiftright(hash, {bit}) & {1 << 32 | 1})" for bit in halves]
@@ -182,7 +188,7 @@ def _shuffles_sized_for(candidates: DataFrame) -> AbstractContextManager[None]:
 def _similar_lines(candidates: DataFrame, min_similarity: float) -> Snapshot:
     similarity = Similarity(
         lambda a, b: _could_be_similar(a, b, min_similarity),
-        lambda nodes: _spelled(lookup(candidates.select("node", "words"), nodes, ["node"], "semi")),
+        lambda nodes: _spelled(lookup(candidates.select("node", "codes"), nodes, ["node"], "semi")),
         lambda a, b: _are_similar(a, b, min_similarity),
         lambda line: F.length(line) / _TILE_WORDS,
     )
@@ -203,10 +209,10 @@ def _could_be_similar(a: Column, b: Column, min_similarity: float) -> Column:
 def _spelled(lines: DataFrame) -> DataFrame:
     """``node, content``: each word hashed to one of a million characters, for ``levenshtein``."""
 
-    def surrogate_pair(word: Column) -> Column:
-        return F.hex(F.hash(word).cast("long").bitwiseAND(0x03FF03FF).bitwiseOR(0xD800DC00))
+    def surrogate_pair(code: Column) -> Column:
+        return F.hex(code.cast("long").bitwiseAND(0x03FF03FF).bitwiseOR(0xD800DC00))
 
-    digits = F.array_join(F.transform(word_list(), surrogate_pair), "")
+    digits = F.array_join(F.transform("codes", surrogate_pair), "")
     content = F.decode(F.unhex(digits), "UTF-16BE")
     return lines.select("node", computed_once(content).alias("content"))
 

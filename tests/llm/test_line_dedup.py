@@ -7,7 +7,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from farflung.llm import line_candidates, line_dedup, linking
+from farflung.llm import frames, line_candidates, line_dedup, linking
 from farflung.llm.frames import PLAIN_PARQUET, staged
 from farflung.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from tests.llm.support import (
@@ -149,6 +149,15 @@ def test_a_line_is_stored_as_its_words_with_single_spaces(spark):
     assert_same_rows(stored.collect(), [(i, len(words), " ".join(words)) for i, words in split if words])
 
 
+def test_lines_are_split_into_words_by_one_step_only(spark, monkeypatch):
+    stored = record_calls(monkeypatch, frames, "_write_and_read")
+    checkpointed = record_calls(monkeypatch, type(spark.range(0)), "checkpoint")
+    line = prose(30, "line")
+    docs = frame(spark, [(1, line), (2, changed(line, 9))], "doc_id long, text string")
+    assert dict(remove_repeated_lines(docs).select("doc_id", "text").collect()) == {1: line, 2: ""}
+    assert sum("split(" in physical_plan(df) for df, *_ in [*stored, *checkpointed]) == 1
+
+
 def test_variants_without_an_original_take_linear_rows(spark, monkeypatch):
     tiles = record_calls(monkeypatch, linking, "_join_sides")
     links = record_calls(monkeypatch, linking, "connected_components")
